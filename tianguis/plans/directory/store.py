@@ -1,0 +1,134 @@
+"""The directory as it is kept: divided by state, refreshed by editions and by updates."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tianguis.functions.geometry import EMPTY_POINT_WKB, to_wkb
+from tianguis.operators.points import with_text_point
+from tianguis.operators.ranking import first_per_group
+from tianguis.operators.staging import Staged, stage
+from tianguis.plans.directory.updates import deciding_updates, is_closure, rejected_updates
+from tianguis.sources.published import PublishedTable
+from tianguis.sources.schemas import RECORD_FIELDS
+
+# A closure has no state. It is kept in this partition, so that an older update that arrives after
+# it cannot bring the establishment back.
+CLOSURES = 0
+
+
+def _as_stored(records: DataFrame, source: str) -> DataFrame:
+    return records.select(
+        *RECORD_FIELDS,
+        "geometry",
+        F.lit(source).alias("source"),
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("long").alias("last_update_id"),
+        F.lit(False).alias("closed"),
+    )
+
+
+def _updates_as_stored(updates: DataFrame) -> DataFrame:
+    # Searches skip a record only if it has no geometry at all, so unreadable text stays an empty point.
+    unreadable = F.when(F.col("geometry_wkt").isNotNull(), F.lit(EMPTY_POINT_WKB))
+    return (
+        with_text_point(deciding_updates(updates))
+        .withColumn("cve_ent", F.when(is_closure(), CLOSURES).otherwise(F.col("cve_ent")))
+        .select(
+            *RECORD_FIELDS,
+            F.coalesce(to_wkb(F.col("x"), F.col("y")), unreadable).alias("geometry"),
+            F.lit("update").alias("source"),
+            "changed_at",
+            F.col("update_id").alias("last_update_id"),
+            is_closure().alias("closed"),
+        )
+    )
+
+
+def _states_of(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set("cve_ent")).first()[0])
+
+
+def _ids(rows: Staged) -> DataFrame:
+    return rows.broadcast_if_small(rows.frame.select("estab_id"))
+
+
+class DirectoryStore:
+    """A directory under ``root`` with one row per establishment and a folder per state.
+
+    Every method can be stopped and run again. A change rewrites only the states that it touches.
+    Updates can also wait in a small table of their own, which :meth:`read` lays over the states,
+    so that a steady feed does not rewrite the country for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.states = PublishedTable(spark, f"{root}/states", partition_by="cve_ent")
+        self.quarantine = PublishedTable(spark, f"{root}/rejected_updates")
+        self._waiting = PublishedTable(spark, f"{root}/waiting_updates")
+
+    def initialize(self, directory: DataFrame) -> "DirectoryStore":
+        """Start from ``directory``, unless the store already has content."""
+        if not self.states.exists():
+            self.states.write(_as_stored(directory.distinct(), "stored"))
+        return self
+
+    @property
+    def n_waiting(self) -> int:
+        """How many updates have not been folded into the states yet."""
+        return self._waiting.notes().get("n_rows", 0)
+
+    def read(self) -> DataFrame:
+        """The open establishments, with the ``source`` and ``last_update_id`` of each record."""
+        rows = self.states.read()
+        if self.n_waiting:
+            newer = self._newer_than(rows)
+            rows = rows.join(_ids(newer), "estab_id", "left_anti").unionByName(newer.frame)
+        return rows.where(~F.col("closed")).drop("closed", "changed_at")
+
+    def add_updates(self, updates: DataFrame) -> None:
+        """Make the valid updates visible and quarantine the others, at a cost that follows their number."""
+        self.quarantine.append_new(rejected_updates(updates), "update_id")
+        added = stage(_updates_as_stored(updates))
+        self._waiting.append(added.frame, n_rows=self.n_waiting + added.n_rows)
+
+    def fold_updates(self) -> None:
+        """Write the waiting updates into the states that records enter, leave or change in."""
+        if not self.n_waiting:
+            return
+        rows = self.states.read()
+        newer = self._newer_than(rows)
+        touched = _states_of(rows.join(_ids(newer), "estab_id", "left_semi").unionByName(newer.frame))
+        if touched:
+            kept = self.states.read(touched.__contains__).join(_ids(newer), "estab_id", "left_anti")
+            self.states.replace(touched.__contains__, kept.unionByName(newer.frame))
+        self._waiting.write(newer.frame.limit(0), n_rows=0)
+
+    def merge_updates(self, updates: DataFrame) -> None:
+        """Insert, replace and delete records as the updates say."""
+        self.add_updates(updates)
+        self.fold_updates()
+
+    def replace_states(self, edition: DataFrame) -> None:
+        """Put a new edition in place of the states that it covers.
+
+        An establishment that the edition lists leaves the state that it was stored in. States that
+        come out as they were are not rewritten.
+        """
+        self.fold_updates()
+        new = stage(_as_stored(edition, "download"), states=F.collect_set("cve_ent"))
+        covered = F.col("cve_ent").isin(new.facts["states"])
+        rows = self.states.read()
+        leaving = rows.where(covered).unionByName(rows.where(~covered).join(_ids(new), "estab_id", "left_semi"))
+        balance = new.frame.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
+        differing = balance.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+        touched = _states_of(differing)
+        if touched:
+            kept = rows.where(~covered).join(_ids(new), "estab_id", "left_anti")
+            self.states.replace(touched.__contains__, kept.unionByName(new.frame).where(F.col("cve_ent").isin(*touched)))
+
+    def _newer_than(self, rows: DataFrame) -> Staged:
+        """The last waiting update of each establishment, unless the stored record is as recent."""
+        stamp = F.struct("changed_at", "last_update_id")
+        last = stage(first_per_group(self._waiting.read(), ["estab_id"], [stamp.desc()]))
+        updated = rows.where(F.col("last_update_id").isNotNull()).join(_ids(last), "estab_id", "left_semi")
+        compared = last.frame.join(updated.select("estab_id", stamp.alias("stored")), "estab_id", "left")
+        return stage(compared.where(F.col("stored").isNull() | (stamp > F.col("stored"))).drop("stored"))

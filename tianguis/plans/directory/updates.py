@@ -1,0 +1,74 @@
+"""The feed of openings, changes and closures, which may come late, twice or out of order."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tianguis.operators.ranking import first_per_group, with_running_total
+from tianguis.plans.common import establishments
+
+CHANGE_TYPES = ("open", "modify", "close")
+HISTORY_FIELDS = ["nom_estab", "codigo_act", "per_ocu", "cod_postal", "cve_ent"]
+
+
+def is_closure() -> Column:
+    """Whether an update closes its establishment. The other two types both carry a whole record."""
+    return F.col("change_type") == "close"
+
+
+def _rejection() -> Column:
+    return (
+        F.when(F.col("estab_id").isNull(), "missing_establishment")
+        .when(F.col("changed_at").isNull(), "missing_time")
+        .when(F.col("change_type").isNull() | ~F.col("change_type").isin(*CHANGE_TYPES), "unknown_change_type")
+        .when(F.col("cve_ent").isNull() & ~is_closure(), "missing_state")
+    )
+
+
+def valid_updates(updates: DataFrame) -> DataFrame:
+    """The updates that can be applied."""
+    return updates.where(_rejection().isNull())
+
+
+def rejected_updates(updates: DataFrame) -> DataFrame:
+    """The other updates, each once, with the ``reason``."""
+    return updates.withColumn("reason", _rejection()).where(F.col("reason").isNotNull()).distinct()
+
+
+def deciding_updates(updates: DataFrame) -> DataFrame:
+    """Per establishment, the valid update that happened last. When it arrived plays no part."""
+    return first_per_group(valid_updates(updates), ["estab_id"], [F.desc("changed_at"), F.desc("update_id")])
+
+
+def history(directory: DataFrame, updates: DataFrame) -> DataFrame:
+    """The numbered versions of every establishment with the period in which each held.
+
+    The stored record comes first and has no start. The last version has no end.
+    """
+    stored = establishments(directory, F.lit("stored").alias("change_type"), *HISTORY_FIELDS)
+    changes = valid_updates(updates).select(
+        "estab_id",
+        "change_type",
+        "update_id",
+        F.col("changed_at").alias("valid_from"),
+        *(F.when(~is_closure(), F.col(name)).alias(name) for name in HISTORY_FIELDS),
+    )
+    versions = changes.distinct().unionByName(stored, allowMissingColumns=True)
+    numbered = with_running_total(versions, ["estab_id"], ["valid_from", "update_id"], F.lit(1), "version", "valid_from")
+    return numbered.select(
+        "estab_id",
+        F.col("version").cast("int"),
+        "change_type",
+        "update_id",
+        "valid_from",
+        F.col("next_valid_from").alias("valid_to"),
+        *HISTORY_FIELDS,
+        (F.col("next_valid_from").isNull() & ~is_closure()).alias("is_current"),
+    )
+
+
+def as_of(versions: DataFrame, moment: str) -> DataFrame:
+    """The establishments that were open at a moment, from their :func:`history`."""
+    then = F.lit(moment).cast("timestamp_ntz")
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= then)
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > then)
+    return versions.where(started & lasting & ~is_closure()).select("estab_id", "version", *HISTORY_FIELDS)
