@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _order(value) -> tuple:

@@ -4,7 +4,7 @@ A grid join compares every point with all others nearby, which is quadratic in a
 puts a crowded cell in one task. Here the points are sorted along a Z-order curve and packed, a few
 at a time, into boxes, and those into larger boxes (Kamel and Faloutsos, "On Packing R-trees",
 1993). Each level is a table. Points go down the levels by equi-joins on the parent box and leave
-behind the boxes that cannot matter. A box has few children, so no join key is ever crowded.
+behind the boxes that cannot matter. A box has few children, so a point never meets a crowd.
 """
 
 import math
@@ -23,6 +23,8 @@ MAX_FANOUT = 96
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_ROOT = 0
+_HIGHEST_ID = 2**63 - 1
 
 
 def _z_order() -> Column:
@@ -44,6 +46,14 @@ def _farthest_corner() -> Column:
     return plane_distance(dx, dy)
 
 
+def _in_square(reach: Column | float) -> Column:
+    """A quick test that every box within ``reach`` passes, and most others fail at the first comparison."""
+    return reduce(
+        Column.__and__,
+        ((F.col(f"min_{a}") - F.col(a) <= reach) & (F.col(a) - F.col(f"max_{a}") <= reach) for a in "xy"),
+    )
+
+
 class BoxTree:
     """An index over ``points`` with an ``id``, ``x``, ``y`` and, for :meth:`nearest`, a ``side``.
 
@@ -93,6 +103,11 @@ class BoxTree:
         boxes = level.groupBy(*self._keys, F.col("parent").alias("box")).agg(F.sum("n").alias("n"), *lows, *highs)
         return boxes.withColumn("parent", F.expr(f"box div {fanout}"))
 
+    def _visitors(self, among: Column | None = None) -> DataFrame:
+        """The points with their own box as ``home``. Those of a box stay together, as they go the same way."""
+        points = self._placed if among is None else self._placed.where(among)
+        return spread(points.select(*self._columns, F.col("parent").alias("home")), "home")
+
     def _children(self, visits: DataFrame, level: DataFrame) -> DataFrame:
         return visits.join(level, [*self._keys, "parent"])
 
@@ -102,14 +117,15 @@ class BoxTree:
         A box wholly inside the circle is counted without being opened, so the work per point
         follows the circle's rim and not its area.
         """
-        visits = spread(self.points, *self._keys, "id").withColumn("parent", F.lit(0).cast("long"))
+        asker = ["home", *self._keys, "id"]
+        inside = _farthest_corner() <= radius_m
+        visits = self._visitors().withColumn("parent", F.lit(_ROOT).cast("long"))
         counted = []
         for level in self._levels:
-            met = self._children(visits, level)
-            inside = _farthest_corner() <= radius_m
-            counted.append(met.where(inside).groupBy(*self._keys, "id").agg(F.sum("n").alias("n")))
+            met = self._children(visits, level).where(_in_square(radius_m))
+            counted.append(met.where(inside).groupBy(*asker).agg(F.sum("n").alias("n")))
             on_rim = met.where((_nearest_edge() <= radius_m) & ~inside)
-            visits = on_rim.select(*self._columns, F.col("box").alias("parent"))
+            visits = on_rim.select(*self._columns, "home", F.col("box").alias("parent"))
         everything = reduce(DataFrame.unionByName, counted)
         return everything.groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
 
@@ -121,34 +137,38 @@ class BoxTree:
         candidate, so the k-th nearest far corner tightens the limit at every level. The id in the
         limit does for points stacked on one spot what the distance does for the rest.
         """
-        asker = [*self._keys, "id"]
+        asker = ["home", *self._keys, "id"]
         has_other_side = (F.col("min_side") != F.col("side")) | (F.col("max_side") != F.col("side"))
         gap, limit = F.col("distance_m"), F.col("limit")
-        can_matter = (gap < limit["m"]) | ((gap == limit["m"]) & (F.col("min_id") <= limit["id"]))
+        can_matter = (gap < limit["m"]) | ((F.col("min_id") <= limit["id"]) & (gap == limit["m"]))
         corner = F.struct(_farthest_corner().alias("m"), F.col("max_id").alias("id"))
-        widest = F.struct(F.lit(float(within_m)).alias("m"), F.lit(2**63 - 1).alias("id"))
+        widest = F.struct(F.lit(float(within_m)).alias("m"), F.lit(_HIGHEST_ID).alias("id"))
 
         # The first limit comes from the point's own box: the nearest of each of k interleaved shares.
-        shares = [F.min(F.when(has_other_side & (F.col("box") % k == i), _nearest_edge())) for i in range(k)]
-        first_limit = F.array_max(F.array(*(F.least(share, widest["m"]) for share in shares)))
-        askers = self._placed.drop("box") if among is None else self._placed.drop("box").where(among)
+        shares = (F.when(has_other_side & (F.col("box") % k == i), _nearest_edge()).otherwise(math.inf) for i in range(k))
+        at_home = F.struct(F.array_max(F.array(*map(F.min, shares))).alias("m"), F.max("max_id").alias("id"))
         visits = (
-            self._children(askers, self._levels[-1])
-            .groupBy(*self._columns)
-            .agg(widest.withField("m", first_limit).alias("limit"))
-            .withColumn("parent", F.lit(0).cast("long"))
+            self._children(self._visitors(among).withColumn("parent", F.col("home")), self._levels[-1])
+            .groupBy(*self._columns, "home")
+            .agg(F.least(at_home, widest).alias("limit"))
+            .withColumn("parent", F.lit(_ROOT).cast("long"))
         )
 
-        def candidates(level: DataFrame) -> DataFrame:
+        def candidates(visits: DataFrame, level: DataFrame) -> DataFrame:
             met = self._children(visits, level).withColumn("distance_m", _nearest_edge())
-            return met.where(can_matter & has_other_side)
+            return met.where(_in_square(limit["m"]) & can_matter & has_other_side)
 
         by_corner = Window.partitionBy(*asker).orderBy("corner")
         kth_corner = F.nth_value("corner", k).over(
             by_corner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
         for level in self._levels[:-1]:
-            tightened = candidates(level).withColumn("corner", corner).withColumn("limit", F.least(limit, kth_corner))
-            visits = tightened.where(can_matter).select(*self._columns, "limit", F.col("box").alias("parent"))
-        others = candidates(self._levels[-1]).select(*asker, F.col("min_id").alias("other_id"), "distance_m")
-        return top_k(others, asker, ["distance_m", "other_id"], k)
+            visits = (
+                candidates(visits, level)
+                .select(*self._columns, "home", "limit", "box", "min_id", "distance_m", corner.alias("corner"))
+                .withColumn("limit", F.least(limit, kth_corner))
+                .where(can_matter)
+                .select(*self._columns, "home", "limit", F.col("box").alias("parent"))
+            )
+        others = candidates(visits, self._levels[-1]).select(*asker, F.col("min_id").alias("other_id"), "distance_m")
+        return top_k(others, asker, ["distance_m", "other_id"], k).drop("home")

@@ -23,6 +23,13 @@ def one_edit_keys(text: Column) -> Column:
     return F.array_distinct(F.transform(_places(text), lambda at: F.xxhash64(_without(text, at))))
 
 
+def one_edit_apart(left: Column, right: Column) -> Column:
+    """Whether one inserted, deleted or replaced character turns one text into the other."""
+    half = ((F.length(left) - 1) / 2).cast("int")
+    one_end_intact = right.startswith(F.left(left, half)) | right.endswith(F.right(left, half))
+    return one_end_intact & (F.levenshtein(left, right, 1) == 1)
+
+
 def _deletion_keys(words: DataFrame, word: Column) -> DataFrame:
     """Two texts within two edits become equal when up to two characters are deleted from each."""
     once = _without(word, F.col("_first"))

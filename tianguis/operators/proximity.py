@@ -57,6 +57,10 @@ def _box_span() -> Column:
     return plane_distance(dx, dy)
 
 
+def _ends() -> list[Column]:
+    return [F.col(end)["clump"].alias(end) for end in "ab"]
+
+
 class Clumps:
     """Points (``id``, ``x``, ``y``) gathered by ``keys`` and by cells whose diagonal is under the radius.
 
@@ -115,8 +119,8 @@ class Clumps:
     def links(self, candidates: DataFrame, small_clump: int = SMALL_CLUMP) -> DataFrame:
         """Of the candidate pairs, the clumps (``a``, ``b``) with some two points within the radius.
 
-        The bounding boxes settle most pairs. The rest are compared point by point if one clump is
-        small, and by a nearest-neighbour search if both are large.
+        The bounding boxes settle most pairs. The rest are compared point by point if one of the
+        two clumps is small.
         """
         unsure = _box_span() > self._radius_m
         large = F.least("a.n", "b.n") > small_clump
@@ -125,13 +129,36 @@ class Clumps:
             n_small=F.count_if(unsure & ~large),
             n_large=F.count_if(unsure & large),
         )
-        ends = [F.col("a.clump").alias("a"), F.col("b.clump").alias("b")]
-        linked = near.frame.where(~unsure).select(*ends)
+        linked = near.frame.where(~unsure).select(*_ends())
         if near.facts["n_small"]:
-            linked = linked.union(self.point_pairs(near.frame.where(unsure & ~large)).select(*ends))
+            linked = linked.union(self.point_pairs(near.frame.where(unsure & ~large)).select(*_ends()))
         if near.facts["n_large"]:
-            sides = near.frame.where(unsure & large).select(*ends).withColumn("clump", F.explode(F.array("a", "b")))
-            points = self.members.join(lookup(sides), "clump").withColumnRenamed("clump", "side")
-            found = BoxTree(points, ["a", "b"]).nearest(1, self._radius_m, among=F.col("side") == F.col("a"))
-            linked = linked.union(found.select("a", "b"))
+            linked = linked.union(self._large_links(near.frame.where(unsure & large)))
         return linked
+
+    def _large_links(self, pairs: DataFrame) -> DataFrame:
+        """Try the point of each clump that lies farthest towards the other; if that fails, search exactly."""
+        directions = (
+            F.struct(F.col(own)["clump"].alias("clump"), F.col(own).alias("own"), F.col(other).alias("other"))
+            for own, other in ("ab", "ba")
+        )
+        to_box = (F.expr(f"greatest(other.min_{n} - {n}, {n} - other.max_{n}, 0D)") for n in "xy")
+        facing = (
+            self.members.join(lookup(pairs.select(*_ends(), F.inline(F.array(*directions)))), "clump")
+            .where(plane_distance(*to_box) <= self._radius_m)
+            .withColumn("advance", F.expr("(x - own.x) * (other.x - own.x) + (y - own.y) * (other.y - own.y)"))
+        )
+        tried = stage(
+            facing.groupBy("a", "b", "clump")
+            .agg(*(F.max_by(axis, "advance").alias(axis) for axis in "xy"))
+            .groupBy("a", "b")
+            .agg((plane_distance(*(F.max(axis) - F.min(axis) for axis in "xy")) <= self._radius_m).alias("touch"), F.count("*").alias("n"))
+            .where(F.col("n") == 2),
+            n_open=F.count_if(~F.col("touch")),
+        )
+        linked = tried.frame.where("touch").select("a", "b")
+        if not tried.facts["n_open"]:
+            return linked
+        points = facing.join(tried.broadcast_if_small(tried.frame.where("NOT touch")), ["a", "b"], "left_semi")
+        tree = BoxTree(points.select("a", "b", "id", "x", "y", F.col("clump").alias("side")), ["a", "b"])
+        return linked.union(tree.nearest(1, self._radius_m, among=F.col("side") == F.col("a")).select("a", "b"))

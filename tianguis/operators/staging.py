@@ -102,9 +102,14 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task per core, or ``spark.sql.shuffle.partitions`` if that was set higher for large data."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply over all cores; by size alone they would share one task."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:

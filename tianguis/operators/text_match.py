@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import fold
-from tianguis.operators.staging import stage
+from tianguis.operators.staging import stage, with_computed
 
 
 @dataclass(frozen=True)
@@ -52,46 +52,53 @@ def matches(text: Column, needle: Column, pattern: Column) -> Column:
     return F.when(pattern.isNull(), text.contains(needle)).otherwise(F.rlike(text, pattern))
 
 
-def with_substrings(frame: DataFrame, text: str, widths: Collection[int], name: str) -> DataFrame:
-    """One row per substring of ``text`` with one of the widths, as ``name``, starting at ``_at``."""
-    last_start = F.length(text) - F.col("_width") + 1
-    return (
-        frame.withColumn("_width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        .withColumn("_at", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn(name, F.substring(text, F.col("_at"), F.col("_width")))
-        .drop("_width")
+def _with_windows(frame: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
+    """One row per stretch of ``text`` with one of the widths, as its start ``_at`` and its ``_width``."""
+    last_start = F.when(F.col("_width") == 0, 1).otherwise(F.length(text) - F.col("_width") + 1)
+    return frame.withColumn("_width", F.explode(F.lit(sorted(widths)).cast("array<int>"))).withColumn(
+        "_at", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start)))
     )
 
 
-def with_distinct_substrings(frame: DataFrame, text: str, widths: Collection[int], name: str) -> DataFrame:
-    """One row per different substring, which turns "text contains key" into an equi-join on ``name``."""
-    first_occurrence = F.position(name, text) == F.col("_at")
-    return with_substrings(frame, text, widths, name).where(first_occurrence).drop("_at")
+def _window(text: str) -> Column:
+    return F.substring(text, F.col("_at"), F.col("_width"))
+
+
+def with_substrings(frame: DataFrame, text: str, widths: Collection[int], name: str) -> DataFrame:
+    """One row per different substring of these widths, which turns "text contains key" into an equi-join."""
+    return (
+        _with_windows(frame, text, widths)
+        .where(F.position(_window(text), text) == F.col("_at"))
+        .select(*frame.columns, _window(text).alias(name))
+    )
 
 
 def texts_containing(texts: DataFrame, text: str, needles: DataFrame, rule: MatchRule) -> DataFrame:
     """Each row of ``texts`` once for every different ``needle`` that its ``text`` contains.
 
-    Both columns are already normalized by the rule.
+    Both columns are already normalized by the rule. Anchors are hashes of UTF-8 bytes: cutting
+    bytes and probing integers is about ten times as fast as doing either with characters.
     """
-    needle = F.col("needle")
-    literal = rule.literal_part(needle)
-    width = F.pow(2, F.length(F.bin(F.length(literal))) - 1).cast("int")
+    needle, literal = F.col("needle"), F.col("_literal")
+    n_bytes = F.octet_length(literal)
     anchors = stage(
-        needles.select(needle)
-        .distinct()
-        .select(
-            needle,
-            literal.alias("_literal"),
-            F.left(literal, width).alias("_anchor"),
-            rule.pattern(needle).alias("_pattern"),
-        ),
-        widths=F.collect_set(F.length("_anchor")),
+        with_computed(needles.select(needle).distinct(), _literal=rule.literal_part(needle))
+        .withColumn("_width", F.least(F.pow(2, F.length(F.bin(n_bytes)) - 1).cast("int"), n_bytes))
+        .withColumn("_anchor", F.hash(F.left(literal.cast("binary"), "_width")))
+        .withColumn("_pattern", rule.pattern(needle)),
+        widths=F.collect_set("_width"),
+        some_literal=F.max(literal),
     )
+    if anchors.n_rows == 1:
+        texts = texts.where(F.col(text).contains(anchors.facts["some_literal"]))
+
+    # Only the first occurrence counts, so a text meets a term once without any regrouping.
+    first_at = F.octet_length(F.left(text, F.position(literal, text) - 1)) + 1
     return (
-        with_substrings(texts, text, anchors.facts["widths"], "_anchor")
-        .join(anchors.broadcast_if_small(), "_anchor")
-        .where(F.position("_literal", text) == F.col("_at"))
+        _with_windows(with_computed(texts, _bytes=F.col(text).cast("binary")), "_bytes", anchors.facts["widths"])
+        .withColumn("_anchor", F.hash(_window("_bytes")))
+        .join(anchors.broadcast_if_small(), ["_anchor", "_width"])
+        .where(F.col(text).contains(literal) & (F.col("_at") == first_at))
         .where(F.col("_pattern").isNull() | F.rlike(text, "_pattern"))
         .select(*texts.columns, needle)
     )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.points import with_degrees, with_point
-from tianguis.operators.staging import stage, with_computed
-from tianguis.plans.search.market import MarketSearch, repeat_copies
+from tianguis.operators.staging import stage, task_count, with_computed
+from tianguis.plans.search.market import MarketSearch
 from tianguis.plans.search.requests import accepted
 from tianguis.sources.exports import KEEP_NULLS
 
@@ -20,6 +20,10 @@ def _finite(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name)).alias(name)
 
 
+def _each_copy(features: DataFrame) -> DataFrame:
+    return features.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+
+
 def match_features(search: MarketSearch) -> DataFrame:
     """The JSON ``feature`` of each request's matches, once per establishment with its ``copies``."""
     point = F.struct(F.lit("Point").alias("type"), F.array("geom_lon", "geom_lat").alias("coordinates"))
@@ -42,7 +46,7 @@ def match_features(search: MarketSearch) -> DataFrame:
     return (
         with_degrees(with_point(search.hits().where(F.col("role") == "match")))
         .groupBy("request_id", "estab_id", F.to_json(feature, KEEP_NULLS).alias("feature"))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -62,8 +66,7 @@ def write_collections(
 
     is_first = F.col("estab_id") == F.col("first_id")
     body = (
-        features.join(documents.broadcast_if_small(), "request_id")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        _each_copy(features.join(documents.broadcast_if_small(), "request_id"))
         .withColumn("opens", is_first & (F.col("copy") == 1))
         .select(
             "request_id",
@@ -74,11 +77,10 @@ def write_collections(
     )
     starts = documents.frame.select("request_id", F.lit(0), F.lit(0), F.lit(_COLLECTION_START))
     ends = documents.frame.select("request_id", F.col("n_files") - 1, F.lit(3), F.lit(_COLLECTION_END))
-    tasks = features.sparkSession.sparkContext.defaultParallelism
     (
         body.union(starts)
         .union(ends)
-        .repartitionByRange(tasks, "request_id", "file")
+        .repartitionByRange(task_count(features.sparkSession), "request_id", "file")
         .sortWithinPartitions("request_id", "file", "section", "line")
         .select("request_id", "line")
         .write.partitionBy("request_id")
@@ -91,7 +93,7 @@ def export_matches(search: MarketSearch, path: str) -> DataFrame:
     features = stage(match_features(search)).frame
     write_collections(accepted(search.requests), features, path)
     parsed = with_computed(features, parsed=F.from_json("feature", _READ_BACK))
-    return repeat_copies(parsed).select(
+    return _each_copy(parsed).select(
         "request_id",
         "estab_id",
         F.col("parsed.properties.CVEGEO").alias("clee"),

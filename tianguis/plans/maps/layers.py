@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.plans.search.market import COUNTS, MarketSearch, repeat_copies, role_counts
+from tianguis.plans.search.market import COUNTS, MarketSearch, role_counts
 from tianguis.plans.search.requests import accepted, catalog_rows, request_catchments
 
 POSTAL_CIRCLE_KM = 1.0
@@ -31,8 +31,7 @@ def _markers(rows: DataFrame, layer: Column, lat: str, lon: str, title: Column,
 
 def business_markers(search: MarketSearch) -> DataFrame:
     """A marker per match and competitor, at its stored degrees and not at its reprojected geometry."""
-    hits = repeat_copies(search.hits())
-    return _markers(hits, F.col("role"), "latitud", "longitud", F.col("nom_estab"), F.col("cod_postal"))
+    return _markers(search.hits(), F.col("role"), "latitud", "longitud", F.col("nom_estab"), F.col("cod_postal"))
 
 
 def postal_markers(catchment: DataFrame) -> DataFrame:

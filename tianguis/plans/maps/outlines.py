@@ -110,7 +110,7 @@ def plane_outlines(directory: DataFrame, catalog: DataFrame) -> DataFrame:
         "corners", lambda at: F.struct((F.col("centre_x") + at[0]).alias("x"), (F.col("centre_y") + at[1]).alias("y"))
     )
     return (
-        spread(hulls.join(neighbours, "postal_code"), "postal_code")
+        spread(hulls.join(neighbours, "postal_code"), "centre_x")
         .withColumn("corners", corners)
         .select("postal_code", "n_establishments", ring.alias("ring"))
     )

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import fields
 from tianguis.operators.components import connected_components
-from tianguis.operators.edits import one_edit_keys
+from tianguis.operators.edits import one_edit_apart, one_edit_keys
 from tianguis.operators.points import only_points
-from tianguis.operators.proximity import Clumps, cells_in_reach, home_cell, pair_distance
+from tianguis.operators.proximity import Clumps, cells_in_reach, home_cell
 from tianguis.operators.staging import lookup, stage, with_computed
 from tianguis.plans.common import establishments, with_activity
 
 SAME_PLACE_M = 50.0
 CROWDED_CELL = 128
+BLOCK = ["codigo_act", "cell"]
 
 
 def _name_clumps(directory: DataFrame, radius_m: float) -> Clumps:
@@ -21,38 +22,45 @@ def _name_clumps(directory: DataFrame, radius_m: float) -> Clumps:
     return Clumps(listings.withColumnRenamed("estab_id", "id"), ["codigo_act", "name"], radius_m)
 
 
-def _similar_clumps(clumps: Clumps, crowded_cell: int) -> DataFrame:
-    """Different clumps (``a``, ``b``) of one activity that may touch and whose names are ``n_edits`` <= 1 apart.
+def _respellings(names: DataFrame, crowded_cell: int) -> DataFrame:
+    """Each ``name`` of a block with every ``other_name`` in it that is exactly one edit away.
 
-    In most cells the few names are simply compared. In a crowded one, such as a market hall, a name
+    In most blocks the few names are simply compared. In a crowded one, such as a market hall, a name
     only meets those that share one of its deletion keys.
     """
-    block = ["codigo_act", "cell"]
-    homes = clumps.summary.withColumn("cell", home_cell(clumps.reach_m))
-    crowded = lookup(homes.groupBy(*block).count().where(F.col("count") > crowded_cell))
+    sizes = lookup(names.groupBy(*BLOCK).count().where(F.col("count") > 1))
+    keys = F.when(F.col("count") > crowded_cell, one_edit_keys(F.col("name"))).otherwise(F.array(F.lit(0)))
+    keyed = names.join(sizes, BLOCK).select(*BLOCK, F.explode(keys).alias("key"), "name")
+    return (
+        keyed.join(keyed.withColumnRenamed("name", "other_name").hint("merge"), [*BLOCK, "key"])
+        .where((F.col("name") < F.col("other_name")) & one_edit_apart(F.col("name"), F.col("other_name")))
+        .select(*BLOCK, "name", "other_name")
+        .distinct()
+    )
 
-    def keyed(cells: Column, side: str) -> DataFrame:
-        keys = F.when(F.col("count").isNotNull(), one_edit_keys(F.col("name"))).otherwise(F.array(F.lit(0)))
-        return (
-            clumps.summary.withColumn("cell", cells)
-            .join(crowded, block, "left")
-            .select(*block, F.explode(keys).alias("key"), F.struct(*clumps.summary.columns).alias(side))
-        )
 
+def _similar_clumps(clumps: Clumps, crowded_cell: int) -> DataFrame:
+    """Different clumps (``a``, ``b``) of one activity that may touch, with names ``n_edits`` <= 1 apart."""
+    clump = F.struct(*clumps.summary.drop("codigo_act", "name").columns)
+    probes = clumps.summary.select("codigo_act", cells_in_reach(clumps.reach_m).alias("cell"), "name", clump.alias("a"))
+    homes = clumps.summary.select(
+        "codigo_act", home_cell(clumps.reach_m).alias("cell"), F.col("name").alias("other_name"), clump.alias("b")
+    )
+    respelt = probes.join(lookup(_respellings(probes.drop("a").distinct(), crowded_cell)), [*BLOCK, "name"])
+    differs = F.col("name") != F.col("other_name")
     return (
-        keyed(cells_in_reach(clumps.reach_m), "a")
-        .join(keyed(home_cell(clumps.reach_m), "b").hint("merge"), [*block, "key"])
-        .where((F.col("a.clump") < F.col("b.clump")) & (pair_distance() <= clumps.reach_m))
-        .select("a", "b", F.levenshtein("a.name", "b.name", 1).alias("n_edits"))
-        .where(F.col("n_edits") >= 0)
-        .distinct()
+        respelt.unionByName(probes.withColumn("other_name", F.col("name")))
+        .select(*BLOCK, "other_name", "a", differs.cast("int").alias("n_edits"))
+        .join(homes.hint("merge"), [*BLOCK, "other_name"])
+        .where((F.col("n_edits") == 1) | (F.col("a.clump") < F.col("b.clump")))
+        .select("a", "b", "n_edits")
     )
 
 
 def listing_pairs(directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_cell: int = CROWDED_CELL) -> DataFrame:
     """Every pair of establishments that are probably one place, the lower id first."""
     clumps = _name_clumps(directory, radius_m)
-    piles = clumps.summary.where(F.col("n") > 1)
+    piles = clumps.summary.where(F.col("n") > 1).drop("codigo_act", "name")
     with_itself = piles.select(F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("n_edits"))
     return (
         clumps.point_pairs(_similar_clumps(clumps, crowded_cell).union(with_itself))

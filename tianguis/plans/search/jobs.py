@@ -80,13 +80,13 @@ def find_competitors(
 
 def literal_distinct_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for true counts: no wildcards, and every business votes and appears once."""
-    search = standing_search(spark, data_dir, rule=LITERAL, count_copies=False)
+    search = standing_search(spark, data_dir, rule=LITERAL, copies_vote=False)
     return search.establishments("role", "winner", "nom_estab", "codigo_act", "cod_postal")
 
 
 def accent_blind_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search regardless of accents, so that a 'Café' is not taken for a competitor of 'cafe'."""
-    search = standing_search(spark, data_dir, rule=ACCENT_BLIND, count_copies=False)
+    search = standing_search(spark, data_dir, rule=ACCENT_BLIND, copies_vote=False)
     return search.establishments("role", "winner", "nom_estab")
 
 

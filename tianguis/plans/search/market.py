@@ -20,20 +20,37 @@ from pyspark.sql import functions as F
 from tianguis.functions import fields
 from tianguis.operators.ranking import commonest
 from tianguis.operators.staging import Staged, lookup, spread, stage, with_computed
-from tianguis.operators.text_match import WILDCARD, MatchRule, matches, texts_containing, with_distinct_substrings
+from tianguis.operators.text_match import WILDCARD, MatchRule, matches, texts_containing, with_substrings
 from tianguis.plans.search.requests import accepted, catchments, check_requests
 
 AREA = ["origin_code", "radius_km"]
 POLL = ["needle", "states"]
 COUNTS = ["n_matches", "n_competitors"]
 
+# The needle that every name contains.
+ANY_NAME = ""
+
+
+def in_states(directory: DataFrame, states: list[int]) -> DataFrame:
+    """The rows of some states. The list reaches the scan, which skips other folders and row groups."""
+    return directory.where(F.col("cve_ent").isin(sorted(states)))
+
+
+def searchable(directory: DataFrame) -> DataFrame:
+    """The rows that can vote or be found: those with a geometry, a name and an activity."""
+    return directory.where("geometry IS NOT NULL AND nom_estab IS NOT NULL AND codigo_act IS NOT NULL")
+
+
+def role_counts() -> list[Column]:
+    """Aggregates that count the rows of each role."""
+    return [F.count_if(F.col("role") == role).alias(name) for role, name in zip(("match", "competitor"), COUNTS)]
+
 
 class MarketSearch:
     """A batch of searches. Its steps are computed when first needed, and then only once.
 
-    ``requests`` has the three typed columns; its other columns pass through. With
-    ``count_copies``, a repeated directory row votes and is returned as often as it is listed,
-    times the number of catchment rows of its postal code. Without, an establishment counts once.
+    ``requests`` has the three typed columns, and a ``request_id`` if results are to be listed.
+    With ``copies_vote``, a directory row that is listed twice has two votes.
     """
 
     def __init__(
@@ -42,13 +59,13 @@ class MarketSearch:
         catalog: DataFrame,
         directory: DataFrame,
         rule: MatchRule = WILDCARD,
-        count_copies: bool = True,
+        copies_vote: bool = True,
     ):
         self.catalog = catalog
         self.directory = directory
         self._typed_requests = requests
         self._rule = rule
-        self._count_copies = count_copies
+        self._votes = (F.count("*") if copies_vote else F.count_distinct("estab_id")).alias("votes")
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -56,72 +73,31 @@ class MarketSearch:
         checked = check_requests(self._typed_requests, self.catalog)
         return stage(checked.withColumn("needle", self._rule.normalize("term"))).frame
 
-    @cached_property
-    def _coverage(self) -> Staged:
-        """How many catchment rows each different circle has of each postal code and state."""
-        circles = spread(accepted(self.requests).select(*AREA, "origin_lat", "origin_lon").distinct(), *AREA)
-        counted = catchments(circles, self.catalog).groupBy(*AREA, "postal_code", "state").count()
-        return stage(counted, states=F.collect_set("state"))
-
-    @property
-    def _area_codes(self) -> DataFrame:
-        coded = self._coverage.frame.where(F.col("postal_code").isNotNull())
-        return coded.groupBy(*AREA, "postal_code").agg(F.sum("count").alias("copies"))
-
-    @property
-    def _candidates(self) -> DataFrame:
-        """The directory rows that can take part. The list of states prunes partitions and row groups."""
-        in_states = self.directory.where(F.col("cve_ent").isin(sorted(self._coverage.facts["states"])))
-        present = F.col("geometry").isNotNull() & F.col("nom_estab").isNotNull() & F.col("codigo_act").isNotNull()
-        return in_states.where(present)
-
-    def _name_matches(self, *columns: Column | str) -> DataFrame:
-        named = self._candidates.select("estab_id", "cve_ent", "codigo_act", "nom_estab", *columns)
-        named = with_computed(named, name=self._rule.normalize("nom_estab"))
-        return texts_containing(named, "name", accepted(self.requests), self._rule).drop("name", "nom_estab")
-
-    @cached_property
-    def _located(self) -> DataFrame:
-        areas = self._coverage.frame.groupBy(*AREA).agg(
-            F.sort_array(F.collect_set("state")).alias("states"), F.sum("count").alias("n_catchment_rows")
-        )
-        return stage(self.requests.join(areas, AREA, "left")).frame
-
-    def _ballots(self, state_votes: DataFrame) -> DataFrame:
-        polls = accepted(self._located).select(*POLL).distinct().withColumn("cve_ent", F.explode("states"))
-        return polls.join(state_votes, ["needle", "cve_ent"]).groupBy(*POLL, "codigo_act").agg(
-            F.sum("votes").alias("votes")
-        )
-
-    def _state_votes(self) -> DataFrame:
-        voters = F.count("*") if self._count_copies else F.count_distinct("estab_id")
-        return self._name_matches().groupBy("needle", "cve_ent", "codigo_act").agg(voters.alias("votes"))
-
-    def _decide(self, state_votes: DataFrame) -> Staged:
-        winners = self._ballots(state_votes).groupBy(*POLL).agg(
-            commonest("codigo_act", "votes").alias("winner"), F.max("votes").alias("votes")
-        )
-        undecided = (F.col("status") == "ok") & F.col("winner").isNull()
-        outcomes = self._located.join(winners, POLL, "left").withColumns(
-            {
-                "status": F.when(undecided, "no_match").otherwise(F.col("status")),
-                "pattern": self._rule.pattern(F.col("needle")),
-            }
-        )
-        return stage(outcomes.fillna(0, ["votes", "n_catchment_rows"]), widths=F.collect_set(F.length("winner")))
-
-    @cached_property
-    def _outcomes(self) -> Staged:
-        return self._decide(self._state_votes())
-
     def votes(self) -> DataFrame:
         """Each accepted request with the ``votes`` for every ``codigo_act`` that got any."""
-        return self._located.join(self._ballots(self._state_votes()), POLL)
+        return self._located().join(self._ballots(self._state_votes()), POLL)
 
     def outcomes(self) -> DataFrame:
         """Every request with its ``winner`` and ``votes``; the status is 'no_match' if nobody voted."""
         return self._outcomes.frame
 
+    def hits(self) -> DataFrame:
+        """The directory rows found by each request, once for every catchment row of their postal code."""
+        return self._meet(self._candidates(), self._targets(F.col("codes")))
+
+    def establishments(self, *columns: Column | str) -> DataFrame:
+        """Each establishment once per request that finds it, with these columns of :meth:`hits`."""
+        return self.classify(self._candidates()).select("request_id", "estab_id", *columns).distinct()
+
+    def classify(self, records: DataFrame) -> DataFrame:
+        """Any records, once for every request whose catchment and winner they fit, with their ``role``."""
+        return self._meet(records, self.targets)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        """Each request once per ``postal_code`` in which it looks for its ``winner``; a join's lookup side."""
+        return self._targets(F.array_distinct("codes"))
+
     def role(self) -> Column:
         """'match' or 'competitor', for a row that joins a record to an outcome."""
         found = matches(self._rule.normalize("nom_estab"), F.col("needle"), F.col("pattern"))
@@ -129,76 +105,116 @@ class MarketSearch:
 
     def under_winners(self, records: DataFrame) -> DataFrame:
         """Each record once per part of its activity code that could be a ``winner``, to join on."""
-        return with_distinct_substrings(records, "codigo_act", self._outcomes.facts["widths"], "winner")
+        return with_substrings(records, "codigo_act", self._outcomes.facts["widths"], "winner")
 
-    @cached_property
-    def targets(self) -> DataFrame:
-        """What each request is looking for, by ``postal_code`` and ``winner``, as a join's lookup side."""
-        wanted = accepted(self.outcomes()).join(self._area_codes, AREA)
-        return lookup(wanted.select("request_id", "postal_code", "winner", "copies", *POLL, "pattern"))
+    def sizes(self, distinct: bool = False) -> DataFrame:
+        """:meth:`outcomes` with ``n_matches`` and ``n_competitors``, in one scan and without listing any.
 
-    def classify(self, records: DataFrame) -> DataFrame:
-        """Each record once for every request that it belongs to, with its ``role`` and ``copies``."""
-        return (
-            self.under_winners(with_computed(records, postal_code=fields.postal_code()))
-            .join(self.targets, ["postal_code", "winner"])
+        The directory is counted by term, postal code and activity first, so the cost of a request
+        does not depend on how much it finds. ``distinct`` counts establishments instead of hits.
+        """
+        size = F.count_distinct("estab_id") if distinct else F.count("*")
+        needles = accepted(self.requests).select(F.explode(F.array("needle", F.lit(ANY_NAME))).alias("needle"))
+        cells = stage(
+            self._name_matches(needles, postal_code=fields.postal_code())
+            .groupBy("needle", "postal_code", "cve_ent", "codigo_act")
+            .agg(size.alias("n"), self._votes)
+        ).frame
+        outcomes = self._decide(cells.groupBy("needle", "cve_ent", "codigo_act").agg(F.sum("votes").alias("votes")))
+
+        sought = ["winner", "needle"]
+        questions = accepted(outcomes.frame).withColumn("needle", F.explode(F.array("needle", F.lit(ANY_NAME))))
+        useful = with_substrings(cells, "codigo_act", outcomes.facts["widths"], "winner").join(
+            outcomes.broadcast_if_small(questions.select(*sought).distinct()), sought, "left_semi"
+        )
+        totals = lookup(
+            spread(questions.select(*AREA, *sought), *AREA, *sought)
+            .distinct()
+            .join(self._areas.broadcast_if_small(), AREA)
+            .withColumn("postal_code", F.explode(F.array_distinct("codes") if distinct else "codes"))
+            .join(lookup(useful.select("postal_code", *sought, "cve_ent", "n")), ["postal_code", *sought])
             .where(F.array_contains("states", F.col("cve_ent")))
-            .select("request_id", self.role(), "winner", "postal_code", "copies", *records.columns)
+            .groupBy(*AREA, *sought)
+            .agg(F.sum("n").alias("n_matches"))
+        )
+        everyone = totals.where(F.col("needle") == ANY_NAME).select(*AREA, "winner", F.col("n_matches").alias("n"))
+        return (
+            outcomes.frame.join(totals, [*AREA, *sought], "left")
+            .join(everyone, [*AREA, "winner"], "left")
+            .fillna(0, ["n", "n_matches"])
+            .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
         )
 
-    def hits(self) -> DataFrame:
-        """The directory rows found by each request; ``copies`` says how often the catchment has each."""
-        return self.classify(self._candidates)
+    @cached_property
+    def _areas(self) -> Staged:
+        """Each different circle with the ``states`` and ``codes`` of its catchment, at most the catalogue's."""
+        circles = spread(accepted(self.requests).select(*AREA, "origin_lat", "origin_lon").distinct(), *AREA)
+        areas = (
+            catchments(circles, self.catalog)
+            .groupBy(*AREA)
+            .agg(
+                F.sort_array(F.collect_set("state")).alias("states"),
+                F.collect_list("postal_code").alias("codes"),
+                F.count("*").alias("n_catchment_rows"),
+            )
+            .withColumn("n_postal_codes", F.size(F.array_distinct("codes")).cast("long"))
+        )
+        return stage(areas, states=F.array_distinct(F.flatten(F.collect_set("states"))))
 
-    def establishments(self, *columns: Column | str) -> DataFrame:
-        """Each establishment once per request that finds it, with these columns of :meth:`hits`."""
-        return self.hits().select("request_id", "estab_id", *columns).distinct()
+    def _located(self) -> DataFrame:
+        areas = self._areas.frame.drop("codes").withColumn("status", F.lit("ok"))
+        return self.requests.join(self._areas.broadcast_if_small(areas), [*AREA, "status"], "left")
 
-    def sizes(self, distinct: bool = False) -> DataFrame:
-        """:meth:`outcomes` with ``n_matches`` and ``n_competitors``, without listing any result.
+    def _candidates(self) -> DataFrame:
+        return searchable(in_states(self.directory, self._areas.facts["states"]))
 
-        The directory is first counted by postal code and activity, so the cost of a request does
-        not depend on how many businesses it finds. ``distinct`` counts establishments, not copies.
-        """
-        cell = ["postal_code", "cve_ent", "codigo_act"]
-        rows, ids = F.count("*"), F.count_distinct("estab_id")
-        size = (ids if distinct else rows).alias("n")
-        matching = self._name_matches("cod_postal").withColumn("postal_code", fields.postal_code())
-        matching = stage(matching.groupBy("needle", *cell).agg(size, (rows if self._count_copies else ids).alias("votes")))
-        everyone = stage(self._candidates.withColumn("postal_code", fields.postal_code()).groupBy(*cell).agg(size))
-        outcomes = self._decide(
-            matching.frame.groupBy("needle", "cve_ent", "codigo_act").agg(F.sum("votes").alias("votes"))
-        )
-        widths = outcomes.facts["widths"]
-
-        def total(cells: Staged, keys: list[str], name: str) -> DataFrame:
-            by_winner = with_distinct_substrings(cells.frame, "codigo_act", widths, "winner")
-            return (
-                accepted(outcomes.frame)
-                .select(*AREA, "states", *keys)
-                .distinct()
-                .join(self._area_codes, AREA)
-                .join(lookup(by_winner.select("postal_code", "cve_ent", "n", *keys)), ["postal_code", *keys])
-                .where(F.array_contains("states", F.col("cve_ent")))
-                .groupBy(*AREA, *keys)
-                .agg(F.sum(F.col("n") * (1 if distinct else F.col("copies"))).alias(name))
-            )
+    def _name_matches(self, needles: DataFrame, **columns: Column) -> DataFrame:
+        named = with_computed(self._candidates(), name=self._rule.normalize("nom_estab"), **columns)
+        return texts_containing(named, "name", needles, self._rule)
+
+    def _state_votes(self) -> DataFrame:
+        voters = self._name_matches(accepted(self.requests))
+        return voters.groupBy("needle", "cve_ent", "codigo_act").agg(self._votes)
 
-        codes = self._area_codes.groupBy(*AREA).agg(F.count("*").alias("n_postal_codes"))
+    def _ballots(self, state_votes: DataFrame) -> DataFrame:
         return (
-            outcomes.frame.join(codes, AREA, "left")
-            .join(total(everyone, ["winner"], "n_found"), [*AREA, "winner"], "left")
-            .join(total(matching, ["winner", "needle"], "n_matches"), [*AREA, "winner", "needle"], "left")
-            .fillna(0, ["n_postal_codes", "n_found", "n_matches"])
-            .withColumn("n_competitors", F.col("n_found") - F.col("n_matches"))
+            accepted(self._located())
+            .select(*POLL)
+            .distinct()
+            .withColumn("cve_ent", F.explode("states"))
+            .join(state_votes, ["needle", "cve_ent"])
+            .groupBy(*POLL, "codigo_act")
+            .agg(F.sum("votes").alias("votes"))
         )
 
+    def _decide(self, state_votes: DataFrame) -> Staged:
+        winners = (
+            self._ballots(state_votes)
+            .groupBy(*POLL)
+            .agg(commonest("codigo_act", "votes").alias("winner"), F.max("votes").alias("votes"))
+        )
+        undecided = (F.col("status") == "ok") & F.col("winner").isNull()
+        outcomes = (
+            self._located()
+            .join(winners, POLL, "left")
+            .withColumn("status", F.when(undecided, "no_match").otherwise(F.col("status")))
+            .withColumn("pattern", self._rule.pattern(F.col("needle")))
+            .fillna(0, ["votes", "n_catchment_rows", "n_postal_codes"])
+        )
+        return stage(outcomes, widths=F.collect_set(F.length("winner")))
 
-def role_counts() -> list[Column]:
-    """Aggregates that count the rows of each role."""
-    return [F.count_if(F.col("role") == role).alias(name) for role, name in zip(("match", "competitor"), COUNTS)]
+    @cached_property
+    def _outcomes(self) -> Staged:
+        return self._decide(self._state_votes())
 
+    def _targets(self, codes: Column) -> DataFrame:
+        decided = accepted(self.outcomes()).drop("states").join(self._areas.broadcast_if_small(), AREA)
+        return lookup(decided.select("request_id", F.explode(codes).alias("postal_code"), "winner", *POLL, "pattern"))
 
-def repeat_copies(hits: DataFrame) -> DataFrame:
-    """Each row as many times as its ``copies`` says."""
-    return hits.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
+    def _meet(self, records: DataFrame, targets: DataFrame) -> DataFrame:
+        return (
+            self.under_winners(with_computed(records, postal_code=fields.postal_code()))
+            .join(targets, ["postal_code", "winner"])
+            .where(F.array_contains("states", F.col("cve_ent")))
+            .select("request_id", self.role(), "winner", "postal_code", *records.columns)
+        )

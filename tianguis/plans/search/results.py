@@ -9,7 +9,7 @@ from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.points import only_points, with_degrees, with_point, with_wkt
 from tianguis.operators.radius_join import circles_over_places
 from tianguis.operators.ranking import commonest, commonest_count, top_k
-from tianguis.plans.search.market import COUNTS, POLL, MarketSearch, repeat_copies, role_counts
+from tianguis.plans.search.market import COUNTS, POLL, MarketSearch, role_counts
 from tianguis.plans.search.requests import accepted, check_requests, single_request
 
 SLIDER_RADII_KM = range(1, 21)
@@ -18,7 +18,7 @@ SLIDER_RADII_KM = range(1, 21)
 def listing(search: MarketSearch) -> DataFrame:
     """Every match and competitor of every request, copies included, with its geometry for a map."""
     located = search.hits().transform(with_point).transform(with_wkt).transform(with_degrees)
-    return repeat_copies(located).select(
+    return located.select(
         "request_id",
         "role",
         "estab_id",
@@ -131,8 +131,8 @@ def true_radius_hits(search: MarketSearch) -> DataFrame:
     inside = circles_over_places(circles, search.under_winners(places), on=["winner"]).select(
         "request_id", "estab_id", search.role(), "distance_km", fields.postal_code(), reachable.alias("reachable")
     )
-    codes = search.targets.select("request_id", "postal_code", "copies")
-    in_postal_result = F.col("reachable") & F.col("copies").isNotNull()
+    codes = search.targets.select("request_id", "postal_code", "winner")
+    in_postal_result = F.col("reachable") & F.col("winner").isNotNull()
     return (
         inside.distinct()
         .join(codes, ["request_id", "postal_code"], "left")

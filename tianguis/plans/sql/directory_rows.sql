@@ -4,6 +4,6 @@ SELECT *,
        nullif(upper(trim(raz_social, ' ')), '') AS owner,
        left(codigo_act, 2) AS sector,
        CASE WHEN regexp_full_match(fecha_alta, '[0-9]{4}-(0[1-9]|1[0-2])') THEN left(fecha_alta, 4)::INT END AS year,
-       coalesce(latitud BETWEEN -90 AND 90 AND longitud BETWEEN -180 AND 180, false) AS has_position,
+       coalesce(isfinite(latitud + longitud) AND abs(latitud) <= 90 AND abs(longitud) <= 180, false) AS has_position,
        regexp_replace(translate(upper(nom_estab), 'ÁÉÍÓÚÜÑ', 'AEIOUUN'), '[\x{300}-\x{36F}]', '', 'g') AS folded_name
 FROM establishments

@@ -1,7 +1,8 @@
 """Files for other programs. Writers refuse a path that exists, so an export never destroys another."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and spaces are part of the value.
 CSV_DIALECT = {
@@ -19,10 +20,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, quoteAll=True, **CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read UTF-8 CSV files whose header must name the schema's columns. Values may span lines."""
-    options = {"header": True, "enforceSchema": False, "multiLine": True, **CSV_DIALECT}
-    return spark.read.schema(schema).options(**options).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the schema's columns from UTF-8 CSV files with a header. Values may span lines.
+
+    The header says where the columns are, in any order and case. Other columns are ignored, and a
+    missing one is an error.
+    """
+    # Left to detect CRLF line ends, Spark would rewrite those inside quoted values too.
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "lineSep": "\n", **CSV_DIALECT}
+    header = spark.read.options(**options).csv(path).columns
+    names = [title.strip().lower() for title in header]
+    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    in_file_order = [StructField(title, declared.get(name, StringType())) for title, name in zip(header, names)]
+    rows = spark.read.schema(StructType(in_file_order)).options(**options).csv(path).toDF(*names)
+    if header[-1].endswith("\r") and in_file_order[-1].dataType == StringType():
+        rows = rows.withColumn(names[-1], F.regexp_replace(rows[len(names) - 1], r"\r\z", ""))
+    return rows.select(*declared)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

@@ -31,7 +31,7 @@ def read_state_files(spark: SparkSession, root: str, states: Collection[int] | N
     """
     datasets = filter(None, (re.fullmatch(_DATASET_NAME, name) for name in Folder(spark, root).names()))
     paths = [f"{root}/{dataset[0]}" for dataset in datasets if states is None or int(dataset[1]) in states]
-    state = F.regexp_extract("_metadata.file_path", rf"/{_DATASET_NAME}(?:/[^/]+)?\z", 1)
+    state = F.regexp_extract("_metadata.file_path", rf".*/{_DATASET_NAME}(?:/[^/]+)?\z", 1)
     return spark.read.schema(schemas.ESTABLISHMENTS).parquet(*paths).withColumn("cve_ent", state.cast("int"))
 
 

@@ -1,11 +1,15 @@
 """Running a job on the Parquet files that arrive in a folder."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tianguis.sources.published import PublishedTable
+
 FILES_PER_BATCH = 1000
+REPLAY_BATCHES = 3
 
 
 class FeedJob(ABC):
@@ -43,3 +47,12 @@ class FeedJob(ABC):
         """Handle everything that has arrived, then return the result."""
         self.start(feed, files_per_batch).awaitTermination()
         return self.read()
+
+    def replay(self, table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Backfill from a stored table, cut into deliveries by the time at which its rows arrived."""
+        feed = PublishedTable(self.spark, f"{self.out}/replayed_feed")
+        if not feed.exists():
+            files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
+            deliveries = table.repartitionByRange(batches * files_per_batch, "received_at", table.columns[0])
+            feed.write(deliveries, files_per_batch=files_per_batch)
+        return self.catch_up(feed.folders()[0], feed.notes()["files_per_batch"])

@@ -95,7 +95,8 @@ class MarketCounts(FeedJob):
                 .agg(*(F.max(name).alias(name) for name in ("home", "was", "move")))
             )
             changes = stories.select(F.inline(F.array(*self._effects("was", -1), *self._effects("move", 1))))
-            self._counts.write(self._add(changes.select("market.*", "n_entered", "n_left")), batch_id=batch_id)
+            changes = changes.where(F.col("market").isNotNull()).select("market.*", "n_entered", "n_left")
+            self._counts.write(self._add(changes), batch_id=batch_id)
         self._moves.append(moves.frame)
 
     @staticmethod
