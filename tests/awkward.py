@@ -10,14 +10,14 @@ from tianguis.functions.fields import STAFF_BANDS
 from tianguis.sources.schemas import RECORD_FIELDS
 
 NAMES = [
-    *("Cafe Luna", "CAFE LUNAS", "Café Luna", "Café Lun", " cafe luna ", "CafÃ© Luna", "cafe cafe", "El Sol"),
+    *("Cafe Luna", "CAFE LUNAS", "Café Luna", "Cafe\u0301 Lun", " cafe luna ", "CafÃ© Luna", "cafe cafe", "El Sol"),
     *("Tacos el Sol", "Taco\nSol", 'La "Piña", S.A.: centro', "100% Natural", "a_b", "a\\b", "a.b", "(x)+[y]"),
     *("🌮 Tacos", "🌯 Tacos", "Ñandú", "Papelería y Regalos", "Electrodomesticosdelnorte", "ab" * 700 + " sol"),
-    *("x", "y", "", "  ", "́", "\t", None),
+    *("x", "y", "", "  ", "\u0301", "\t", None),
 ]
 TERMS = [
-    *("cafe", "CAFÉ", "café", "caf_", "taco%sol", "%", "_", " ", "100%", "a\\b", "a_b", "a.b", "x)+[_", "🌮"),
-    *("_ tacos", "sol", "luna ", "abababababababababab", "lnua", "electrodomestcosdelnortte", "́", "zzz", "", None),
+    *("cafe", "CAFÉ", "cafe\u0301", "caf_", "taco%sol", "%", "_", " ", "100%", "a\\b", "a_b", "a.b", "x)+[_", "🌮"),
+    *("_ tacos", "sol", "luna ", "abababababababababab", "lnua", "electrodomestcosdelnortte", "\u0301", "zzz", "", None),
 ]
 OWNERS = ["Grupo Uno", " GRUPO UNO ", "Grupo Uno.", "Dos, S.A.", "Tres", "Ñu", "", " ", None, None, None]
 ACTIVITIES = [*["720515"] * 5, *["460110"] * 3, "710120", "7205150", "72051", " 720515", "720515720515", "7", "", None]
@@ -27,7 +27,10 @@ RADII = ["10", "10", "1", "2.5", "0", "-0", " 5", "20", "700", "-1", "7,5", "NaN
 MONTHS = ["2010-01", "2013-12", "2013-06", "2014-02", "2019-07", "2014-13", "2019 11", " 2019-07", "2019-07\n", None]
 EMAILS = ["a@b.example", " A@B.EXAMPLE ", 'c,"d"@e.example', "@e.example", "a@b@c", "a b@c.example", "", None]
 BAD_DEGREES = [(None, LON), (math.nan, LON), (LAT, math.inf), (LON, LAT), (LAT, -LON), (0.0, 0.0), (86.0, 180.0)]
-BAD_GEOMETRY = [None, b"", wkb(X, Y)[:13], wkb(math.nan, math.nan), wkb(2e8, Y), b"\x02" + wkb(X, Y)[1:], wkb(-1500.5, 0)]
+BAD_GEOMETRY = [
+    *(None, b"", wkb(X, Y)[:13], b"\x02" + wkb(X, Y)[1:]),
+    *(wkb(math.nan, math.nan), wkb(2e8, Y), wkb(-1500.5, 0)),
+]
 POINT_TEXTS = [
     *(f"POINT ({X} {Y})", " point( 2.5E+06  8e5 ) ", "POINT (+1 -2)", "POINT EMPTY", "POINT (1, 2)", "POINT (1 2 3)"),
     *("POINT (1e9 2)", "POINT (1. 2)", "POINT (1 2)\n", "LINESTRING (1 2, 3 4)", "", None),
@@ -112,7 +115,7 @@ def _csv_line(rng: random.Random, record: dict) -> str | None:
     record = {**record, "cve_ent": rng.choice([15] * 8 + ["03", " 15", "33", "0", "", "x"])}
     line = ",".join(field(record[name]) for name in RECORD_FIELDS)
     header = ",".join(RECORD_FIELDS)
-    broken = [None, "", "  ", header, "﻿" + header, line[:25], line + ",x", line + '"', " " + line, "9" * 18 + line]
+    broken = [None, "", "  ", header, "\ufeff" + header, line[:25], line + ",x", line + '"', " " + line, "9" * 18 + line]
     return rng.choice([*broken, "00" + line, line.replace(",", ";")]) if rng.random() < 0.25 else line
 
 

@@ -6,13 +6,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("establishments", "postal_catalog", "search_requests", "search_log", "directory_updates", "directory_download")
+from tests.builders import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the folder's tables by name."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return database.sql(sql).to_arrow_table()
 

@@ -95,9 +95,11 @@ def test_ingest_quarantines_and_can_be_run_again(spark, awkward_tables, tmp_path
     folders = PublishedTable(spark, f"{tmp_path}/directory").folders()
     assert [folder.rpartition("/")[2] for folder in folders] == ["cve_ent=15", "cve_ent=3"]
     rejected = """
-        SELECT line_id, file_name, raw_line, problem AS reason FROM $sorted_lines WHERE problem NOT IN ('blank', 'header')
+        SELECT line_id, file_name, raw_line, problem AS reason
+        FROM $sorted_lines WHERE problem NOT IN ('blank', 'header')
     """
-    assert_same_rows(PublishedTable(spark, f"{tmp_path}/rejected_lines").read(), run_sql(expand(rejected), awkward_tables))
+    quarantined = PublishedTable(spark, f"{tmp_path}/rejected_lines").read()
+    assert_same_rows(quarantined, run_sql(expand(rejected), awkward_tables))
 
 
 def test_the_dashboard_is_whole_after_a_stop_and_a_rerun(spark, awkward_tables, tmp_path, stop_at_commit):

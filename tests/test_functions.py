@@ -18,6 +18,8 @@ from tianguis.operators.points import with_distance, with_point, with_text_point
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 coordinates = st.floats(-1e8, 1e8)
 
+SNYDERS_EXAMPLE = LambertConic(6378206.4, 1 - math.sqrt(1 - 0.00676866), parallels=(33, 45), origin=(23, -96))
+
 
 def applied(spark, function, texts):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
@@ -37,7 +39,7 @@ def test_numbers_are_plain_decimals(spark):
 
 
 def test_folding_and_words(spark):
-    folded = {"Café": "CAFE", "Café": "CAFE", "cigüeña": "CIGUENA", "straße": "STRASSE", "à": "À", None: None}
+    folded = {"Café": "CAFE", "Cafe\u0301": "CAFE", "cigüeña": "CIGUENA", "straße": "STRASSE", "à": "À", None: None}
     assert applied(spark, fold, folded) == folded
     assert applied(spark, words, ["D'Ana 24h, ¡Ñu!"]) == {"D'Ana 24h, ¡Ñu!": ["D", "ANA", "24H", "NU"]}
 
@@ -50,7 +52,7 @@ def test_percent_decoding_agrees_with_the_standard_library(spark):
             return None
 
     rng = random.Random(0)
-    pieces = "% + a é � 🌮 2 5 %25 %2f %C3 %a9 %EF %BF %BD %ef%bf%bd %F0%9F %8C%AE %ED%A0%80 %C0%AF %00 %-1".split()
+    pieces = "% + a é \ufffd 🌮 2 5 %25 %2f %C3 %a9 %EF %BF %BD %ef%bf%bd %F0%9F %8C%AE %ED%A0%80 %C0%AF %00 %-1".split()
     texts = {"".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(5000)}
     assert applied(spark, percent_decode, texts) == {text: decoded(text) for text in texts}
 
@@ -70,7 +72,7 @@ def test_distance_of_the_published_line_from_flinders_peak_to_buninyong(spark):
 def test_distance_is_close_to_the_iterated_geodesic(spark, degrees, error):
     rng = random.Random(degrees)
     starts = [(rng.uniform(-89, 89), rng.uniform(-100, 100)) for _ in range(2000)]
-    pairs = [(lat, lon, lat + rng.uniform(-degrees, degrees), lon + rng.uniform(-degrees, degrees)) for lat, lon in starts]
+    pairs = [(*start, *(angle + rng.uniform(-degrees, degrees) for angle in start)) for start in starts]
     pairs = [pair for pair in pairs if abs(pair[2]) <= 90]
     assert distances(spark, pairs) == pytest.approx([vincenty_km(*pair) for pair in pairs], rel=error)
 
@@ -85,7 +87,7 @@ def test_distance_at_the_extremes(spark):
 @pytest.mark.parametrize(
     ("plane", "degrees", "metres"),
     [
-        (LambertConic(6378206.4, 1 - math.sqrt(1 - 0.00676866), (33, 45), (23, -96)), (35, -75), (1894410.9, 1564649.5)),
+        (SNYDERS_EXAMPLE, (35, -75), (1894410.9, 1564649.5)),
         (NATIONAL_PLANE, (12, -102), (2500000, 0)),
         (NATIONAL_PLANE, (19.4, -99.15), (2798476.0422, 825424.9133)),
         (NATIONAL_PLANE, (32.5, -117), (1082993.3087, 2344558.8565)),
@@ -110,7 +112,8 @@ def test_binary_points_survive_both_directions_exactly(spark, points):
 
 def test_unusable_binary_geometry_has_no_point(spark):
     line_string = struct.pack("<BIdd", 1, 2, 1, 1)
-    shapes = [None, b"", wkb(1, 1)[:20], wkb(1, 1) + b"\0", line_string, wkb(math.nan, 1), wkb(1, -math.inf), wkb(1, 1e9)]
+    shapes = [None, b"", wkb(1, 1)[:20], wkb(1, 1) + b"\0", line_string]
+    shapes += [wkb(math.nan, 1), wkb(1, -math.inf), wkb(1, 1e9)]
     decoded = with_point(spark.createDataFrame([(shape,) for shape in shapes], "geometry binary"))
     assert {(row.x, row.y) for row in decoded.collect()} == {(None, None)}
 

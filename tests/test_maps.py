@@ -26,7 +26,9 @@ def collections_in(folder):
 
 def test_geojson_export(spark, awkward_tables, tmp_path):
     returned = jobs.export_match_geojson(spark, awkward_tables, str(tmp_path / "out"))
-    matches = "SELECT request_id, estab_id, clee, nom_estab, geom_lon, geom_lat FROM $market_search WHERE role = 'match'"
+    matches = """
+        SELECT request_id, estab_id, clee, nom_estab, geom_lon, geom_lat FROM $market_search WHERE role = 'match'
+    """
     assert_same_rows(returned.drop("feature"), run_sql(expand(matches), awkward_tables))
 
     accepted = run_sql(expand("FROM $validate_requests WHERE status = 'ok'"), awkward_tables)["request_id"]
@@ -94,7 +96,8 @@ def test_outlines_hold_their_establishments_and_never_overlap(neighbourhoods):
 def test_outlines_as_map_polygons(spark):
     directory = frame(spark, "establishments", [shop(1)])
     (row,) = outlines.outlines(directory, frame(spark, "postal_catalog", [settlement("01000")])).collect()
-    corners = [tuple(map(float, pair.split())) for pair in row.wkt.removeprefix("POLYGON ((").removesuffix("))").split(",")]
+    pairs = row.wkt.removeprefix("POLYGON ((").removesuffix("))").split(",")
+    corners = [tuple(map(float, pair.split())) for pair in pairs]
     assert corners[0] == corners[-1]
     assert np.mean(corners[1:], axis=0) == pytest.approx((LON, LAT), abs=1e-5)
     assert row.area_km2 == pytest.approx(math.pi * (outlines.MARGIN_M / 1000) ** 2, rel=0.02)

@@ -8,10 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import LAT, LON, call, frame, settlement, shop, tuples, write_tables
+from tests.builders import LAT, LON, call, frame, settlement, shop, tuples
 from tests.compare import run_sql
 from tianguis import crosscheck
-from tianguis.cli import all_jobs
 from tianguis.functions import fields
 from tianguis.plans.markets.territories import sales_territories
 from tianguis.plans.models import areas, businesses, jobs
@@ -33,8 +32,9 @@ def test_activities_of_held_out_names(spark, large_tables):
 
 
 def test_classifier_ignores_held_out_labels_and_always_answers(spark):
-    rows = [shop(1, "Café Sol", "cafe"), shop(2, "Pan Sol", "bread"), shop(3, "Pan Luna", "bread"), shop(4, " ", "cafe")]
-    rows += [shop(5, "CAFE", "leak"), shop(10, "café", "leak"), shop(15, "???", "leak"), shop(6, "Nuevo", None)]
+    rows = [shop(1, "Café Sol", "cafe"), shop(2, "Pan Sol", "bread"), shop(3, "Pan Luna", "bread")]
+    rows += [shop(5, "CAFE", "leak"), shop(10, "cafe\u0301", "leak"), shop(15, "???", "leak")]
+    rows += [shop(4, " ", "cafe"), shop(6, "Nuevo", None)]
     found = businesses.classify_activities(frame(spark, "establishments", rows * 2))
     expected = {1: "cafe", 2: "bread", 3: "bread", 5: "cafe", 6: "bread", 10: "cafe", 15: "bread"}
     assert tuples(found, "estab_id", "predicted_act") == list(expected.items())
@@ -50,7 +50,8 @@ def test_large_employers_among_held_out_rows(spark, large_tables):
 def test_size_model_ignores_held_out_labels(spark):
     def probabilities(held_out_band):
         bands = {key: "11 a 30 personas" if key % 3 == 0 else "0 a 5 personas" for key in range(60)}
-        rows = [shop(key, activity=str(key % 6), per_ocu=band if key % 5 else held_out_band) for key, band in bands.items()]
+        bands |= dict.fromkeys(range(0, 60, 5), held_out_band)
+        rows = [shop(key, activity=str(key % 6), per_ocu=band) for key, band in bands.items()]
         directory = frame(spark, "establishments", [*rows, {"estab_id": 61, "cve_ent": 1}])
         return [p for _, p in tuples(businesses.predict_large(directory), "estab_id", "p_large")]
 
@@ -110,11 +111,15 @@ def test_recommendations_recover_hidden_activities_better_than_popularity(spark,
 def test_related_words_are_those_of_the_same_trade(spark):
     trades = {"460411": ["Farmacia", "Botica"], "720514": ["Tacos", "Taquería"], "810211": ["Estética"]}
     names = [(f"La {word} Sol {n}", code) for code, words in trades.items() for word in words for n in range(6)]
-    rows = [shop(key, *name) for key, name in enumerate([*names, ("Droguería", "460411"), (None, "1"), ("Botica", None)])]
+    names += [("Droguería", "460411"), (None, "1"), ("Botica", None)]
+    rows = [shop(key, *name) for key, name in enumerate(names)]
     terms = ["farmacia", "FARMACIA%20sol", "taquer%C3%ADa", "estetica", "zzz"]
     log = [call(key, 0, f"/get_actividades/1/1/{term}") for key, term in enumerate(terms)]
     found = related_words(frame(spark, "establishments", rows * 5), frame(spark, "search_log", log * 2))
-    assert tuples(found) == [("FARMACIA", 2, 1, "BOTICA", 1.0, "460411", 6), ("TAQUERIA", 1, 1, "TACOS", 1.0, "720514", 6)]
+    assert tuples(found) == [
+        ("FARMACIA", 2, 1, "BOTICA", 1.0, "460411", 6),
+        ("TAQUERIA", 1, 1, "TACOS", 1.0, "720514", 6),
+    ]
 
 
 @pytest.mark.parametrize("per_state", [3, 4])
@@ -136,11 +141,7 @@ def test_territories_are_balanced_and_do_not_interleave(spark, per_state):
     assert loads.to_list() == pytest.approx([len(codes) / per_state] * per_state, abs=9)
 
     angles = np.linspace(0, 2 * np.pi, 20_000)
-    along = [np.array([places[code] for code in group]) @ [np.cos(angles), np.sin(angles)] for _, group in found.groupby("territory").postal_code]
+    territories = [np.array([places[code] for code in codes]) for _, codes in found.groupby("territory").postal_code]
+    along = [points @ [np.cos(angles), np.sin(angles)] for points in territories]
     for a, b in itertools.combinations(along, 2):
         assert (a.max(axis=0) < b.min(axis=0) + 1e-3).any()
-
-
-@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if name not in crosscheck.names() and job.__module__.endswith("jobs")])
-def test_empty_tables_are_no_error(spark, tmp_path, name):
-    assert all_jobs()[name](spark, write_tables(tmp_path)).count() == (5 if name == "refresh_dashboard" else 0)

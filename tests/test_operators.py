@@ -89,7 +89,8 @@ def test_exact_median(spark, as_if_large):
     rng = random.Random(0)
     groups = {size: [float(rng.randrange(size // 2 + 3)) for _ in range(size)] for size in (*range(1, 30), 1000, 1001)}
     table = spark.createDataFrame([(key, v) for key, values in groups.items() for v in values], "key int, v double")
-    assert tuples(exact_median(table, ["key"], "v")) == [(key, key, statistics.median(vs)) for key, vs in groups.items()]
+    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
+    assert tuples(exact_median(table, ["key"], "v")) == expected
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])

@@ -84,8 +84,9 @@ def test_rule(answers, name):
     size = sizes[NUMBERS[name]]
     assert (size.status, size.winner, size.votes) == outcome
     assert (size.n_matches, size.n_competitors) == (len(matches), len(competitors))
-    for role, expected in (("match", matches), ("competitor", competitors)):
-        assert sorted(row.estab_id for row in listing if (row.request_id, row.role) == (NUMBERS[name], role)) == expected
+    listed = [row for row in listing if row.request_id == NUMBERS[name]]
+    assert sorted(row.estab_id for row in listed if row.role == "match") == matches
+    assert sorted(row.estab_id for row in listed if row.role == "competitor") == competitors
 
 
 def test_a_single_search_equals_its_place_in_a_batch(spark, town):
@@ -103,7 +104,7 @@ def found(spark, directory, term, **options):
 
 def test_other_rules_of_matching(spark):
     assert found(spark, DIRECTORY, "caf_", rule=LITERAL) == []
-    assert found(spark, DIRECTORY, "café", rule=ACCENT_BLIND) == [1, 2, 9]
+    assert found(spark, DIRECTORY, "cafe\u0301", rule=ACCENT_BLIND) == [1, 2, 9]
 
 
 def test_copies_can_swing_the_vote_unless_they_are_barred(spark):

@@ -26,7 +26,8 @@ def test_catalog_csv_keeps_every_character(spark, tmp_path):
     with (tmp_path / "catalog.csv").open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file)
         writer.writerow(frame(spark, "postal_catalog", []).columns)
-        writer.writerows([f"{code:05d} ", name, "", "", "", "09", "ND", "", 19.4, ""] for code, name in enumerate(names))
+        for code, name in enumerate(names):
+            writer.writerow([f"{code:05d} ", name, "", "", "", "09", "ND", "", 19.4, ""])
     loaded = load_catalog_csv(spark, str(tmp_path / "catalog.csv"), str(tmp_path / "typed"))
     assert tuples(loaded, "postal_code", "d_asenta", "state", "municipality", "latitud", "longitud") == [
         (code, name or None, 9, None, 19.4, None) for code, name in enumerate(names)
@@ -45,7 +46,8 @@ def test_catalog_csv_survives_a_round_trip(spark, tmp_path):
     rows = [{"d_codigo": str(code), "d_asenta": name} for code, name in enumerate(names)] + [{}]
     write_csv(frame(spark, "postal_catalog", rows), str(tmp_path / "csv"))
     loaded = load_catalog_csv(spark, str(tmp_path / "csv"), str(tmp_path / "typed"))
-    assert tuples(loaded, "postal_code", "d_asenta") == [(None, None), *((n, name or None) for n, name in enumerate(names))]
+    expected = [(None, None), *((code, name or None) for code, name in enumerate(names))]
+    assert tuples(loaded, "postal_code", "d_asenta") == expected
 
 
 def test_an_export_never_replaces_what_is_there(spark, tmp_path):
@@ -74,7 +76,7 @@ def test_download_lines_get_the_first_problem_that_applies(spark):
     expected = {
         None: "blank",
         "  ": "blank",
-        "﻿estab_id,clee": "header",
+        "\ufeffestab_id,clee": "header",
         "x,,,,,,,,99,,,,": "malformed",
         "1,,,,,,,,9,,,,,,": "malformed",
         '1,,"LA "PIÑA",,,,,,9,,,,,': "malformed",
@@ -89,7 +91,11 @@ def test_download_lines_get_the_first_problem_that_applies(spark):
 
 
 def test_state_files_are_read_by_name(spark, tmp_path):
-    datasets = {"09": [shop(1), shop(1), shop(2, geometry=None)], "15_1": [shop(3, state=15)], "15_2": [shop(4, state=15)]}
+    datasets = {
+        "09": [shop(1), shop(1), shop(2, geometry=None)],
+        "15_1": [shop(3, state=15)],
+        "15_2": [shop(4, state=15)],
+    }
     root = tmp_path / "2024.parquet"
     for name, rows in datasets.items():
         frame(spark, "establishments", rows).drop("cve_ent").write.parquet(str(root / f"{name}.parquet"))
@@ -115,7 +121,7 @@ def table(spark, tmp_path):
 
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(table):
     before, folders = table.read(), table.folders()
-    table.replace(lambda part: part < 3, before.where("part = 1").withColumn("value", F.lit("new")))
+    table.replace({1, 2}, before.where("part = 1").withColumn("value", F.lit("new")))
     assert tuples(table.read()) == [(1, "new"), (3, "c")]
     assert folders[2] in table.folders()
     assert tuples(before) == [(1, "a"), (2, "b"), (3, "c")]

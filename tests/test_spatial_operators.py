@@ -48,12 +48,9 @@ def test_radius_join_anywhere_on_earth(spark, join):
 
     places = [position() for _ in range(300)]
     circles = [(*rng.choice(places), rng.choice([0.0, 0.7, 5.0, 19.0, 300.0, 4000.0, math.inf])) for _ in range(80)]
-    found = join(
-        spark.createDataFrame([(n, *circle) for n, circle in enumerate(circles)], ["circle", "lat", "lon", "radius_km"])
-        .select("circle", "radius_km", unit_vector("lat", "lon").alias("centre")),
-        spark.createDataFrame([(n, *place) for n, place in enumerate(places)], ["number", "lat", "lon"])
-        .select("number", unit_vector("lat", "lon").alias("place")),
-    )
+    centres = spark.createDataFrame([(n, *row) for n, row in enumerate(circles)], ["circle", "lat", "lon", "radius_km"])
+    spots = spark.createDataFrame([(n, *row) for n, row in enumerate(places)], ["number", "latitud", "longitud"])
+    found = join(centres.withColumn("centre", unit_vector("lat", "lon")), spots.withColumn("place", unit_vector()))
     assert tuples(found, "circle", "number") == [
         (i, j)
         for i, (lat, lon, radius) in enumerate(circles)
@@ -104,7 +101,8 @@ def test_clumps_are_linked_exactly_when_two_points_are_close(spark, small_clump)
     clump = dict(tuples(clumps.members, "id", "clump"))
     nearby = close_pairs(clumps.summary, clumps.summary, clumps.reach_m).where(F.col("a.clump") < F.col("b.clump"))
     close = (pair for pair in itertools.permutations(points, 2) if plane_m(*map(points.get, pair)) <= 100)
-    assert set(tuples(clumps.links(nearby, small_clump))) == {(clump[a], clump[b]) for a, b in close if clump[a] < clump[b]}
+    expected = {(clump[a], clump[b]) for a, b in close if clump[a] < clump[b]}
+    assert set(tuples(clumps.links(nearby, small_clump))) == expected
 
 
 def test_dense_clusters(spark):
@@ -137,7 +135,8 @@ def test_duplicates_in_a_crowded_market_hall(spark):
     rows = [shop(key, name, east=east, north=north) for key, (name, east, north) in stalls.items()]
     directory = frame(spark, "establishments", rows)
     assert tuples(listing_pairs(directory, crowded_cell=3), "estab_id_a", "estab_id_b") == pairs
-    assert dict(tuples(resolve_places(directory, crowded_cell=3), "estab_id", "place_id")) == lowest_linked(stalls, pairs)
+    places = resolve_places(directory, crowded_cell=3)
+    assert dict(tuples(places, "estab_id", "place_id")) == lowest_linked(stalls, pairs)
 
 
 def least_total_distance(points):

@@ -1,9 +1,11 @@
 """Each streaming job is stopped in the middle of its second batch, at every commit, and then resumed."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import at, call, frame, request, settlement, shop, tuples, update, write_file
 from tianguis.plans.search.market import MarketSearch
@@ -46,11 +48,25 @@ def stop_and_resume(tmp_path, stop_at_commit):
     return run
 
 
-def test_answers(directory, catalog, stop_and_resume):
-    deliveries = [[call(1, 0), call(1, 0), call(2, 0, "/")], [call(1, 0), call(3, -9999, "/get_actividades/x/1/%")]]
-    first, last = stop_and_resume(lambda out: SearchAnswers(directory, catalog, out), "search_log", deliveries, 1)
+@pytest.mark.parametrize("commit", [1, 2])
+def test_answers(directory, catalog, stop_and_resume, commit):
+    deliveries = [[call(1, 0), call(1, 0), call(2, 0, "/")], [call(1, 0), call(3, -9999, "/get_actividades/1000/1/%")]]
+    job_at = partial(SearchAnswers, directory, catalog)
+    first, last = stop_and_resume(job_at, "search_log", deliveries, commit)
     assert tuples(first) == [(1, "ok", "720515", 1, 1, 1, 1)]
-    assert tuples(last) == [*tuples(first), (3, "invalid", None, 0, 0, 0, 0)]
+    assert tuples(last) == [*tuples(first), (3, "ok", "720515", 2, 1, 2, 0)]
+
+
+def test_terms_that_were_asked_before_are_answered_without_the_directory(spark, directory, catalog, tmp_path):
+    def calls(first_id, radius):
+        paths = (f"/get_actividades/01000/{radius}/{term}" for term in ("cafe", "zzz"))
+        return frame(spark, "search_log", [call(log_id, 0, path) for log_id, path in enumerate(paths, first_id)])
+
+    SearchAnswers(directory, catalog, str(tmp_path)).handle(calls(1, 10), 0)
+    unreadable = directory.where(F.raise_error(F.lit("the directory was read")).isNull())
+    job = SearchAnswers(unreadable, catalog, str(tmp_path))
+    job.handle(calls(3, 5), 1)
+    assert tuples(job.read(), "log_id", "status") == [(1, "ok"), (2, "no_match"), (3, "ok"), (4, "no_match")]
 
 
 @pytest.mark.parametrize("commit", [1, 2, 3])
@@ -61,7 +77,7 @@ def test_hourly_demand(catalog, stop_and_resume, commit):
         [call(1, 125), call(4, 179, delay=61), call(5, 150), call(6, 10, "/get_actividades/777/1/x")],
         [call(4, 179, delay=61)],
     ]
-    first, last = stop_and_resume(lambda out: HourlyDemand(catalog, out), "search_log", deliveries, commit)
+    first, last = stop_and_resume(partial(HourlyDemand, catalog), "search_log", deliveries, commit)
     assert tuples(first) == [(at(120), 9, 2, 1, 0), (at(NEW_WEEK), 9, 1, 1, 0)]
     assert tuples(last) == [(at(0), None, 1, 1, 0), (at(120), 9, 3, 1, 1), (at(NEW_WEEK), 9, 1, 1, 0)]
 
@@ -73,7 +89,7 @@ def test_a_late_call_joins_two_sessions_across_a_week_boundary(spark, stop_and_r
         [call(1, NEW_WEEK - 10), call(5, NEW_WEEK + 15, "/get_actividades/1/1/CAFE")],
         [call(6, NEW_WEEK + 49, "/get_actividades/1/1/te"), call(7, NEW_WEEK + 50, visitor=None)],
     ]
-    first, last = stop_and_resume(lambda out: SearchSessions(spark, out), "search_log", deliveries, commit)
+    first, last = stop_and_resume(partial(SearchSessions, spark), "search_log", deliveries, commit)
     assert first.count() == 4
     assert tuples(last) == [
         (1, at(0), at(0), 1, 1, 1),
@@ -84,7 +100,11 @@ def test_a_late_call_joins_two_sessions_across_a_week_boundary(spark, stop_and_r
 
 CHANGES = [
     [update(1, 1, "close", 50), update(2, 2, "modify", 10, state=15), update(3, None, "open", 0)],
-    [update(4, 1, "open", 40, name="Cafe Dos", activity="720515"), update(3, None, "open", 0), update(5, 3, "close", 0)],
+    [
+        update(4, 1, "open", 40, name="Cafe Dos", activity="720515"),
+        update(3, None, "open", 0),
+        update(5, 3, "close", 0),
+    ],
     [update(6, 2, "modify", 20, activity="720111"), update(7, 8, "open", 0, name="Té", activity="7205150")],
 ]
 
@@ -105,7 +125,7 @@ def test_upserts(directory, stop_and_resume, commit, fold_share):
 
 @pytest.mark.parametrize("commit", [1, 2])
 def test_market_counts(directory, stop_and_resume, commit):
-    first, last = stop_and_resume(lambda out: MarketCounts(directory, out), "directory_updates", CHANGES, commit)
+    first, last = stop_and_resume(partial(MarketCounts, directory), "directory_updates", CHANGES, commit)
     assert tuples(first) == [(9, "72", 2, 0, 0, 2), (15, "46", 1, 2, 1, 0)]
     assert tuples(last) == [(9, "72", 2, 2, 1, 1), (15, "46", 1, 0, 0, 1)]
 
@@ -113,6 +133,6 @@ def test_market_counts(directory, stop_and_resume, commit):
 def test_alerts(spark, directory, catalog, stop_and_resume):
     requests = frame(spark, "search_requests", [request(1, "01000", "5", "cafe"), request(2, "01000", "5", "zzz")])
     search = MarketSearch(requests, catalog, directory)
-    first, last = stop_and_resume(lambda out: CompetitorAlerts(search, out), "directory_updates", CHANGES * 2, 1)
+    first, last = stop_and_resume(partial(CompetitorAlerts, search), "directory_updates", CHANGES * 2, 1)
     assert tuples(first) == []
     assert tuples(last) == [(1, 4, 1, "match", "Cafe Dos", at(40)), (1, 7, 8, "competitor", "Té", at(0))]

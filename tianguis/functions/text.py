@@ -1,5 +1,7 @@
 """Reading typed text. Text that cannot be read gives null and never raises, also in ANSI mode."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def as_number(text: Column | str) -> Column:
     return F.when(trimmed.rlike(r"\A-?[0-9]++(\.[0-9]++)?\z"), trimmed.try_cast("double"))
 
 
+def mapped(text: Column | str, values: Mapping[str, str | int | None]) -> Column:
+    """The value that a small fixed table gives the text, or null if the table does not list it."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), text)
+
+
 def fold(text: Column | str) -> Column:
     """Upper case without accents, whether they were precomposed or written as combining marks."""
     return F.translate(F.upper(text), ACCENTED_LETTERS + COMBINING_MARKS, PLAIN_LETTERS)

@@ -5,6 +5,9 @@ puts a crowded cell in one task. Here the points are sorted along a Z-order curv
 at a time, into boxes, and those into larger boxes (Kamel and Faloutsos, "On Packing R-trees",
 1993). Each level is a table. Points go down the levels by equi-joins on the parent box and leave
 behind the boxes that cannot matter. A box has few children, so a point never meets a crowd.
+
+A row of a level is a ``box`` with its ``parent``, its number ``n`` of points, and the ``min_`` and
+``max_`` of each column of those points. The lowest level has one box per point.
 """
 
 import math
@@ -16,42 +19,45 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.geometry import MAX_COORDINATE_M, plane_distance
 from tianguis.operators.ranking import top_k
-from tianguis.operators.staging import spread, stage
+from tianguis.operators.staging import lookup, spread, stage
 
 POINTS_PER_BOX = 16
 MAX_FANOUT = 96
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
-_ROOT = 0
 _HIGHEST_ID = 2**63 - 1
 
 
 def _z_order() -> Column:
     def interleaved(axis: str) -> Column:
-        step = F.floor((F.col(axis) + MAX_COORDINATE_M) * 10)
+        decimetres = F.floor((F.col(axis) + MAX_COORDINATE_M) * 10)
         # Reading binary digits in base 4 puts a zero bit between every two of them.
-        return F.conv(F.bin(step), 4, 10).cast("long")
+        return F.conv(F.bin(decimetres), 4, 10).cast("long")
 
     return 2 * interleaved("x") + interleaved("y")
 
 
 def _nearest_edge() -> Column:
-    dx, dy = (F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in "xy")
-    return plane_distance(dx, dy)
+    """The distance from a point to a box; 0 inside it."""
+    return plane_distance(F.expr("greatest(min_x - x, x - max_x, 0D)"), F.expr("greatest(min_y - y, y - max_y, 0D)"))
 
 
 def _farthest_corner() -> Column:
-    dx, dy = (F.greatest(F.col(a) - F.col(f"min_{a}"), F.col(f"max_{a}") - F.col(a)) for a in "xy")
-    return plane_distance(dx, dy)
+    return plane_distance(F.expr("greatest(x - min_x, max_x - x)"), F.expr("greatest(y - min_y, max_y - y)"))
+
+
+def _has_other_side() -> Column:
+    return F.expr("min_side != side OR max_side != side")
+
+
+def _limit(metres: Column, highest_id: Column) -> Column:
+    """A place in the order of neighbours, which is by distance and then by id."""
+    return F.struct(metres.alias("metres"), highest_id.alias("id"))
 
 
-def _in_square(reach: Column | float) -> Column:
-    """A quick test that every box within ``reach`` passes, and most others fail at the first comparison."""
-    return reduce(
-        Column.__and__,
-        ((F.col(f"min_{a}") - F.col(a) <= reach) & (F.col(a) - F.col(f"max_{a}") <= reach) for a in "xy"),
-    )
+def _within_limit() -> Column:
+    return F.expr("distance_m < limit.metres OR (min_id <= limit.id AND distance_m = limit.metres)")
 
 
 class BoxTree:
@@ -70,46 +76,34 @@ class BoxTree:
     ):
         self._keys = list(keys)
         self._columns = points.columns
-        self._extents = [name for name in points.columns if name not in keys]
+        self._bounded = [name for name in points.columns if name not in keys]
 
         order = [*keys, "_z", "x", "y", "id"]
         ordered = points.withColumn("_z", _z_order()).repartitionByRange(*order).sortWithinPartitions(*order)
-        part, row = F.shiftright("_slot", _ROW_BITS), F.col("_slot") % (1 << _ROW_BITS)
+        partition, row = F.shiftright("_slot", _ROW_BITS), F.col("_slot") % (1 << _ROW_BITS)
         staged = stage(
             ordered.select(*points.columns, F.monotonically_increasing_id().alias("_slot")),
-            parts=F.max(part) + 1,
-            stride=F.max(row) + 1,
+            n_partitions=F.max(partition) + 1,
+            longest=F.max(row) + 1,
         )
-        parts, stride = staged.facts["parts"] or 1, staged.facts["stride"] or 1
+        n_partitions, longest = staged.facts["n_partitions"] or 1, staged.facts["longest"] or 1
         self.points = staged.frame.drop("_slot")
-        self._placed = staged.frame.select(*points.columns, (part * stride + row).alias("box")).withColumn(
+
+        # Numbering the points along the curve makes the parent of a box a plain division.
+        self._numbered = staged.frame.withColumn("box", partition * longest + row).withColumn(
             "parent", F.expr(f"box div {points_per_box}")
         )
+        bounds = (F.col(name).alias(f"{end}_{name}") for name in self._bounded for end in ("min", "max"))
+        level = self._numbered.select(*keys, "parent", "box", F.lit(1).cast("long").alias("n"), *bounds)
+        self._point_level = staged.broadcast_if_small(level, growth=2)
 
-        bounds = (F.col(name).alias(f"{end}_{name}") for name in self._extents for end in ("min", "max"))
-        level = self._placed.select(*keys, "parent", "box", F.lit(1).cast("long").alias("n"), *bounds)
-        self._levels = [staged.broadcast_if_small(level, growth=2)]
-
-        n_boxes = max(math.ceil(parts * stride / points_per_box), 2)
+        n_boxes = max(math.ceil(n_partitions * longest / points_per_box), 2)
         depth = math.ceil(math.log(n_boxes, max_fanout))
+        fanout = math.floor(n_boxes ** (1 / depth)) + 1
+        self._box_levels = []
         for _ in range(depth):
-            staged = stage(self._enclose(level, math.ceil(n_boxes ** (1 / depth) + 1e-9)))
-            self._levels.insert(0, staged.broadcast_if_small())
-            level = staged.frame
-
-    def _enclose(self, level: DataFrame, fanout: int) -> DataFrame:
-        lows = (F.min(f"min_{name}").alias(f"min_{name}") for name in self._extents)
-        highs = (F.max(f"max_{name}").alias(f"max_{name}") for name in self._extents)
-        boxes = level.groupBy(*self._keys, F.col("parent").alias("box")).agg(F.sum("n").alias("n"), *lows, *highs)
-        return boxes.withColumn("parent", F.expr(f"box div {fanout}"))
-
-    def _visitors(self, among: Column | None = None) -> DataFrame:
-        """The points with their own box as ``home``. Those of a box stay together, as they go the same way."""
-        points = self._placed if among is None else self._placed.where(among)
-        return spread(points.select(*self._columns, F.col("parent").alias("home")), "home")
-
-    def _children(self, visits: DataFrame, level: DataFrame) -> DataFrame:
-        return visits.join(level, [*self._keys, "parent"])
+            self._box_levels.insert(0, stage(self._enclose(level, fanout)))
+            level = self._box_levels[0].frame
 
     def count_within(self, radius_m: float) -> DataFrame:
         """``n_within`` for every point: how many others lie within the radius.
@@ -117,17 +111,16 @@ class BoxTree:
         A box wholly inside the circle is counted without being opened, so the work per point
         follows the circle's rim and not its area.
         """
-        asker = ["home", *self._keys, "id"]
         inside = _farthest_corner() <= radius_m
-        visits = self._visitors().withColumn("parent", F.lit(_ROOT).cast("long"))
+        visits = self._at_root(self._visitors())
         counted = []
-        for level in self._levels:
-            met = self._children(visits, level).where(_in_square(radius_m))
-            counted.append(met.where(inside).groupBy(*asker).agg(F.sum("n").alias("n")))
-            on_rim = met.where((_nearest_edge() <= radius_m) & ~inside)
-            visits = on_rim.select(*self._columns, "home", F.col("box").alias("parent"))
-        everything = reduce(DataFrame.unionByName, counted)
-        return everything.groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
+        for level in self._box_levels:
+            met = self._children(visits, level.broadcast_if_small())
+            counted.append(met.where(inside))
+            visits = self._enter(met.where((_nearest_edge() <= radius_m) & ~inside))
+        counted.append(self._children(visits, self._point_level).where(inside))
+        sums = (met.groupBy("home", *self._keys, "id").agg(F.sum("n").alias("n")) for met in counted)
+        return reduce(DataFrame.union, sums).groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
 
     def nearest(self, k: int, within_m: float = math.inf, among: Column | None = None) -> DataFrame:
         """The ``k`` nearest points of another side, as ``rank``, ``other_id`` and ``distance_m``.
@@ -138,37 +131,69 @@ class BoxTree:
         limit does for points stacked on one spot what the distance does for the rest.
         """
         asker = ["home", *self._keys, "id"]
-        has_other_side = (F.col("min_side") != F.col("side")) | (F.col("max_side") != F.col("side"))
-        gap, limit = F.col("distance_m"), F.col("limit")
-        can_matter = (gap < limit["m"]) | ((F.col("min_id") <= limit["id"]) & (gap == limit["m"]))
-        corner = F.struct(_farthest_corner().alias("m"), F.col("max_id").alias("id"))
-        widest = F.struct(F.lit(float(within_m)).alias("m"), F.lit(_HIGHEST_ID).alias("id"))
-
-        # The first limit comes from the point's own box: the nearest of each of k interleaved shares.
-        shares = (F.when(has_other_side & (F.col("box") % k == i), _nearest_edge()).otherwise(math.inf) for i in range(k))
-        at_home = F.struct(F.array_max(F.array(*map(F.min, shares))).alias("m"), F.max("max_id").alias("id"))
-        visits = (
-            self._children(self._visitors(among).withColumn("parent", F.col("home")), self._levels[-1])
-            .groupBy(*self._columns, "home")
-            .agg(F.least(at_home, widest).alias("limit"))
-            .withColumn("parent", F.lit(_ROOT).cast("long"))
+        all_met = Window.partitionBy(*asker).orderBy("corner")
+        all_met = all_met.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+        visits = self._at_root(self._with_first_limit(self._visitors(among), k, within_m))
+        for level in self._box_levels:
+            tightened = (
+                self._candidates(visits, level.broadcast_if_small())
+                .withColumn("corner", _limit(_farthest_corner(), F.col("max_id")))
+                .withColumn("limit", F.least("limit", F.nth_value("corner", k).over(all_met)))
+            )
+            visits = self._enter(tightened.where(_within_limit()), "limit")
+        others = self._candidates(visits, self._point_level).withColumnRenamed("min_id", "other_id")
+        return top_k(others.select(*asker, "other_id", "distance_m"), asker, ["distance_m", "other_id"], k).drop("home")
+
+    def _enclose(self, level: DataFrame, fanout: int) -> DataFrame:
+        """The level above this one."""
+        boxes = level.groupBy(*self._keys, F.col("parent").alias("box")).agg(
+            F.sum("n").alias("n"),
+            *(F.min(f"min_{name}").alias(f"min_{name}") for name in self._bounded),
+            *(F.max(f"max_{name}").alias(f"max_{name}") for name in self._bounded),
         )
+        return boxes.withColumn("parent", F.expr(f"box div {fanout}"))
 
-        def candidates(visits: DataFrame, level: DataFrame) -> DataFrame:
-            met = self._children(visits, level).withColumn("distance_m", _nearest_edge())
-            return met.where(_in_square(limit["m"]) & can_matter & has_other_side)
+    def _visitors(self, among: Column | None = None) -> DataFrame:
+        """The points with their own box as ``home``. Those of a box stay together, as they go the same way."""
+        points = self._numbered if among is None else self._numbered.where(among)
+        return spread(points.select(*self._columns, F.col("parent").alias("home")), "home")
 
-        by_corner = Window.partitionBy(*asker).orderBy("corner")
-        kth_corner = F.nth_value("corner", k).over(
-            by_corner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _with_first_limit(self, visitors: DataFrame, k: int, within_m: float) -> DataFrame:
+        """Take a limit from one box: the point's own or, in a tall stack of points, the one with the lowest ids.
+
+        The box is dealt into ``k`` shares, and the nearest point of each share is within the limit.
+        """
+        spot = [*self._keys, "x", "y"]
+        stacks = (
+            self._box_levels[-1]
+            .frame.where("n > 1 AND min_x = max_x AND min_y = max_y")
+            .groupBy(*self._keys, F.col("min_x").alias("x"), F.col("min_y").alias("y"))
+            .agg(F.min("box").alias("bottom"))
         )
-        for level in self._levels[:-1]:
-            visits = (
-                candidates(visits, level)
-                .select(*self._columns, "home", "limit", "box", "min_id", "distance_m", corner.alias("corner"))
-                .withColumn("limit", F.least(limit, kth_corner))
-                .where(can_matter)
-                .select(*self._columns, "home", "limit", F.col("box").alias("parent"))
-            )
-        others = candidates(visits, self._levels[-1]).select(*asker, F.col("min_id").alias("other_id"), "distance_m")
-        return top_k(others, asker, ["distance_m", "other_id"], k).drop("home")
+        visits = visitors.join(lookup(stacks), spot, "left").withColumn("parent", F.coalesce("bottom", "home"))
+        nearest_of_share = [
+            F.min(F.when(_has_other_side() & (F.col("box") % k == share), _nearest_edge()).otherwise(math.inf))
+            for share in range(k)
+        ]
+        found = _limit(F.array_max(F.array(*nearest_of_share)), F.max("max_id"))
+        allowed = _limit(F.lit(float(within_m)), F.lit(_HIGHEST_ID))
+        return (
+            self._children(visits, self._point_level)
+            .groupBy(*visitors.columns)
+            .agg(F.least(found, allowed).alias("limit"))
+        )
+
+    @staticmethod
+    def _at_root(visitors: DataFrame) -> DataFrame:
+        return visitors.withColumn("parent", F.lit(0).cast("long"))
+
+    def _children(self, visits: DataFrame, level: DataFrame) -> DataFrame:
+        return visits.join(level, [*self._keys, "parent"])
+
+    def _candidates(self, visits: DataFrame, level: DataFrame) -> DataFrame:
+        met = self._children(visits, level).withColumn("distance_m", _nearest_edge())
+        return met.where(F.expr("distance_m <= limit.metres") & _within_limit() & _has_other_side())
+
+    def _enter(self, met: DataFrame, *carried: str) -> DataFrame:
+        return met.select(*self._columns, "home", *carried, F.col("box").alias("parent"))

@@ -64,7 +64,9 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**solved, "bound": bounds})
 
 
-def geometric_medians(points: DataFrame, keys: Sequence[str], min_points: int = 1, wedges: int = FIRST_WEDGES) -> DataFrame:
+def geometric_medians(
+    points: DataFrame, keys: Sequence[str], min_points: int = 1, wedges: int = FIRST_WEDGES
+) -> DataFrame:
     """Per group of points (``x``, ``y``): ``n``, ``centre_x``, ``centre_y`` and ``total_distance``.
 
     The total is exact for that centre, and at most 0.1% above the least possible.

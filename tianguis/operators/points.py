@@ -48,7 +48,10 @@ def with_degrees(frame: DataFrame) -> DataFrame:
 
 
 def with_distance(
-    frame: DataFrame, start: tuple[Column | str, Column | str], end: tuple[Column | str, Column | str], name: str = "distance_km"
+    frame: DataFrame,
+    start: tuple[Column | str, Column | str],
+    end: tuple[Column | str, Column | str],
+    name: str = "distance_km",
 ) -> DataFrame:
     """Add the geodesic in km between two (latitude, longitude) pairs; null unless both are positions."""
     ends = with_computed(frame, _start=unit_vector(*start), _end=unit_vector(*end))

@@ -11,8 +11,11 @@ from tianguis.functions.geometry import plane_distance
 from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.staging import lookup, spread, stage
 
+# The side of a grid cell, in radii. Above 2, a circle touches no more than four cells.
 CELL_RADII = 3
+# Up to this many points, a clump is compared with another one point by point.
 SMALL_CLUMP = 32
+# About how many points of a large clump share one join key when pairs are listed.
 PARTNERS_PER_KEY = 512
 
 
@@ -48,12 +51,12 @@ def close_pairs(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame
 
 
 def _box_gap() -> Column:
-    dx, dy = (F.expr(f"greatest(a.min_{n} - b.max_{n}, b.min_{n} - a.max_{n}, 0D)") for n in "xy")
+    dx, dy = (F.expr(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D)") for axis in "xy")
     return plane_distance(dx, dy)
 
 
 def _box_span() -> Column:
-    dx, dy = (F.expr(f"greatest(a.max_{n} - b.min_{n}, b.max_{n} - a.min_{n})") for n in "xy")
+    dx, dy = (F.expr(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})") for axis in "xy")
     return plane_distance(dx, dy)
 
 
@@ -75,9 +78,13 @@ class Clumps:
         self._identity = [*keys, "_cell"]
         side = 0.999 * radius_m / math.sqrt(2)
         self._points = stage(points.withColumn("_cell", _cell(F.col("x"), F.col("y"), side))).frame
-        box = (getattr(F, end)(axis).alias(f"{end}_{axis}") for axis in "xy" for end in ("min", "max"))
+        grouped = self._points.groupBy(*self._identity).agg(
+            F.min("id").alias("clump"),
+            F.count("*").alias("n"),
+            *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
+            *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
+        )
         middle = {axis: (F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in "xy"}
-        grouped = self._points.groupBy(*self._identity).agg(F.min("id").alias("clump"), F.count("*").alias("n"), *box)
         self.summary = stage(grouped).frame.withColumns(middle)
         self.reach_m = 2 * radius_m
 
@@ -96,22 +103,31 @@ class Clumps:
 
         Adds ``id_a``, ``id_b`` and ``distance_m``. A large clump is dealt over many join keys.
         """
-
-        def shares(n: Column) -> Column:
-            return F.ceil(n / PARTNERS_PER_KEY)
-
-        near = stage(candidates.where(_box_gap() <= self._radius_m))
-        ends = near.frame.withColumns({"clump_a": F.col("a.clump"), "clump_b": F.col("b.clump")})
-        left = self._members_as("a").join(near.broadcast_if_small(ends), "clump_a")
-        left = left.withColumn("_share", F.explode(F.sequence(F.lit(0), shares(F.col("b.n")) - 1)))
-        sizes = near.broadcast_if_small(ends.select("clump_b", "b.n").distinct())
-        right = self._members_as("b").join(sizes, "clump_b")
-        right = right.withColumn("_share", F.pmod(F.xxhash64("id_b"), shares(F.col("n")))).drop("n")
-        on = ["clump_b", "_share"]
+        near = stage(
+            candidates.where(_box_gap() <= self._radius_m).withColumns(
+                {
+                    "clump_a": F.col("a.clump"),
+                    "clump_b": F.col("b.clump"),
+                    "n_shares": F.ceil(F.col("b.n") / PARTNERS_PER_KEY),
+                }
+            )
+        )
+        # Each point of clump b falls into one share, and each point of clump a visits every share.
+        left = (
+            self._members_as("a")
+            .join(near.broadcast_if_small(), "clump_a")
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        )
+        right = (
+            self._members_as("b")
+            .join(near.broadcast_if_small(near.frame.select("clump_b", "n_shares").distinct()), "clump_b")
+            .withColumn("share", F.pmod(F.xxhash64("id_b"), F.col("n_shares")))
+        )
+        on = ["clump_b", "share"]
         distance = plane_distance(F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b"))
         return (
             spread(left, *on)
-            .join(spread(right, *on).hint("shuffle_hash"), on)
+            .join(spread(right, *on).hint("merge"), on)
             .select(*candidates.columns, "id_a", "id_b", distance.alias("distance_m"))
             .where(F.col("distance_m") <= self._radius_m)
         )
@@ -136,24 +152,32 @@ class Clumps:
             linked = linked.union(self._large_links(near.frame.where(unsure & large)))
         return linked
 
-    def _large_links(self, pairs: DataFrame) -> DataFrame:
-        """Try the point of each clump that lies farthest towards the other; if that fails, search exactly."""
-        directions = (
-            F.struct(F.col(own)["clump"].alias("clump"), F.col(own).alias("own"), F.col(other).alias("other"))
-            for own, other in ("ab", "ba")
+    def _facing_points(self, pairs: DataFrame) -> DataFrame:
+        """For each pair, the points of either ``clump`` that are within the radius of the other's box.
+
+        ``advance`` grows with how far a point lies towards the other clump.
+        """
+        both_ways = F.array(
+            F.struct("a.clump", F.col("a").alias("own"), F.col("b").alias("other")),
+            F.struct("b.clump", F.col("b").alias("own"), F.col("a").alias("other")),
         )
-        to_box = (F.expr(f"greatest(other.min_{n} - {n}, {n} - other.max_{n}, 0D)") for n in "xy")
-        facing = (
-            self.members.join(lookup(pairs.select(*_ends(), F.inline(F.array(*directions)))), "clump")
-            .where(plane_distance(*to_box) <= self._radius_m)
+        dx, dy = (F.expr(f"greatest(other.min_{axis} - {axis}, {axis} - other.max_{axis}, 0D)") for axis in "xy")
+        return (
+            self.members.join(lookup(pairs.select(*_ends(), F.inline(both_ways))), "clump")
+            .where(plane_distance(dx, dy) <= self._radius_m)
             .withColumn("advance", F.expr("(x - own.x) * (other.x - own.x) + (y - own.y) * (other.y - own.y)"))
         )
+
+    def _large_links(self, pairs: DataFrame) -> DataFrame:
+        """Try the two most advanced points of each pair. Where those are too far apart, search exactly."""
+        facing = self._facing_points(pairs)
+        apart = plane_distance(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
         tried = stage(
             facing.groupBy("a", "b", "clump")
-            .agg(*(F.max_by(axis, "advance").alias(axis) for axis in "xy"))
+            .agg(F.max_by("x", "advance").alias("x"), F.max_by("y", "advance").alias("y"))
             .groupBy("a", "b")
-            .agg((plane_distance(*(F.max(axis) - F.min(axis) for axis in "xy")) <= self._radius_m).alias("touch"), F.count("*").alias("n"))
-            .where(F.col("n") == 2),
+            .agg((apart <= self._radius_m).alias("touch"), F.count("*").alias("n_sides"))
+            .where(F.col("n_sides") == 2),
             n_open=F.count_if(~F.col("touch")),
         )
         linked = tried.frame.where("touch").select("a", "b")

@@ -24,6 +24,18 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return top_k(frame, keys, order, 1, "_place").drop("_place")
 
 
+def most_common(counted: DataFrame, key: str, count: str, k: int, rank: str = "rank") -> DataFrame:
+    """The ``k`` rows of a whole table with the highest ``count``, then the lowest ``key``, numbered from 1."""
+    entry = F.struct((-F.col(count)).alias("against"), key, F.struct("*").alias("row"))
+    return (
+        counted.orderBy(F.desc(count), key)
+        .limit(k)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries"))
+        .select((F.col("pos") + 1).alias(rank), "col.row.*")
+    )
+
+
 def commonest(value: str, count: str) -> Column:
     """Aggregate over counted rows: the non-null ``value`` with the highest count, the lowest on ties."""
     ballot = F.struct((-F.col(count)).alias("against"), F.col(value).alias("value"))

@@ -11,6 +11,9 @@ from tianguis.sources.catalog import centroids, origins
 
 DEFAULT_RADIUS_KM = 10.0
 
+# The circle around a centroid that a map draws for a postal area.
+POSTAL_CIRCLE_KM = 1.0
+
 
 def establishments(directory: DataFrame, *columns: Column | str) -> DataFrame:
     """Each establishment once, with only these columns.

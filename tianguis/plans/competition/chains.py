@@ -39,10 +39,13 @@ def footprints(directory: DataFrame) -> DataFrame:
 
 
 def _presence(directory: DataFrame) -> DataFrame:
-    return stage(_owned(directory, *MUNICIPALITY, "codigo_act").groupBy("owner", *MUNICIPALITY, "codigo_act").count()).frame
+    """The ``count`` of each owner's outlets per municipality and activity."""
+    outlets = _owned(directory, *MUNICIPALITY, "codigo_act")
+    return stage(outlets.groupBy("owner", *MUNICIPALITY, "codigo_act").count()).frame
 
 
 def _chains(presence: DataFrame) -> DataFrame:
+    """The owners that are chains, with their ``main_activity``."""
     return (
         presence.groupBy("owner", "codigo_act")
         .agg(F.sum("count").alias("n"))
@@ -78,7 +81,8 @@ def white_space(directory: DataFrame, k: int = 5) -> DataFrame:
         presence.groupBy("owner", "cve_ent").agg(F.count_distinct("cve_mun").alias("n_entered")).join(chains, "owner")
     ).frame
 
-    trades = stage(count_establishments(directory.where(F.col("cve_mun").isNotNull()), *MUNICIPALITY, "codigo_act")).frame
+    placed = directory.where(F.col("cve_mun").isNotNull())
+    trades = stage(count_establishments(placed, *MUNICIPALITY, "codigo_act")).frame
     towns = trades.groupBy(*MUNICIPALITY).agg(F.sum("n_establishments").alias("n_establishments"))
     best_first = [F.desc("score"), *MUNICIPALITY]
     ranked = (

@@ -1,5 +1,6 @@
 WITH once AS $directory_once, candidates AS (
-    SELECT owner, cve_ent, cve_mun, count(*) AS n_establishments, count(*) FILTER (codigo_act = main_activity) AS n_rivals,
+    SELECT owner, cve_ent, cve_mun, count(*) AS n_establishments,
+           count(*) FILTER (codigo_act = main_activity) AS n_rivals,
            n_establishments / (n_rivals + 1) AS score
     FROM $chain_footprints
     JOIN (SELECT DISTINCT owner, cve_ent FROM once) USING (owner)

@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
-from tianguis.operators.ranking import commonest
+from tianguis.functions.text import mapped
+from tianguis.operators.ranking import commonest, most_common
 from tianguis.operators.staging import stage
 from tianguis.plans.common import count_establishments
 from tianguis.sources.catalog import typed_catalog
@@ -45,23 +46,18 @@ def by_state(counted: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def commonest_activities(counted: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` activities with most establishments, each under its commonest description."""
-    order = [F.desc(N), F.asc("codigo_act")]
-    return (
+    activities = (
         _summed(counted.where(F.col("codigo_act").isNotNull()), "codigo_act", "nombre_act")
         .groupBy("codigo_act")
         .agg(commonest("nombre_act", N).alias("nombre_act"), F.sum(N).alias(N))
-        .orderBy(*order)
-        .limit(k)
-        .select(F.row_number().over(Window.orderBy(*order)).alias("activity_rank"), "*")
     )
+    return most_common(activities, "codigo_act", N, k, "activity_rank")
 
 
 def staff_bands(counted: DataFrame) -> DataFrame:
     """Establishments per state and staff band, with the head counts that the band allows."""
-    lowest, highest = (
-        F.coalesce(*(F.when(F.col("size_band") == band, limits[end]) for band, limits in fields.STAFF_BANDS.items()))
-        for end in (0, 1)
-    )
+    lowest = mapped("size_band", {band: limit for band, (limit, _) in fields.STAFF_BANDS.items()})
+    highest = mapped("size_band", {band: limit for band, (_, limit) in fields.STAFF_BANDS.items()})
     return _summed(counted, "cve_ent", "size_band").withColumns(
         {"min_employees": F.col(N) * lowest, "max_employees": F.col(N) * highest}
     )

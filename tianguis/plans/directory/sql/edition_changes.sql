@@ -10,7 +10,8 @@ WITH edition AS $ingest_directory_download, compared AS (
         CASE WHEN s.longitud IS DISTINCT FROM n.longitud THEN 'longitud' END) AS fields
     FROM (SELECT DISTINCT * FROM establishments) s FULL JOIN edition n USING (estab_id)
 )
-SELECT estab_id, 'added' AS change, NULL::VARCHAR AS changed_fields, new_state AS cve_ent FROM compared WHERE old_state IS NULL
+SELECT estab_id, 'added' AS change, NULL::VARCHAR AS changed_fields, new_state AS cve_ent
+FROM compared WHERE old_state IS NULL
 UNION ALL
 SELECT estab_id, 'removed', NULL, old_state FROM compared
 WHERE new_state IS NULL AND old_state IN (SELECT cve_ent FROM edition)

@@ -98,8 +98,8 @@ class DirectoryStore:
         newer = self._newer_than(rows)
         touched = _states_of(rows.join(_ids(newer), "estab_id", "left_semi").unionByName(newer.frame))
         if touched:
-            kept = self.states.read(touched.__contains__).join(_ids(newer), "estab_id", "left_anti")
-            self.states.replace(touched.__contains__, kept.unionByName(newer.frame))
+            kept = self.states.read(touched).join(_ids(newer), "estab_id", "left_anti")
+            self.states.replace(touched, kept.unionByName(newer.frame))
         self._waiting.write(newer.frame.limit(0), n_rows=0)
 
     def merge_updates(self, updates: DataFrame) -> None:
@@ -123,7 +123,8 @@ class DirectoryStore:
         touched = _states_of(differing)
         if touched:
             kept = rows.where(~covered).join(_ids(new), "estab_id", "left_anti")
-            self.states.replace(touched.__contains__, kept.unionByName(new.frame).where(F.col("cve_ent").isin(*touched)))
+            content = kept.unionByName(new.frame).where(F.col("cve_ent").isin(*touched))
+            self.states.replace(touched, content)
 
     def _newer_than(self, rows: DataFrame) -> Staged:
         """The last waiting update of each establishment, unless the stored record is as recent."""

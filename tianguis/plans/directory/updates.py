@@ -53,7 +53,8 @@ def history(directory: DataFrame, updates: DataFrame) -> DataFrame:
         *(F.when(~is_closure(), F.col(name)).alias(name) for name in HISTORY_FIELDS),
     )
     versions = changes.distinct().unionByName(stored, allowMissingColumns=True)
-    numbered = with_running_total(versions, ["estab_id"], ["valid_from", "update_id"], F.lit(1), "version", "valid_from")
+    in_time = ["valid_from", "update_id"]
+    numbered = with_running_total(versions, ["estab_id"], in_time, F.lit(1), "version", lead="valid_from")
     return numbered.select(
         "estab_id",
         F.col("version").cast("int"),

@@ -28,8 +28,16 @@ def tile_counts(directory: DataFrame, max_zoom: int = OPENING_ZOOM) -> DataFrame
         .groupBy(column.cast("int").alias("tile_x"), row.cast("int").alias("tile_y"))
         .agg(F.count("*").alias("n"), F.sum("latitud").alias("lat"), F.sum("longitud").alias("lon"))
         .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
-        .groupBy("zoom", *(F.expr(f"shiftright({axis}, {max_zoom} - zoom)").alias(axis) for axis in ("tile_x", "tile_y")))
-        .agg(F.sum("n").alias("n_establishments"), *((F.sum(axis) / F.sum("n")).alias(axis) for axis in ("lat", "lon")))
+        .groupBy(
+            "zoom",
+            F.expr(f"shiftright(tile_x, {max_zoom} - zoom)").alias("tile_x"),
+            F.expr(f"shiftright(tile_y, {max_zoom} - zoom)").alias("tile_y"),
+        )
+        .agg(
+            F.sum("n").alias("n_establishments"),
+            (F.sum("lat") / F.sum("n")).alias("lat"),
+            (F.sum("lon") / F.sum("n")).alias("lon"),
+        )
     )
 
 

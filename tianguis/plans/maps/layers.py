@@ -3,29 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.functions.text import mapped
+from tianguis.plans.common import POSTAL_CIRCLE_KM
 from tianguis.plans.search.market import COUNTS, MarketSearch, role_counts
 from tianguis.plans.search.requests import accepted, catalog_rows, request_catchments
 
-POSTAL_CIRCLE_KM = 1.0
-
-# The colour and icon of each marker layer.
-MARKER_STYLES = {
-    "match": ("blue", "star"),
-    "competitor": ("red", "warning-sign"),
-    "postal": ("yellow", None),
-    "origin": ("green", "info-sign"),
-}
+# How each marker layer is drawn.
+MARKER_COLORS = {"match": "blue", "competitor": "red", "postal": "yellow", "origin": "green"}
+MARKER_ICONS = {"match": "star", "competitor": "warning-sign", "origin": "info-sign"}
 
 # The marker layers of a response, and what the document calls them.
 RESPONSE_LISTS = {"match": "matches", "competitor": "competitors", "postal": "postal_markers"}
 
 
 def _markers(rows: DataFrame, layer: Column, lat: str, lon: str, title: Column, label: Column) -> DataFrame:
-    color, icon = (
-        F.coalesce(*(F.when(layer == name, style[part]) for name, style in MARKER_STYLES.items())) for part in (0, 1)
-    )
-    return rows.select("request_id", layer, lat, lon, title, label, color, icon).toDF(
-        "request_id", "layer", "lat", "lon", "title", "label", "color", "icon"
+    return rows.select(
+        "request_id",
+        layer.alias("layer"),
+        F.col(lat).alias("lat"),
+        F.col(lon).alias("lon"),
+        title.alias("title"),
+        label.alias("label"),
+        mapped(layer, MARKER_COLORS).alias("color"),
+        mapped(layer, MARKER_ICONS).alias("icon"),
     )
 
 
@@ -100,17 +100,22 @@ def responses(search: MarketSearch) -> DataFrame:
     businesses use :func:`markers`, which holds the same data as a flat table.
     """
     marker = F.struct("lat", F.col("lon").alias("lng"), "title", "label")
-    marker_lists = markers(search).groupBy("request_id").agg(
-        *(F.collect_list(F.when(F.col("layer") == layer, marker)).alias(name) for layer, name in RESPONSE_LISTS.items())
-    )
+    by_layer = [
+        F.collect_list(F.when(F.col("layer") == layer, marker)).alias(name) for layer, name in RESPONSE_LISTS.items()
+    ]
+    marker_lists = markers(search).groupBy("request_id").agg(*by_layer)
+
     entry = F.struct("postal_code", F.col("latitud").alias("lat"), F.col("longitud").alias("lng"), "state")
-    own_rows = catalog_rows(search.requests, search.catalog).groupBy("request_id").agg(
-        F.collect_list(entry).alias("catalog_rows")
+    own_rows = (
+        catalog_rows(search.requests, search.catalog)
+        .groupBy("request_id")
+        .agg(F.collect_list(entry).alias("catalog_rows"))
     )
-    lists = (F.coalesce(F.sort_array(name), F.array()).alias(name) for name in ("catalog_rows", *RESPONSE_LISTS.values()))
+    lists = {name: F.coalesce(F.sort_array(name), F.array()) for name in ("catalog_rows", *RESPONSE_LISTS.values())}
     return (
         search.outcomes()
+        .select("request_id", "status", "radio", "origin_lat", "origin_lon")
         .join(own_rows, "request_id", "left")
         .join(marker_lists.hint("merge"), "request_id", "left")
-        .select("request_id", "status", "radio", "origin_lat", "origin_lon", *lists)
+        .withColumns(lists)
     )

@@ -5,7 +5,8 @@ WITH marker_lists AS (
            list(marker ORDER BY place) FILTER (layer = 'postal') AS postal_markers
     FROM (
         SELECT request_id, layer, {'lat': lat, 'lng': lon, 'title': title, 'label': label} AS marker,
-               row_number() OVER (ORDER BY lat NULLS FIRST, lon NULLS FIRST, title NULLS FIRST, label NULLS FIRST) AS place
+               row_number() OVER (ORDER BY lat NULLS FIRST, lon NULLS FIRST,
+                                           title NULLS FIRST, label NULLS FIRST) AS place
         FROM $map_markers
     )
     GROUP BY request_id

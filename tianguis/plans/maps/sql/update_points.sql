@@ -2,7 +2,8 @@
 SELECT DISTINCT update_id, try_cast(numbers.x AS DOUBLE) AS x, try_cast(numbers.y AS DOUBLE) AS y
 FROM (
     SELECT update_id, regexp_extract(
-        geometry_wkt, '(?i)\A *point *\( *([+-]?\d+(?:\.\d+)?(?:e[+-]?\d+)?) +([+-]?\d+(?:\.\d+)?(?:e[+-]?\d+)?) *\) *\z',
+        geometry_wkt,
+        '(?i)\A *point *\( *([+-]?\d+(?:\.\d+)?(?:e[+-]?\d+)?) +([+-]?\d+(?:\.\d+)?(?:e[+-]?\d+)?) *\) *\z',
         ['x', 'y']) AS numbers
     FROM directory_updates
 )

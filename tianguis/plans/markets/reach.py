@@ -12,10 +12,11 @@ from tianguis.functions.sketches import distinct_sketch, estimate_union
 from tianguis.functions.text import empty_to_null
 from tianguis.operators.components import connected_components
 from tianguis.operators.radius_join import grid_for, places_in_circles
-from tianguis.operators.ranking import top_k, with_running_total
+from tianguis.operators.ranking import most_common, top_k
 from tianguis.operators.staging import lookup, stage
 from tianguis.plans.common import (
     DEFAULT_RADIUS_KM,
+    POSTAL_CIRCLE_KM,
     activity_mix,
     coded_places,
     count_establishments,
@@ -23,14 +24,14 @@ from tianguis.plans.common import (
     with_activity,
 )
 
-TOUCHING_KM = 2.0
+TOUCHING_KM = 2 * POSTAL_CIRCLE_KM
 
 
 def _summed_over_reach(mix: DataFrame, reach: DataFrame) -> DataFrame:
     n = F.col("n_establishments")
     local = F.when(F.col("postal_code") == F.col("origin_code"), n).otherwise(0)
     return (
-        reach.join(lookup(mix), "postal_code")
+        reach.join(mix, "postal_code")
         .groupBy("origin_code", "codigo_act")
         .agg(F.sum(n).alias("n_in_reach"), F.sum(local).alias("n_local"))
         .withColumnRenamed("origin_code", "postal_code")
@@ -39,7 +40,7 @@ def _summed_over_reach(mix: DataFrame, reach: DataFrame) -> DataFrame:
 
 def activity_counts(directory: DataFrame, catalog: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """The establishments of each activity within reach of each postal code, and in the code itself."""
-    return _summed_over_reach(activity_mix(directory), postal_reach(catalog, radius_km))
+    return _summed_over_reach(lookup(activity_mix(directory)), postal_reach(catalog, radius_km))
 
 
 def gaps(directory: DataFrame, catalog: DataFrame, k: int = 5, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
@@ -52,29 +53,30 @@ def gaps(directory: DataFrame, catalog: DataFrame, k: int = 5, radius_km: float
         count_establishments(with_activity(directory), fields.postal_code(), "codigo_act"),
         total=F.sum("n_establishments"),
     )
-    national = mix.frame.groupBy("codigo_act").agg(F.sum("n_establishments").alias("n_national"))
-    national = lookup(
-        with_running_total(national.withColumn("rarity", -F.col("n_national")), [], ["rarity", "codigo_act"], F.lit(1), "place")
+    national = stage(mix.frame.groupBy("codigo_act").agg(F.sum("n_establishments").alias("n_national")))
+    present = stage(_summed_over_reach(mix.broadcast_if_small(), postal_reach(catalog, radius_km))).frame
+    areas = stage(
+        present.groupBy("postal_code").agg(F.sum("n_in_reach").alias("n_area"), F.count("*").alias("n_present")),
+        most_present=F.max("n_present"),
     )
-    present = stage(_summed_over_reach(mix.frame, postal_reach(catalog, radius_km))).frame
-    areas = stage(present.groupBy("postal_code").agg(F.sum("n_in_reach").alias("n_area"), F.count("*").alias("n_present")))
-    absent = (
-        areas.frame.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_present") + k)))
-        .join(national, "place")
+    leaders = most_common(national.frame, "codigo_act", "n_national", (areas.facts["most_present"] or 0) + k)
+    maybe_absent = (
+        areas.frame.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_present") + k)))
+        .join(national.broadcast_if_small(leaders), "rank")
         .select("postal_code", "codigo_act", F.lit(0).alias("n_in_reach"))
     )
 
     # The gap times the national total is a whole number, so gaps are ranked without rounding.
     total = mix.facts["total"] or 1
-    excess = F.col("n_area").cast("decimal(18,0)") * F.col("n_national") - F.col("n_actual").cast("decimal(18,0)") * total
+    n_area, n_actual = (F.col(name).cast("decimal(18,0)") for name in ("n_area", "n_actual"))
     lacking = (
-        present.select(*absent.columns)
-        .union(absent)
+        present.select(*maybe_absent.columns)
+        .union(maybe_absent)
         .groupBy("postal_code", "codigo_act")
         .agg(F.sum("n_in_reach").alias("n_actual"))
         .join(areas.broadcast_if_small(), "postal_code")
-        .join(national, "codigo_act")
-        .withColumn("excess", excess)
+        .join(national.broadcast_if_small(), "codigo_act")
+        .withColumn("excess", n_area * F.col("n_national") - n_actual * total)
         .where(F.col("excess") > 0)
     )
     return top_k(lacking, ["postal_code"], [F.desc("excess"), "codigo_act"], k, "gap_rank").select(

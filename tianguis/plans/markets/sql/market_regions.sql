@@ -12,7 +12,8 @@ WITH RECURSIVE places AS (
     UNION
     SELECT start, target FROM reached JOIN touching ON source = postal_code WHERE target > start
 )
-SELECT postal_code, region_id, count(*) OVER region AS n_codes, (sum(coalesce(n, 0)) OVER region)::BIGINT AS n_establishments
+SELECT postal_code, region_id, count(*) OVER region AS n_codes,
+       (sum(coalesce(n, 0)) OVER region)::BIGINT AS n_establishments
 FROM (SELECT postal_code, min(start) AS region_id FROM reached GROUP BY ALL)
 LEFT JOIN (SELECT postal_code, count(*) AS n FROM $directory_once GROUP BY ALL) USING (postal_code)
 WINDOW region AS (PARTITION BY region_id)

@@ -1,6 +1,7 @@
 WITH yearly AS $yearly_openings, filled AS (
     SELECT cve_ent, sector, year, coalesce(n, 0) AS n_new
-    FROM (SELECT cve_ent, sector, unnest(range(min(year), max(year) + 1))::INT AS year FROM yearly GROUP BY cve_ent, sector)
+    FROM (SELECT cve_ent, sector, unnest(range(min(year), max(year) + 1))::INT AS year
+          FROM yearly GROUP BY cve_ent, sector)
     LEFT JOIN yearly USING (cve_ent, sector, year)
 )
 SELECT *, (sum(n_new) OVER in_order)::BIGINT AS n_cumulative,

@@ -3,7 +3,8 @@ WITH RECURSIVE reach AS MATERIALIZED (
 ), chosen AS (
     SELECT 0 AS site_rank, NULL::INT AS site, 0::BIGINT AS n_new, 0::BIGINT AS n_covered, []::INT[] AS covered
     UNION ALL (
-        SELECT site_rank + 1, origin_code, sum(n)::BIGINT, n_covered + sum(n)::BIGINT, any_value(covered) || list(postal_code)
+        SELECT site_rank + 1, origin_code, sum(n)::BIGINT, n_covered + sum(n)::BIGINT,
+               any_value(covered) || list(postal_code)
         FROM chosen, reach
         WHERE site_rank < 10 AND NOT list_contains(covered, postal_code)
         GROUP BY site_rank, origin_code, n_covered

@@ -34,7 +34,8 @@ def classify_activities(directory: DataFrame) -> DataFrame:
     training rows, with a smoothed precision. The model is a table that is joined, so the
     vocabulary can be of any size. A name without a known word gets the commonest activity.
     """
-    names = stage(establishments(directory.where(~is_blank("nom_estab")), _held_out(), "codigo_act", "nom_estab")).frame
+    named = directory.where(~is_blank("nom_estab"))
+    names = stage(establishments(named, _held_out(), "codigo_act", "nom_estab")).frame
     each_word = F.explode_outer(F.array_distinct(words("nom_estab")))
     training = with_activity(names).where(~F.col("held_out"))
     rules = (
@@ -83,7 +84,9 @@ def _with_probability(rows: DataFrame, traits: list[str], label: str, name: str)
 
 
 def _formality() -> Column:
-    return F.concat_ws(" ", F.when(~is_blank("raz_social"), "owner"), F.when(~is_blank("correoelec"), "email"))
+    """Which of a legal owner and an e-mail address the business gives."""
+    given = F.when(~is_blank("raz_social"), "owner"), F.when(~is_blank("correoelec"), "email")
+    return F.concat_ws(" ", *given).alias("formality")
 
 
 def predict_large(directory: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def predict_large(directory: DataFrame) -> DataFrame:
     large_bands = [band for band, (lowest, _) in fields.STAFF_BANDS.items() if lowest >= LARGE_STAFF]
     band = F.col("per_ocu")
     is_large = F.when(band.isin(*fields.STAFF_BANDS), band.isin(large_bands)).alias("is_large")
-    rows = establishments(directory, _held_out(), is_large, "codigo_act", fields.sector(), _formality().alias("formality"))
+    rows = establishments(directory, _held_out(), is_large, "codigo_act", fields.sector(), _formality())
     return _with_probability(rows, ["codigo_act", "sector", "formality"], "is_large", "p_large")
 
 

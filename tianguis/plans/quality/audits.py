@@ -7,9 +7,8 @@ from tianguis.functions import fields
 from tianguis.functions.geodesy import is_position
 from tianguis.functions.text import is_blank
 from tianguis.operators.points import only_points, with_degrees, with_distance, with_point
-from tianguis.operators.staging import lookup, with_computed
-from tianguis.plans.common import count_establishments, establishments
-from tianguis.plans.maps.layers import POSTAL_CIRCLE_KM
+from tianguis.operators.staging import lookup
+from tianguis.plans.common import POSTAL_CIRCLE_KM, count_establishments, establishments
 from tianguis.sources.catalog import listed_codes, origins, typed_catalog
 
 AGREEMENT_KM = 0.1

@@ -38,18 +38,21 @@ def nearest_postal_codes(directory: DataFrame, catalog: DataFrame, within_km: fl
 
     close = stage(nearest(lost, min(FIRST_LOOK_KM, within_km))).frame
     remote = nearest(lost.join(close, "estab_id", "left_anti"), within_km)
-    return lost.join(close.union(remote), "estab_id", "left").select("estab_id", "cod_postal", "postal_code", "distance_km")
+    repaired = lost.join(close.union(remote), "estab_id", "left")
+    return repaired.select("estab_id", "cod_postal", "postal_code", "distance_km")
 
 
 def missing_centroids(directory: DataFrame, catalog: DataFrame) -> DataFrame:
     """The median position of the establishments of each code that the catalogue cannot place."""
-    unplaced = _against_catalog(directory.where(is_position()), catalog).where(
-        F.col("postal_code").isNotNull() & ~F.coalesce("has_origin", F.lit(False))
+    unplaced = (
+        _against_catalog(directory.where(is_position()), catalog)
+        .where(F.col("postal_code").isNotNull() & ~F.coalesce("has_origin", F.lit(False)))
+        .withColumn("is_listed", F.col("has_origin").isNotNull())
     )
-    code = ["postal_code", "is_listed"]
-    degrees = establishments(unplaced.withColumn("is_listed", F.col("has_origin").isNotNull()), *code, "latitud", "longitud")
-    medians = exact_median(degrees.unpivot(code, ["latitud", "longitud"], "axis", "degrees"), [*code, "axis"], "degrees")
-    lat, lon = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in ("latitud", "longitud"))
+    code, axes = ["postal_code", "is_listed"], ["latitud", "longitud"]
+    degrees = establishments(unplaced, *code, *axes).unpivot(code, axes, "axis", "degrees")
+    medians = exact_median(degrees, [*code, "axis"], "degrees")
+    lat, lon = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in axes)
     return (
         medians.groupBy(*code, F.col("n").alias("n_establishments"))
         .agg(lat.alias("lat"), lon.alias("lon"))

@@ -11,4 +11,5 @@ WITH listings AS (
 SELECT estab_id_a, estab_id_b, (name_a <> name_b)::INT AS n_edits, distance_m
 FROM near
 WHERE list_bool_or(list_transform(range(length(name_a) + 1), lambda i: left(name_a, i) = left(name_b, i) AND (
-    substr(name_a, i + 2) IN (substr(name_b, i + 1), substr(name_b, i + 2)) OR substr(name_a, i + 1) = substr(name_b, i + 2))))
+    substr(name_a, i + 2) IN (substr(name_b, i + 1), substr(name_b, i + 2))
+    OR substr(name_a, i + 1) = substr(name_b, i + 2))))

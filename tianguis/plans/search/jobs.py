@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis.operators.staging import fresh_folder
+from tianguis.operators.staging import fresh_folder, stage
 from tianguis.operators.text_match import ACCENT_BLIND, LITERAL
 from tianguis.plans.search import log, requests, results
 from tianguis.plans.search.market import MarketSearch
@@ -131,7 +131,7 @@ def parse_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answered_calls(tables: Tables) -> DataFrame:
-    return log.answer_calls(log.search_calls(tables.log), tables.catalog, tables.directory)
+    return log.answer_calls(stage(log.search_calls(tables.log)), tables.catalog, tables.directory)
 
 
 def replay_search_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.functions.text import percent_decode
 from tianguis.functions.sketches import distinct_sketch, estimate_union
-from tianguis.operators.staging import lookup, stage, with_computed
+from tianguis.functions.text import mapped, percent_decode
+from tianguis.operators.staging import Staged, lookup, with_computed
 from tianguis.plans.search.market import COUNTS, MarketSearch
 from tianguis.plans.search.requests import TYPED_COLUMNS
 
@@ -22,11 +22,10 @@ def parse_calls(log: DataFrame, *extra: Column) -> DataFrame:
     decoded = with_computed(calls, path=percent_decode(F.substring_index("url_path", "?", 1)))
     path = F.col("path")
     is_search = path.rlike(rf"\A{SEARCH_PATH}(/[^/]++){{3}}\z")
-    pages = (F.when(path == address, route) for address, route in PAGE_ROUTES.items())
     pieces = F.when(is_search, F.split(path, "/"))
     return decoded.select(
         *calls.drop("url_path").columns,
-        F.coalesce(F.when(is_search, "search"), *pages, F.lit("other")).alias("route"),
+        F.coalesce(F.when(is_search, "search"), mapped(path, PAGE_ROUTES), F.lit("other")).alias("route"),
         *(F.get(pieces, at).alias(name) for at, name in enumerate(TYPED_COLUMNS, start=2)),
     )
 
@@ -36,12 +35,14 @@ def search_calls(log: DataFrame, *extra: Column) -> DataFrame:
     return parse_calls(log, *extra).where(F.col("route") == "search")
 
 
-def answer_calls(calls: DataFrame, catalog: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add the outcome and size of its answer to each search call. Equal searches are answered once."""
-    calls = stage(calls).frame
-    search = MarketSearch(calls.select(*TYPED_COLUMNS).distinct(), catalog, directory)
-    answers = search.sizes().select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
-    return calls.join(lookup(answers), TYPED_COLUMNS)
+def answer_calls(calls: Staged, catalog: DataFrame, directory: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Add the outcome and size of its answer to each search call. Equal searches are answered once.
+
+    ``counts`` are the directory's term counts for these calls, if they are already known.
+    """
+    search = MarketSearch(calls.frame.select(*TYPED_COLUMNS).distinct(), catalog, directory)
+    answers = search.sizes(counts=counts).select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
+    return calls.frame.join(lookup(answers), TYPED_COLUMNS)
 
 
 def unmet_demand(answered: DataFrame) -> DataFrame:

@@ -20,25 +20,17 @@ from pyspark.sql import functions as F
 from tianguis.functions import fields
 from tianguis.operators.ranking import commonest
 from tianguis.operators.staging import Staged, lookup, spread, stage, with_computed
-from tianguis.operators.text_match import WILDCARD, MatchRule, matches, texts_containing, with_substrings
+from tianguis.operators.text_match import WILDCARD, MatchRule, matches, with_substrings
+from tianguis.plans.search.names import ANY_NAME, and_any_name, in_states, name_matches, searchable, term_counts
 from tianguis.plans.search.requests import accepted, catchments, check_requests
 
+# Requests share a catchment if they are equal in AREA, a vote if equal in POLL, and the counts of a
+# postal code if equal in SOUGHT. A needle is a term in the form in which it is compared.
 AREA = ["origin_code", "radius_km"]
 POLL = ["needle", "states"]
-COUNTS = ["n_matches", "n_competitors"]
-
-# The needle that every name contains.
-ANY_NAME = ""
-
-
-def in_states(directory: DataFrame, states: list[int]) -> DataFrame:
-    """The rows of some states. The list reaches the scan, which skips other folders and row groups."""
-    return directory.where(F.col("cve_ent").isin(sorted(states)))
-
+SOUGHT = ["winner", "needle"]
 
-def searchable(directory: DataFrame) -> DataFrame:
-    """The rows that can vote or be found: those with a geometry, a name and an activity."""
-    return directory.where("geometry IS NOT NULL AND nom_estab IS NOT NULL AND codigo_act IS NOT NULL")
+COUNTS = ["n_matches", "n_competitors"]
 
 
 def role_counts() -> list[Column]:
@@ -65,7 +57,7 @@ class MarketSearch:
         self.directory = directory
         self._typed_requests = requests
         self._rule = rule
-        self._votes = (F.count("*") if copies_vote else F.count_distinct("estab_id")).alias("votes")
+        self._copies_vote = copies_vote
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -83,11 +75,12 @@ class MarketSearch:
 
     def hits(self) -> DataFrame:
         """The directory rows found by each request, once for every catchment row of their postal code."""
-        return self._meet(self._candidates(), self._targets(F.col("codes")))
+        return self._meet(searchable(self._touched_states()), self._targets(F.col("codes")))
 
     def establishments(self, *columns: Column | str) -> DataFrame:
         """Each establishment once per request that finds it, with these columns of :meth:`hits`."""
-        return self.classify(self._candidates()).select("request_id", "estab_id", *columns).distinct()
+        found = self.classify(searchable(self._touched_states()))
+        return found.select("request_id", "estab_id", *columns).distinct()
 
     def classify(self, records: DataFrame) -> DataFrame:
         """Any records, once for every request whose catchment and winner they fit, with their ``role``."""
@@ -107,44 +100,50 @@ class MarketSearch:
         """Each record once per part of its activity code that could be a ``winner``, to join on."""
         return with_substrings(records, "codigo_act", self._outcomes.facts["widths"], "winner")
 
-    def sizes(self, distinct: bool = False) -> DataFrame:
+    def sizes(self, distinct: bool = False, counts: DataFrame | None = None) -> DataFrame:
         """:meth:`outcomes` with ``n_matches`` and ``n_competitors``, in one scan and without listing any.
 
-        The directory is counted by term, postal code and activity first, so the cost of a request
-        does not depend on how much it finds. ``distinct`` counts establishments instead of hits.
+        The directory is reduced to its :func:`term_counts` first, so the cost of a request does not
+        depend on how much it finds. Given those ``counts``, the directory is not read at all.
+        ``distinct`` counts establishments instead of hits.
         """
-        size = F.count_distinct("estab_id") if distinct else F.count("*")
-        needles = accepted(self.requests).select(F.explode(F.array("needle", F.lit(ANY_NAME))).alias("needle"))
-        cells = stage(
-            self._name_matches(needles, postal_code=fields.postal_code())
-            .groupBy("needle", "postal_code", "cve_ent", "codigo_act")
-            .agg(size.alias("n"), self._votes)
-        ).frame
-        outcomes = self._decide(cells.groupBy("needle", "cve_ent", "codigo_act").agg(F.sum("votes").alias("votes")))
-
-        sought = ["winner", "needle"]
-        questions = accepted(outcomes.frame).withColumn("needle", F.explode(F.array("needle", F.lit(ANY_NAME))))
-        useful = with_substrings(cells, "codigo_act", outcomes.facts["widths"], "winner").join(
-            outcomes.broadcast_if_small(questions.select(*sought).distinct()), sought, "left_semi"
-        )
-        totals = lookup(
-            spread(questions.select(*AREA, *sought), *AREA, *sought)
-            .distinct()
-            .join(self._areas.broadcast_if_small(), AREA)
-            .withColumn("postal_code", F.explode(F.array_distinct("codes") if distinct else "codes"))
-            .join(lookup(useful.select("postal_code", *sought, "cve_ent", "n")), ["postal_code", *sought])
-            .where(F.array_contains("states", F.col("cve_ent")))
-            .groupBy(*AREA, *sought)
-            .agg(F.sum("n").alias("n_matches"))
-        )
-        everyone = totals.where(F.col("needle") == ANY_NAME).select(*AREA, "winner", F.col("n_matches").alias("n"))
+        if counts is None:
+            needles = accepted(self.requests).select(and_any_name("needle"))
+            by_id = distinct or not self._copies_vote
+            counts = stage(term_counts(self._touched_states(), needles, self._rule, by_id)).frame
+        votes = F.sum("n_rows" if self._copies_vote else "n_establishments").alias("votes")
+        outcomes = self._decide(counts.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
+
+        totals = lookup(self._catchment_totals(outcomes, counts, distinct))
+        matching = totals.withColumnRenamed("n", "n_matches")
+        everyone = totals.where(F.col("needle") == ANY_NAME).drop("needle")
         return (
-            outcomes.frame.join(totals, [*AREA, *sought], "left")
+            outcomes.frame.join(matching, [*AREA, *SOUGHT], "left")
             .join(everyone, [*AREA, "winner"], "left")
             .fillna(0, ["n", "n_matches"])
             .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
         )
 
+    def _catchment_totals(self, outcomes: Staged, counts: DataFrame, distinct: bool) -> DataFrame:
+        """``n``: the counts summed over each area, for every winner and needle that is asked there."""
+        size, codes = ("n_establishments", F.array_distinct("codes")) if distinct else ("n_rows", F.col("codes"))
+        asked = accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle"))
+        useful = (
+            with_substrings(counts, "codigo_act", outcomes.facts["widths"], "winner")
+            .join(outcomes.broadcast_if_small(asked.select(*SOUGHT).distinct()), SOUGHT, "left_semi")
+            .select("postal_code", *SOUGHT, "cve_ent", size)
+        )
+        return (
+            spread(asked, *AREA, *SOUGHT)
+            .distinct()
+            .join(self._areas.broadcast_if_small(), AREA)
+            .withColumn("postal_code", F.explode(codes))
+            .join(lookup(useful), ["postal_code", *SOUGHT])
+            .where(F.array_contains("states", F.col("cve_ent")))
+            .groupBy(*AREA, *SOUGHT)
+            .agg(F.sum(size).alias("n"))
+        )
+
     @cached_property
     def _areas(self) -> Staged:
         """Each different circle with the ``states`` and ``codes`` of its catchment, at most the catalogue's."""
@@ -162,21 +161,20 @@ class MarketSearch:
         return stage(areas, states=F.array_distinct(F.flatten(F.collect_set("states"))))
 
     def _located(self) -> DataFrame:
+        """Every request, and for the accepted ones the states and size of the catchment."""
         areas = self._areas.frame.drop("codes").withColumn("status", F.lit("ok"))
         return self.requests.join(self._areas.broadcast_if_small(areas), [*AREA, "status"], "left")
 
-    def _candidates(self) -> DataFrame:
-        return searchable(in_states(self.directory, self._areas.facts["states"]))
-
-    def _name_matches(self, needles: DataFrame, **columns: Column) -> DataFrame:
-        named = with_computed(self._candidates(), name=self._rule.normalize("nom_estab"), **columns)
-        return texts_containing(named, "name", needles, self._rule)
+    def _touched_states(self) -> DataFrame:
+        return in_states(self.directory, self._areas.facts["states"])
 
     def _state_votes(self) -> DataFrame:
-        voters = self._name_matches(accepted(self.requests))
-        return voters.groupBy("needle", "cve_ent", "codigo_act").agg(self._votes)
+        votes = F.count("*") if self._copies_vote else F.count_distinct("estab_id")
+        voters = name_matches(self._touched_states(), accepted(self.requests), self._rule)
+        return voters.groupBy("needle", "cve_ent", "codigo_act").agg(votes.alias("votes"))
 
     def _ballots(self, state_votes: DataFrame) -> DataFrame:
+        """The votes per term, state and activity, added up for each set of states."""
         return (
             accepted(self._located())
             .select(*POLL)
@@ -188,6 +186,7 @@ class MarketSearch:
         )
 
     def _decide(self, state_votes: DataFrame) -> Staged:
+        """The outcomes, noting the ``widths`` of the winning codes for :meth:`under_winners`."""
         winners = (
             self._ballots(state_votes)
             .groupBy(*POLL)

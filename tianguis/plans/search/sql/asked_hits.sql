@@ -1,6 +1,7 @@
 -- The directory rows found by the requests in "asks", given their "catchment" and "winners".
 SELECT request_id, winner, e.*,
-       CASE WHEN upper(nom_estab) LIKE '%' || upper(actividad_to_search) || '%' THEN 'match' ELSE 'competitor' END AS role
+       CASE WHEN upper(nom_estab) LIKE '%' || upper(actividad_to_search) || '%'
+            THEN 'match' ELSE 'competitor' END AS role
 FROM asks
 JOIN winners USING (request_id)
 JOIN (SELECT request_id, list(DISTINCT state) AS states FROM catchment GROUP BY ALL) USING (request_id)

@@ -9,7 +9,8 @@ WITH RECURSIVE reduced AS (
     SELECT lat1, lon1, lat2, lon2, f, span, u1, u2, step + 1,
            span + (1 - c) * f * sin_a * (sigma + c * sin_s * (cos_m + c * cos_s * (2 * cos_m ^ 2 - 1))),
            6378.137 * (1 - f) * (1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))) * (sigma - b * sin_s * (
-               cos_m + b / 4 * (cos_s * (2 * cos_m ^ 2 - 1) - b / 6 * cos_m * (4 * sin_s ^ 2 - 3) * (4 * cos_m ^ 2 - 3))))
+               cos_m + b / 4 * (cos_s * (2 * cos_m ^ 2 - 1)
+                                - b / 6 * cos_m * (4 * sin_s ^ 2 - 3) * (4 * cos_m ^ 2 - 3))))
     FROM (
         SELECT *, atan2(sin_s, cos_s) AS sigma,
                coalesce(cos(u1) * cos(u2) * sin(lam) / nullif(sin_s, 0), 0) AS sin_a, 1 - sin_a ^ 2 AS cos2_a,

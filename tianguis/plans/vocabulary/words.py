@@ -26,7 +26,8 @@ def _name_words(directory: DataFrame, *columns: str) -> DataFrame:
 
 
 def _searched_words(log: DataFrame) -> DataFrame:
-    return search_calls(log).select(_each_word("actividad_to_search")).groupBy("word").agg(F.count("*").alias("n_searches"))
+    searched = search_calls(log).select(_each_word("actividad_to_search"))
+    return searched.groupBy("word").agg(F.count("*").alias("n_searches"))
 
 
 def word_index(directory: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def related_words(directory: DataFrame, log: DataFrame, k: int = 5, min_similari
         .where((F.col("n_establishments") >= MIN_TRADE_NAMES) & (F.col("share") >= MIN_TRADE_SHARE))
     ).frame
     searched = stage(_searched_words(log)).frame
-    profiles = uses.join(trade_words, "word", "left_semi")
-    asked, offered = (side.toDF("id", "feature", "weight") for side in (profiles.join(searched, "word", "left_semi"), profiles))
+    offered = uses.join(trade_words, "word", "left_semi").toDF("id", "feature", "weight")
+    asked = offered.join(searched.withColumnRenamed("word", "id"), "id", "left_semi")
     return (
         most_similar(asked, k, offered)
         .where(F.col("similarity") >= min_similarity)

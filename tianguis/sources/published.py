@@ -7,10 +7,11 @@ leaves the table as it was, and a job may read the table that it is replacing.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tianguis.operators.staging import Staged, stage
@@ -54,7 +55,7 @@ class PublishedTable:
         """The folders that hold the current rows. Any others may be removed once no job reads them."""
         return [f"{self._root}/{folder}" for folder in self._current().folders]
 
-    def read(self, partitions: Callable[[int], bool] | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(self, partitions: Container[int] | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, which later writes do not change.
 
         ``partitions`` picks the folders to open. A table that was never written is an error, or an
@@ -64,12 +65,11 @@ class PublishedTable:
         if version.schema is None and like is None:
             raise FileNotFoundError(f"No table has been published under {self._root}")
         schema = like.schema if version.schema is None else StructType.fromJson(version.schema)
-        chosen = (name for name in version.folders if partitions is None or partitions(_partition_of(name)))
+        chosen = (name for name in version.folders if partitions is None or _partition_of(name) in partitions)
         paths = [f"{self._root}/{name}" for name in chosen]
-        reader = self._spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self._root)
-        return reader.parquet(*paths).select(*schema.names)
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+        return self._spark.read.schema(schema).option("basePath", self._root).parquet(*paths).select(*schema.names)
 
     def write(self, rows: DataFrame, **notes) -> None:
         """Replace all rows."""
@@ -79,7 +79,7 @@ class PublishedTable:
         """Add rows."""
         self._commit(rows, lambda folder: True, notes)
 
-    def missing(self, rows: Staged, key: str, partitions: Callable[[int], bool] | None = None) -> DataFrame:
+    def missing(self, rows: Staged, key: str, partitions: Container[int] | None = None) -> DataFrame:
         """The rows whose ``key`` the table does not have. Only the table's matching keys are shuffled."""
         keys = rows.frame.select(key)
         known = self.read(partitions, like=keys).join(rows.broadcast_if_small(keys), key, "left_semi")
@@ -89,9 +89,9 @@ class PublishedTable:
         """Add the rows whose ``key`` the table does not have, so that adding them again changes nothing."""
         self.append(self.missing(stage(rows), key))
 
-    def replace(self, partitions: Callable[[int], bool], rows: DataFrame, **notes) -> None:
+    def replace(self, partitions: Container[int], rows: DataFrame, **notes) -> None:
         """Replace some partitions, emptying those that ``rows`` has nothing for. The others stay put."""
-        self._commit(rows, lambda folder: not partitions(_partition_of(folder)), notes)
+        self._commit(rows, lambda folder: _partition_of(folder) not in partitions, notes)
 
     def _current(self) -> _Version:
         names = [name for name in self._versions.names() if name.endswith(".json")]

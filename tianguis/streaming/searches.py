@@ -1,5 +1,6 @@
 """Jobs that follow the web log."""
 
+import sys
 from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.text import as_code
 from tianguis.operators.staging import lookup, stage
+from tianguis.operators.text_match import WILDCARD
 from tianguis.plans.search.log import ANSWER_COLUMNS, answer_calls, parse_calls, search_calls
+from tianguis.plans.search.names import and_any_name, term_counts
 from tianguis.sources import schemas
 from tianguis.sources.catalog import listed_codes
 from tianguis.sources.published import PublishedTable
@@ -33,22 +36,39 @@ def _gap() -> Column:
 
 
 class SearchAnswers(FeedJob):
-    """Answers each search call once, however late or often it arrives."""
+    """Answers each search call once, however late or often it arrives.
+
+    The directory is only read for terms that were never asked before. Their counts are kept, and
+    serve every later search for them in any place. So a new directory needs a new ``out``.
+    """
 
     schema = schemas.SEARCH_LOG
 
     def __init__(self, directory: DataFrame, catalog: DataFrame, out: str):
         super().__init__(directory.sparkSession, out)
         self._directory, self._catalog = directory, catalog
+        self._term_counts = PublishedTable(self.spark, f"{out}/term_counts")
         self._answers = PublishedTable(self.spark, f"{out}/answers")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        answered = answer_calls(search_calls(batch), self._catalog, self._directory)
+        calls = stage(search_calls(batch))
+        answered = answer_calls(calls, self._catalog, self._directory, self._counts_for(calls.frame))
         self._answers.append_new(answered.select("log_id", *ANSWER_COLUMNS), "log_id")
 
     def read(self) -> DataFrame:
         return self._answers.read()
 
+    def _counts_for(self, calls: DataFrame) -> DataFrame | None:
+        needles = stage(calls.select(and_any_name(WILDCARD.normalize("actividad_to_search"))).distinct())
+        if not needles.n_rows:
+            return None
+        new = stage(self._term_counts.missing(needles, "needle"))
+        if new.n_rows:
+            # Each needle also gets a row without counts, so that one that no name has is remembered too.
+            counts = term_counts(self._directory, new.frame)
+            self._term_counts.append(counts.unionByName(new.frame, allowMissingColumns=True))
+        return self._term_counts.read().join(needles.broadcast_if_small(), "needle", "left_semi")
+
 
 class CallRollup(FeedJob):
     """Sums up timed calls, each once, in three tables that are divided by week.
@@ -86,11 +106,9 @@ class CallRollup(FeedJob):
         calls = self.calls(batch.where(moment.isNotNull())).withColumn("period", _period(moment))
         calls = stage(calls, periods=F.collect_set("period"))
         # A repeated call is an exact copy, so it can only have been seen in its own week.
-        fresh = self._seen.missing(calls, "log_id", calls.facts["periods"].__contains__)
+        fresh = self._seen.missing(calls, "log_id", calls.facts["periods"])
         fresh = stage(fresh, first_period=F.min(_period(moment - _gap())))
-
-        def reopened(period: int) -> bool:
-            return fresh.n_rows > 0 and period >= fresh.facts["first_period"]
+        reopened = range(fresh.facts["first_period"], sys.maxsize) if fresh.n_rows else ()
 
         if self._details.notes().get("batch_id") != batch_id:
             added = self.details(fresh.frame)
@@ -156,7 +174,9 @@ class SearchSessions(CallRollup):
     def details(self, calls: DataFrame) -> DataFrame:
         slot = ["visitor_id", "slot"]
         slotted = calls.withColumn("slot", _cut_to(F.col("requested_at"), SESSION_GAP_MINUTES))
-        spans = slotted.groupBy(*slot).agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
+        spans = slotted.groupBy(*slot).agg(
+            F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+        )
         terms = slotted.groupBy(*slot, "term").agg(F.count("*").alias("n_calls"))
         return terms.join(spans, slot).select(*self.SESSION, "term", "n_calls")
 
@@ -170,7 +190,7 @@ class SearchSessions(CallRollup):
             .distinct()
             .withColumn("after_silence", F.col("first_at") >= heard_until + _gap())
             .withColumn("number", F.count_if("after_silence").over(in_time))
-            .select(*self.SESSION, F.min("first_at").over(session).alias("start"), F.max("last_at").over(session).alias("end"))
+            .withColumns({"start": F.min("first_at").over(session), "end": F.max("last_at").over(session)})
         )
         return (
             details.join(joined, self.SESSION)

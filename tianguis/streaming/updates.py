@@ -51,8 +51,8 @@ class CompetitorAlerts(FeedJob):
         self._alerts = PublishedTable(self.spark, f"{out}/alerts")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        openings = valid_updates(batch).where(F.col("change_type") == "open").dropna(subset=["geometry_wkt", "nom_estab"])
-        alerts = self._search.classify(openings).select(
+        openings = valid_updates(batch).where(F.col("change_type") == "open")
+        alerts = self._search.classify(openings.dropna(subset=["geometry_wkt", "nom_estab"])).select(
             "request_id", "update_id", "estab_id", "role", "nom_estab", "changed_at"
         )
         self._alerts.append_new(alerts.distinct(), "update_id")
