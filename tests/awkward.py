@@ -17,7 +17,8 @@ NAMES = [
 ]
 TERMS = [
     *("cafe", "CAFÉ", "cafe\u0301", "caf_", "taco%sol", "%", "_", " ", "100%", "a\\b", "a_b", "a.b", "x)+[_", "🌮"),
-    *("_ tacos", "sol", "luna ", "abababababababababab", "lnua", "electrodomestcosdelnortte", "\u0301", "zzz", "", None),
+    *("_ tacos", "sol", "luna ", "abababababababababab", "lnua", "electrodomestcosdelnortte"),
+    *("\u0301", "zzz", "", None),
 ]
 OWNERS = ["Grupo Uno", " GRUPO UNO ", "Grupo Uno.", "Dos, S.A.", "Tres", "Ñu", "", " ", None, None, None]
 ACTIVITIES = [*["720515"] * 5, *["460110"] * 3, "710120", "7205150", "72051", " 720515", "720515720515", "7", "", None]
@@ -115,7 +116,8 @@ def _csv_line(rng: random.Random, record: dict) -> str | None:
     record = {**record, "cve_ent": rng.choice([15] * 8 + ["03", " 15", "33", "0", "", "x"])}
     line = ",".join(field(record[name]) for name in RECORD_FIELDS)
     header = ",".join(RECORD_FIELDS)
-    broken = [None, "", "  ", header, "\ufeff" + header, line[:25], line + ",x", line + '"', " " + line, "9" * 18 + line]
+    broken = [None, "", "  ", header, "\ufeff" + header]
+    broken += [line[:25], line + ",x", line + '"', " " + line, "9" * 18 + line]
     return rng.choice([*broken, "00" + line, line.replace(",", ";")]) if rng.random() < 0.25 else line
 
 

@@ -16,7 +16,7 @@ from tests.builders import tuples
 from tianguis.operators.components import connected_components
 from tianguis.operators.cooccurrence import co_occurrence
 from tianguis.operators.cosine import most_similar
-from tianguis.operators.edits import one_edit_apart, one_edit_keys, within_two_edits
+from tianguis.operators.edits import letter_parity, one_edit_keys, parity_allows_one_edit, within_two_edits
 from tianguis.operators.ranking import exact_median, with_running_total
 from tianguis.operators.staging import BROADCAST_LIMIT_SETTING, lookup, shared_folder, stage
 from tianguis.operators.text_match import LITERAL, WILDCARD, texts_containing
@@ -135,11 +135,15 @@ def test_most_similar_across_blocks_with_many_ties(spark):
     assert tuples(found, "id", "rank", "other_id", "similarity") == expected
 
 
-def test_one_edit_helpers(spark):
+def test_the_shortcuts_for_one_edit_lose_no_pair(spark):
     texts = random_texts(0, "AÑ🌮", range(1, 7), 150)
     pairs = spark.createDataFrame(list(itertools.product(texts, texts)), "a string, b string")
     a, b = F.col("a"), F.col("b")
-    close = pairs.where(one_edit_apart(a, b) & F.arrays_overlap(one_edit_keys(a), one_edit_keys(b)))
+    close = (
+        pairs.where(parity_allows_one_edit(letter_parity(a), letter_parity(b)))
+        .where(F.arrays_overlap(one_edit_keys(a), one_edit_keys(b)))
+        .where(F.levenshtein(a, b, 1) == 1)
+    )
     assert tuples(close) == [pair for pair in itertools.product(texts, texts) if edit_distance(*pair) == 1]
 
 

@@ -6,14 +6,13 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, lowest_linked, plane_m, vincenty_km
 from tests.builders import X, Y, frame, shop, tuples
 from tianguis.functions.geodesy import unit_vector
 from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.geometric_median import geometric_medians
-from tianguis.operators.proximity import Clumps, close_pairs
+from tianguis.operators.proximity import Clumps
 from tianguis.operators.radius_join import circles_over_places, places_in_circles
 from tianguis.plans.markets.districts import dense_clusters
 from tianguis.plans.quality.duplicates import listing_pairs, resolve_places
@@ -70,7 +69,7 @@ def side_of(key):
 def deep_tree(spark, points):
     rows = [(group_of(key), key, *point, side_of(key)) for key, point in points.items()]
     table = spark.createDataFrame(rows, "kind int, id long, x double, y double, side string")
-    return BoxTree(table, ["kind"], points_per_box=4, max_fanout=5)
+    return BoxTree(table, ["kind"], points_per_leaf=4, max_fanout=5)
 
 
 @pytest.mark.parametrize("radius", [0.0, 50.0, 1300.0])
@@ -99,10 +98,9 @@ def test_clumps_are_linked_exactly_when_two_points_are_close(spark, small_clump)
     points = {key: (rng.uniform(-400, 400), rng.uniform(-400, 400)) for key in range(500)}
     clumps = Clumps(points_frame(spark, points), [], 100.0)
     clump = dict(tuples(clumps.members, "id", "clump"))
-    nearby = close_pairs(clumps.summary, clumps.summary, clumps.reach_m).where(F.col("a.clump") < F.col("b.clump"))
     close = (pair for pair in itertools.permutations(points, 2) if plane_m(*map(points.get, pair)) <= 100)
     expected = {(clump[a], clump[b]) for a, b in close if clump[a] < clump[b]}
-    assert set(tuples(clumps.links(nearby, small_clump))) == expected
+    assert set(tuples(clumps.links(clumps.neighbours(), small_clump))) == expected
 
 
 def test_dense_clusters(spark):
@@ -119,7 +117,8 @@ def test_dense_clusters(spark):
     assert tuples(dense_clusters(points_frame(spark, points), 100.0, 5)) == expected
 
 
-def test_duplicates_in_a_crowded_market_hall(spark):
+@pytest.mark.parametrize("crowded_block", [3, 90, 10_000])
+def test_duplicates_in_a_crowded_market_hall(spark, crowded_block):
     rng = random.Random(5)
     stalls = {
         key: ("".join(rng.choices("AB🌮", k=rng.randint(4, 7))), 10.0 * rng.randint(0, 40), 10.0 * rng.randint(0, 4))
@@ -134,8 +133,8 @@ def test_duplicates_in_a_crowded_market_hall(spark):
     ]
     rows = [shop(key, name, east=east, north=north) for key, (name, east, north) in stalls.items()]
     directory = frame(spark, "establishments", rows)
-    assert tuples(listing_pairs(directory, crowded_cell=3), "estab_id_a", "estab_id_b") == pairs
-    places = resolve_places(directory, crowded_cell=3)
+    assert tuples(listing_pairs(directory, crowded_block=crowded_block), "estab_id_a", "estab_id_b") == pairs
+    places = resolve_places(directory, crowded_block=crowded_block)
     assert dict(tuples(places, "estab_id", "place_id")) == lowest_linked(stalls, pairs)
 
 

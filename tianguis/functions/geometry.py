@@ -28,6 +28,26 @@ def plane_distance(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+def point_distance(a: Column | str, b: Column | str) -> Column:
+    """The distance between two structs that have an ``x`` and a ``y``."""
+    a, b = (F.col(point) if isinstance(point, str) else point for point in (a, b))
+    return plane_distance(a["x"] - b["x"], a["y"] - b["y"])
+
+
+def box_gap(a: tuple[str, str], b: tuple[str, str]) -> Column:
+    """The least distance between two boxes, each named by its low and high corner; 0 if they overlap."""
+    a_low, a_high, b_low, b_high = map(F.col, a + b)
+    dx, dy = (F.greatest(a_low[axis] - b_high[axis], b_low[axis] - a_high[axis], F.lit(0.0)) for axis in "xy")
+    return plane_distance(dx, dy)
+
+
+def box_span(a: tuple[str, str], b: tuple[str, str]) -> Column:
+    """The greatest distance between a point of one box and a point of the other."""
+    a_low, a_high, b_low, b_high = map(F.col, a + b)
+    dx, dy = (F.greatest(a_high[axis] - b_low[axis], b_high[axis] - a_low[axis]) for axis in "xy")
+    return plane_distance(dx, dy)
+
+
 def wkb_bits(wkb: Column) -> tuple[Column, Column]:
     """The bit patterns of x and y in a WKB point of either byte order; null for anything else."""
     header = F.when(F.length(wkb) == _WKB_BYTES, F.substring(wkb, 1, 5))

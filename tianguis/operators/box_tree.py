@@ -2,12 +2,13 @@
 
 A grid join compares every point with all others nearby, which is quadratic in a city centre and
 puts a crowded cell in one task. Here the points are sorted along a Z-order curve and packed, a few
-at a time, into boxes, and those into larger boxes (Kamel and Faloutsos, "On Packing R-trees",
-1993). Each level is a table. Points go down the levels by equi-joins on the parent box and leave
-behind the boxes that cannot matter. A box has few children, so a point never meets a crowd.
+dozen at a time, into **leaves**, and those into ever larger boxes (Kamel and Faloutsos, "On Packing
+R-trees", 1993). Each level is a table whose rows have a ``box`` number, that of its ``parent``, the
+number ``n`` of points, and their ``low`` and ``high`` bounds.
 
-A row of a level is a ``box`` with its ``parent``, its number ``n`` of points, and the ``min_`` and
-``max_`` of each column of those points. The lowest level has one box per point.
+Points that lie together go down the levels as one **party**, by equi-joins on the parent, and leave
+behind the boxes that cannot matter. Only the leaves that remain are opened. No row holds more than
+one leaf, and no box has many children, so no task ever meets a crowd.
 """
 
 import math
@@ -17,17 +18,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tianguis.functions.geometry import MAX_COORDINATE_M, plane_distance
+from tianguis.functions.geometry import MAX_COORDINATE_M, box_gap, box_span, point_distance
 from tianguis.operators.ranking import top_k
-from tianguis.operators.staging import lookup, spread, stage
+from tianguis.operators.staging import spread, stage
 
-POINTS_PER_BOX = 16
+POINTS_PER_LEAF = 32
 MAX_FANOUT = 96
 
-# monotonically_increasing_id() holds the partition above this many bits of row number.
+# monotonically_increasing_id() holds the row number within the partition in this many low bits.
 _ROW_BITS = 33
 _HIGHEST_ID = 2**63 - 1
 
+_BOX, _PARTY, _POINT = ("low", "high"), ("party_low", "party_high"), ("point", "point")
+
 
 def _z_order() -> Column:
     def interleaved(axis: str) -> Column:
@@ -38,26 +41,14 @@ def _z_order() -> Column:
     return 2 * interleaved("x") + interleaved("y")
 
 
-def _nearest_edge() -> Column:
-    """The distance from a point to a box; 0 inside it."""
-    return plane_distance(F.expr("greatest(min_x - x, x - max_x, 0D)"), F.expr("greatest(min_y - y, y - max_y, 0D)"))
-
-
-def _farthest_corner() -> Column:
-    return plane_distance(F.expr("greatest(x - min_x, max_x - x)"), F.expr("greatest(y - min_y, max_y - y)"))
-
-
-def _has_other_side() -> Column:
-    return F.expr("min_side != side OR max_side != side")
-
-
 def _limit(metres: Column, highest_id: Column) -> Column:
     """A place in the order of neighbours, which is by distance and then by id."""
     return F.struct(metres.alias("metres"), highest_id.alias("id"))
 
 
-def _within_limit() -> Column:
-    return F.expr("distance_m < limit.metres OR (min_id <= limit.id AND distance_m = limit.metres)")
+def _within_limit(distance: Column, lowest_id: str) -> Column:
+    metres, highest_id = F.col("limit.metres"), F.col("limit.id")
+    return (distance <= metres) & ((F.col(lowest_id) <= highest_id) | (distance < metres))
 
 
 class BoxTree:
@@ -71,39 +62,45 @@ class BoxTree:
         self,
         points: DataFrame,
         keys: Sequence[str],
-        points_per_box: int = POINTS_PER_BOX,
+        points_per_leaf: int = POINTS_PER_LEAF,
         max_fanout: int = MAX_FANOUT,
     ):
         self._keys = list(keys)
-        self._columns = points.columns
-        self._bounded = [name for name in points.columns if name not in keys]
-
-        order = [*keys, "_z", "x", "y", "id"]
-        ordered = points.withColumn("_z", _z_order()).repartitionByRange(*order).sortWithinPartitions(*order)
-        partition, row = F.shiftright("_slot", _ROW_BITS), F.col("_slot") % (1 << _ROW_BITS)
-        staged = stage(
-            ordered.select(*points.columns, F.monotonically_increasing_id().alias("_slot")),
-            n_partitions=F.max(partition) + 1,
-            longest=F.max(row) + 1,
-        )
-        n_partitions, longest = staged.facts["n_partitions"] or 1, staged.facts["longest"] or 1
-        self.points = staged.frame.drop("_slot")
-
-        # Numbering the points along the curve makes the parent of a box a plain division.
-        self._numbered = staged.frame.withColumn("box", partition * longest + row).withColumn(
-            "parent", F.expr(f"box div {points_per_box}")
+        self._party = [*keys, "party"]
+        self._fields = [name for name in points.columns if name not in keys]
+
+        order = [*keys, "z", "x", "y", "id"]
+        row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+        self._packed = stage(
+            points.withColumn("z", _z_order())
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .select(
+                *keys,
+                F.spark_partition_id().cast("long").alias("slice"),
+                F.floor(row / points_per_leaf).alias("leaf"),
+                F.struct(*self._fields).alias("point"),
+            )
+            .groupBy(*keys, "slice", "leaf")
+            .agg(F.count("*").alias("n"), *self._bounds(_POINT, _BOX), F.collect_list("point").alias("members")),
+            n_slices=F.max("slice") + 1,
+            longest=F.max("leaf") + 1,
         )
-        bounds = (F.col(name).alias(f"{end}_{name}") for name in self._bounded for end in ("min", "max"))
-        level = self._numbered.select(*keys, "parent", "box", F.lit(1).cast("long").alias("n"), *bounds)
-        self._point_level = staged.broadcast_if_small(level, growth=2)
-
-        n_boxes = max(math.ceil(n_partitions * longest / points_per_box), 2)
-        depth = math.ceil(math.log(n_boxes, max_fanout))
-        fanout = math.floor(n_boxes ** (1 / depth)) + 1
-        self._box_levels = []
+        n_slices, longest = self._packed.facts["n_slices"] or 1, self._packed.facts["longest"] or 1
+        self.points = self._packed.frame.select(*keys, F.inline("members"))
+
+        # Numbering the leaves along the curve makes the parent of a box a plain division.
+        n_leaves = max(n_slices * longest, 2)
+        depth = math.ceil(math.log(n_leaves, max_fanout))
+        parent = F.expr(f"box div {math.floor(n_leaves ** (1 / depth)) + 1}")
+        self._leaves = self._packed.frame.withColumn("box", F.col("slice") * longest + F.col("leaf"))
+        level = self._leaves.select(*keys, "box", "n", *_BOX)
+        self._levels = []
         for _ in range(depth):
-            self._box_levels.insert(0, stage(self._enclose(level, fanout)))
-            level = self._box_levels[0].frame
+            staged = stage(level.withColumn("parent", parent))
+            self._levels.insert(0, staged.broadcast_if_small())
+            siblings = staged.frame.groupBy(*keys, F.col("parent").alias("box"))
+            level = siblings.agg(F.sum("n").alias("n"), *self._bounds(_BOX, _BOX))
 
     def count_within(self, radius_m: float) -> DataFrame:
         """``n_within`` for every point: how many others lie within the radius.
@@ -111,89 +108,118 @@ class BoxTree:
         A box wholly inside the circle is counted without being opened, so the work per point
         follows the circle's rim and not its area.
         """
-        inside = _farthest_corner() <= radius_m
-        visits = self._at_root(self._visitors())
-        counted = []
-        for level in self._box_levels:
-            met = self._children(visits, level.broadcast_if_small())
-            counted.append(met.where(inside))
-            visits = self._enter(met.where((_nearest_edge() <= radius_m) & ~inside))
-        counted.append(self._children(visits, self._point_level).where(inside))
-        sums = (met.groupBy("home", *self._keys, "id").agg(F.sum("n").alias("n")) for met in counted)
-        return reduce(DataFrame.union, sums).groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
+        parties = self._leaves.select(*self._keys, "box", *_BOX, "members").toDF(*self._party, *_PARTY, "askers")
+        all_inside = box_span(_PARTY, _BOX) <= radius_m
+        visits, counted = self._at_root(parties), []
+        for level in self._levels:
+            met = visits.join(level, [*self._keys, "parent"]).where(box_gap(_PARTY, _BOX) <= radius_m)
+            counted.append(met.where(all_inside).select(*self._party, "n"))
+            visits = self._enter(met.where(~all_inside), visits)
+        shared = reduce(DataFrame.union, counted).groupBy(*self._party).agg(F.sum("n").alias("n"))
+        for_whole_party = parties.join(shared, self._party).withColumn("point", F.explode("askers"))
+
+        # A leaf on the party's rim may still be wholly inside one point's circle. It then has no "other".
+        on_own_rim = box_span(_POINT, _BOX) > radius_m
+        inside = (point_distance("point", "other") <= radius_m).cast("long")
+        for_each_point = (
+            self._open(visits, parties)
+            .where(box_gap(_POINT, _BOX) <= radius_m)
+            .withColumn("other", F.explode_outer(F.when(on_own_rim, F.col("members"))))
+            .groupBy(*self._party, "point.id")
+            .agg(F.sum(F.coalesce(inside, "n")).alias("n"))
+        )
+        return (
+            for_each_point.union(for_whole_party.select(*self._party, "point.id", "n"))
+            .groupBy(*self._keys, "id")
+            .agg((F.sum("n") - 1).alias("n_within"))
+        )
 
     def nearest(self, k: int, within_m: float = math.inf, among: Column | None = None) -> DataFrame:
         """The ``k`` nearest points of another side, as ``rank``, ``other_id`` and ``distance_m``.
 
-        Ties go to the lowest id. ``among`` picks the points to answer for. Each point carries a
-        limit, a distance and an id, that ``k`` others are known to meet. A box holds at least one
-        candidate, so the k-th nearest far corner tightens the limit at every level. The id in the
-        limit does for points stacked on one spot what the distance does for the rest.
+        Ties go to the lowest id. ``among`` picks the points to answer for. A party carries a
+        ``limit``, a distance and an id, within which each of its points has ``k`` others. The k-th
+        nearest far corner of a box tightens it at every level. The id in the limit does for points
+        stacked on one spot what the distance does for the rest.
         """
-        asker = ["home", *self._keys, "id"]
-        all_met = Window.partitionBy(*asker).orderBy("corner")
+        serves_some = F.expr("least(low.side, party_low.side) != greatest(high.side, party_high.side)")
+        serves_all = F.expr("low.side != high.side OR low.side NOT BETWEEN party_low.side AND party_high.side")
+        could_matter = _within_limit(box_gap(_PARTY, _BOX), "low.id")
+        all_met = Window.partitionBy(*self._party).orderBy(F.asc_nulls_last("corner"))
         all_met = all_met.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        visits = self._at_root(self._with_first_limit(self._visitors(among), k, within_m))
-        for level in self._box_levels:
+        parties = self._parties_with_limits(k, within_m, F.lit(True) if among is None else among)
+        visits = self._at_root(parties)
+        for level in self._levels:
             tightened = (
-                self._candidates(visits, level.broadcast_if_small())
-                .withColumn("corner", _limit(_farthest_corner(), F.col("max_id")))
+                visits.join(level, [*self._keys, "parent"])
+                .where(could_matter & serves_some)
+                .withColumn("corner", F.when(serves_all, _limit(box_span(_PARTY, _BOX), F.col("high.id"))))
                 .withColumn("limit", F.least("limit", F.nth_value("corner", k).over(all_met)))
             )
-            visits = self._enter(tightened.where(_within_limit()), "limit")
-        others = self._candidates(visits, self._point_level).withColumnRenamed("min_id", "other_id")
-        return top_k(others.select(*asker, "other_id", "distance_m"), asker, ["distance_m", "other_id"], k).drop("home")
-
-    def _enclose(self, level: DataFrame, fanout: int) -> DataFrame:
-        """The level above this one."""
-        boxes = level.groupBy(*self._keys, F.col("parent").alias("box")).agg(
-            F.sum("n").alias("n"),
-            *(F.min(f"min_{name}").alias(f"min_{name}") for name in self._bounded),
-            *(F.max(f"max_{name}").alias(f"max_{name}") for name in self._bounded),
+            visits = self._enter(tightened.where(could_matter), visits)
+
+        distance = point_distance("point", "other")
+        others = (
+            self._open(visits, parties)
+            .withColumn("limit", F.least("limit", "point.limit"))
+            .where(_within_limit(box_gap(_POINT, _BOX), "low.id"))
+            .withColumn("other", F.explode("members"))
+            .where(_within_limit(distance, "other.id") & (F.col("other.side") != F.col("point.side")))
+            .select(*self._party, "point.id", F.col("other.id").alias("other_id"), distance.alias("distance_m"))
         )
-        return boxes.withColumn("parent", F.expr(f"box div {fanout}"))
+        return top_k(others, [*self._party, "id"], ["distance_m", "other_id"], k).drop("party")
 
-    def _visitors(self, among: Column | None = None) -> DataFrame:
-        """The points with their own box as ``home``. Those of a box stay together, as they go the same way."""
-        points = self._numbered if among is None else self._numbered.where(among)
-        return spread(points.select(*self._columns, F.col("parent").alias("home")), "home")
+    def _bounds(self, parts: tuple[str, str], names: tuple[str, str]) -> list[Column]:
+        """Aggregates: the low and the high corner around some points or boxes, in every field."""
+        return [
+            F.struct(*(extreme(F.col(part)[field]).alias(field) for field in self._fields)).alias(name)
+            for extreme, part, name in zip((F.min, F.max), parts, names)
+        ]
 
-    def _with_first_limit(self, visitors: DataFrame, k: int, within_m: float) -> DataFrame:
-        """Take a limit from one box: the point's own or, in a tall stack of points, the one with the lowest ids.
+    def _parties_with_limits(self, k: int, within_m: float, among: Column) -> DataFrame:
+        """Give each point a first limit from its own leaf. One that finds none there travels alone.
 
-        The box is dealt into ``k`` shares, and the nearest point of each share is within the limit.
+        The leaf is dealt into ``k`` shares, and the limit takes in the nearest point of each.
         """
-        spot = [*self._keys, "x", "y"]
-        stacks = (
-            self._box_levels[-1]
-            .frame.where("n > 1 AND min_x = max_x AND min_y = max_y")
-            .groupBy(*self._keys, F.col("min_x").alias("x"), F.col("min_y").alias("y"))
-            .agg(F.min("box").alias("bottom"))
-        )
-        visits = visitors.join(lookup(stacks), spot, "left").withColumn("parent", F.coalesce("bottom", "home"))
+        usable = F.col("other.side") != F.col("side")
+        distance = point_distance(F.struct("x", "y"), "other")
         nearest_of_share = [
-            F.min(F.when(_has_other_side() & (F.col("box") % k == share), _nearest_edge()).otherwise(math.inf))
-            for share in range(k)
+            F.min(F.when(usable & (F.col("place") % k == share), distance).otherwise(math.inf)) for share in range(k)
         ]
-        found = _limit(F.array_max(F.array(*nearest_of_share)), F.max("max_id"))
         allowed = _limit(F.lit(float(within_m)), F.lit(_HIGHEST_ID))
-        return (
-            self._children(visits, self._point_level)
-            .groupBy(*visitors.columns)
-            .agg(F.least(found, allowed).alias("limit"))
-        )
-
-    @staticmethod
-    def _at_root(visitors: DataFrame) -> DataFrame:
-        return visitors.withColumn("parent", F.lit(0).cast("long"))
-
-    def _children(self, visits: DataFrame, level: DataFrame) -> DataFrame:
-        return visits.join(level, [*self._keys, "parent"])
+        return stage(
+            spread(self._leaves, "box")
+            .select(*self._keys, "box", "members", F.inline("members"))
+            .where(among)
+            .select("*", F.posexplode("members").alias("place", "other"))
+            .groupBy(*self._keys, "box", *self._fields)
+            .agg(_limit(F.array_max(F.array(*nearest_of_share)), F.max("other.id")).alias("found"))
+            .withColumn("point", F.struct(*self._fields, F.least("found", allowed).alias("limit")))
+            .groupBy(*self._keys, "box", F.when(F.col("found.metres") == math.inf, F.col("id")).alias("loner"))
+            .agg(
+                F.min("id").alias("party"),
+                *self._bounds(_POINT, _PARTY),
+                F.max("point.limit").alias("limit"),
+                F.collect_list("point").alias("askers"),
+            )
+            .drop("box", "loner")
+        ).frame
 
-    def _candidates(self, visits: DataFrame, level: DataFrame) -> DataFrame:
-        met = self._children(visits, level).withColumn("distance_m", _nearest_edge())
-        return met.where(F.expr("distance_m <= limit.metres") & _within_limit() & _has_other_side())
+    def _at_root(self, parties: DataFrame) -> DataFrame:
+        return spread(parties.drop("askers"), *self._party).withColumn("parent", F.lit(0).cast("long"))
 
-    def _enter(self, met: DataFrame, *carried: str) -> DataFrame:
-        return met.select(*self._columns, "home", *carried, F.col("box").alias("parent"))
+    @staticmethod
+    def _enter(met: DataFrame, visits: DataFrame) -> DataFrame:
+        """The visits of the next level down, one for each box that was met."""
+        return met.withColumn("parent", F.col("box")).select(*visits.columns)
+
+    def _open(self, visits: DataFrame, parties: DataFrame) -> DataFrame:
+        """One row per ``point`` of a party and leaf that the party reached, with the leaf's ``members``."""
+        leaves = self._leaves.select(*self._keys, F.col("box").alias("parent"), "n", *_BOX, "members")
+        askers = parties.select(*self._party, "askers")
+        return (
+            visits.join(self._packed.broadcast_if_small(leaves), [*self._keys, "parent"])
+            .join(spread(askers, *self._party).hint("merge"), self._party)
+            .withColumn("point", F.explode("askers"))
+        )

@@ -23,11 +23,17 @@ def one_edit_keys(text: Column) -> Column:
     return F.array_distinct(F.transform(_places(text), lambda at: F.xxhash64(_without(text, at))))
 
 
-def one_edit_apart(left: Column, right: Column) -> Column:
-    """Whether one inserted, deleted or replaced character turns one text into the other."""
-    half = ((F.length(left) - 1) / 2).cast("int")
-    one_end_intact = right.startswith(F.left(left, half)) | right.endswith(F.right(left, half))
-    return one_end_intact & (F.levenshtein(left, right, 1) == 1)
+def letter_parity(text: Column) -> Column:
+    """A bit for each character that occurs an odd number of times. One edit flips two bits at most."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        F.split(text, ""), one, lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(letter)))
+    )
+
+
+def parity_allows_one_edit(left: Column, right: Column) -> Column:
+    """A test on two :func:`letter_parity` values that spares most pairs the edit distance."""
+    return F.bit_count(left.bitwiseXOR(right)) <= 2
 
 
 def _deletion_keys(words: DataFrame, word: Column) -> DataFrame:

@@ -7,86 +7,85 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.functions.geometry import plane_distance
+from tianguis.functions.geometry import box_gap, box_span, plane_distance, point_distance
 from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.staging import lookup, spread, stage
 
-# The side of a grid cell, in radii. Above 2, a circle touches no more than four cells.
-CELL_RADII = 3
+# The side of a block, in clump cells. A clump and the radius on both sides of it are just narrower.
+CELLS_PER_BLOCK = 4
 # Up to this many points, a clump is compared with another one point by point.
 SMALL_CLUMP = 32
 # About how many points of a large clump share one join key when pairs are listed.
 PARTNERS_PER_KEY = 512
 
+_BOX_A, _BOX_B = ("a.low", "a.high"), ("b.low", "b.high")
+
 
 def _cell(x: Column, y: Column, side: float) -> Column:
     return F.shiftleft(F.floor(x / side), 32) + F.floor(y / side)
 
 
-def home_cell(radius_m: float) -> Column:
-    """The grid cell of a row's ``x`` and ``y``."""
-    return _cell(F.col("x"), F.col("y"), CELL_RADII * radius_m)
-
-
-def cells_in_reach(radius_m: float) -> Column:
-    """One row for each :func:`home_cell`, four at most, in which a point within the radius can lie."""
-    steps = (-1.001 * radius_m, 1.001 * radius_m)
-    corners = [_cell(F.col("x") + dx, F.col("y") + dy, CELL_RADII * radius_m) for dx in steps for dy in steps]
-    return F.explode(F.array_distinct(F.array(*corners)))
-
-
-def pair_distance() -> Column:
-    """The distance between the structs ``a`` and ``b`` of a pair."""
-    return plane_distance(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))
+def _cells_around(low: Column, high: Column, radius_m: float, side: float) -> Column:
+    """One row per cell within the radius of a box. Box and radius must together be narrower than a cell."""
+    margin = 1.001 * radius_m
+    xs, ys = ((low[axis] - margin, high[axis] + margin) for axis in "xy")
+    return F.explode(F.array_distinct(F.array(*(_cell(x, y, side) for x in xs for y in ys))))
 
 
 def close_pairs(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
-    """The rows of two tables that are within the radius, as structs ``a`` and ``b``.
+    """The rows (``x``, ``y``) of two tables that are within the radius, as structs ``a`` and ``b``.
 
     This is a plain grid join, for when one side is known to have few rows per cell.
     """
-    probes = left.select(F.struct("*").alias("a"), cells_in_reach(radius_m).alias("cell"))
-    homes = right.select(F.struct("*").alias("b"), home_cell(radius_m).alias("cell"))
-    return probes.join(homes, "cell").where(pair_distance() <= radius_m).select("a", "b")
-
-
-def _box_gap() -> Column:
-    dx, dy = (F.expr(f"greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D)") for axis in "xy")
-    return plane_distance(dx, dy)
-
-
-def _box_span() -> Column:
-    dx, dy = (F.expr(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})") for axis in "xy")
-    return plane_distance(dx, dy)
+    side, point = 2.5 * radius_m, F.struct("x", "y")
+    probes = left.select(F.struct("*").alias("a"), _cells_around(point, point, radius_m, side).alias("cell"))
+    homes = right.select(F.struct("*").alias("b"), _cell(F.col("x"), F.col("y"), side).alias("cell"))
+    return probes.join(homes, "cell").where(point_distance("a", "b") <= radius_m).select("a", "b")
 
 
 def _ends() -> list[Column]:
-    return [F.col(end)["clump"].alias(end) for end in "ab"]
+    return [F.col("a.clump").alias("a"), F.col("b.clump").alias("b")]
 
 
 class Clumps:
     """Points (``id``, ``x``, ``y``) gathered by ``keys`` and by cells whose diagonal is under the radius.
 
     The points of a clump are all within the radius of each other, so a pile of any size is one row
-    of ``summary`` and has a bounded number of clumps with the same keys around it. A clump is
-    named by its lowest id, and its ``x`` and ``y`` are the middle of its bounding box. Clumps
-    can only touch if these are within :attr:`reach_m`.
+    of ``summary`` and has a bounded number of clumps with the same keys around it. That row has
+    the lowest id as ``clump``, the number ``n`` of points, and the corners ``low`` and ``high``.
     """
 
     def __init__(self, points: DataFrame, keys: Sequence[str], radius_m: float):
         self._radius_m = radius_m
         self._identity = [*keys, "_cell"]
-        side = 0.999 * radius_m / math.sqrt(2)
-        self._points = stage(points.withColumn("_cell", _cell(F.col("x"), F.col("y"), side))).frame
-        grouped = self._points.groupBy(*self._identity).agg(
-            F.min("id").alias("clump"),
-            F.count("*").alias("n"),
-            *(F.min(axis).alias(f"min_{axis}") for axis in "xy"),
-            *(F.max(axis).alias(f"max_{axis}") for axis in "xy"),
-        )
-        middle = {axis: (F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in "xy"}
-        self.summary = stage(grouped).frame.withColumns(middle)
-        self.reach_m = 2 * radius_m
+        cell_side = 0.999 * radius_m / math.sqrt(2)
+        self._block_side = CELLS_PER_BLOCK * cell_side
+        self._points = stage(points.withColumn("_cell", _cell(F.col("x"), F.col("y"), cell_side))).frame
+        self.summary = stage(
+            self._points.groupBy(*self._identity).agg(
+                F.min("id").alias("clump"),
+                F.count("*").alias("n"),
+                F.struct(F.min("x").alias("x"), F.min("y").alias("y")).alias("low"),
+                F.struct(F.max("x").alias("x"), F.max("y").alias("y")).alias("high"),
+            )
+        ).frame
+
+    def as_visitors(self, *columns: Column | str) -> DataFrame:
+        """Each clump as the struct ``a``, once for every ``block`` that could hold a clump that it touches."""
+        blocks = _cells_around(F.col("a.low"), F.col("a.high"), self._radius_m, self._block_side)
+        described = self.summary.select(*columns, F.struct("clump", "n", "low", "high").alias("a"))
+        return described.withColumn("block", blocks)
+
+    def as_residents(self, *columns: Column | str) -> DataFrame:
+        """Each clump as the struct ``b``, with the one ``block`` that it lies in."""
+        block = _cell(F.col("low.x"), F.col("low.y"), self._block_side)
+        return self.summary.select(*columns, F.struct("clump", "n", "low", "high").alias("b"), block.alias("block"))
+
+    def neighbours(self) -> DataFrame:
+        """Each pair of clumps with equal keys that could touch, as candidates for :meth:`links`."""
+        keys = self._identity[:-1]
+        pairs = self.as_visitors(*keys).join(self.as_residents(*keys), [*keys, "block"])
+        return pairs.where(F.col("a.clump") < F.col("b.clump")).select("a", "b")
 
     @cached_property
     def members(self) -> DataFrame:
@@ -104,7 +103,7 @@ class Clumps:
         Adds ``id_a``, ``id_b`` and ``distance_m``. A large clump is dealt over many join keys.
         """
         near = stage(
-            candidates.where(_box_gap() <= self._radius_m).withColumns(
+            candidates.where(box_gap(_BOX_A, _BOX_B) <= self._radius_m).withColumns(
                 {
                     "clump_a": F.col("a.clump"),
                     "clump_b": F.col("b.clump"),
@@ -138,10 +137,10 @@ class Clumps:
         The bounding boxes settle most pairs. The rest are compared point by point if one of the
         two clumps is small.
         """
-        unsure = _box_span() > self._radius_m
+        unsure = box_span(_BOX_A, _BOX_B) > self._radius_m
         large = F.least("a.n", "b.n") > small_clump
         near = stage(
-            candidates.select("a", "b").where(_box_gap() <= self._radius_m),
+            candidates.select("a", "b").where(box_gap(_BOX_A, _BOX_B) <= self._radius_m),
             n_small=F.count_if(unsure & ~large),
             n_large=F.count_if(unsure & large),
         )
@@ -161,11 +160,12 @@ class Clumps:
             F.struct("a.clump", F.col("a").alias("own"), F.col("b").alias("other")),
             F.struct("b.clump", F.col("b").alias("own"), F.col("a").alias("other")),
         )
-        dx, dy = (F.expr(f"greatest(other.min_{axis} - {axis}, {axis} - other.max_{axis}, 0D)") for axis in "xy")
+        east, north = (F.col("other.low")[axis] - F.col("own.low")[axis] for axis in "xy")
         return (
             self.members.join(lookup(pairs.select(*_ends(), F.inline(both_ways))), "clump")
-            .where(plane_distance(dx, dy) <= self._radius_m)
-            .withColumn("advance", F.expr("(x - own.x) * (other.x - own.x) + (y - own.y) * (other.y - own.y)"))
+            .withColumn("point", F.struct("x", "y"))
+            .where(box_gap(("point", "point"), ("other.low", "other.high")) <= self._radius_m)
+            .withColumn("advance", F.col("x") * east + F.col("y") * north)
         )
 
     def _large_links(self, pairs: DataFrame) -> DataFrame:

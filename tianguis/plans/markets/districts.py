@@ -33,8 +33,7 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
 
     cores = members.where("crowded").select(*places.columns).union(counted.where("is_core").drop("is_core"))
     clumps = Clumps(cores, [], radius_m)
-    nearby = close_pairs(clumps.summary, clumps.summary, clumps.reach_m).where(F.col("a.clump") < F.col("b.clump"))
-    components = connected_components(clumps.links(nearby)).withColumnRenamed("node", "clump")
+    components = connected_components(clumps.links(clumps.neighbours())).withColumnRenamed("node", "clump")
     clustered = stage(
         clumps.members.join(lookup(components), "clump", "left").select(
             "id", "x", "y", F.coalesce("component", "clump").alias("cluster")

@@ -1,19 +1,21 @@
 """Places that are listed more than once: the same activity, nearly the same name, and close together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
 from tianguis.operators.components import connected_components
-from tianguis.operators.edits import one_edit_apart, one_edit_keys
+from tianguis.operators.edits import letter_parity, one_edit_keys, parity_allows_one_edit
 from tianguis.operators.points import only_points
-from tianguis.operators.proximity import Clumps, cells_in_reach, home_cell
+from tianguis.operators.proximity import Clumps
 from tianguis.operators.staging import lookup, stage, with_computed
 from tianguis.plans.common import establishments, with_activity
 
 SAME_PLACE_M = 50.0
-CROWDED_CELL = 128
-BLOCK = ["codigo_act", "cell"]
+BLOCK = ["codigo_act", "block"]
+
+# With more listings than this in a block, keys are cheaper than comparing the names with each other.
+CROWDED_BLOCK = 1024
 
 
 def _name_clumps(directory: DataFrame, radius_m: float) -> Clumps:
@@ -22,48 +24,62 @@ def _name_clumps(directory: DataFrame, radius_m: float) -> Clumps:
     return Clumps(listings.withColumnRenamed("estab_id", "id"), ["codigo_act", "name"], radius_m)
 
 
-def _respellings(names: DataFrame, crowded_cell: int) -> DataFrame:
-    """Each ``name`` of a block with every ``other_name`` in it that is exactly one edit away.
+def _edits() -> Column:
+    """0 or 1, or -1 for names that are further apart."""
+    return F.levenshtein("name", "other_name", 1)
 
-    In most blocks the few names are simply compared. In a crowded one, such as a market hall, a name
-    only meets those that share one of its deletion keys.
-    """
-    sizes = lookup(names.groupBy(*BLOCK).count().where(F.col("count") > 1))
-    keys = F.when(F.col("count") > crowded_cell, one_edit_keys(F.col("name"))).otherwise(F.array(F.lit(0)))
-    keyed = names.join(sizes, BLOCK).select(*BLOCK, F.explode(keys).alias("key"), "name")
-    return (
-        keyed.join(keyed.withColumnRenamed("name", "other_name").hint("merge"), [*BLOCK, "key"])
-        .where((F.col("name") < F.col("other_name")) & one_edit_apart(F.col("name"), F.col("other_name")))
+
+def _by_comparison(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """The similar clumps of blocks with few residents."""
+    plausible = parity_allows_one_edit(F.col("parity"), F.col("other_parity"))
+    in_order = F.col("a.clump") < F.col("b.clump")
+    return visitors.join(residents.hint("merge"), BLOCK).where(plausible & in_order & (_edits() >= 0))
+
+
+def _by_keys(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """The similar clumps of crowded blocks, such as a market hall. Names meet once, on their deletion keys."""
+
+    def keyed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*BLOCK, name).distinct().withColumn("key", F.explode(one_edit_keys(F.col(name))))
+
+    spellings = (
+        keyed(visitors, "name")
+        .join(keyed(residents, "other_name").hint("merge"), [*BLOCK, "key"])
+        .where((F.col("name") != F.col("other_name")) & (_edits() == 1))
         .select(*BLOCK, "name", "other_name")
         .distinct()
     )
+    return (
+        visitors.join(lookup(spellings), [*BLOCK, "name"])
+        .unionByName(visitors.withColumn("other_name", F.col("name")))
+        .join(residents, [*BLOCK, "other_name"])
+        .where(F.col("a.clump") < F.col("b.clump"))
+    )
 
 
-def _similar_clumps(clumps: Clumps, crowded_cell: int) -> DataFrame:
+def _similar_clumps(clumps: Clumps, crowded_block: int) -> DataFrame:
     """Different clumps (``a``, ``b``) of one activity that may touch, with names ``n_edits`` <= 1 apart."""
-    clump = F.struct(*clumps.summary.drop("codigo_act", "name").columns)
-    probes = clumps.summary.select("codigo_act", cells_in_reach(clumps.reach_m).alias("cell"), "name", clump.alias("a"))
-    homes = clumps.summary.select(
-        "codigo_act", home_cell(clumps.reach_m).alias("cell"), F.col("name").alias("other_name"), clump.alias("b")
-    )
-    respelt = probes.join(lookup(_respellings(probes.drop("a").distinct(), crowded_cell)), [*BLOCK, "name"])
-    differs = F.col("name") != F.col("other_name")
-    return (
-        respelt.unionByName(probes.withColumn("other_name", F.col("name")))
-        .select(*BLOCK, "other_name", "a", differs.cast("int").alias("n_edits"))
-        .join(homes.hint("merge"), [*BLOCK, "other_name"])
-        .where((F.col("n_edits") == 1) | (F.col("a.clump") < F.col("b.clump")))
-        .select("a", "b", "n_edits")
-    )
+    name = F.col("name")
+    visitors = clumps.as_visitors("codigo_act", name, letter_parity(name).alias("parity"))
+    residents = clumps.as_residents("codigo_act", name.alias("other_name"), letter_parity(name).alias("other_parity"))
+    result = ["a", "b", _edits().alias("n_edits")]
+
+    crowded = stage(residents.groupBy(*BLOCK).count().where(F.col("count") > crowded_block))
+    if not crowded.n_rows:
+        return _by_comparison(visitors, residents).select(*result)
+    quiet = (side.join(crowded.broadcast_if_small(), BLOCK, "left_anti") for side in (visitors, residents))
+    busy = (side.join(crowded.broadcast_if_small(), BLOCK, "left_semi") for side in (visitors, residents))
+    return _by_comparison(*quiet).select(*result).union(_by_keys(*busy).select(*result))
 
 
-def listing_pairs(directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_cell: int = CROWDED_CELL) -> DataFrame:
+def listing_pairs(
+    directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_block: int = CROWDED_BLOCK
+) -> DataFrame:
     """Every pair of establishments that are probably one place, the lower id first."""
     clumps = _name_clumps(directory, radius_m)
-    piles = clumps.summary.where(F.col("n") > 1).drop("codigo_act", "name")
-    with_itself = piles.select(F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("n_edits"))
+    with_itself = clumps.as_residents().where(F.col("b.n") > 1).select(F.col("b").alias("a"), "b", F.lit(0))
     return (
-        clumps.point_pairs(_similar_clumps(clumps, crowded_cell).union(with_itself))
+        clumps.point_pairs(_similar_clumps(clumps, crowded_block).union(with_itself))
         .where((F.col("a.clump") != F.col("b.clump")) | (F.col("id_a") < F.col("id_b")))
         .select(
             F.least("id_a", "id_b").alias("estab_id_a"),
@@ -74,13 +90,15 @@ def listing_pairs(directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_
     )
 
 
-def resolve_places(directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_cell: int = CROWDED_CELL) -> DataFrame:
+def resolve_places(
+    directory: DataFrame, radius_m: float = SAME_PLACE_M, crowded_block: int = CROWDED_BLOCK
+) -> DataFrame:
     """Every establishment with the lowest id that a chain of :func:`listing_pairs` links it to.
 
     The pairs themselves are never listed: a pile of equal listings is one node of the graph.
     """
     clumps = _name_clumps(directory, radius_m)
-    components = connected_components(clumps.links(_similar_clumps(clumps, crowded_cell)))
+    components = connected_components(clumps.links(_similar_clumps(clumps, crowded_block)))
     merged = stage(
         clumps.members.join(lookup(components.withColumnRenamed("node", "clump")), "clump", "left")
         .select(F.col("id").alias("estab_id"), F.coalesce("component", "clump").alias("place_id"))
