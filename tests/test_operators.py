@@ -17,6 +17,7 @@ from tianguis.operators.components import connected_components
 from tianguis.operators.cooccurrence import co_occurrence
 from tianguis.operators.cosine import most_similar
 from tianguis.operators.edits import letter_parity, one_edit_keys, parity_allows_one_edit, within_two_edits
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.ranking import exact_median, with_running_total
 from tianguis.operators.staging import BROADCAST_LIMIT_SETTING, lookup, shared_folder, stage
 from tianguis.operators.text_match import LITERAL, WILDCARD, texts_containing
@@ -52,6 +53,17 @@ def test_a_lookup_is_broadcast_only_under_the_limit(spark, configure, capsys, li
     assert join in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_dealt_over_the_tasks(spark, as_if_large, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(0, 9000, numPartitions=32).withColumn("key", key)
+    side = spark.range(400).select((F.col("id") / 2).cast("long").alias("key"), F.col("id").alias("value"))
+    joined = join_lookup(rows, stage(side), ["key"], how, rows_per_key=100)
+    expected = tuples(rows.join(side, "key", how))
+    assert tuples(joined) == expected
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.3 * len(expected)
+
+
 @pytest.mark.parametrize("rule", [WILDCARD, LITERAL], ids=["wildcard", "literal"])
 def test_text_match_finds_each_containing_text_once(spark, rule):
     alphabet = "AAAABÑ🌮%_\\.$\n "

@@ -69,7 +69,7 @@ def side_of(key):
 def deep_tree(spark, points):
     rows = [(group_of(key), key, *point, side_of(key)) for key, point in points.items()]
     table = spark.createDataFrame(rows, "kind int, id long, x double, y double, side string")
-    return BoxTree(table, ["kind"], points_per_leaf=4, max_fanout=5)
+    return BoxTree(table, ["kind"], points_per_leaf=4, max_fanout=4, max_boxes_per_party=3)
 
 
 @pytest.mark.parametrize("radius", [0.0, 50.0, 1300.0])

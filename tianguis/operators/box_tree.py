@@ -7,23 +7,28 @@ R-trees", 1993). Each level is a table whose rows have a ``box`` number, that of
 number ``n`` of points, and their ``low`` and ``high`` bounds.
 
 Points that lie together go down the levels as one **party**, by equi-joins on the parent, and leave
-behind the boxes that cannot matter. Only the leaves that remain are opened. No row holds more than
-one leaf, and no box has many children, so no task ever meets a crowd.
+behind the boxes that cannot matter. Only the leaves that remain are opened. A party that is too
+wide for a dense place keeps too many boxes; it then breaks up, and its points go on alone. So no
+row holds more than one leaf, and no task ever meets a crowd.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tianguis.functions.geometry import MAX_COORDINATE_M, box_gap, box_span, point_distance
+from tianguis.operators.joins import join_lookup, salted_join
 from tianguis.operators.ranking import top_k
 from tianguis.operators.staging import spread, stage
 
 POINTS_PER_LEAF = 32
-MAX_FANOUT = 96
+LEAVES_PER_BOX = 4
+MAX_FANOUT = 64
+MAX_BOXES_PER_PARTY = 48
+VISITS_PER_KEY = 512
 
 # monotonically_increasing_id() holds the row number within the partition in this many low bits.
 _ROW_BITS = 33
@@ -51,6 +56,10 @@ def _within_limit(distance: Column, lowest_id: str) -> Column:
     return (distance <= metres) & ((F.col(lowest_id) <= highest_id) | (distance < metres))
 
 
+def _at_root(parties: DataFrame) -> DataFrame:
+    return parties.withColumn("parent", F.lit(0).cast("long"))
+
+
 class BoxTree:
     """An index over ``points`` with an ``id``, ``x``, ``y`` and, for :meth:`nearest`, a ``side``.
 
@@ -64,9 +73,10 @@ class BoxTree:
         keys: Sequence[str],
         points_per_leaf: int = POINTS_PER_LEAF,
         max_fanout: int = MAX_FANOUT,
+        max_boxes_per_party: int = MAX_BOXES_PER_PARTY,
     ):
         self._keys = list(keys)
-        self._party = [*keys, "party"]
+        self._max_boxes_per_party = max_boxes_per_party
         self._fields = [name for name in points.columns if name not in keys]
 
         order = [*keys, "z", "x", "y", "id"]
@@ -90,17 +100,23 @@ class BoxTree:
         self.points = self._packed.frame.select(*keys, F.inline("members"))
 
         # Numbering the leaves along the curve makes the parent of a box a plain division.
-        n_leaves = max(n_slices * longest, 2)
-        depth = math.ceil(math.log(n_leaves, max_fanout))
-        parent = F.expr(f"box div {math.floor(n_leaves ** (1 / depth)) + 1}")
-        self._leaves = self._packed.frame.withColumn("box", F.col("slice") * longest + F.col("leaf"))
-        level = self._leaves.select(*keys, "box", "n", *_BOX)
-        self._levels = []
+        self._leaves = (
+            self._packed.frame.withColumn("leaf", F.col("slice") * longest + F.col("leaf"))
+            .withColumn("parent", F.expr(f"leaf div {LEAVES_PER_BOX}"))
+            .drop("slice")
+        )
+        n_boxes = max(math.ceil(n_slices * longest / LEAVES_PER_BOX), 2)
+        depth = math.ceil(math.log(n_boxes, max_fanout))
+        fanout = math.floor(n_boxes ** (1 / depth)) + 1
+        self._levels, below = [], self._leaves
         for _ in range(depth):
-            staged = stage(level.withColumn("parent", parent))
-            self._levels.insert(0, staged.broadcast_if_small())
-            siblings = staged.frame.groupBy(*keys, F.col("parent").alias("box"))
-            level = siblings.agg(F.sum("n").alias("n"), *self._bounds(_BOX, _BOX))
+            level = stage(
+                below.groupBy(*keys, F.col("parent").alias("box"))
+                .agg(F.sum("n").alias("n"), *self._bounds(_BOX, _BOX))
+                .withColumn("parent", F.expr(f"box div {fanout}"))
+            )
+            self._levels.insert(0, level.broadcast_if_small())
+            below = level.frame
 
     def count_within(self, radius_m: float) -> DataFrame:
         """``n_within`` for every point: how many others lie within the radius.
@@ -108,31 +124,28 @@ class BoxTree:
         A box wholly inside the circle is counted without being opened, so the work per point
         follows the circle's rim and not its area.
         """
-        parties = self._leaves.select(*self._keys, "box", *_BOX, "members").toDF(*self._party, *_PARTY, "askers")
+        parties = spread(self._leaves, "leaf").select(*self._keys, "leaf", *_BOX, "members")
+        visits = _at_root(parties.toDF(*self._keys, "home", *_PARTY, "askers").withColumn("loner", F.lit(None)))
+        asker = [*self._keys, "point.id"]
         all_inside = box_span(_PARTY, _BOX) <= radius_m
-        visits, counted = self._at_root(parties), []
+        counted = []
         for level in self._levels:
             met = visits.join(level, [*self._keys, "parent"]).where(box_gap(_PARTY, _BOX) <= radius_m)
-            counted.append(met.where(all_inside).select(*self._party, "n"))
-            visits = self._enter(met.where(~all_inside), visits)
-        shared = reduce(DataFrame.union, counted).groupBy(*self._party).agg(F.sum("n").alias("n"))
-        for_whole_party = parties.join(shared, self._party).withColumn("point", F.explode("askers"))
+            counted.append(met.where(all_inside).withColumn("point", F.explode("askers")).select(*asker, "n"))
+            visits = self._enter(met.where(~all_inside)).select(*visits.columns)
 
         # A leaf on the party's rim may still be wholly inside one point's circle. It then has no "other".
-        on_own_rim = box_span(_POINT, _BOX) > radius_m
-        inside = (point_distance("point", "other") <= radius_m).cast("long")
-        for_each_point = (
-            self._open(visits, parties)
+        on_rim = box_span(_POINT, _BOX) > radius_m
+        counted.append(
+            self._meet_leaves(visits)
+            .where(box_gap(_PARTY, _BOX) <= radius_m)
+            .withColumn("point", F.explode("askers"))
             .where(box_gap(_POINT, _BOX) <= radius_m)
-            .withColumn("other", F.explode_outer(F.when(on_own_rim, F.col("members"))))
-            .groupBy(*self._party, "point.id")
-            .agg(F.sum(F.coalesce(inside, "n")).alias("n"))
-        )
-        return (
-            for_each_point.union(for_whole_party.select(*self._party, "point.id", "n"))
-            .groupBy(*self._keys, "id")
-            .agg((F.sum("n") - 1).alias("n_within"))
+            .withColumn("other", F.explode_outer(F.when(on_rim, F.col("members"))))
+            .where(F.col("other").isNull() | (point_distance("point", "other") <= radius_m))
+            .select(*asker, F.when(F.col("other").isNull(), F.col("n")).otherwise(1))
         )
+        return reduce(DataFrame.union, counted).groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
 
     def nearest(self, k: int, within_m: float = math.inf, among: Column | None = None) -> DataFrame:
         """The ``k`` nearest points of another side, as ``rank``, ``other_id`` and ``distance_m``.
@@ -145,11 +158,10 @@ class BoxTree:
         serves_some = F.expr("least(low.side, party_low.side) != greatest(high.side, party_high.side)")
         serves_all = F.expr("low.side != high.side OR low.side NOT BETWEEN party_low.side AND party_high.side")
         could_matter = _within_limit(box_gap(_PARTY, _BOX), "low.id")
-        all_met = Window.partitionBy(*self._party).orderBy(F.asc_nulls_last("corner"))
+        all_met = self._party().orderBy(F.asc_nulls_last("corner"))
         all_met = all_met.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        parties = self._parties_with_limits(k, within_m, F.lit(True) if among is None else among)
-        visits = self._at_root(parties)
+        visits = _at_root(self._parties_with_limits(k, within_m, F.lit(True) if among is None else among))
         for level in self._levels:
             tightened = (
                 visits.join(level, [*self._keys, "parent"])
@@ -157,18 +169,20 @@ class BoxTree:
                 .withColumn("corner", F.when(serves_all, _limit(box_span(_PARTY, _BOX), F.col("high.id"))))
                 .withColumn("limit", F.least("limit", F.nth_value("corner", k).over(all_met)))
             )
-            visits = self._enter(tightened.where(could_matter), visits)
+            visits = self._enter(tightened.where(could_matter)).select(*visits.columns)
 
         distance = point_distance("point", "other")
         others = (
-            self._open(visits, parties)
+            self._meet_leaves(visits)
+            .where(could_matter & serves_some)
+            .withColumn("point", F.explode("askers"))
             .withColumn("limit", F.least("limit", "point.limit"))
             .where(_within_limit(box_gap(_POINT, _BOX), "low.id"))
             .withColumn("other", F.explode("members"))
             .where(_within_limit(distance, "other.id") & (F.col("other.side") != F.col("point.side")))
-            .select(*self._party, "point.id", F.col("other.id").alias("other_id"), distance.alias("distance_m"))
+            .select(*self._keys, "point.id", F.col("other.id").alias("other_id"), distance.alias("distance_m"))
         )
-        return top_k(others, [*self._party, "id"], ["distance_m", "other_id"], k).drop("party")
+        return top_k(others, ["id", *self._keys], ["distance_m", "other_id"], k)
 
     def _bounds(self, parts: tuple[str, str], names: tuple[str, str]) -> list[Column]:
         """Aggregates: the low and the high corner around some points or boxes, in every field."""
@@ -177,10 +191,18 @@ class BoxTree:
             for extreme, part, name in zip((F.min, F.max), parts, names)
         ]
 
+    def _with_first_neighbours(self) -> DataFrame:
+        """Each leaf with points to try first: its own or, in a stack on one spot, those with the lowest ids."""
+        on_one_spot = F.expr("n > 1 AND low.x = high.x AND low.y = high.y")
+        leaves = self._leaves.withColumn("spot", F.when(on_one_spot, F.struct("low.x", "low.y")))
+        on = [*self._keys, "spot"]
+        bottoms = stage(leaves.where(on_one_spot).groupBy(*on).agg(F.min_by("members", "leaf").alias("bottom")))
+        return join_lookup(leaves, bottoms, on, "left").withColumn("first_neighbours", F.coalesce("bottom", "members"))
+
     def _parties_with_limits(self, k: int, within_m: float, among: Column) -> DataFrame:
-        """Give each point a first limit from its own leaf. One that finds none there travels alone.
+        """Give each point a first limit from its first neighbours. One that finds none there travels alone.
 
-        The leaf is dealt into ``k`` shares, and the limit takes in the nearest point of each.
+        They are dealt into ``k`` shares, and the limit takes in the nearest point of each.
         """
         usable = F.col("other.side") != F.col("side")
         distance = point_distance(F.struct("x", "y"), "other")
@@ -188,38 +210,47 @@ class BoxTree:
             F.min(F.when(usable & (F.col("place") % k == share), distance).otherwise(math.inf)) for share in range(k)
         ]
         allowed = _limit(F.lit(float(within_m)), F.lit(_HIGHEST_ID))
-        return stage(
-            spread(self._leaves, "box")
-            .select(*self._keys, "box", "members", F.inline("members"))
+        return (
+            spread(self._with_first_neighbours(), "leaf")
+            .select(*self._keys, F.col("leaf").alias("home"), "first_neighbours", F.inline("members"))
             .where(among)
-            .select("*", F.posexplode("members").alias("place", "other"))
-            .groupBy(*self._keys, "box", *self._fields)
+            .select("*", F.posexplode("first_neighbours").alias("place", "other"))
+            .groupBy(*self._keys, "home", *self._fields)
             .agg(_limit(F.array_max(F.array(*nearest_of_share)), F.max("other.id")).alias("found"))
             .withColumn("point", F.struct(*self._fields, F.least("found", allowed).alias("limit")))
-            .groupBy(*self._keys, "box", F.when(F.col("found.metres") == math.inf, F.col("id")).alias("loner"))
+            .groupBy("home", *self._keys, F.when(F.col("found.metres") == math.inf, F.col("id")).alias("loner"))
             .agg(
-                F.min("id").alias("party"),
                 *self._bounds(_POINT, _PARTY),
                 F.max("point.limit").alias("limit"),
                 F.collect_list("point").alias("askers"),
             )
-            .drop("box", "loner")
-        ).frame
-
-    def _at_root(self, parties: DataFrame) -> DataFrame:
-        return spread(parties.drop("askers"), *self._party).withColumn("parent", F.lit(0).cast("long"))
+        )
 
-    @staticmethod
-    def _enter(met: DataFrame, visits: DataFrame) -> DataFrame:
-        """The visits of the next level down, one for each box that was met."""
-        return met.withColumn("parent", F.col("box")).select(*visits.columns)
+    def _party(self) -> WindowSpec:
+        """A party is the ``askers`` from one ``home`` leaf, or a single one of them whose id is ``loner``."""
+        return Window.partitionBy("home", "loner", *self._keys)
 
-    def _open(self, visits: DataFrame, parties: DataFrame) -> DataFrame:
-        """One row per ``point`` of a party and leaf that the party reached, with the leaf's ``members``."""
-        leaves = self._leaves.select(*self._keys, F.col("box").alias("parent"), "n", *_BOX, "members")
-        askers = parties.select(*self._party, "askers")
+    def _enter(self, met: DataFrame) -> DataFrame:
+        """Go into each box that was met, breaking up the parties that met too many."""
+        single = F.col("single")
+        alone = single.isNotNull()
+        corner = F.struct(*(single[field].alias(field) for field in self._fields))
         return (
-            visits.join(self._packed.broadcast_if_small(leaves), [*self._keys, "parent"])
-            .join(spread(askers, *self._party).hint("merge"), self._party)
-            .withColumn("point", F.explode("askers"))
+            met.withColumn("n_met", F.count("*").over(self._party()))
+            .withColumn("single", F.explode_outer(F.when(F.col("n_met") > self._max_boxes_per_party, F.col("askers"))))
+            .withColumns(
+                {
+                    "parent": F.col("box"),
+                    "loner": F.coalesce(single["id"], "loner"),
+                    "askers": F.when(alone, F.array(single)).otherwise(F.col("askers")),
+                    **{name: F.when(alone, corner).otherwise(F.col(name)) for name in _PARTY},
+                }
+            )
         )
+
+    def _meet_leaves(self, visits: DataFrame) -> DataFrame:
+        """Each visit with the leaves of its box. Many parties may have come to the same few boxes."""
+        on = [*self._keys, "parent"]
+        if self._packed.is_small():
+            return visits.join(F.broadcast(self._leaves), on)
+        return salted_join(stage(visits).frame, self._leaves, on, rows_per_key=VISITS_PER_KEY)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.operators.staging import lookup, ship_to_tasks, written
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import ship_to_tasks, stage, written
 
 EDGES_PER_TASK = 1_000_000
 
@@ -72,5 +73,5 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         labels = written(_follow(leaders, "leader", labels))
-    lowest = lookup(labels.groupBy("leader").agg(F.min("node").alias("component")))
-    return labels.join(lowest, "leader").select("node", "component")
+    lowest = stage(labels.groupBy("leader").agg(F.min("node").alias("component")))
+    return join_lookup(labels, lowest, ["leader"]).select("node", "component")

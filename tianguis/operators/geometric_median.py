@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.geometry import plane_distance
-from tianguis.operators.staging import lookup, ship_to_tasks, stage
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import ship_to_tasks, stage
 
 TOLERANCE = 1e-3
 FIRST_WEDGES = 64
@@ -86,7 +87,7 @@ def geometric_medians(
         step = 2 * math.pi / wedges
         ring, wedge = F.floor(F.log(distance + NEGLIGIBLE_M) / step), F.floor(F.atan2(dy, dx) / step)
         summaries = (
-            points.join(lookup(guesses.select(*centred)), keys)
+            join_lookup(points, stage(guesses.select(*centred)), keys)
             .groupBy(*centred, ring, wedge)
             .agg(F.struct(F.avg(dx), F.avg(dy), F.count("*").cast("double")).alias("cell"))
             .groupBy(*centred)
@@ -94,7 +95,7 @@ def geometric_medians(
         )
         solved = summaries.mapInArrow(_solve, summaries.select(*centred, F.lit(0.0).alias("bound")).schema.toNullable())
         checked = stage(
-            points.join(lookup(solved), keys)
+            join_lookup(points, stage(solved), keys)
             .groupBy(*centred, "bound")
             .agg(F.count("*").alias("n"), F.sum(distance).alias("total_distance")),
             n_open=F.count_if(~certified),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.geometry import box_gap, box_span, plane_distance, point_distance
 from tianguis.operators.box_tree import BoxTree
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.staging import lookup, spread, stage
 
 # The side of a block, in clump cells. A clump and the radius on both sides of it are just narrower.
@@ -90,8 +91,8 @@ class Clumps:
     @cached_property
     def members(self) -> DataFrame:
         """Every point with its ``clump``."""
-        shared = lookup(self.summary.where(F.col("n") > 1).select(*self._identity, "clump"))
-        named = self._points.join(shared, self._identity, "left")
+        shared = stage(self.summary.where(F.col("n") > 1).select(*self._identity, "clump"))
+        named = join_lookup(self._points, shared, self._identity, "left")
         return named.select("id", "x", "y", F.coalesce("clump", "id").alias("clump"))
 
     def _members_as(self, end: str) -> DataFrame:

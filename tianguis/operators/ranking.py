@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tianguis.operators.staging import lookup, stage
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import stage
 
 
 def top_k(
@@ -90,10 +91,10 @@ def exact_median(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """The ``median`` of each group and its number ``n`` of values, by counting instead of collecting."""
     counted = frame.groupBy(*keys, value).agg(F.count("*").alias("_times"))
     ranked = stage(with_running_total(counted, keys, [value], F.col("_times"), "_up_to")).frame
-    sizes = lookup(ranked.groupBy(*keys).agg(F.max("_up_to").alias("n")))
+    sizes = stage(ranked.groupBy(*keys).agg(F.max("_up_to").alias("n")))
     in_the_middle = F.col("n").between(2 * (F.col("_up_to") - F.col("_times")), 2 * F.col("_up_to"))
     return (
-        ranked.join(sizes, list(keys))
+        join_lookup(ranked, sizes, keys)
         .where(in_the_middle)
         .groupBy(*keys, "n")
         .agg(((F.min(value) + F.max(value)) / 2).alias("median"))

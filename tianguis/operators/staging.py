@@ -42,16 +42,19 @@ class Staged:
     n_bytes: int
     facts: dict[str, Any]
 
+    def is_small(self, growth: float = 1) -> bool:
+        """Whether the measured size, times ``growth``, is under the limit for a broadcast."""
+        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+        return self.n_bytes * growth < int(limit)
+
     def broadcast_if_small(self, derived: DataFrame | None = None, growth: float = 1) -> DataFrame:
-        """The rows as the lookup side of a join: broadcast if their measured size allows.
+        """The rows as the lookup side of a join: broadcast if they are small.
 
-        Beyond the limit the join shuffles, and adaptive execution splits its hot partitions.
-        ``derived`` stands in for the rows when it is made from them and at most ``growth`` times
-        their size.
+        Otherwise the join shuffles, and adaptive execution splits its hot partitions. ``derived``
+        stands in for the rows when it is made from them and at most ``growth`` times their size.
         """
         frame = self.frame if derived is None else derived
-        limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
-        return F.broadcast(frame) if self.n_bytes * growth < int(limit) else frame.hint("merge")
+        return F.broadcast(frame) if self.is_small(growth) else frame.hint("merge")
 
 
 def _bytes_in_memory(value: Column, kind: T.DataType) -> Column | int:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import fold
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.staging import stage, with_computed
 
 
@@ -91,13 +92,12 @@ def texts_containing(texts: DataFrame, text: str, needles: DataFrame, rule: Matc
     )
     if anchors.n_rows == 1:
         texts = texts.where(F.col(text).contains(anchors.facts["some_literal"]))
+    windows = _with_windows(with_computed(texts, _bytes=F.col(text).cast("binary")), "_bytes", anchors.facts["widths"])
 
     # Only the first occurrence counts, so a text meets a term once without any regrouping.
     first_at = F.octet_length(F.left(text, F.position(literal, text) - 1)) + 1
     return (
-        _with_windows(with_computed(texts, _bytes=F.col(text).cast("binary")), "_bytes", anchors.facts["widths"])
-        .withColumn("_anchor", F.hash(_window("_bytes")))
-        .join(anchors.broadcast_if_small(), ["_anchor", "_width"])
+        join_lookup(windows.withColumn("_anchor", F.hash(_window("_bytes"))), anchors, ["_anchor", "_width"])
         .where(F.col(text).contains(literal) & (F.col("_at") == first_at))
         .where(F.col("_pattern").isNull() | F.rlike(text, "_pattern"))
         .select(*texts.columns, needle)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import fields
 from tianguis.functions.text import is_blank, words
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.ranking import commonest, first_per_group
-from tianguis.operators.staging import fresh_folder, lookup, stage
+from tianguis.operators.staging import fresh_folder, stage
 from tianguis.plans.common import establishments, with_activity
 from tianguis.plans.directory.updates import deciding_updates, is_closure
 
@@ -49,7 +50,7 @@ def classify_activities(directory: DataFrame) -> DataFrame:
         )
     )
     fallback = training.groupBy("codigo_act").count().agg(commonest("codigo_act", "count")).scalar()
-    hints = names.withColumn("word", each_word).join(lookup(rules), "word", "left")
+    hints = join_lookup(names.withColumn("word", each_word), stage(rules), ["word"], "left")
     return first_per_group(hints, ["estab_id"], [F.desc("precision"), "meaning"]).select(
         "estab_id", "held_out", "codigo_act", F.coalesce("meaning", fallback).alias("predicted_act")
     )

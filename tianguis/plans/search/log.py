@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.sketches import distinct_sketch, estimate_union
 from tianguis.functions.text import mapped, percent_decode
-from tianguis.operators.staging import Staged, lookup, with_computed
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import Staged, stage, with_computed
 from tianguis.plans.search.market import COUNTS, MarketSearch
 from tianguis.plans.search.requests import TYPED_COLUMNS
 
@@ -42,7 +43,7 @@ def answer_calls(calls: Staged, catalog: DataFrame, directory: DataFrame, counts
     """
     search = MarketSearch(calls.frame.select(*TYPED_COLUMNS).distinct(), catalog, directory)
     answers = search.sizes(counts=counts).select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
-    return calls.frame.join(lookup(answers), TYPED_COLUMNS)
+    return join_lookup(calls.frame, stage(answers), TYPED_COLUMNS)
 
 
 def unmet_demand(answered: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.ranking import commonest
 from tianguis.operators.staging import Staged, lookup, spread, stage, with_computed
 from tianguis.operators.text_match import WILDCARD, MatchRule, matches, with_substrings
@@ -87,8 +88,8 @@ class MarketSearch:
         return self._meet(records, self.targets)
 
     @cached_property
-    def targets(self) -> DataFrame:
-        """Each request once per ``postal_code`` in which it looks for its ``winner``; a join's lookup side."""
+    def targets(self) -> Staged:
+        """Each request once per ``postal_code`` in which it looks for its ``winner``."""
         return self._targets(F.array_distinct("codes"))
 
     def role(self) -> Column:
@@ -206,14 +207,14 @@ class MarketSearch:
     def _outcomes(self) -> Staged:
         return self._decide(self._state_votes())
 
-    def _targets(self, codes: Column) -> DataFrame:
+    def _targets(self, codes: Column) -> Staged:
         decided = accepted(self.outcomes()).drop("states").join(self._areas.broadcast_if_small(), AREA)
-        return lookup(decided.select("request_id", F.explode(codes).alias("postal_code"), "winner", *POLL, "pattern"))
+        return stage(decided.select("request_id", F.explode(codes).alias("postal_code"), "winner", *POLL, "pattern"))
 
-    def _meet(self, records: DataFrame, targets: DataFrame) -> DataFrame:
+    def _meet(self, records: DataFrame, targets: Staged) -> DataFrame:
+        keyed = self.under_winners(with_computed(records, postal_code=fields.postal_code()))
         return (
-            self.under_winners(with_computed(records, postal_code=fields.postal_code()))
-            .join(targets, ["postal_code", "winner"])
+            join_lookup(keyed, targets, ["postal_code", "winner"])
             .where(F.array_contains("states", F.col("cve_ent")))
             .select("request_id", self.role(), "winner", "postal_code", *records.columns)
         )

@@ -131,7 +131,7 @@ def true_radius_hits(search: MarketSearch) -> DataFrame:
     inside = circles_over_places(circles, search.under_winners(places), on=["winner"]).select(
         "request_id", "estab_id", search.role(), "distance_km", fields.postal_code(), reachable.alias("reachable")
     )
-    codes = search.targets.select("request_id", "postal_code", "winner")
+    codes = search.targets.broadcast_if_small().select("request_id", "postal_code", "winner")
     in_postal_result = F.col("reachable") & F.col("winner").isNotNull()
     return (
         inside.distinct()
