@@ -64,7 +64,7 @@ def test_closure_risk_of_held_out_rows(spark, large_tables):
     assert rows.estab_id.is_unique and rows.risk.between(0, 1).all()
     assert (rows.closed != rows.estab_id.isin(remaining)).all()
     tested = rows[rows.held_out]
-    assert area_under_roc(tested.closed, tested.risk) > 0.65
+    assert area_under_roc(tested.closed, tested.risk) > 0.68
     assert tested.risk.mean() == pytest.approx(tested.closed.mean(), rel=0.15)
 
 
@@ -110,15 +110,16 @@ def test_recommendations_recover_hidden_activities_better_than_popularity(spark,
 
 def test_related_words_are_those_of_the_same_trade(spark):
     trades = {"460411": ["Farmacia", "Botica"], "720514": ["Tacos", "Taquería"], "810211": ["Estética"]}
-    names = [(f"La {word} Sol {n}", code) for code, words in trades.items() for word in words for n in range(6)]
-    names += [("Droguería", "460411"), (None, "1"), ("Botica", None)]
+    names = [(f"La {word} Sol {n}", code) for code, words in trades.items() for word in words for n in range(24)]
+    names += [("Droguería", "460411")] * 8 + [("Remedios", "460411"), (None, "1"), ("Botica", None)]
     rows = [shop(key, *name) for key, name in enumerate(names)]
     terms = ["farmacia", "FARMACIA%20sol", "taquer%C3%ADa", "estetica", "zzz"]
     log = [call(key, 0, f"/get_actividades/1/1/{term}") for key, term in enumerate(terms)]
     found = related_words(frame(spark, "establishments", rows * 5), frame(spark, "search_log", log * 2))
-    assert tuples(found) == [
-        ("FARMACIA", 2, 1, "BOTICA", 1.0, "460411", 6),
-        ("TAQUERIA", 1, 1, "TACOS", 1.0, "720514", 6),
+    assert tuples(found.drop("similarity")) == [
+        ("FARMACIA", 2, 1, "BOTICA", "460411", 24),
+        ("FARMACIA", 2, 2, "DROGUERIA", "460411", 8),
+        ("TAQUERIA", 1, 1, "TACOS", "720514", 24),
     ]
 
 

@@ -92,7 +92,9 @@ def test_rule(answers, name):
 def test_a_single_search_equals_its_place_in_a_batch(spark, town):
     assert tuples(jobs.find_businesses(spark, town, "01000", "10", "sol"), "estab_id") == [(14,)]
     assert tuples(jobs.find_competitors(spark, town, "01000", "0", "cafe"), "estab_id") == [(9,)]
-    assert jobs.find_businesses(spark, town, "CP 1000", "diez", "cafe").count() == 0
+    assert jobs.find_businesses(spark, town, "99999", "10", "cafe").count() == 0
+    with pytest.raises(ValueError, match="diez"):
+        jobs.find_businesses(spark, town, "01000", "diez", "cafe")
 
 
 def found(spark, directory, term, **options):

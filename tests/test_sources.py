@@ -135,7 +135,7 @@ def test_a_failed_write_changes_nothing(table):
 
 def test_appending_new_keys_twice_adds_them_once(spark, table):
     for _ in range(2):
-        table.append_new(spark.createDataFrame([(1, "c"), (1, "d")], "part int, value string"), "value")
+        table.append_new(spark.createDataFrame([(3, "c"), (1, "d")], "part int, value string"), "value")
     assert tuples(table.read(), "value") == [("a",), ("b",), ("c",), ("d",)]
 
 

@@ -1,5 +1,7 @@
 """Computing something once: intermediate results that are measured and that outlive executors."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -15,16 +17,23 @@ BROADCAST_LIMIT_SETTING = "spark.tianguis.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 << 20
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tianguis-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only in local mode may the setting be missing. A temporary folder then stands in until Python exits.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tianguis-")
-        context.setCheckpointDir(folder)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -103,13 +103,14 @@ def predict_large(directory: DataFrame) -> DataFrame:
 
 
 def predict_closure(directory: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``risk`` that each establishment closes, from its size, age, sector and formality.
+    """The ``risk`` that each establishment closes, from its size, age, trade and formality.
 
     The updates only supply the label: whether the last word on the establishment is a closure.
     """
     traits = {
         "band": F.col("per_ocu"),
         "year": fields.registration_year().cast("string"),
+        "codigo_act": F.col("codigo_act"),
         "sector": fields.sector(),
         "formality": _formality(),
     }

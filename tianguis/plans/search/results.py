@@ -37,10 +37,17 @@ def listing(search: MarketSearch) -> DataFrame:
 
 
 def find(directory: DataFrame, catalog: DataFrame, postal_code: str, radius: str, term: str, role: str) -> DataFrame:
-    """The 'match' or 'competitor' rows of one typed search. A request that fails its check finds nothing."""
-    request = single_request(directory.sparkSession, postal_code, radius, term)
-    found = listing(MarketSearch(request, catalog, directory))
-    return found.where(F.col("role") == role).drop("request_id", "role")
+    """The 'match' or 'competitor' rows of one typed search.
+
+    Parameters that cannot be read raise a ``ValueError``. An unknown code or term just finds nothing.
+    """
+    search = MarketSearch(single_request(directory.sparkSession, postal_code, radius, term), catalog, directory)
+    if search.requests.first().status == "invalid":
+        raise ValueError(
+            "A search needs a postal code of digits, a radius of at least 0 km and a term, "
+            f"not {postal_code!r}, {radius!r} and {term!r}."
+        )
+    return listing(search).where(F.col("role") == role).drop("request_id", "role")
 
 
 def activity_ranking(search: MarketSearch) -> DataFrame:

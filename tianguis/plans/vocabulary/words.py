@@ -15,6 +15,9 @@ from tianguis.plans.search.log import search_calls
 MIN_TRADE_NAMES = 5
 MIN_TRADE_SHARE = 0.5
 
+# Uses of unknown activity that are added to each candidate, so that a rare word scores lower.
+DOUBTFUL_USES = 10
+
 
 def _each_word(text: str) -> Column:
     return F.explode(F.array_distinct(words(text))).alias("word")
@@ -74,8 +77,9 @@ def related_words(directory: DataFrame, log: DataFrame, k: int = 5, min_similari
         .where((F.col("n_establishments") >= MIN_TRADE_NAMES) & (F.col("share") >= MIN_TRADE_SHARE))
     ).frame
     searched = stage(_searched_words(log)).frame
-    offered = uses.join(trade_words, "word", "left_semi").toDF("id", "feature", "weight")
-    asked = offered.join(searched.withColumnRenamed("word", "id"), "id", "left_semi")
+    profiles = uses.join(trade_words, "word", "left_semi").toDF("id", "feature", "weight")
+    offered = profiles.union(trade_words.select("word", F.lit("unknown"), F.lit(DOUBTFUL_USES)))
+    asked = profiles.join(searched.withColumnRenamed("word", "id"), "id", "left_semi")
     return (
         most_similar(asked, k, offered)
         .where(F.col("similarity") >= min_similarity)

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A search compiles more classes than the default cache of 100 holds, so none would be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,6 +26,10 @@ class _Version:
     notes: dict = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -42,6 +46,7 @@ class PublishedTable:
         self._root = root
         self._partition_by = partition_by
         self._versions = Folder(spark, f"{root}/_versions")
+        self._latest = _Version()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -86,16 +91,22 @@ class PublishedTable:
         return rows.frame.join(known, key, "left_anti").select(*rows.frame.columns)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose ``key`` the table does not have, so that adding them again changes nothing."""
-        self.append(self.missing(stage(rows), key))
+        """Add the rows whose ``key`` their partition does not have, so that adding them again changes nothing."""
+        facts = {"partitions": F.collect_set(self._partition_by)} if self._partition_by else {}
+        staged = stage(rows, **facts)
+        if staged.n_rows or not self.exists():
+            self.append(self.missing(staged, key, staged.facts.get("partitions")))
 
     def replace(self, partitions: Container[int], rows: DataFrame, **notes) -> None:
         """Replace some partitions, emptying those that ``rows`` has nothing for. The others stay put."""
         self._commit(rows, lambda folder: _partition_of(folder) not in partitions, notes)
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        if not self._latest.number or self._versions.has(_file_name(self._latest.number + 1)):
+            names = [name for name in self._versions.names() if name.endswith(".json")]
+            if names:
+                self._latest = _Version(**json.loads(self._versions.read_text(names[-1])))
+        return self._latest
 
     def _commit(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
         before = self._current()
@@ -103,7 +114,8 @@ class PublishedTable:
         added = self._write_files(rows, f"revision=r{number}-{uuid.uuid4().hex[:8]}")
         kept = [folder for folder in before.folders if keeps(folder)]
         version = _Version(number, rows.schema.jsonValue(), kept + added, {**before.notes, **notes})
-        self._versions.publish_text(f"{number:012d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_file_name(number), json.dumps(asdict(version)))
+        self._latest = version
 
     def _write_files(self, rows: DataFrame, revision: str) -> list[str]:
         path = f"{self._root}/{revision}"

@@ -3,7 +3,8 @@
 import math
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tianguis.sources.published import PublishedTable
@@ -12,6 +13,11 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
+def week_of(moment: Column) -> Column:
+    """The partition of a growing table that a moment belongs to: whole weeks since 1970."""
+    return F.floor(F.unix_date(moment.cast("date")) / 7).cast("int").alias("week")
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its checkpoint under ``out``.
 

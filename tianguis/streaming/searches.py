@@ -14,16 +14,11 @@ from tianguis.plans.search.names import and_any_name, term_counts
 from tianguis.sources import schemas
 from tianguis.sources.catalog import listed_codes
 from tianguis.sources.published import PublishedTable
-from tianguis.streaming.feed import FeedJob
+from tianguis.streaming.feed import FeedJob, week_of
 
-DAYS_PER_PARTITION = 7
 SESSION_GAP_MINUTES = 30
 
 
-def _period(moment: Column) -> Column:
-    return F.floor(F.unix_date(moment.cast("date")) / DAYS_PER_PARTITION).cast("int").alias("period")
-
-
 def _cut_to(moment: Column, minutes: int) -> Column:
     """Like ``date_trunc``, which would take a time without a zone through the session's zone."""
     midnight = moment.cast("date").cast("timestamp_ntz")
@@ -48,15 +43,15 @@ class SearchAnswers(FeedJob):
         super().__init__(directory.sparkSession, out)
         self._directory, self._catalog = directory, catalog
         self._term_counts = PublishedTable(self.spark, f"{out}/term_counts")
-        self._answers = PublishedTable(self.spark, f"{out}/answers")
+        self._answers = PublishedTable(self.spark, f"{out}/answers", partition_by="week")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        calls = stage(search_calls(batch))
+        calls = stage(search_calls(batch, week_of(F.col("received_at"))))
         answered = answer_calls(calls, self._catalog, self._directory, self._counts_for(calls.frame))
-        self._answers.append_new(answered.select("log_id", *ANSWER_COLUMNS), "log_id")
+        self._answers.append_new(answered.select("log_id", *ANSWER_COLUMNS, "week"), "log_id")
 
     def read(self) -> DataFrame:
-        return self._answers.read()
+        return self._answers.read().drop("week")
 
     def _counts_for(self, calls: DataFrame) -> DataFrame | None:
         needles = stage(calls.select(and_any_name(WILDCARD.normalize("actividad_to_search"))).distinct())
@@ -82,7 +77,7 @@ class CallRollup(FeedJob):
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         self._seen, self._details, self._summary = (
-            PublishedTable(spark, f"{out}/{name}", partition_by="period") for name in ("seen", "details", "summary")
+            PublishedTable(spark, f"{out}/{name}", partition_by="week") for name in ("seen", "details", "summary")
         )
 
     @abstractmethod
@@ -95,31 +90,31 @@ class CallRollup(FeedJob):
 
     @abstractmethod
     def merge(self, details: DataFrame) -> DataFrame:
-        """Old and new details added up, each row with the ``period`` that it is kept in."""
+        """Old and new details added up, each row with the ``week`` that it is kept in."""
 
     @abstractmethod
     def summarize(self, details: DataFrame) -> DataFrame:
-        """The result for some whole periods."""
+        """The result for some whole weeks."""
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         moment = F.col("requested_at")
-        calls = self.calls(batch.where(moment.isNotNull())).withColumn("period", _period(moment))
-        calls = stage(calls, periods=F.collect_set("period"))
+        calls = self.calls(batch.where(moment.isNotNull())).withColumn("week", week_of(moment))
+        calls = stage(calls, weeks=F.collect_set("week"))
         # A repeated call is an exact copy, so it can only have been seen in its own week.
-        fresh = self._seen.missing(calls, "log_id", calls.facts["periods"])
-        fresh = stage(fresh, first_period=F.min(_period(moment - _gap())))
-        reopened = range(fresh.facts["first_period"], sys.maxsize) if fresh.n_rows else ()
+        fresh = self._seen.missing(calls, "log_id", calls.facts["weeks"])
+        fresh = stage(fresh, first_week=F.min(week_of(moment - _gap())))
+        reopened = range(fresh.facts["first_week"], sys.maxsize) if fresh.n_rows else ()
 
         if self._details.notes().get("batch_id") != batch_id:
             added = self.details(fresh.frame)
-            earlier = self._details.read(reopened, like=added).drop("period")
+            earlier = self._details.read(reopened, like=added).drop("week")
             self._details.replace(reopened, self.merge(earlier.unionByName(added)), batch_id=batch_id)
         self._summary.replace(reopened, self.summarize(self._details.read(reopened)))
         # The calls are marked as seen last, so that a batch that was cut short finds them fresh again.
-        self._seen.append(fresh.frame.select("log_id", "period"))
+        self._seen.append(fresh.frame.select("log_id", "week"))
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop("period")
+        return self._summary.read().drop("week")
 
 
 class HourlyDemand(CallRollup):
@@ -141,14 +136,14 @@ class HourlyDemand(CallRollup):
         )
 
     def merge(self, details: DataFrame) -> DataFrame:
-        return details.groupBy("hour_start", "postal_code", _period(F.col("hour_start"))).agg(
+        return details.groupBy("hour_start", "postal_code", week_of(F.col("hour_start"))).agg(
             F.sum("n_searches").alias("n_searches"), F.sum("n_late").alias("n_late")
         )
 
     def summarize(self, details: DataFrame) -> DataFrame:
         return (
             details.join(self._states, "postal_code", "left")
-            .groupBy("period", "hour_start", "state")
+            .groupBy("week", "hour_start", "state")
             .agg(
                 F.sum("n_searches").alias("n_searches"),
                 F.count(F.when(F.col("n_searches") > 0, F.col("postal_code"))).alias("n_postal_codes"),
@@ -196,11 +191,11 @@ class SearchSessions(CallRollup):
             details.join(joined, self.SESSION)
             .groupBy("visitor_id", F.col("start").alias("first_at"), F.col("end").alias("last_at"), "term")
             .agg(F.sum("n_calls").alias("n_calls"))
-            .withColumn("period", _period(F.col("last_at")))
+            .withColumn("week", week_of(F.col("last_at")))
         )
 
     def summarize(self, details: DataFrame) -> DataFrame:
         searches = F.when(F.col("term").isNotNull(), F.col("n_calls")).otherwise(0)
-        return details.groupBy("period", *self.SESSION).agg(
+        return details.groupBy("week", *self.SESSION).agg(
             F.sum("n_calls").alias("n_calls"), F.sum(searches).alias("n_searches"), F.count("term").alias("n_terms")
         )

@@ -11,7 +11,7 @@ from tianguis.plans.directory.updates import deciding_updates, is_closure, valid
 from tianguis.plans.search.market import MarketSearch
 from tianguis.sources import schemas
 from tianguis.sources.published import PublishedTable
-from tianguis.streaming.feed import FeedJob
+from tianguis.streaming.feed import FeedJob, week_of
 
 
 class DirectoryUpserts(FeedJob):
@@ -48,17 +48,17 @@ class CompetitorAlerts(FeedJob):
     def __init__(self, search: MarketSearch, out: str):
         super().__init__(search.directory.sparkSession, out)
         self._search = search
-        self._alerts = PublishedTable(self.spark, f"{out}/alerts")
+        self._alerts = PublishedTable(self.spark, f"{out}/alerts", partition_by="week")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         openings = valid_updates(batch).where(F.col("change_type") == "open")
         alerts = self._search.classify(openings.dropna(subset=["geometry_wkt", "nom_estab"])).select(
-            "request_id", "update_id", "estab_id", "role", "nom_estab", "changed_at"
+            "request_id", "update_id", "estab_id", "role", "nom_estab", "changed_at", week_of(F.col("changed_at"))
         )
         self._alerts.append_new(alerts.distinct(), "update_id")
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("week")
 
 
 class MarketCounts(FeedJob):
