@@ -10,6 +10,7 @@ from tianguis.operators.text_match import ACCENT_BLIND, LITERAL
 from tianguis.plans.maps.jobs import search_responses
 from tianguis.plans.search import jobs, results
 from tianguis.plans.search.market import MarketSearch
+from tianguis.plans.search.requests import check_requests, single_request
 from tianguis.sources.tables import Tables
 
 CATALOG = [
@@ -131,6 +132,11 @@ def test_listing_scans_the_directory_without_shuffling_it(spark, town, capsys):
     assert not any(word in plan for word in ("hashpartitioning", "Python", "NestedLoop", "Cartesian", "raz_social"))
 
 
+def test_a_single_request_meets_the_catalogue_by_key(spark, town, capsys):
+    check_requests(single_request(spark, "01000", "10", "cafe"), Tables(spark, town).catalog).explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
 def test_responses_are_valid_json_documents(spark, town, tmp_path):
     returned = search_responses(spark, town, str(tmp_path / "out"))
     lines = [line for file in (tmp_path / "out").glob("*.json") for line in file.read_text().splitlines()]

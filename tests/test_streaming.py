@@ -136,3 +136,20 @@ def test_alerts(spark, directory, catalog, stop_and_resume):
     first, last = stop_and_resume(partial(CompetitorAlerts, search), "directory_updates", CHANGES * 2, 1)
     assert tuples(first) == []
     assert tuples(last) == [(1, 4, 1, "match", "Cafe Dos", at(40)), (1, 7, 8, "competitor", "Té", at(0))]
+
+
+def test_a_job_can_follow_its_feed_without_end(spark, tmp_path):
+    write_file(tmp_path / "feed" / "0.parquet", "search_log", [call(1, 0)])
+    write_file(tmp_path / "1.parquet", "search_log", [call(2, 5)])
+    job = SearchSessions(spark, str(tmp_path / "out"))
+    query = job.start(str(tmp_path / "feed"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.read(), "n_calls") == [(1,)]
+        (tmp_path / "1.parquet").rename(tmp_path / "feed" / "1.parquet")
+        # The first wait may end on a look at the folder that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(job.read(), "n_calls") == [(2,)]
+    finally:
+        query.stop()

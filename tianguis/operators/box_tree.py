@@ -25,15 +25,18 @@ from tianguis.operators.ranking import top_k
 from tianguis.operators.staging import spread, stage
 
 POINTS_PER_LEAF = 32
+# The lowest boxes are small, because everything in one that is reached gets compared.
 LEAVES_PER_BOX = 4
 MAX_FANOUT = 64
 MAX_BOXES_PER_PARTY = 48
+# A visit stands for thousands of comparisons, so a box is hot with far fewer rows than a plain key.
 VISITS_PER_KEY = 512
 
 # monotonically_increasing_id() holds the row number within the partition in this many low bits.
 _ROW_BITS = 33
 _HIGHEST_ID = 2**63 - 1
 
+# The columns with the low and the high corner of a box, of a party, and of a single point.
 _BOX, _PARTY, _POINT = ("low", "high"), ("party_low", "party_high"), ("point", "point")
 
 
@@ -155,6 +158,7 @@ class BoxTree:
         nearest far corner of a box tightens it at every level. The id in the limit does for points
         stacked on one spot what the distance does for the rest.
         """
+        # Whether a box has a point of another side for some, and for all, of the party's points.
         serves_some = F.expr("least(low.side, party_low.side) != greatest(high.side, party_high.side)")
         serves_all = F.expr("low.side != high.side OR low.side NOT BETWEEN party_low.side AND party_high.side")
         could_matter = _within_limit(box_gap(_PARTY, _BOX), "low.id")

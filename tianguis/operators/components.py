@@ -15,38 +15,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.joins import join_lookup
-from tianguis.operators.staging import ship_to_tasks, stage, written
+from tianguis.operators.staging import ship_to_tasks, stage, task_count, written
 
-EDGES_PER_TASK = 1_000_000
+# Edges are spread over the cores as far as these bounds on one task's share allow.
+FEWEST_EDGES_PER_TASK = 50_000
+MOST_EDGES_PER_TASK = 1_000_000
 
 ship_to_tasks(__name__)
 
 
+def _lowest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Union-find over the numbers below ``n``: hook each root under a lower one, then flatten the trees."""
+    root = np.arange(n)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's edges, the node with the lowest draw that these edges connect it to."""
     batches = list(batches)
     if not batches:
         return
     edges = pa.Table.from_batches(batches)
-    ends, draws = (np.concatenate([edges[name].to_numpy() for name in pair]) for pair in ("ab", ("draw_a", "draw_b")))
-    nodes, first_seen, numbered = np.unique(ends, return_index=True, return_inverse=True)
-    by_draw = np.argsort(draws[first_seen], kind="stable")
-    nodes, draws = nodes[by_draw], draws[first_seen][by_draw]
-    a, b = np.argsort(by_draw)[numbered].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "draw": draws[root], "leader": nodes[root]})
+    nodes, first_seen, ends = np.unique(np.r_[edges["a"], edges["b"]], return_index=True, return_inverse=True)
+    draws = np.r_[edges["draw_a"], edges["draw_b"]][first_seen]
+    by_draw = np.argsort(draws, kind="stable")
+    place = np.argsort(by_draw)
+    a, b = place[ends].reshape(2, -1)
+    leader = by_draw[_lowest_connected(a, b, len(nodes))[place]]
+    yield pa.record_batch({"node": nodes, "draw": draws[leader], "leader": nodes[leader]})
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in the column by its leader, if it has one."""
     renamed = leaders.toDF(column, "_next")
     return frame.join(renamed, column, "left").withColumn(column, F.coalesce("_next", column)).select(*frame.columns)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with the lowest node that it is linked to, as ``component``."""
 
     def simplified(links: DataFrame) -> DataFrame:
@@ -56,16 +65,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes = []
     edges = simplified(edges)
     while n_edges := edges.count():
+        useful_tasks = min(task_count(edges.sparkSession), math.ceil(n_edges / FEWEST_EDGES_PER_TASK))
+        n_tasks = max(math.ceil(n_edges / edges_per_task), useful_tasks)
         draws = {f"draw_{end}": F.xxhash64(end, F.lit(len(passes))) for end in "ab"}
         leaders = written(
-            edges.repartition(math.ceil(n_edges / edges_per_task), "a", "b")
+            edges.repartition(n_tasks, "a", "b")
             .withColumns(draws)
             .mapInArrow(_local_leaders, "node long, draw long, leader long")
             .groupBy("node")
             .agg(F.min_by("leader", "draw").alias("leader"))
         )
         passes.append(leaders)
-        if n_edges <= edges_per_task:
+        if n_tasks == 1:
             break
         edges = simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
 

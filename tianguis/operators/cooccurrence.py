@@ -39,7 +39,7 @@ def co_occurrence(
     shared = F.col("mask_a").bitwiseAND(F.col("mask_b"))
     totals = lookup(masks.groupBy("item").agg(F.sum(F.bit_count("mask")).alias("n")))
     return (
-        left.join(right.hint("shuffle_hash"), tile)
+        left.join(right.hint("merge"), tile)
         .where((shared != 0) & (F.col("a") < F.col("b")))
         .groupBy("a", "b")
         .agg(F.sum(F.bit_count(shared)).alias("n_both"))

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tianguis.operators.ranking import top_k
@@ -25,6 +25,7 @@ ship_to_tasks(__name__)
 
 
 def _dense(block: pa.Table, features: pa.Array) -> np.ndarray:
+    """The block's weights as a matrix over these features. Any others fall into a column that is cut off."""
     entries = block["entries"].combine_chunks()
     feature, weight = entries.flatten().flatten()
     columns = pc.index_in(feature, features).fill_null(len(features)).to_numpy()
@@ -34,6 +35,7 @@ def _dense(block: pa.Table, features: pa.Array) -> np.ndarray:
 
 
 def _best_in_tile(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each profile on the left, the ``k`` most similar ones on the right."""
     if not len(left) or not len(right):
         nobody = (left if len(left) else right)["id"][:0]
         return pa.table({"id": nobody, "other_id": nobody, "similarity": pa.array([], pa.float64())})
@@ -81,9 +83,10 @@ def most_similar(
     right = left if candidates is None else _packed(candidates)
     n_rows, n_columns = (max(math.ceil(side.n_rows / profiles_per_block), 1) for side in (left, right))
 
-    def tiles(side: Staged, own: str, n_own: int, other: str, n_other: int):
+    def tiles(side: Staged, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         dealt = side.frame.withColumn(own, F.pmod(F.hash("id"), F.lit(n_own)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        # toDF gives the columns new identities, as both sides may come from the same table.
         return spread(copied.toDF(*copied.columns), "_row", "_column").groupBy("_row", "_column")
 
     id_type = profiles.schema["id"].dataType.simpleString()

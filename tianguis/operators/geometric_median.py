@@ -31,6 +31,7 @@ def _weiszfeld(group: np.ndarray, cells: np.ndarray, weight: np.ndarray, n: int)
     """The best place of ``n`` groups at once and a lower bound on its cost. Places are complex numbers."""
 
     def total(values: np.ndarray) -> np.ndarray:
+        """The weighted sum over each cell's group."""
         sums = np.zeros(n, values.dtype)
         np.add.at(sums, group, weight * values)
         return sums[group]
@@ -56,6 +57,7 @@ def _weiszfeld(group: np.ndarray, cells: np.ndarray, weight: np.ndarray, n: int)
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each group's centre to the best place for its ``cells``, and put the lower ``bound`` in their stead."""
     for batch in batches:
         dx, dy, weight = (field.to_numpy() for field in batch["cells"].flatten().flatten())
         steps, bounds = _weiszfeld(batch["cells"].value_parent_indices().to_numpy(), dx + 1j * dy, weight, len(batch))

@@ -56,6 +56,11 @@ def search_responses(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_json_lines(spark, out, responses.schema)
 
 
+def search_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the marker lists of each response into pages of 100, for searches too large for one document."""
+    return layers.response_pages(standing_search(spark, data_dir))
+
+
 def export_match_geojson(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the matches of each search as a GeoJSON FeatureCollection, and return the features."""
     return geojson.export_matches(standing_search(spark, data_dir), out or fresh_folder(spark, "geojson"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import mapped
+from tianguis.operators.ranking import with_running_total
 from tianguis.plans.common import POSTAL_CIRCLE_KM
 from tianguis.plans.search.market import COUNTS, MarketSearch, role_counts
 from tianguis.plans.search.requests import accepted, catalog_rows, request_catchments
@@ -93,13 +94,17 @@ def choropleth(search: MarketSearch) -> DataFrame:
     )
 
 
+def _list_entry() -> Column:
+    return F.struct("lat", F.col("lon").alias("lng"), "title", "label")
+
+
 def responses(search: MarketSearch) -> DataFrame:
     """One row per request, failed ones too, with its status, origin, catalogue rows and marker lists.
 
     A response is one row, so it suits what a browser can draw. For searches that find millions of
-    businesses use :func:`markers`, which holds the same data as a flat table.
+    businesses use :func:`response_pages`.
     """
-    marker = F.struct("lat", F.col("lon").alias("lng"), "title", "label")
+    marker = _list_entry()
     by_layer = [
         F.collect_list(F.when(F.col("layer") == layer, marker)).alias(name) for layer, name in RESPONSE_LISTS.items()
     ]
@@ -119,3 +124,24 @@ def responses(search: MarketSearch) -> DataFrame:
         .join(marker_lists.hint("merge"), "request_id", "left")
         .withColumns(lists)
     )
+
+
+def response_pages(search: MarketSearch, page_size: int = 100) -> DataFrame:
+    """The sorted marker lists of :func:`responses`, cut into pages from 1, so that no row outgrows a page."""
+    listing = ["request_id", "layer"]
+    counted = (
+        markers(search)
+        .where(F.col("layer").isin(*RESPONSE_LISTS))
+        .groupBy(*listing, _list_entry().alias("marker"))
+        .count()
+    )
+    # The copies of a marker fill the places after "before" up to "last", and may run over several pages.
+    last, before, page = F.col("last"), F.col("last") - F.col("count"), F.col("page")
+    on_page = F.least(last, page * page_size) - F.greatest(before, (page - 1) * page_size)
+    entries = F.flatten(F.collect_list(F.array_repeat("marker", on_page.cast("int"))))
+    return (
+        with_running_total(counted, listing, ["marker"], F.col("count"), "last")
+        .withColumn("page", F.explode(F.sequence(F.floor(before / page_size) + 1, F.ceil(last / page_size))))
+        .groupBy(*listing, "page")
+        .agg(F.sort_array(entries).alias("markers"))
+    )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import fields
 from tianguis.operators.components import connected_components
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.points import only_points
 from tianguis.operators.proximity import Clumps, close_pairs
-from tianguis.operators.staging import lookup, stage
+from tianguis.operators.staging import stage
 from tianguis.plans.common import establishments
 
 
@@ -23,7 +24,7 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
     """
     everyone = Clumps(points, [], radius_m)
     crowds = everyone.summary.where(F.col("n") >= min_points).select("clump", F.lit(True).alias("crowded"))
-    members = everyone.members.join(lookup(crowds), "clump", "left")
+    members = join_lookup(everyone.members, stage(crowds), ["clump"], "left")
     places = members.select("id", "x", "y")
     counted = stage(
         close_pairs(members.where(F.col("crowded").isNull()).select(*places.columns), places, radius_m)
@@ -34,11 +35,8 @@ def dense_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataF
     cores = members.where("crowded").select(*places.columns).union(counted.where("is_core").drop("is_core"))
     clumps = Clumps(cores, [], radius_m)
     components = connected_components(clumps.links(clumps.neighbours())).withColumnRenamed("node", "clump")
-    clustered = stage(
-        clumps.members.join(lookup(components), "clump", "left").select(
-            "id", "x", "y", F.coalesce("component", "clump").alias("cluster")
-        )
-    ).frame
+    labelled = join_lookup(clumps.members, stage(components), ["clump"], "left")
+    clustered = stage(labelled.select("id", "x", "y", F.coalesce("component", "clump").alias("cluster"))).frame
 
     others = counted.where(~F.col("is_core"))
     touched = close_pairs(others, clustered, radius_m).groupBy("a.id").agg(F.min("b.cluster").alias("cluster"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.functions import fields
 from tianguis.operators.components import connected_components
 from tianguis.operators.edits import letter_parity, one_edit_keys, parity_allows_one_edit
+from tianguis.operators.joins import join_lookup
 from tianguis.operators.points import only_points
 from tianguis.operators.proximity import Clumps
 from tianguis.operators.staging import lookup, stage, with_computed
@@ -100,15 +101,12 @@ def resolve_places(
     clumps = _name_clumps(directory, radius_m)
     components = connected_components(clumps.links(_similar_clumps(clumps, crowded_block)))
     merged = stage(
-        clumps.members.join(lookup(components.withColumnRenamed("node", "clump")), "clump", "left")
+        join_lookup(clumps.members, stage(components.withColumnRenamed("node", "clump")), ["clump"], "left")
         .select(F.col("id").alias("estab_id"), F.coalesce("component", "clump").alias("place_id"))
         .where(F.col("estab_id") != F.col("place_id"))
     )
-    sizes = lookup(merged.frame.groupBy("place_id").agg((F.count("*") + 1).alias("n_listings")))
-    return (
-        establishments(directory)
-        .join(merged.broadcast_if_small(), "estab_id", "left")
-        .withColumn("place_id", F.coalesce("place_id", "estab_id"))
-        .join(sizes, "place_id", "left")
-        .select("estab_id", "place_id", F.coalesce("n_listings", F.lit(1)).alias("n_listings"))
-    )
+    sizes = stage(merged.frame.groupBy("place_id").agg((F.count("*") + 1).alias("n_listings")))
+    first_listings = establishments(directory).join(merged.broadcast_if_small(), "estab_id", "left_anti")
+    listings = merged.frame.union(first_listings.select("estab_id", "estab_id"))
+    counted = join_lookup(listings, sizes, ["place_id"], "left")
+    return counted.select("estab_id", "place_id", F.coalesce("n_listings", F.lit(1)).alias("n_listings"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.functions.geodesy import unit_vector
 from tianguis.functions.text import as_code, as_number, is_blank
 from tianguis.operators.radius_join import places_in_circles
-from tianguis.operators.staging import spread
+from tianguis.operators.staging import spread, with_computed
 from tianguis.plans.common import DEFAULT_RADIUS_KM
 from tianguis.sources.catalog import centroids, origins, typed_catalog
 from tianguis.sources.state_files import dataset_names
@@ -16,9 +16,9 @@ TYPED_COLUMNS = ["codigo_postal", "radio", "actividad_to_search"]
 
 def single_request(spark: SparkSession, postal_code: str, radius: str, term: str) -> DataFrame:
     """A table of one request."""
-    typed = zip(TYPED_COLUMNS, (postal_code, radius, term))
-    columns = (F.lit(text).cast("string").alias(name) for name, text in typed)
-    return spark.range(0, 1, numPartitions=1).select(F.col("id").alias("request_id"), *columns)
+    typed = {name: F.lit(text).cast("string") for name, text in zip(TYPED_COLUMNS, (postal_code, radius, term))}
+    # Plain literals would be folded into the joins, which would then have no keys left.
+    return with_computed(spark.range(0, 1, numPartitions=1).toDF("request_id"), **typed)
 
 
 def check_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
