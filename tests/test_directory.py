@@ -10,6 +10,7 @@ from tianguis.plans.directory.jobs import ingest_directory_download
 from tianguis.plans.directory.store import DirectoryStore
 from tianguis.plans.search.results import find
 from tianguis.sources.published import PublishedTable
+from tianguis.sources.tables import Tables
 
 STORED = [shop(1, state=1), shop(1, state=1), shop(2, state=2), shop(3, state=2), shop(4, state=3), shop(5, state=4)]
 UPDATES = [
@@ -92,8 +93,9 @@ def test_ingest_quarantines_and_can_be_run_again(spark, awkward_tables, tmp_path
         ingest_directory_download(spark, awkward_tables, str(tmp_path))
     loaded = ingest_directory_download(spark, awkward_tables, str(tmp_path))
     assert_same_rows(loaded, run_sql(statement("ingest_directory_download"), awkward_tables))
-    folders = PublishedTable(spark, f"{tmp_path}/directory").folders()
+    folders = PublishedTable(spark, f"{tmp_path}/establishments.parquet").folders()
     assert [folder.rpartition("/")[2] for folder in folders] == ["cve_ent=15", "cve_ent=3"]
+    assert tuples(Tables(spark, str(tmp_path)).directory, "estab_id") == tuples(loaded, "estab_id")
     rejected = """
         SELECT line_id, file_name, raw_line, problem AS reason
         FROM $sorted_lines WHERE problem NOT IN ('blank', 'header')

@@ -11,6 +11,7 @@ from tianguis.plans.maps.jobs import search_responses
 from tianguis.plans.search import jobs, results
 from tianguis.plans.search.market import MarketSearch
 from tianguis.plans.search.requests import check_requests, single_request
+from tianguis.sources.exports import write_csv
 from tianguis.sources.tables import Tables
 
 CATALOG = [
@@ -125,6 +126,17 @@ def test_only_the_touched_states_are_read(spark, town, tmp_path):
     assert tuples(jobs.find_businesses(spark, str(tmp_path)), "estab_id") == [(1,), (1,), (2,)]
 
 
+def test_a_search_runs_on_the_files_as_their_sources_ship_them(spark, town, tmp_path):
+    tables = Tables(spark, town)
+    write_csv(tables.catalog, str(tmp_path / "postal_catalog.csv"))
+    datasets = {"09": "cve_ent = 9", "15_1": "cve_ent = 15 AND estab_id < 5", "15_2": "cve_ent = 15 AND estab_id >= 5"}
+    for name, rows in datasets.items():
+        tables.directory.where(rows).drop("cve_ent").write.parquet(str(tmp_path / "state_files" / f"{name}.parquet"))
+    # Made-up rubbish in a state that the search does not touch: opening it would fail.
+    (tmp_path / "state_files" / "14.parquet").write_text("not Parquet")
+    assert tuples(jobs.find_competitors(spark, str(tmp_path)), "estab_id") == [(3,), (9,), (9,), (15,)]
+
+
 def test_listing_scans_the_directory_without_shuffling_it(spark, town, capsys):
     jobs.market_search(spark, town).explain("formatted")
     plan = capsys.readouterr().out

@@ -150,3 +150,9 @@ def test_a_second_writer_of_one_version_is_refused(spark, tmp_path):
 def test_reading_an_unpublished_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         PublishedTable(spark, str(tmp_path)).read()
+
+
+def test_a_table_is_not_published_over_other_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError):
+        PublishedTable(spark, str(tmp_path / "plain")).write(spark.range(1))

@@ -13,15 +13,15 @@ COMPARED_NUMBERS = ("cve_ent", "latitud", "longitud")
 
 
 def ingest(download: DataFrame, out: str) -> DataFrame:
-    """Publish a download as ``<out>/directory``, by state, and its bad lines as ``<out>/rejected_lines``.
+    """Publish a download as the directory of the data folder ``out``, by state, and return it.
 
-    Returns the written directory, which searches can run on. A rerun replaces both tables.
+    The bad lines go to ``<out>/rejected_lines``. A rerun replaces both tables.
     """
     # The text is parsed once; only the lines with a problem keep it.
     lines = sort_lines(download).withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
     lines = stage(lines).frame
     publish(rejected_lines(lines), f"{out}/rejected_lines")
-    return publish(loaded_records(lines), f"{out}/directory", partition_by="cve_ent")
+    return publish(loaded_records(lines), f"{out}/establishments.parquet", partition_by="cve_ent")
 
 
 def _compared() -> Column:

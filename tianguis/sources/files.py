@@ -13,9 +13,13 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path is there and is a folder."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries, sorted."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

@@ -110,6 +110,8 @@ class PublishedTable:
 
     def _commit(self, rows: DataFrame, keeps: Callable[[str], bool], notes: dict) -> None:
         before = self._current()
+        if not before.number:
+            self._refuse_foreign_files()
         number = before.number + 1
         added = self._write_files(rows, f"revision=r{number}-{uuid.uuid4().hex[:8]}")
         kept = [folder for folder in before.folders if keeps(folder)]
@@ -117,6 +119,12 @@ class PublishedTable:
         self._versions.publish_text(_file_name(number), json.dumps(asdict(version)))
         self._latest = version
 
+    def _refuse_foreign_files(self) -> None:
+        """A new table would hide whatever else lies in its folder."""
+        for name in Folder(self._spark, self._root).names():
+            if not name.startswith(("revision=", "_", ".")):
+                raise FileExistsError(f"{self._root} holds {name}, which is not part of a published table")
+
     def _write_files(self, rows: DataFrame, revision: str) -> list[str]:
         path = f"{self._root}/{revision}"
         column = self._partition_by

@@ -1,10 +1,19 @@
-"""The input tables of a data folder. Each is ``<name>.parquet``: a file, or a folder of files."""
+"""The input tables of a data folder.
+
+Each is ``<name>.parquet``: a file, a folder of files, or a table that a job has published there.
+The directory and the catalogue may instead lie there as their sources ship them.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tianguis.sources import schemas
+from tianguis.sources.catalog import read_catalog_csv
+from tianguis.sources.files import Folder
+from tianguis.sources.published import PublishedTable
+from tianguis.sources.state_files import read_state_files
 
 
 @dataclass(frozen=True)
@@ -14,17 +23,28 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.data_dir).has(name)
+
     def _scan(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        path = f"{self.data_dir}/{name}.parquet"
+        published = PublishedTable(self.spark, path)
+        if Folder(self.spark, path).exists() and published.exists():
+            return published.read().select(*StructType.fromDDL(schema).names)
+        return self.spark.read.schema(schema).parquet(path)
 
     @property
     def directory(self) -> DataFrame:
-        """The business directory. With a ``cve_ent=`` folder per state, searches skip the others."""
+        """The business directory, or else the datasets in ``state_files``. Searches skip untouched states."""
+        if self._has("state_files") and not self._has("establishments.parquet"):
+            return read_state_files(self.spark, f"{self.data_dir}/state_files")
         return self._scan("establishments", schemas.ESTABLISHMENTS)
 
     @property
     def catalog(self) -> DataFrame:
-        """The postal catalogue as published, one row per settlement."""
+        """The postal catalogue with one row per settlement, or else the file ``postal_catalog.csv``."""
+        if self._has("postal_catalog.csv") and not self._has("postal_catalog.parquet"):
+            return read_catalog_csv(self.spark, f"{self.data_dir}/postal_catalog.csv")
         return self._scan("postal_catalog", schemas.POSTAL_CATALOG)
 
     @property
