@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Some tests lose shuffle output on purpose, more often than Spark puts up with by default.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # A join without a condition fails the test that runs it.
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, to show that no result depends on the session's.
