@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.operators.joins import join_lookup
+from tianguis.operators.joins import join_lookup, salted_join
 from tianguis.operators.staging import ship_to_tasks, stage, task_count, written
 
 # Edges are spread over the cores as far as these bounds on one task's share allow.
@@ -24,7 +24,7 @@ MOST_EDGES_PER_TASK = 1_000_000
 ship_to_tasks(__name__)
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Union-find over the numbers below ``n``: hook each root under a lower one, then flatten the trees."""
     root = np.arange(n)
     while (root[a] != root[b]).any():
@@ -45,14 +45,14 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     by_draw = np.argsort(draws, kind="stable")
     place = np.argsort(by_draw)
     a, b = place[ends].reshape(2, -1)
-    leader = by_draw[_lowest_connected(a, b, len(nodes))[place]]
+    leader = by_draw[lowest_connected(a, b, len(nodes))[place]]
     yield pa.record_batch({"node": nodes, "draw": draws[leader], "leader": nodes[leader]})
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in the column by its leader, if it has one."""
-    renamed = leaders.toDF(column, "_next")
-    return frame.join(renamed, column, "left").withColumn(column, F.coalesce("_next", column)).select(*frame.columns)
+    joined = salted_join(frame, leaders.toDF(column, "_next"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).select(*frame.columns)
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
@@ -68,9 +68,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_
         useful_tasks = min(task_count(edges.sparkSession), math.ceil(n_edges / FEWEST_EDGES_PER_TASK))
         n_tasks = max(math.ceil(n_edges / edges_per_task), useful_tasks)
         draws = {f"draw_{end}": F.xxhash64(end, F.lit(len(passes))) for end in "ab"}
+        shares = edges.repartition(n_tasks, "a", "b") if n_tasks > 1 else edges.coalesce(1)
         leaders = written(
-            edges.repartition(n_tasks, "a", "b")
-            .withColumns(draws)
+            shares.withColumns(draws)
             .mapInArrow(_local_leaders, "node long, draw long, leader long")
             .groupBy("node")
             .agg(F.min_by("leader", "draw").alias("leader"))

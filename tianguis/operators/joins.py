@@ -1,19 +1,22 @@
-"""A join for a large table in which one key may hold a great share of the rows."""
+"""Joins for a large table in which one key may hold a great share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.staging import Staged, stage, task_count
 
-# A key with no more rows than this is never split.
-ROWS_PER_KEY = 250_000
+# Unless its size is known beforehand, a key with no more rows than this is never split.
+ROWS_PER_KEY_SETTING = "spark.tianguis.rowsPerKey"
+DEFAULT_ROWS_PER_KEY = 250_000
+# With known sizes, finding the hot keys costs nothing, so much smaller ones are worth splitting.
+SMALLEST_SHARE = 100
 SHARES_PER_TASK = 8
 
 
 def join_lookup(
-    rows: DataFrame, side: Staged, on: Sequence[str], how: str = "inner", rows_per_key: int = ROWS_PER_KEY
+    rows: DataFrame, side: Staged, on: Sequence[str], how: str = "inner", rows_per_key: int | None = None
 ) -> DataFrame:
     """An inner or left join that broadcasts ``side`` if it is small, and otherwise salts the hot keys."""
     if side.is_small():
@@ -22,7 +25,7 @@ def join_lookup(
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", rows_per_key: int = ROWS_PER_KEY
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", rows_per_key: int | None = None
 ) -> DataFrame:
     """An inner or left shuffle join in which no key takes up more than a small part of a task.
 
@@ -30,18 +33,41 @@ def salted_join(
     into shares by the partition that they come from, which a retried task repeats. Only their rows
     of ``side`` are copied, once per share.
     """
-    key = F.struct(*on)
-    large = stage(rows.groupBy(key.alias("_key")).count().where(F.col("count") > rows_per_key), total=F.sum("count"))
+    spark = rows.sparkSession
+    rows_per_key = rows_per_key or int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
+    large = stage(sizes.where(F.col("n_rows") > rows_per_key), total=F.sum("n_rows"))
     if not large.n_rows:
         return rows.join(side.hint("merge"), list(on), how)
+    share_size = max(rows_per_key, large.facts["total"] / (SHARES_PER_TASK * task_count(spark)))
+    return _join_in_shares(rows, side, on, how, large.frame, share_size, F.spark_partition_id())
+
+
+def stage_groups(groups: DataFrame) -> Staged:
+    """Stage a table with one row per key and that key's number of rows in ``n_rows``, for ``join_groups``."""
+    return stage(groups, total=F.sum("n_rows"), largest=F.max("n_rows"))
 
-    # Fewer than max_shares keys can exceed this size, which bounds the broadcast.
-    max_shares = SHARES_PER_TASK * task_count(rows.sparkSession)
-    share_size = max(rows_per_key, large.facts["total"] / max_shares)
-    hot = large.frame.select("_key", F.ceil(F.col("count") / share_size).alias("_shares")).where("_shares > 1")
 
+def join_groups(rows: DataFrame, groups: Staged, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join what is known about each key, from ``stage_groups``, back to the rows that have the key.
+
+    It is for sides that grow with the rows, so it always shuffles. The rows of a hot key are dealt
+    into shares by a hash of the column ``spread_by``.
+    """
+    share_size = max(SMALLEST_SHARE, (groups.facts["total"] or 0) / (SHARES_PER_TASK * task_count(rows.sparkSession)))
+    if (groups.facts["largest"] or 0) <= share_size:
+        return rows.join(groups.frame.hint("merge"), list(on), how)
+    return _join_in_shares(rows, groups.frame, on, how, groups.frame, share_size, F.xxhash64(spread_by))
+
+
+def _join_in_shares(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, sizes: DataFrame, share_size: float, draw: Column
+) -> DataFrame:
+    # A share is a fixed fraction of all rows, so only a few keys per task exceed it. That bounds the broadcast.
+    key = F.struct(*on)
+    hot = sizes.select(key.alias("_key"), F.ceil(F.col("n_rows") / share_size).alias("_shares")).where("_shares > 1")
     left, right = (each.join(F.broadcast(hot), key == F.col("_key"), "left") for each in (rows, side))
     n_shares = F.coalesce("_shares", F.lit(1))
-    left = left.select(*rows.columns, (F.spark_partition_id() % n_shares).alias("_share"))
+    left = left.select(*rows.columns, F.pmod(draw, n_shares).alias("_share"))
     right = right.select(*side.columns, F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("_share"))
     return left.join(right.hint("merge"), [*on, "_share"], how).drop("_share")

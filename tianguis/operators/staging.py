@@ -1,20 +1,24 @@
 """Computing something once: intermediate results that are measured and that outlive executors."""
 
 import atexit
+import json
 import shutil
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_LIMIT_SETTING = "spark.tianguis.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _temporary_folder() -> str:
@@ -69,6 +73,8 @@ class Staged:
 def _bytes_in_memory(value: Column, kind: T.DataType) -> Column | int:
     if isinstance(kind, T.StructType):
         return 8 + _fields_bytes([_bytes_in_memory(value[field.name], field.dataType) for field in kind])
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return F.coalesce(F.array_size(value).cast("long") * 8 + 24, F.lit(8))
     if isinstance(kind, T.ArrayType):
         total = F.aggregate(
             value, F.lit(24).cast("long"), lambda size, item: size + _bytes_in_memory(item, kind.elementType)
@@ -84,17 +90,31 @@ def _fields_bytes(sizes: list[Column | int]) -> Column | int:
     return sum((size for size in sizes if isinstance(size, Column)), fixed)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the DataFrames made inside as soon as they have been computed."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def stage(frame: DataFrame, **facts: Column) -> Staged:
     """Compute ``frame`` now, into a reliable checkpoint, and measure it in the same pass.
 
-    ``facts`` are further aggregates to take on the way. Their results must be small.
+    ``facts`` are further aggregates to take on the way: numbers, texts or short lists of them.
+    The shuffles that led to the checkpoint are freed, since nothing can need them again.
     """
     shared_folder(frame.sparkSession)
     row_bytes = _fields_bytes([_bytes_in_memory(F.col(field.name), field.dataType) for field in frame.schema])
     measures = {"n_rows": F.count("*"), "n_bytes": F.sum(F.lit(row_bytes)), **facts}
-    observation = Observation()
-    saved = frame.observe(observation, *(value.alias(name) for name, value in measures.items())).checkpoint()
-    seen = dict(observation.get)
+    # Observed under a name: an Observation object would leave the session unserializable, which breaks MLlib.
+    with _releasing_shuffles(frame.sparkSession):
+        observed = frame.observe("measures", *(value.alias(name) for name, value in measures.items()))
+    saved = observed.checkpoint()
+    seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
     return Staged(saved, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
@@ -135,5 +155,5 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def ship_to_tasks(module_name: str) -> None:
-    """Send a module's task functions along with the job, so that executors need not install the library."""
+    """Send the task functions of a module or package along with the job, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
