@@ -1,10 +1,12 @@
-"""The corpus tables of a data folder, and the choice of labelled rows to learn from."""
+"""The corpus tables of a data folder, how their rows are told apart, and the choice of rows to learn from."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = ["doc_key", "version"]
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -47,6 +49,14 @@ class Corpus:
         return self._scan("conversations", "conv_id long, turn long, role string, text string")
 
 
+def document_key() -> list[Column]:
+    """The ``DOCUMENT_KEY`` of a row: its id and a hash of its text, so that ids may be null or shared.
+
+    Neither part can be null, which keeps the planner from hashing every text once more in a join's filter.
+    """
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_key"), F.xxhash64("text").alias("version")]
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether ``doc_id`` falls in one of ``n_folds`` repeatable parts of the corpus. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -61,3 +71,13 @@ def usable_labels(labels: DataFrame) -> DataFrame:
         .where("label = highest")
         .drop("highest")
     )
+
+
+def bounded_sample(rows: DataFrame, n_rows: int) -> DataFrame:
+    """A repeatable random choice of at most ``n_rows`` rows.
+
+    The rows are thinned out by hash first, so that not every task sends in ``n_rows`` of its own.
+    """
+    draw = F.xxhash64(*rows.columns)
+    one_in = max(1, rows.count() // (2 * n_rows))
+    return rows.where(draw % one_in == 0).distinct().orderBy(draw).limit(n_rows)

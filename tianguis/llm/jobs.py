@@ -1,16 +1,42 @@
 """The corpus operators as jobs over a data folder. Each returns a report that can be compared between runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis.llm.corpus import Corpus
+from tianguis.llm.chat_format import audit_chats
+from tianguis.llm.chat_layouts import as_records
+from tianguis.llm.corpus import Corpus, in_fold
+from tianguis.llm.decontamination import flag_contamination
+from tianguis.llm.embedding_dedup import dedup_embeddings
+from tianguis.llm.html_extraction import extract_main_text, fit_block_labeller
 from tianguis.llm.jaccard_join import jaccard_join
+from tianguis.llm.licenses import scan_licenses
 from tianguis.llm.packing import pack_documents
+from tianguis.llm.quality import document_statistics, fit_quality, score_quality
 from tianguis.llm.repeats import find_repeats
 from tianguis.llm.tokens import read_tokenizer
+from tianguis.llm.toxicity import fit_toxicity, score_toxicity
+from tianguis.operators.staging import stage
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
+# A licence that is only named is less certain than one whose wording is there.
+MENTION_SCORE = 0.5
+
+
+def _training_labels(corpus: Corpus, column: str, held_out: Column) -> DataFrame:
+    return corpus.labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_labels(corpus: Corpus) -> DataFrame:
+    """The labels that toxicity is learnt from. A quarter of the ids is held out, to measure the model on."""
+    return _training_labels(corpus, "toxic", in_fold(2, 4))
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
@@ -35,3 +61,60 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their four-word shingles."""
     return jaccard_join(Corpus(spark, data_dir).documents, shingle_words=4, threshold=0.85)
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, and digest its turns and loss mask as read back from that text."""
+    return audit_chats(as_records(Corpus(spark, data_dir).conversations))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, word for word or with other parameters."""
+    corpus = Corpus(spark, data_dir)
+    return flag_contamination(corpus.documents, corpus.benchmark)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors with a cosine of 0.9 or more, and mark one of each group to keep."""
+    return dedup_embeddings(Corpus(spark, data_dir).embeddings, threshold=0.9)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document names (the base labels) or holds the wording of."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    n_mentions = F.array_size("mentions").cast("long")
+    return scan_licenses(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        "n_words",
+        n_mentions.alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "spans.label")).alias("labels"),
+        F.greatest(F.array_max("spans.coverage"), F.when(n_mentions > 0, MENTION_SCORE).otherwise(0.0)).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what is toxic from three quarters of the labels, and score every document."""
+    corpus = Corpus(spark, data_dir)
+    model = fit_toxicity(corpus.documents, toxicity_labels(corpus))
+    return _predictions(score_toxicity(corpus.documents, model), in_fold(2, 4), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what is good text from two thirds of the labels, and score every document."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(1, 3)
+    statistics = stage(document_statistics(corpus.documents)).frame
+    model = fit_quality(statistics, _training_labels(corpus, "quality", held_out))
+    return _predictions(score_quality(statistics, model), held_out, 0.5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = Corpus(spark, data_dir).pages
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -21,7 +21,7 @@ def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
 
     A light group is one block and one tile. A heavy one is cut into blocks of about ``block_weight``,
     and a tile holds two of them. Rows that are not members only have to meet members. Groups of one
-    row have nothing to compare and are left out.
+    row, or without members, have nothing to compare and are left out.
     """
     member = F.col("member")
     groups = seats.groupBy("group").agg(
@@ -30,7 +30,7 @@ def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(F.sum(F.when(member, F.col("weight"))) / block_weight).alias("member_blocks"),
         F.ceil(F.sum(F.when(~member, F.col("weight")).otherwise(0)) / block_weight).alias("other_blocks"),
     )
-    sized = join_groups(seats, stage_groups(groups.where("n_rows > 1")), ["group"], "node")
+    sized = join_groups(seats, stage_groups(groups.where("n_rows > 1 and member_blocks > 0")), ["group"], "node")
 
     members, others, draw = F.col("member_blocks"), F.col("other_blocks"), F.xxhash64("node", "group")
     block = F.when(F.col("light"), 0).when(member, F.pmod(draw, members)).otherwise(members + F.pmod(draw, others))

@@ -1,5 +1,6 @@
 """A batch of texts as flat arrays of bytes or words, so that no Python code runs per word."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +21,10 @@ NOT_WHITE_SPACE = byte_class(lambda byte: not byte.isspace())
 # Every character beyond ASCII counts as a letter.
 LETTERS_AND_DIGITS = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 
+# The no-break space and marks of Latin-1, and the block of dashes, quotes and spaces.
+TYPOGRAPHIC_MARKS = re.compile(rb"\xc2[\xa0\xa1\xab\xbb\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]")
+DOUBLE_QUOTES = {quote.encode() for quote in "«»“”„"}
+
 
 @dataclass(frozen=True)
 class Words:
@@ -79,6 +84,13 @@ class Texts:
         """With A to Z in lower case."""
         return Texts(self.raw.lower(), self.bounds)
 
+    def with_plain_marks(self) -> "Texts":
+        """With typographic double quotes made straight and other such marks blanked. No byte moves."""
+        raw = self.raw
+        for marks in TYPOGRAPHIC_MARKS:
+            raw = marks.sub(lambda mark: (b'"' if mark[0] in DOUBLE_QUOTES else b"").ljust(len(mark[0])), raw)
+        return Texts(raw, self.bounds)
+
     def is_in(self, table: bytes) -> np.ndarray:
         """Whether each byte is in a ``byte_class``."""
         return np.frombuffer(self.raw.translate(table), bool)
