@@ -16,7 +16,7 @@ from tianguis.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_do
 from tianguis.llm.texts import Texts
 from tianguis.llm.tokens import Encoder, read_tokenizer
 
-AWKWARD_PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "'s", "'", "à", "…", "😀", "a", "7", "<|endoftext|>"]
+AWKWARD_PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "'s", "'", "à", "…", "😀", "a", "7", ".", "×", "\xad", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

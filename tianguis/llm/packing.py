@@ -22,8 +22,8 @@ from tianguis.llm.texts import Texts
 from tianguis.llm.tokens import Encoder
 
 # A task closes all its windows after this many tokens, which bounds its memory.
-TOKENS_PER_RUN = 1 << 24
-TOKENS_PER_BATCH = 1 << 21
+TOKENS_PER_RUN = 1 << 23
+TOKENS_PER_BATCH = 1 << 19
 SEQUENCES_PER_TASK = 1 << 36
 
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -152,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     ``sequence_id``, the ``offset`` there, and the ``ids`` as little-endian unsigned 32-bit numbers.
 
     Each partition is packed by itself, in the order of its ids, so there is no shuffle and a retried
-    task repeats its result. At most one sequence per partition, and per 16 million tokens, lacks more
+    task repeats its result. At most one sequence per partition, and per 8 million tokens, lacks more
     than ``max_gap`` tokens. With ``max_gap=capacity``, a document that fits a sequence is never cut.
 
     A null or empty text is the single token ``end_id``. Texts of any length are packed whole. Null ids

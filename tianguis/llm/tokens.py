@@ -1,7 +1,9 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
 from itertools import repeat
 from pathlib import Path
 
@@ -11,13 +13,19 @@ from tokenizers import Tokenizer
 from tianguis.llm.arrays import binary_column, bounds_of, ranges
 from tianguis.llm.texts import Texts, byte_class
 
-REMEMBERED_BYTES = 16 << 20
-WORDS_PER_CALL = 2000
+REMEMBERED_BYTES = 6 << 20
 
 SPACE_OR_NEWLINE = byte_class(lambda byte: byte in b" \n")
 VISIBLE_ASCII = byte_class(lambda byte: b"!" <= byte <= b"~")
+ASCII_LETTER = byte_class(bytes.isalpha)
+PUNCTUATION = byte_class(lambda byte: b"!" <= byte <= b"~" and not byte.isalnum())
 # The first bytes of U+00C0 to U+07FF, a range of two-byte characters without any white space.
 TWO_BYTE_LETTER = byte_class(lambda byte: b"\xc3" <= byte <= b"\xdf")
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level BPE spells each byte as its Latin-1 character, and the invisible ones as U+0100 onwards.
+INVISIBLE_BYTES = [value for value in range(256) if chr(value) == " " or not chr(value).isprintable()]
+BYTE_SPELLING = "".join(chr(256 + INVISIBLE_BYTES.index(value) if value in INVISIBLE_BYTES else value) for value in range(256))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -38,6 +46,19 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _word_bounds(texts: Texts) -> np.ndarray:
+    """Places where byte-level BPE always ends a token, whatever stands before and after."""
+    visible = texts.is_in(VISIBLE_ASCII)
+    ends_visible = visible.copy()
+    ends_visible[1:] |= texts.is_in(TWO_BYTE_LETTER)[:-1]
+    is_cut = np.zeros(len(texts.raw) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & texts.is_in(SPACE_OR_NEWLINE)[1:]
+    is_cut[1:-1] |= is_cut[:-2] & (texts.data[:-1] == ord("\n")) & visible[1:]
+    is_cut[1:-1] |= texts.is_in(ASCII_LETTER)[:-1] & texts.is_in(PUNCTUATION)[1:]
+    is_cut[texts.bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
     """Encodes without adding special tokens, and reads their spellings in a text as ordinary text.
 
@@ -51,9 +72,6 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -61,24 +79,22 @@ class Encoder:
         self._ids, self._bounds, self._n_bytes = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
 
     def _learn(self, words: list[bytes]) -> None:
-        spelt = [word.decode() for word in words]
-        calls = [spelt[start : start + WORDS_PER_CALL] for start in range(0, len(spelt), WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        word_ends = np.cumsum([len(word) for word in words])
-        stops = np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
+        tokenize, split = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        ids, stops = [], []
+        for word in words:
+            text = word.decode()
+            if LATIN_WORD.fullmatch(text):
+                ids += [token.id for token in tokenize(codecs.charmap_decode(word, "strict", BYTE_SPELLING)[0])]
+            else:
+                ids += [token.id for piece, _ in split(text) for token in tokenize(piece)]
+            stops.append(len(ids))
         self._entries.update(zip(words, range(len(self._entries), len(self._entries) + len(words)), strict=True))
-        self._bounds = np.append(self._bounds, len(self._ids) + stops)
-        self._ids = np.append(self._ids, ids)
-        self._n_bytes += word_ends[-1]
+        self._bounds = np.append(self._bounds, len(self._ids) + np.array(stops))
+        self._ids = np.append(self._ids, np.array(ids, np.int32))
+        self._n_bytes += sum(map(len, words))
 
     def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        ends_visible = texts.is_in(VISIBLE_ASCII).copy()
-        ends_visible[1:] |= texts.is_in(TWO_BYTE_LETTER)[:-1]
-        is_cut = np.zeros(len(texts.raw) + 1, bool)
-        is_cut[1:-1] = ends_visible[:-1] & texts.is_in(SPACE_OR_NEWLINE)[1:]
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_bounds(texts)
         words = binary_column(texts.raw, cuts).dictionary_encode()
 
         if self._n_bytes > REMEMBERED_BYTES:
