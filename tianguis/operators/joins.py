@@ -45,18 +45,16 @@ def salted_join(
 
 def stage_groups(groups: DataFrame) -> Staged:
     """Stage a table with one row per key and that key's number of rows in ``n_rows``, for ``join_groups``."""
-    return stage(groups, total=F.sum("n_rows"), largest=F.max("n_rows"))
+    return stage(groups, total=F.sum("n_rows"))
 
 
 def join_groups(rows: DataFrame, groups: Staged, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join what is known about each key, from ``stage_groups``, back to the rows that have the key.
 
-    It is for sides that grow with the rows, so it always shuffles. The rows of a hot key are dealt
-    into shares by a hash of the column ``spread_by``.
+    It is for sides that grow with the rows, so it shuffles, by the same plan at every size. The rows of
+    a hot key are dealt into shares by a hash of the column ``spread_by``.
     """
     share_size = max(SMALLEST_SHARE, (groups.facts["total"] or 0) / (SHARES_PER_TASK * task_count(rows.sparkSession)))
-    if (groups.facts["largest"] or 0) <= share_size:
-        return rows.join(groups.frame.hint("merge"), list(on), how)
     return _join_in_shares(rows, groups.frame, on, how, groups.frame, share_size, F.xxhash64(spread_by))
 
 
