@@ -152,10 +152,14 @@ class PrefixFreeParse:
         return places, equal
 
 
-def repeated_windows(texts: Texts, width: int) -> np.ndarray:
-    """The places, in order, where ``width`` bytes of one text begin that also begin at another place."""
+def classify_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two sorted lists of places where ``width`` bytes of one text begin.
+
+    The first has those whose bytes also begin at another place, and the second the first place of
+    every distinct string. At least one text must be that long.
+    """
     windows = ranges(texts.bounds[:-1], np.maximum(np.diff(texts.bounds) - width + 1, 0))
-    if not len(windows):
-        return windows
     places, equal = PrefixFreeParse(texts, width).suffix_array(windows)
-    return np.sort(places[np.append(equal, False) | np.append(False, equal)])
+    repeated = places[np.append(equal, False) | np.append(False, equal)]
+    distinct = np.minimum.reduceat(places, np.flatnonzero(np.append(True, ~equal)))
+    return np.sort(repeated), np.sort(distinct)

@@ -9,8 +9,9 @@ the suffixes are dealt into buckets by their first ``min_bytes`` bytes, the *win
    anchor repeats nothing else, and copies of one segment need only one representative.
 3. The different segments of each anchor meet in one task. That is highly repetitive text, which
    ``prefix_free`` sorts. A window is repeated if it equals a neighbour in that order.
-4. An anchor with too much text for one task goes through these steps again with longer substrings,
-   which tell its windows apart. In the last resort a window is its own anchor.
+4. An anchor with too much text for one task is sorted in several shares. The distinct windows of each
+   share go through these steps again with longer substrings, which tell them apart. In the last resort
+   a window is its own anchor.
 """
 
 from collections.abc import Iterator
@@ -19,12 +20,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tianguis.llm.arrays import binary_column, bounds_of, changes, list_column, owners, portions, ranges, run_bounds
-from tianguis.llm.prefix_free import repeated_windows, rolling_hashes
+from tianguis.llm.corpus import DOCUMENT_KEY, document_key
+from tianguis.llm.prefix_free import classify_windows, rolling_hashes
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions, whole_groups, with_whole_row
 from tianguis.llm.texts import Texts
 from tianguis.operators.joins import join_groups, stage_groups
@@ -34,12 +36,10 @@ BUCKET_BYTES = 1 << 17
 WINDOWS_PER_SEGMENT = 2048
 WINDOWS_HASHED_AT_ONCE = 1 << 16
 
-# A document is known by its id and a hash of its text, so ids may be null or shared. A piece of one also has
-# the number of bytes before it, its `base`.
-DOCUMENT = ["doc_key", "version"]
-PIECE = [*DOCUMENT, "base"]
+# A piece of a document is known by the number of bytes before it, its `base`.
+PIECE = [*DOCUMENT_KEY, "base"]
 PIECE_SCHEMA = "doc_key long, version long, base int"
-WINDOWS = [*DOCUMENT, "first", "n_windows"]
+WINDOWS = [*DOCUMENT_KEY, "first", "n_windows"]
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,12 +88,17 @@ def _segments(batches: Batches, min_bytes: int, anchor_bytes: int) -> Iterator[C
         }
 
 
+def _occurrences() -> Column:
+    """Counts segments as ``n_rows``. One that may repeat itself counts twice."""
+    return F.sum(1 + F.col("recurs").cast("int")).alias("n_rows")
+
+
 def _shared_segments(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The segments that may hold a repeated window."""
     cut = partial(_segments, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
     schema = f"{PIECE_SCHEMA}, first int, n_windows int, anchor long, fingerprint long, recurs boolean"
     segments = stage(map_batches(pieces, cut, schema)).frame
-    anchors = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("n_rows"))
+    anchors = segments.groupBy("anchor").agg(_occurrences())
     shared = join_groups(segments, stage_groups(anchors.where("n_rows > 1")), ["anchor"], "doc_key")
     return stage(shared.drop("n_rows")).frame
 
@@ -104,44 +109,53 @@ def _slices(batches: Batches, min_bytes: int) -> Iterator[Columns]:
         row = owners(bounds_of(rows["wanted"].value_lengths().to_numpy()))
         starts = texts.bounds[row] + wanted.field("first").to_numpy() - rows["base"].to_numpy()[row]
         stops = starts + wanted.field("n_windows").to_numpy() + min_bytes - 1
-        yield {name: rows[name].take(row) for name in DOCUMENT} | {
+        yield {name: rows[name].take(row) for name in DOCUMENT_KEY} | {
             "base": wanted.field("first"),
-            "anchor": wanted.field("anchor"),
+            "bucket": wanted.field("bucket"),
             "crowded": wanted.field("crowded"),
             "text": [texts.raw[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)],
         }
 
 
-def _buckets(pieces: DataFrame, variants: DataFrame, min_bytes: int, bucket_bytes: float) -> DataFrame:
-    """The text of the distinct segments that have to be sorted, as pieces with ``anchor`` and ``crowded``."""
-    sizes = variants.groupBy("anchor").agg(
-        F.sum(1 + F.col("recurs").cast("int")).alias("n_rows"),
-        (F.sum(F.col("n_windows") + min_bytes) > bucket_bytes).alias("crowded"),
-    )
+def _buckets(pieces: DataFrame, variants: DataFrame, min_bytes: int, bucket_bytes: int | None) -> DataFrame:
+    """The distinct segments that have to be sorted, as pieces in a ``bucket``. A ``crowded`` anchor has several."""
+    n_buckets = F.ceil(F.sum(F.col("n_windows") + min_bytes) / bucket_bytes) if bucket_bytes else F.lit(1)
+    sizes = variants.groupBy("anchor").agg(_occurrences(), n_buckets.alias("n_buckets"))
+    bucket = F.xxhash64("anchor", F.pmod("fingerprint", "n_buckets"))
     wanted = (
         join_groups(variants, stage_groups(sizes.where("n_rows > 1")), ["anchor"], "fingerprint")
+        .withColumns({"bucket": bucket, "crowded": F.col("n_buckets") > 1})
         .groupBy(*PIECE)
-        .agg(F.collect_list(F.struct("first", "n_windows", "anchor", "crowded")).alias("wanted"))
+        .agg(F.collect_list(F.struct("first", "n_windows", "bucket", "crowded")).alias("wanted"))
     )
     sources = pieces.join(wanted.hint("merge"), PIECE).dropDuplicates(PIECE)
-    schema = f"{PIECE_SCHEMA}, anchor long, crowded boolean, text binary"
+    schema = f"{PIECE_SCHEMA}, bucket long, crowded boolean, text binary"
     return map_batches(sources, partial(_slices, min_bytes=min_bytes), schema)
 
 
+def _as_runs(segments: pa.RecordBatch, texts: Texts, places: np.ndarray, with_bytes: int | None = None) -> Columns:
+    """The windows at these places in runs, and if their length is given, the ``text`` of each run."""
+    row = texts.text_of(places)
+    runs = run_bounds(places - np.arange(len(places)), row)
+    starts, row, n_windows = places[runs[:-1]], row[runs[:-1]], np.diff(runs)
+    spans = zip(starts.tolist(), n_windows.tolist(), strict=True)
+    return {name: segments[name].take(row) for name in DOCUMENT_KEY} | {
+        "first": segments["base"].to_numpy()[row] + starts - texts.bounds[row],
+        "n_windows": n_windows,
+        "text": [texts.raw[a : a + n + with_bytes - 1] for a, n in spans] if with_bytes else pa.nulls(len(row)),
+    }
+
+
 def _sort_buckets(batches: Batches, min_bytes: int) -> Iterator[Columns]:
-    """Sort several whole buckets at a time, and return the repeated windows in runs."""
-    for rows, groups in whole_groups(batches, "anchor"):
+    """Sort several whole buckets at a time. Yields repeated windows, and with ``text`` those that must go on."""
+    for rows, groups in whole_groups(batches, "bucket"):
         for start, stop in portions(np.diff(Texts.of(rows["text"]).bounds[groups]), 2 * BUCKET_BYTES):
             segments = rows.slice(groups[start], groups[stop] - groups[start])
-            texts = Texts.of(segments["text"])
-            places = repeated_windows(texts, min_bytes)
-            row = texts.text_of(places)
-            runs = run_bounds(places - np.arange(len(places)), row)
-            places, row = places[runs[:-1]], row[runs[:-1]]
-            yield {name: segments[name].take(row) for name in DOCUMENT} | {
-                "first": segments["base"].to_numpy()[row] + places - texts.bounds[row],
-                "n_windows": np.diff(runs),
-            }
+            texts, crowded = Texts.of(segments["text"]), segments["crowded"].to_numpy(zero_copy_only=False)
+            repeated, distinct = classify_windows(texts, min_bytes)
+            yield _as_runs(segments, texts, repeated)
+            if crowded.any():
+                yield _as_runs(segments, texts, distinct[crowded[texts.text_of(distinct)]], with_bytes=min_bytes)
 
 
 def _repeated_runs(pieces: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
@@ -149,22 +163,22 @@ def _repeated_runs(pieces: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     found = []
     for anchor_bytes in sorted({max(1, min_bytes // 6), min_bytes - min_bytes // 16, min_bytes}):
         shared = _shared_segments(pieces, min_bytes, anchor_bytes)
-        representative = F.min(F.struct(*PIECE, "first", "n_windows", "recurs")).alias("one")
-        variants = stage(shared.groupBy("anchor", "fingerprint").agg(F.count("*").alias("n_rows"), representative)).frame
-        copied = stage_groups(variants.where("n_rows > 1").drop("one"))
-        found.append(join_groups(shared, copied, ["anchor", "fingerprint"], "doc_key").select(*WINDOWS))
+        one = F.min(F.struct(*PIECE, "first", "n_windows", "recurs")).alias("one")
+        variants = stage_groups(shared.groupBy("anchor", "fingerprint").agg(F.count("*").alias("n_rows"), one))
+        copies = join_groups(shared, variants, ["anchor", "fingerprint"], "doc_key").where("n_rows > 1")
 
         # Where a window is its own anchor, a bucket holds at most one run of each length of a single byte.
-        limit = bucket_bytes if anchor_bytes < min_bytes else float("inf")
-        texts = _buckets(pieces, variants.select("anchor", "fingerprint", "one.*"), min_bytes, limit)
-        buckets = stage(texts, n_crowded=F.count_if("crowded"))
-        sortable = spread(buckets.frame.where("not crowded"), "anchor").sortWithinPartitions("anchor")
-        schema = "doc_key long, version long, first int, n_windows int"
-        found.append(map_batches(sortable, partial(_sort_buckets, min_bytes=min_bytes), schema))
-        if not buckets.facts["n_crowded"]:
+        limit = bucket_bytes if anchor_bytes < min_bytes else None
+        buckets = _buckets(pieces, variants.frame.select("anchor", "fingerprint", "one.*"), min_bytes, limit)
+        buckets = spread(buckets, "bucket").sortWithinPartitions("bucket")
+        schema = "doc_key long, version long, first int, n_windows int, text binary"
+        runs = stage(map_batches(buckets, partial(_sort_buckets, min_bytes=min_bytes), schema), n_open=F.count("text"))
+
+        found += [stage(copies.select(*WINDOWS)).frame, runs.frame.where("text is null").select(*WINDOWS)]
+        if not runs.facts["n_open"]:
             break
-        pieces = buckets.frame.where("crowded").select(*PIECE, "text")
-    return stage(reduce(DataFrame.unionByName, found)).frame
+        pieces = runs.frame.where("text is not null").select(*DOCUMENT_KEY, F.col("first").alias("base"), "text")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _cut(batches: Batches, min_bytes: int) -> Iterator[Columns]:
@@ -193,15 +207,14 @@ def _cut(batches: Batches, min_bytes: int) -> Iterator[Columns]:
 def _without_repeats(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    # Neither key can be null, which keeps the planner from hashing every text once more in a filter.
-    keys = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_key"), F.xxhash64("text").alias("version")
+    keys = document_key()
     runs = (
         _repeated_runs(rows.select(*keys, F.lit(0).alias("base"), "text"), min_bytes, bucket_bytes)
-        .groupBy(*DOCUMENT)
+        .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
     )
     results = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
-    marked = rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT, "left")
+    marked = rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
     return map_batches(marked, partial(_cut, min_bytes=min_bytes), StructType([rows.schema["row"], *results]))
 
 
