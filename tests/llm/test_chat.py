@@ -38,7 +38,7 @@ def test_every_layout_gives_the_same_text(spark):
         {"messages": [asked, answered]},
         [asked, answered],
         {"conversations": [{"from": "human", "value": "Add.\n\n1+1"}, {"from": "gpt", "value": "2"}], "id": 5},
-        {"contents": [{"role": "user", "parts": [{"text": "Add.\n\n"}, {"text": "1+1"}]}, {"role": "model", "parts": ["2"]}]},
+        {"contents": [{"role": "user", "parts": [{"text": "Add.\n\n"}, "1+1"]}, {"role": "model", "parts": ["2"]}]},
         {"prompt": [asked], "completion": [answered]},
         {"instruction": "Add.", "input": "1+1", "output": "2", "system": ""},
         {"instruction": "Add.", "context": "1+1", "response": "2"},
@@ -47,12 +47,16 @@ def test_every_layout_gives_the_same_text(spark):
         {"quiz": {"q": "Add.\n\n1+1", "a": "2"}},
     ]
     layouts = (*LAYOUTS, Layout("quiz", (Fields("user", ("quiz.q",)), Fields("assistant", ("quiz.a",)))))
-    found = [(row.text, [*map(tuple, row.loss_spans)]) for row in format_chats(records(spark, values), layouts).collect()]
+    found = [
+        (row.text, [*map(tuple, row.loss_spans)]) for row in format_chats(records(spark, values), layouts).collect()
+    ]
     assert found == [("<s>[INST]Add.\n\n1+1[/INST][REPLY]2</s>", [(32, 33)])] * len(values)
 
 
 def test_fingerprints_follow_the_paths_alone(spark):
-    values = [{"prompt": "a", "response": "b"}, {"response": None, "prompt": "c"}, {"x": {"prompt": "a"}}, "{broken", None]
+    values = [
+        {"prompt": "a", "response": "b"}, {"response": None, "prompt": "c"}, {"x": {"prompt": "a"}}, "{broken", None
+    ]
     first, reordered, unknown, broken, missing = read_records(records(spark, values)).collect()
     assert first.fingerprint == reordered.fingerprint != unknown.fingerprint
     assert (reordered.layout, [*map(tuple, reordered.turns)]) == ("prompt_response", [("user", "c"), ("assistant", "")])
@@ -66,7 +70,10 @@ def test_odd_rows_and_forged_turns_survive_a_round_trip_in_parts(spark):
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
 
-    rows = [(i % 9, draw.randint(-5, 40), draw.choice(["user", "assistant", "system", hostile()]), hostile()) for i in range(600)]
+    rows = [
+        (i % 9, draw.randint(-5, 40), draw.choice(["user", "assistant", "system", hostile()]), hostile())
+        for i in range(600)
+    ]
     rows += [(10, None, None, None), (10, 1, "assistant", None), (None, 0, "user", "no id"), *rows[:5]]
     rows += [(11, 0, "assistant", prose(draw, 400_000)), (11, 1, "user", "so long")]
     table = as_records(spark.createDataFrame(rows, TURNS).selectExpr("*", "1 as record", "2 as step"))
@@ -82,4 +89,5 @@ def test_no_rows(spark):
 def test_the_job_on_a_whole_table_shuffles_once(spark, small_tables):
     digests = jobs.chat_digests(spark, small_tables)
     assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert {row.conv_id: row[1:5] for row in digests.collect()} == plain_digests(Corpus(spark, small_tables).conversations.collect())
+    expected = plain_digests(Corpus(spark, small_tables).conversations.collect())
+    assert {row.conv_id: row[1:5] for row in digests.collect()} == expected

@@ -7,7 +7,10 @@ from tianguis.llm import jobs
 from tianguis.llm.corpus import Corpus
 from tianguis.llm.decontamination import drop_contaminated, flag_contamination
 
-TEMPLATE = "{} walks to the old market in {} and {} needs {} for the same road. If {} starts before {}, when does {} catch up with {} there?"
+TEMPLATE = (
+    "{} walks to the old market in {} and {} needs {} for the same road. "
+    "If {} starts before {}, when does {} catch up with {} there?"
+)
 QUESTION = TEMPLATE.format("Alice", "30 minutes", "Bob", "20 minutes", "Alice", "Bob", "Bob", "Alice")
 SHORT_ITEM = "why is the sky so blue"
 
@@ -23,7 +26,9 @@ def flags(spark, texts):
 
 def test_copies_and_reparameterised_questions_are_caught(spark):
     draw = random.Random(1)
-    altered = TEMPLATE.format("Mary Jane", "2.5 hours", "Íñigo", "ninety seconds", "Mary Jane", "Íñigo", "Íñigo", "Mary Jane")
+    altered = TEMPLATE.format(
+        "Mary Jane", "2.5 hours", "Íñigo", "ninety seconds", "Mary Jane", "Íñigo", "Íñigo", "Mary Jane"
+    )
     texts = [QUESTION, QUESTION.upper(), QUESTION.replace(" ", " —\n"), altered, QUESTION.lower().replace("30", "45")]
     found = flags(spark, [f"{prose(draw, 50)} {text} and {prose(draw, 50)}" for text in [*texts, SHORT_ITEM]])
     assert [(row.item_id, row.coverage, row.altered) for row in found] == [
@@ -44,7 +49,9 @@ def test_inconsistent_slots_fragments_and_tables_are_clean(spark):
 def test_odd_rows_without_broadcasts(spark, as_if_large):
     halves = QUESTION[:50], QUESTION[50:100]
     long = f"{prose(random.Random(2), 400_000)} {QUESTION}"
-    rows = [(1, None), (2, ""), (None, QUESTION), (None, "clean"), (3, QUESTION), (3, QUESTION), (3, "clean"), (4, long)]
+    rows = [
+        (1, None), (2, ""), (None, QUESTION), (None, "clean"), (3, QUESTION), (3, QUESTION), (3, "clean"), (4, long)
+    ]
     docs = documents(spark, [*rows, (5, halves[0]), (6, halves[1])], ["row", "item_id", "n_items", "version"])
     items = benchmark(spark, [(2, QUESTION), (2, QUESTION), (5, QUESTION), (6, None), (7, ""), (None, SHORT_ITEM)])
     found = [(row.doc_id or 0, row.n_items, row.item_id) for row in flag_contamination(docs, items).collect()]
@@ -62,4 +69,5 @@ def test_the_job_on_a_whole_table(spark, small_tables):
     corpus = Corpus(spark, small_tables)
     items = [row.text for row in corpus.benchmark.collect()]
     expected = {row.doc_id for row in corpus.documents.collect() if any(item in row.text for item in items)}
-    assert expected and {row.doc_id for row in jobs.benchmark_leaks(spark, small_tables).where("contaminated").collect()} == expected
+    flagged = jobs.benchmark_leaks(spark, small_tables).where("contaminated").collect()
+    assert expected and {row.doc_id for row in flagged} == expected

@@ -55,7 +55,9 @@ def test_recall_of_lone_pairs_near_the_threshold_whatever_the_partitions(spark,
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    rows = [(20, [1.0, 0.0, 3.0]), (21, [0.0, 1.0, 3.0]), (22, [1e300, 1e300]), (23, [1e-300, 1e-300]), (24, [-1.0, -1.0])]
+    rows = [
+        (20, [1.0, 0.0, 3.0]), (21, [0.0, 1.0, 3.0]), (22, [1e300, 1e300]), (23, [1e-300, 1e-300]), (24, [-1.0, -1.0])
+    ]
     rows += [*enumerate(unusable), (20, [1.0, 0.0, 3.0]), (None, [1.0, 1.0]), (25, [1.0] * 50_000)]
     alone = {i: (i, 0) for i in [*range(12), 24, 25]}
     assert answers(dedup_embeddings(table(spark, rows))) == alone | {20: (20, 1), 21: (20, 1), 22: (22, 1), 23: (22, 1)}

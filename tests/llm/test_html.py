@@ -29,8 +29,10 @@ LAYOUTS = [
     <form><label>Mail</label><input><button>Join</button></form><footer>&copy; Site</footer>""",
     f"""<div class="topbar">{MENU}</div><div class="wrap"><div class="sidebar"><p>{{4}}</p></div><div class="post">
     <h1>{{0}}</h1><div class="entry-content"><p>{{1}}</p><p>{{2}}</p><p>{{3}}</p></div></div>
-    <div class="comment-list"><div><b>ann</b><p>{{5}}</p></div></div></div><div id="footer">All rights reserved</div>""",
-    f"<div>{MENU}</div><div><h1>{{0}}</h1><p>{{1}}</p><p>{{2}}</p><p>{{3}}</p></div><div>{MENU}</div><div>&copy; Site 2020</div>",
+    <div class="comment-list"><div><b>ann</b><p>{{5}}</p></div></div></div>
+    <div id="footer">All rights reserved</div>""",
+    f"<div>{MENU}</div><div><h1>{{0}}</h1><p>{{1}}</p><p>{{2}}</p><p>{{3}}</p></div>"
+    f"<div>{MENU}</div><div>&copy; Site 2020</div>",
 ]
 
 
@@ -42,13 +44,14 @@ def labeller(spark, small_tables):
 def test_blocks_of_broken_markup():
     page = """<!DOCTYPE html><title>a < b</title><script>x="</p>"</script><style>p{}</style><!-- <p>no</p> -->
         <P title="a>b">One <b>bo</b>ld&nbsp;&amp;\n\t&#x1F600;<br>line<p>1 < 2 &lt;p&gt;<span hidden>no</span></i></p>
-        <svg/><svg><text>no</text></svg><ul><li>a<li><a href=/x>b</ul><div style="display: none"><p>no</div>end<a href="cut"""
+        <svg/><svg><text>no</text></svg><ul><li>a<li><a href=/x>b</ul>
+        <div style="display: none"><p>no</div>end<a href="cut"""
     blocks = leaf_blocks(page)
     assert [block.text for block in blocks] == ["One bold & 😀 line", "1 < 2 <p>", "a", "b", "end"]
     assert [block.link_share for block in blocks] == [0, 0, 0, 1, 0] and blocks[-1].depth == 0
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p", "<a ", "=", '"', "'", "<!--", "<script>", "&#", "9" * 5000, "x", " "])))
+@given(st.lists(st.sampled_from([*"<>=\"'x ", "</", "<p", "<a ", "<!--", "<script>", "&#", "9" * 5000])))
 def test_any_markup_can_be_read(pieces):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(pieces)))
 
@@ -89,9 +92,12 @@ def test_odd_rows(spark, labeller):
     draw = random.Random(2)
     lines = [prose(draw, 20).replace("\n", " ") for _ in range(20_000)]
     long = f"<html><body><nav>{MENU}</nav><article><p>{'<p>'.join(lines)}</article><footer>end</footer>"
-    rows = [(1, None, None), (None, "u", ""), (2, "u", f"<nav>{MENU}</nav>"), (2, "u", "<div>" * 50_000), (3, "u", long)]
+    rows = [
+        (1, None, None), (None, "u", ""), (2, "u", f"<nav>{MENU}</nav>"), (2, "u", "<div>" * 50_000), (3, "u", long)
+    ]
     pages = spark.createDataFrame(rows + rows[:1], PAGES).selectExpr("*", "'extra' as text", "1 as n_blocks")
-    assert [row.text for row in extract_main_text(pages, labeller).collect()] == ["", "", "", "", "\n\n".join(lines), ""]
+    texts = [row.text for row in extract_main_text(pages, labeller).collect()]
+    assert texts == ["", "", "", "", "\n\n".join(lines), ""]
 
 
 def test_no_rows(spark):
@@ -102,7 +108,9 @@ def test_no_rows(spark):
 def test_the_job_on_a_whole_table(spark, large_tables):
     def article(page):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     expected = {row.page_id: article(row.html) for row in Corpus(spark, large_tables).pages.collect()}
     found = jobs.page_texts(spark, large_tables).collect()

@@ -29,11 +29,16 @@ def brute_force(texts, width, percent):
 
 
 def index_of(sets, threshold):
-    return SkippingJoin(np.array([v for each in sets for v in each]), bounds_of([len(each) for each in sets]), threshold)
+    return SkippingJoin(
+        np.array([v for each in sets for v in each]), bounds_of([len(each) for each in sets]), threshold
+    )
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 11), min_size=1), st.booleans()), min_size=1, max_size=25), st.integers(1, 20))
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 11), min_size=1), st.booleans()), min_size=1, max_size=25),
+    st.integers(1, 20),
+)
 def test_skipping_loses_no_answer(rows, twentieths):
     sets, asked = zip(*rows, strict=True)
     threshold = Fraction(twentieths, 20)
@@ -74,7 +79,8 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     rows = [*texts.items(), (4, "Two Words"), (10, texts[10]), (None, "two words")]
     found = jaccard_join(documents(spark, rows, ["node", "digest", "n_links"]), 4, 0.85).collect()
     assert sorted(map(tuple, found)) == brute_force(texts, 4, 85)
-    assert {row.doc_id: row.component_id for row in found if row.n_links} == {4: 4, 5: 4, 9: 9, 10: 9, -12: -12, 13: -12}
+    linked = {row.doc_id: row.component_id for row in found if row.n_links}
+    assert linked == {4: 4, 5: 4, 9: 9, 10: 9, -12: -12, 13: -12}
 
 
 def test_no_rows(spark):
@@ -84,7 +90,9 @@ def test_no_rows(spark):
 def test_one_document_of_each_group_stays(spark):
     draw = random.Random(2)
     text, other, third = (prose(draw, 200) for _ in range(3))
-    rows = [(5, text), (3, edited(draw, text, 1)), (9, text), (1, other), (1, third), (None, text), (6, None), (7, None)]
+    rows = [
+        (5, text), (3, edited(draw, text, 1)), (9, text), (1, other), (1, third), (None, text), (6, None), (7, None)
+    ]
     docs = documents(spark, rows, ["row", "component_id"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -17,14 +17,17 @@ TOKENS = st.lists(st.integers(0, 3), max_size=12)
 def plain_mentions(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     phrases = {label: name.lower().split() for label, name in MENTIONS.items()}
-    return len(words), [(label, i) for i in range(len(words)) for label, name in phrases.items() if words[i : i + len(name)] == name]
+    return len(words), [
+        (label, i) for i in range(len(words)) for label, name in phrases.items() if words[i : i + len(name)] == name
+    ]
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(TOKENS, max_size=4), TOKENS)
 def test_matching_statistics_and_their_places(sequences, tokens):
     def ends_of(stretch):
-        return [(n, j) for n, each in enumerate(sequences) for j in range(len(each) + 1) if each[:j][-len(stretch) :] == stretch]
+        places = ((number, stop) for number, each in enumerate(sequences) for stop in range(len(each) + 1))
+        return [(number, stop) for number, stop in places if sequences[number][:stop][-len(stretch) :] == stretch]
 
     automaton = SuffixAutomaton(sequences)
     for stop, (length, state) in enumerate(automaton.matching_statistics(tokens), 1):
@@ -46,7 +49,7 @@ def test_edited_wording_is_chained_into_one_span(spark):
 
 def test_mentions_in_odd_rows(spark):
     draw = random.Random(2)
-    pieces = ["MIT", "mit_", "license", "LICENSE", "apache", "general public", "licensed under the", "gnu", "licenseé", "-", "\n"]
+    pieces = [*"MIT mit_ license LICENSE apache gnu licenseé -".split(), "general public", "licensed under the", "\n"]
     texts = [None, "", "mit", "license", "mit license", "mit license", prose(draw, 400_000) + " Apache-License"]
     texts += [" ".join(draw.choices(pieces, k=30)) for _ in range(100)]
     rows = [(None if i == 4 else i // 2, text) for i, text in enumerate(texts)]
@@ -66,6 +69,7 @@ def test_the_job_on_a_whole_table(spark, small_tables):
     for row in report:
         n_words, mentions = plain_mentions(texts[row.doc_id])
         starts, labels = [start for _, start in mentions], {label for label, _ in mentions}
-        assert row[1:6] == (n_words, len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)))
+        assert row[1:5] == (n_words, len(starts), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted(labels))
         assert labels <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
         assert ("cc-by-nc" in row.labels) == ("CC BY-NC 4.0" in texts[row.doc_id])

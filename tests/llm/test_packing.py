@@ -16,7 +16,7 @@ from tianguis.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_do
 from tianguis.llm.texts import Texts
 from tianguis.llm.tokens import Encoder, read_tokenizer
 
-AWKWARD_PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "'s", "'", "à", "…", "😀", "a", "7", ".", "×", "\xad", "<|endoftext|>"]
+AWKWARD_PIECES = [*" \n\t\xa0\x85\u2003\u3000\x1c\xad'à…😀a7.×", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,9 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     encoder, encode = Encoder(read_tokenizer(name)), plain_encoder(read_tokenizer(name))
 
     @settings(max_examples=300, deadline=None)
-    @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1, max_size=5))
+    @given(
+        st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1, max_size=5)
+    )
     def check(texts):
         ids, bounds = encoder.encode(Texts.of(pa.array(texts, pa.string())))
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == [encode(text) for text in texts]
@@ -65,7 +67,8 @@ def test_each_document_goes_where_the_sum_of_squares_is_least(lengths):
         possible = [level for level in range(13 - length) if level == 0 or packer.counts[level]]
         assert packer.best_level(length) == min(possible, key=lambda level: (sum_of_squares(level, length), -level))
         packer.add(doc, length)
-    assert sorted(piece for window in packer.close(12) for piece in window) == [(i, 0, n) for i, n in enumerate(lengths)]
+    pieces = [piece for window in packer.close(12) for piece in window]
+    assert sorted(pieces) == [(doc, 0, length) for doc, length in enumerate(lengths)]
 
 
 def test_odd_rows_survive_a_round_trip(spark, vocabulary):
@@ -75,7 +78,9 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary):
     packed = pack_documents(documents(spark, rows, ["ids", "offset"]), vocabulary, 1, capacity=64, max_gap=2)
     pieces, encode = packed.collect(), plain_encoder(vocabulary)
 
-    found = Counter((p.doc_id, p.start + i, token) for p in pieces for i, token in enumerate(np.frombuffer(p.ids, "<u4")))
+    found = Counter(
+        (p.doc_id, p.start + i, token) for p in pieces for i, token in enumerate(np.frombuffer(p.ids, "<u4"))
+    )
     assert found == Counter((doc_id, i, token) for doc_id, text in rows for i, token in enumerate([*encode(text), 1]))
     assert max(fills(pieces)) == 64 and sum(fill < 62 for fill in fills(pieces)) <= 3
 
@@ -93,7 +98,9 @@ def test_no_rows(spark, vocabulary):
 
 def test_the_job_on_a_whole_table(spark, small_tables, vocabulary):
     encode = plain_encoder(vocabulary)
-    ids = {row.doc_id: np.array([*encode(row.text), 1], "<u4") for row in Corpus(spark, small_tables).documents.collect()}
+    ids = {
+        row.doc_id: np.array([*encode(row.text), 1], "<u4") for row in Corpus(spark, small_tables).documents.collect()
+    }
     pieces = jobs.pack_sequences(spark, small_tables).collect()
     reached = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):

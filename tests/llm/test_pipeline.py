@@ -19,10 +19,14 @@ def write_corpus(spark, folder, texts, item):
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     draw = random.Random(1)
     original, passage, item = prose(draw, 300), prose(draw, 55), prose(draw, 30)
-    clean = [(i, prose(draw, 100)) for i in range(20, 40)] + [(None, "no id"), (9, None), (10, ""), (11, prose(draw, 100_000))]
+    clean = [(i, prose(draw, 100)) for i in range(20, 40)] + [
+        (None, "no id"), (9, None), (10, ""), (11, prose(draw, 100_000))
+    ]
     # The insult is made up for the test.
     texts = [(1, "You stupid idiot, you moron."), (2, original), (3, edited(draw, original, 2)), (4, original)]
-    texts += [(5, f"one:{passage}:1"), (6, f"two;{passage};2"), (7, f"{prose(draw, 50)} {item}"), (8, "twice"), (8, "twice")]
+    one, two = prose(draw, 100), prose(draw, 100)
+    texts += [(5, f"{one}:{passage}:1"), (6, f"{two};{passage};2"), (7, f"{prose(draw, 50)} {item}")]
+    texts += [(8, "twice"), (8, "twice")]
     data, out = write_corpus(spark, tmp_path, texts + clean, item), str(tmp_path / "out")
 
     def fail(spark, docs, sf_dir):
@@ -36,7 +40,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
     pieces = corpus_pipeline.run(spark, data, out)
 
     kept = spark.read.parquet(f"{out}/decontamination/attempt-2")
-    expected = [*clean, (2, original), (5, "one::1"), (6, "two;;2"), (8, "twice"), (8, "twice")]
+    expected = [*clean, (2, original), (5, f"{one}::1"), (6, f"{two};;2"), (8, "twice"), (8, "twice")]
     assert kept.schema == spark.read.parquet(f"{data}/documents.parquet").schema
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
     assert kept.where("not n_chars <=> length(text)").isEmpty()
@@ -46,7 +50,9 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
 @pytest.mark.parametrize("texts", [[], [(1, "some words")]])
 def test_stages_pass_on_clashing_columns_and_empty_tables(spark, tmp_path, texts):
     data = write_corpus(spark, tmp_path, texts, None)
-    docs = spark.read.parquet(f"{data}/documents.parquet").selectExpr("*", "1 as row", "2 as score", "3 as version", "4 as ids")
+    docs = spark.read.parquet(f"{data}/documents.parquet").selectExpr(
+        "*", "1 as row", "2 as score", "3 as version", "4 as ids"
+    )
     for _, function in corpus_pipeline.STAGES[:-1]:
         assert function(spark, docs, data).drop("n_chars").collect() == docs.drop("n_chars").collect()
     assert corpus_pipeline.pack(spark, docs, data).count() == len(texts)

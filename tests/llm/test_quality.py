@@ -25,7 +25,9 @@ def test_scores_equal_the_textbook_formula(spark):
     draw = random.Random(1)
     texts = [prose(draw, draw.randint(30, 200)) if i % 3 else " | ".join(words(draw, 50)) for i in range(150)]
     statistics = document_statistics(documents(spark, texts))
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)] + [(1, 1), (None, 0), (2, None), (999, 0)], LABELS)
+    labels = spark.createDataFrame(
+        [(i, int(i % 3 > 0)) for i in range(150)] + [(1, 1), (None, 0), (2, None), (999, 0)], LABELS
+    )
     found = [row.log_odds for row in score_quality(statistics, fit_quality(statistics, labels, 0.2, 0.1)).collect()]
 
     table, good = np.array([row.statistics for row in statistics.collect()]), np.arange(150) % 3 > 0
@@ -42,11 +44,14 @@ def test_scores_equal_the_textbook_formula(spark):
     assert (np.array(found) > 0).tolist() == good.tolist()
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (3, 1), (4, 0), (4, 1)], None)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (3, 1), (4, 0), (4, 1)], None)]
+)
 def test_odd_rows_and_too_few_labels(spark, labels, score):
     rows = [(1, None), (2, ""), (None, "x"), (3, "a b"), (3, "a b"), (4, prose(random.Random(2), 400_000))]
     statistics = document_statistics(documents(spark, rows, ["statistics", "label", "score"]))
-    found = [row.score for row in score_quality(statistics, fit_quality(statistics, spark.createDataFrame(labels, LABELS))).collect()]
+    model = fit_quality(statistics, spark.createDataFrame(labels, LABELS))
+    found = [row.score for row in score_quality(statistics, model).collect()]
     assert len(found) == 6 and all(0 <= each <= 1 for each in found) and found[0] == found[1] and found[3] == found[4]
     assert score is None or found == pytest.approx([score] * 6)
 
@@ -57,6 +62,7 @@ def test_no_rows(spark):
 
 
 def test_held_out_accuracy(spark, large_tables):
-    judged = jobs.quality_scores(spark, large_tables).where("held_out").join(Corpus(spark, large_tables).labels, "doc_id")
+    held_out = jobs.quality_scores(spark, large_tables).where("held_out")
+    judged = held_out.join(Corpus(spark, large_tables).labels, "doc_id")
     pairs = [(row.quality, row.predicted) for row in judged.collect()]
     assert pairs.count((1, 0)) < 0.03 * pairs.count((1, 1)) and pairs.count((0, 1)) < 0.05 * pairs.count((0, 0))

@@ -40,7 +40,9 @@ def assert_as_brute_force(spark, rows, width, **options):
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab", b"aaaaaaaaa\xff"]), max_size=40), min_size=1, max_size=5),
+    st.lists(
+        st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab", b"aaaaaaaaa\xff"]), max_size=40), min_size=1, max_size=5
+    ),
     st.integers(1, 40),
     st.integers(1, 9),
     st.integers(1, 12),
@@ -74,9 +76,12 @@ def test_copies_passages_and_loops_with_buckets_of_any_size(spark, width, bucket
 
 def test_odd_rows(spark):
     draw = random.Random(2)
-    short, split, twice, long = prose(draw, 40).encode()[:49].decode(errors="ignore"), *(prose(draw, n) for n in (14, 30, 60_000))
+    short = prose(draw, 40).encode()[:49].decode(errors="ignore")
+    split, twice, long = (prose(draw, n) for n in (14, 30, 60_000))
     rows = [(1, None), (2, ""), (3, f"1{short}2"), (4, f"3{short}4"), (5, split[:35]), (6, split[35:70]), (7, split)]
-    rows += [(8, twice), (8, twice), (8, prose(draw, 30)), (None, prose(draw, 30)), (None, long[70_000:70_200]), (0, long)]
+    rows += [
+        (8, twice), (8, twice), (8, prose(draw, 30)), (None, prose(draw, 30)), (None, long[70_000:70_200]), (0, long)
+    ]
     assert_as_brute_force(spark, rows, 50)
 
 

@@ -25,15 +25,21 @@ def edit_distance(a, b):
 
 
 def scores(spark, texts, model=None):
-    return [row.score for row in score_toxicity(documents(spark, texts), model or ToxicityModel()).sort("doc_id").collect()]
+    return [
+        row.score for row in score_toxicity(documents(spark, texts), model or ToxicityModel()).sort("doc_id").collect()
+    ]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.text("abñ", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abñc", max_size=7)))
+@given(
+    st.dictionaries(st.text("abñ", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abñc", max_size=7))
+)
 def test_the_automaton_finds_the_nearest_term(tolerances, words):
     lexicon = FuzzyLexicon(tolerances)
     for word in words:
-        near = [(edit_distance(word, term), term) for term in tolerances if edit_distance(word, term) <= tolerances[term]]
+        near = [
+            (edit_distance(word, term), term) for term in tolerances if edit_distance(word, term) <= tolerances[term]
+        ]
         assert lexicon.closest(word) == min(near, default=None)
 
 
@@ -79,7 +85,8 @@ def test_no_rows_and_no_labels(spark):
 
 
 def test_held_out_accuracy(spark, large_tables):
-    judged = jobs.toxicity_scores(spark, large_tables).where("held_out").join(Corpus(spark, large_tables).labels, "doc_id")
+    held_out = jobs.toxicity_scores(spark, large_tables).where("held_out")
+    judged = held_out.join(Corpus(spark, large_tables).labels, "doc_id")
     rows = judged.collect()
     false_alarms = [row.predicted for row in rows if not row.toxic]
     assert sum(false_alarms) < 0.01 * len(false_alarms)

@@ -26,13 +26,18 @@ def _steps(bounds: np.ndarray, direction: str) -> Iterator[np.ndarray]:
 class BiLSTM:
     """A dense layer that embeds each step, an LSTM in each direction, and a linear output over all three."""
 
-    def __init__(self, n_inputs: int, n_embedded: int = 32, n_hidden: int = 16, seed: int = 0, dtype: type = np.float32):
+    def __init__(
+        self, n_inputs: int, n_embedded: int = 32, n_hidden: int = 16, seed: int = 0, dtype: type = np.float32
+    ):
         shapes = {"embed": (n_inputs, n_embedded), "output": (n_embedded + 2 * n_hidden, 1)}
         shapes |= dict.fromkeys(DIRECTIONS, (n_embedded + n_hidden, 4 * n_hidden))
         draw = np.random.default_rng(seed)
-        self.weights = {name: (draw.standard_normal(shape) / shape[0] ** 0.5).astype(dtype) for name, shape in shapes.items()}
-        self.weights |= {f"{name}_bias": np.zeros(shape[1], dtype) for name, shape in shapes.items()}
+        self.weights: dict[str, np.ndarray] = {}
+        for name, (n_in, n_out) in shapes.items():
+            self.weights[name] = (draw.standard_normal((n_in, n_out)) / n_in**0.5).astype(dtype)
+            self.weights[f"{name}_bias"] = np.zeros(n_out, dtype)
         self._n_hidden = n_hidden
+        # The gates are in the order input, forget, output. The forget gate starts open.
         for direction in DIRECTIONS:
             self.weights[f"{direction}_bias"][n_hidden : 2 * n_hidden] = 1
 
@@ -73,16 +78,18 @@ class BiLSTM:
             return error @ self.weights[name].T
 
         embedded, tapes = self.embed(inputs), {direction: [] for direction in DIRECTIONS}
-        joined = np.hstack([embedded, *(self._read(embedded, bounds, direction, tape) for direction, tape in tapes.items())])
+        states = [self._read(embedded, bounds, direction, tape) for direction, tape in tapes.items()]
+        joined = np.hstack([embedded, *states])
         error = (sigmoid(self._dense("output", joined)) - labels[:, None]) * (labels[:, None] != UNLABELLED)
-        d_embedded, *d_states = np.split(back_through("output", joined, error.astype(joined.dtype)), [-2 * n, -n], axis=1)
+        d_joined = back_through("output", joined, error.astype(joined.dtype))
+        d_embedded, *d_states = np.split(d_joined, [-2 * n, -n], axis=1)
 
         for direction, d_state in zip(DIRECTIONS, d_states, strict=True):
             later_state, later_cell = np.zeros((2, len(bounds) - 1, n), embedded.dtype)
             for rows, step_inputs, before, gates, news, squashed in reversed(tapes[direction]):
                 d_output = d_state[rows] + later_state[: len(rows)]
                 d_cell = d_output * gates[:, 2 * n :] * (1 - squashed**2) + later_cell[: len(rows)]
-                d_gates = np.concatenate([d_cell * news, d_cell * before, d_output * squashed], axis=1) * gates * (1 - gates)
+                d_gates = np.hstack([d_cell * news, d_cell * before, d_output * squashed]) * gates * (1 - gates)
                 d_news = d_cell * gates[:, :n] * (1 - news**2)
                 d_inputs = back_through(direction, step_inputs, np.concatenate([d_gates, d_news], axis=1))
                 d_embedded[rows] += d_inputs[:, :-n]
@@ -90,7 +97,9 @@ class BiLSTM:
         back_through("embed", inputs, d_embedded * (1 - embedded**2))
         return found
 
-    def fit(self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_steps: int, batch_size: int = 32, seed: int = 0) -> None:
+    def fit(
+        self, examples: Sequence[tuple[np.ndarray, np.ndarray]], n_steps: int, batch_size: int = 32, seed: int = 0
+    ) -> None:
         """Train on (inputs, labels) sequences with Adam, at a rate that falls to zero."""
         draw = np.random.default_rng(seed)
         means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tianguis.functions.text import mapped
 from tianguis.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions
 
@@ -32,7 +33,18 @@ DIGESTS_SCHEMA = "n_turns long, turns_sha256 string, loss_chars long, loss_sha25
 
 
 def _escaped(column: str) -> Column:
-    return F.regexp_replace(F.coalesce(column, F.lit("")), NEEDS_ESCAPE, r"$0\\")
+    return F.regexp_replace(column, NEEDS_ESCAPE, r"$0\\")
+
+
+def _marks() -> tuple[Column, Column]:
+    """What stands before and after the text of a turn with this ``role``."""
+    opening, closing = (mapped("role", {role: marks[side] for role, marks in MARKS.items()}) for side in (0, 1))
+    naming_the_role = F.concat(F.lit(OTHER_ROLE), _escaped("role"), F.lit(OTHER_TEXT))
+    return F.coalesce(opening, naming_the_role), F.coalesce(closing, F.lit(OTHER_END))
+
+
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"))
 
 
 def unescape(text: str) -> str:
@@ -62,33 +74,23 @@ def format_turns(turns: DataFrame, part_chars: int = 1 << 20, section_turns: int
     Repeated rows are repeated turns. Rows without an id are one conversation. Other columns are ignored;
     no rows give no rows.
     """
-    opening, closing = (
-        F.create_map(*(F.lit(each) for role, marks in MARKS.items() for each in (role, marks[side])))[F.col("role")]
-        for side in (0, 1)
-    )
-    rendered = turns.select(
-        "conv_id",
-        "turn",
-        "step",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.floor(F.col("turn") / section_turns).alias("section"),
+    said = turns.select("conv_id", "turn", "step", "role", "text").fillna("", ["role", "text"])
+    opening, closing = _marks()
+    rendered = said.withColumns(
+        {"section": F.floor(F.col("turn") / section_turns), "whole": F.concat(opening, _escaped("text"), closing)}
     )
-    opening = F.coalesce(opening, F.concat(F.lit(OTHER_ROLE), _escaped("role"), F.lit(OTHER_TEXT)))
-    closing = F.coalesce(closing, F.lit(OTHER_END))
-    whole = F.concat(opening, _escaped("text"), closing)
-
-    earlier = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "step", "role", "text")
-    offset = F.coalesce(F.sum(F.length(whole)).over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = rendered.withColumn("offset", offset).withColumn("whole", whole)
-    start, stop = F.col("offset") + F.length(opening), F.col("offset") + F.length("whole") - F.length(closing)
-    span = F.when(F.col("role") == "assistant", F.struct(start.alias("start"), stop.alias("stop")))
-    parts = placed.groupBy("conv_id", "section", F.floor(F.col("offset") / part_chars).alias("part")).agg(
+
+    in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "step", "role", "text")
+    offset, length = F.col("offset"), F.length("whole")
+    end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rendered.withColumn("offset", end - length)
+    learnt = _span(offset + F.length(opening), offset + length - F.length(closing))
+    parts = placed.groupBy("conv_id", "section", F.floor(offset / part_chars).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "whole"))).alias("turns"),
-        F.sort_array(F.collect_list(span)).alias("spans"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", learnt))).alias("spans"),
         (F.min("offset") - len(BEGIN)).alias("base"),
     )
-    spans = F.transform("spans", lambda each: F.struct(*((each[end] - F.col("base")).alias(end) for end in ("start", "stop"))))
+    spans = F.transform("spans", lambda span: _span(span["start"] - F.col("base"), span["stop"] - F.col("base")))
     text = F.concat(F.lit(BEGIN), F.array_join("turns.whole", ""))
     return parts.select("conv_id", "section", "part", text.alias("text"), spans.alias("loss_spans"))
 

@@ -6,7 +6,7 @@ fingerprint alone selects it. A layout is data, not code, so a new source takes
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -38,7 +38,7 @@ def _text(value: Any) -> str:
 
 @dataclass(frozen=True)
 class Fields:
-    """One turn of a fixed role, whose text is these fields with blank lines between. An empty ``optional`` one is no turn."""
+    """One turn of a fixed role: these fields with blank lines between. If ``optional`` and empty, no turn."""
 
     role: str
     paths: tuple[str, ...]
@@ -79,6 +79,9 @@ class Layout:
     parts: tuple[Fields | Messages, ...]
 
 
+# The layout that each fingerprint seen so far selects, if any.
+Choices = dict[str, Layout | None]
+
 SPEAKERS = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 SYSTEM = Fields("system", ("system", "system_prompt"), optional=True)
 
@@ -89,7 +92,9 @@ LAYOUTS = (
     Layout("content_parts", (SYSTEM, Messages("contents[]", "role", "parts", SPEAKERS))),
     Layout("prompt_messages", (Messages("prompt[]", "role", "content"), Messages("completion[]", "role", "content"))),
     Layout("instruction_output", (SYSTEM, Fields("user", ("instruction", "input")), Fields("assistant", ("output",)))),
-    Layout("instruction_response", (SYSTEM, Fields("user", ("instruction", "context")), Fields("assistant", ("response",)))),
+    Layout(
+        "instruction_response", (SYSTEM, Fields("user", ("instruction", "context")), Fields("assistant", ("response",)))
+    ),
     Layout("prompt_completion", (SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion",)))),
     Layout("prompt_response", (SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("response",)))),
     Layout("question_answer", (SYSTEM, Fields("user", ("question",)), Fields("assistant", ("answer",)))),
@@ -111,7 +116,7 @@ def field_paths(value: Any, path: str = "") -> set[str]:
     return paths
 
 
-def _convert(raw: bytes, layouts: Sequence[Layout], chosen: dict[str, Layout | None]) -> tuple[str | None, str | None, list]:
+def _convert(raw: bytes, layouts: Sequence[Layout], chosen: Choices) -> tuple[str | None, str | None, list]:
     try:
         record = json.loads(raw.decode(errors="replace"))
         paths = field_paths(record)
@@ -129,7 +134,7 @@ def _convert(raw: bytes, layouts: Sequence[Layout], chosen: dict[str, Layout | N
     return fingerprint, layout.name, [turn for part in layout.parts for turn in part.turns(record)]
 
 
-def _convert_all(records: Texts, layouts: Sequence[Layout], chosen: dict[str, Layout | None]) -> Columns:
+def _convert_all(records: Texts, layouts: Sequence[Layout], chosen: Choices) -> Columns:
     columns = zip(*(_convert(raw, layouts, chosen) for raw in records.split()), strict=True)
     return dict(zip(("fingerprint", "layout", "turns"), columns, strict=True))
 
@@ -148,7 +153,7 @@ def read_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The turns of ``read_records`` as rows: ``conv_id``, ``turn``, the ``step`` within the record, ``role``, ``text``."""
+    """The turns of ``read_records`` as rows: ``conv_id``, ``turn``, ``step`` in the record, ``role``, ``text``."""
     steps = read_records(records, layouts).select("conv_id", "turn", F.posexplode("turns").alias("step", "said"))
     return steps.select("conv_id", "turn", "step", "said.*")
 

@@ -31,6 +31,7 @@ MOST_FILTER_WORDS = 1 << 22
 FILTER_SHIFTS = (46, 52, 58)
 REMEMBERED_WORDS = 500_000
 
+ITEM_SCHEMA = "item_id long, item_version long, n_words long, first_word long, last_word long, width int"
 WINDOW_SCHEMA = "view int, window long, place long, slots array<long>"
 
 
@@ -63,7 +64,8 @@ def _item_windows(batches: Batches, rule: LeakRule) -> Iterator[Columns]:
         for width in range(min(rule.shortest_item, rule.window_tokens), rule.window_tokens + 1):
             hashes = window_hashes(templates.symbols, width)
             whole_items = templates.bounds[:-1][np.diff(templates.bounds) == width]
-            windows = templates.windows(np.arange(len(hashes)) if width == rule.window_tokens else whole_items, width, hashes)
+            places = np.arange(len(hashes)) if width == rule.window_tokens else whole_items
+            windows = templates.windows(places, width, hashes)
             yield windows | {name: rows[name].take(windows["row"]) for name in ("item_id", "item_version")}
 
 
@@ -123,13 +125,14 @@ def _held_items(matches: DataFrame, rule: LeakRule) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Staged:
     """One row for each document key that holds an item: how many, and the one that it covers best."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text")
-    schema = f"item_id long, item_version long, n_words long, first_word long, last_word long, width int, {WINDOW_SCHEMA}"
-    described = map_batches(items, partial(_item_windows, rule=rule), schema)
-    known = stage(described.withColumnsRenamed({"place": "item_place", "slots": "item_slots"}), widths=F.collect_set("width"))
+    described = map_batches(items, partial(_item_windows, rule=rule), f"{ITEM_SCHEMA}, {WINDOW_SCHEMA}")
+    described = described.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+    known = stage(described, widths=F.collect_set("width"))
 
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
     find = partial(_document_windows, widths=known.facts["widths"], bloom=bloom)
-    windows = stage(map_batches(docs.select(*document_key(), "text"), find, f"doc_key long, version long, {WINDOW_SCHEMA}"))
+    texts = docs.select(*document_key(), "text")
+    windows = stage(map_batches(texts, find, f"doc_key long, version long, {WINDOW_SCHEMA}"))
 
     held = _held_items(join_lookup(windows.frame, known, ["view", "window"]), rule)
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "altered")).alias("best")
@@ -162,4 +165,5 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = L
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, that ``flag_contamination`` finds clean."""
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return join_lookup(rows, _leaks(docs, benchmark, rule), DOCUMENT_KEY, "left").where("n_items is null").select("row.*")
+    marked = join_lookup(rows, _leaks(docs, benchmark, rule), DOCUMENT_KEY, "left")
+    return marked.where("n_items is null").select("row.*")

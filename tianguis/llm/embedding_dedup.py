@@ -123,14 +123,16 @@ def _run_passes(vectors: Staged, passes: range, window: int, threshold: float, s
     """Edges (``node``, ``leader``) for all that these passes link."""
     rows = vectors.frame.select("node", "embedding")
     schema = StructType([*rows.schema, *StructType.fromDDL("pass int, dimensions int, key long")])
-    keyed = map_batches(rows, partial(_with_keys, passes=passes, seed=seed), schema).withColumn("draw", F.xxhash64("node", "pass"))
+    keyed = map_batches(rows, partial(_with_keys, passes=passes, seed=seed), schema)
+    keyed = keyed.withColumn("draw", F.xxhash64("node", "pass"))
     # A range must be longer than a window, or a seam would not reach far enough.
     n_ranges = max(1, min(task_count(rows.sparkSession), len(passes) * vectors.n_rows // (16 * window)))
     ordered = keyed.repartitionByRange(n_ranges, *ORDER).sortWithinPartitions(*ORDER)
 
     schema = StructType([*StructType.fromDDL("node long, leader long, seam int"), StructField("row", keyed.schema)])
     scanned = stage(map_batches(ordered, partial(_scan_range, window=window, threshold=threshold), schema)).frame
-    seams = scanned.where("seam is not null").select("seam", "row.*").repartition("seam").sortWithinPartitions("seam", *ORDER)
+    seams = scanned.where("seam is not null").select("seam", "row.*")
+    seams = seams.repartition("seam").sortWithinPartitions("seam", *ORDER)
     across = map_batches(seams, partial(_scan_seams, window=window, threshold=threshold), "node long, leader long")
     return scanned.where("seam is null").select("node", "leader").unionByName(across)
 
@@ -139,7 +141,8 @@ def _mark_fringe(batches: Batches, threshold: float) -> Iterator[Columns]:
     """Mark as ``member`` the vectors that are more than half the threshold angle from their pivot."""
     for rows in batches:
         (own, bounds), (pivot, _) = _scaled(rows["embedding"]), _scaled(rows["pivot"])
-        dot, own_square, pivot_square = (np.add.reduceat(x, bounds[:-1]) for x in (own * pivot, own * own, pivot * pivot))
+        products = own * pivot, own * own, pivot * pivot
+        dot, own_square, pivot_square = (np.add.reduceat(each, bounds[:-1]) for each in products)
         fringe = dot / np.sqrt(own_square * pivot_square) < math.cos(math.acos(threshold) / 2) + ROUNDING
         yield {name: rows[name] for name in rows.column_names} | {"member": fringe}
 
@@ -166,7 +169,8 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float, bl
     pivot = F.first(F.when(F.col("node") == F.col("group"), F.col("embedding")), ignorenulls=True).alias("pivot")
     pivots = stage_groups(linked.groupBy("group").agg(F.count("*").alias("n_rows"), pivot))
     schema = StructType([*linked.schema, *StructType.fromDDL("member boolean")])
-    seats = stage(map_batches(join_groups(linked, pivots, ["group"], "node"), partial(_mark_fringe, threshold=threshold), schema)).frame
+    with_pivot = join_groups(linked, pivots, ["group"], "node")
+    seats = stage(map_batches(with_pivot, partial(_mark_fringe, threshold=threshold), schema)).frame
 
     core = seats.where("not member").select("group", "node", "copies")
     cores = stage_groups(core.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("n_vectors")))
@@ -201,7 +205,7 @@ def dedup_embeddings(
         raise ValueError("threshold must be in (0, 1], recall in (0, 1), and window at least 1.")
     usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
     digest = F.when(usable, F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))).alias("digest")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", digest).where("vec_id is not null")
+    rows = embeddings.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding", digest)
 
     members = stage(rows.groupBy("vec_id").agg(F.max("digest").alias("digest"))).frame
     sound = members.where("digest is not null")
@@ -210,7 +214,8 @@ def dedup_embeddings(
     vectors = stage(chosen.dropDuplicates(["node", "digest"]))
 
     passes = range(passes_needed(vectors.n_rows, window, threshold, recall))
-    found = (_run_passes(vectors, passes[i : i + PASSES_AT_ONCE], window, threshold, seed) for i in passes[::PASSES_AT_ONCE])
+    shifts = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
+    found = (_run_passes(vectors, shift, window, threshold, seed) for shift in shifts)
     components = components_of(reduce(DataFrame.unionByName, found))
     counts = _count_links(vectors.frame, components, threshold, block_vectors)
     labels = stage_groups(label_classes(vectors.frame.drop("embedding"), components, counts))

@@ -69,7 +69,7 @@ def path_bits(names: Iterable[str]) -> int:
 
 
 class Block(NamedTuple):
-    """A leaf of text. ``path`` is all above it, and ``inner_path`` what lies below the nearest article or main element."""
+    """A leaf of text. ``path`` is all above it, ``inner_path`` the part below the nearest article or main."""
 
     text: str
     path: int
@@ -111,7 +111,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._holder and (text := " ".join("".join(self._runs).split())):
             _, _, path, inner_path, depth, _ = self._holder
-            self.blocks.append(Block(text, path, inner_path, depth, min(1, self._link_chars / len(text)), self._tags_before))
+            link_share = min(1, self._link_chars / len(text))
+            self.blocks.append(Block(text, path, inner_path, depth, link_share, self._tags_before))
             self._tags_before = 0
         self._runs, self._holder, self._link_chars = [], None, 0
         self._tags_before += 1

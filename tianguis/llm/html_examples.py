@@ -33,6 +33,19 @@ FURNITURE = path_bits(
 SURE_FURNITURE = path_bits(["aside", "dialog", "footer", "nav", *(f".{word}" for word in PART_WORDS["advert"])])
 HEADLINE = path_bits(["h1"])
 
+# How an article is set, with repeats for what is common. Short blocks have an enclosing tag, their own, and the
+# most that stand in a row.
+PARAGRAPHS = ["<p>{}</p>"] * 8 + ["<div>{}</div>", "<p><em>{}</em></p>"]
+SHORT_BLOCKS = [
+    ("ul", "li", 4),
+    ("ol", "li", 4),
+    ("blockquote", "p", 2),
+    ("table", "td", 4),
+    ("dl", "dd", 2),
+    ("section", "p", 3),
+    *(("", tag, 1) for tag in ("h2", "h2", "h3", "h4", "pre", "blockquote", "p")),
+]
+
 # A character of private use, which marks the article's text in a generated page.
 ARTICLE_MARK = "\ue000"
 
@@ -101,7 +114,8 @@ class PageMaker:
         elif part == "header":
             inside = self._some(self._draw.choice(["<h1>{}</h1>", "<a>{}</a>"]), (0, 1), (1, 3)) + line
         elif part == "sidebar":
-            inside = heading + self._draw.choice([self._links(9), line, line + self._links(9), f"<article>{line}</article>"])
+            teasers = [self._links(9), line, line + self._links(9), f"<article>{line}</article>"]
+            inside = heading + self._draw.choice(teasers)
         elif part == "form":
             inside = heading + line + self._some("<label>{0}</label><input><button>{0}</button>", (0, 2), (1, 3))
         elif part == "comments":
@@ -113,11 +127,8 @@ class PageMaker:
     def _passage(self) -> str:
         mark, link = ARTICLE_MARK, f" <a>{self._text(1, 4)}</a> " if self._chance(0.25) else ""
         if self._chance(0.7):
-            return self._draw.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<p><em>{}</em></p>"]).format(mark + self._text(5, 120) + link)
-        outer, inner, most = self._draw.choice(
-            [("ul", "li", 4), ("ol", "li", 4), ("blockquote", "p", 2), ("table", "td", 4), ("dl", "dd", 2), ("section", "p", 3)]
-            + [("", tag, 1) for tag in ("h2", "h2", "h3", "h4", "pre", "blockquote", "p")]
-        )
+            return self._draw.choice(PARAGRAPHS).format(mark + self._text(5, 120) + link)
+        outer, inner, most = self._draw.choice(SHORT_BLOCKS)
         items = self._some(f"<{inner}>{mark}{{}}</{inner}>", (1, most), (1, 14))
         items = f"<tbody><tr>{items}</tr></tbody>" if outer == "table" else items
         return f"<{outer}>{items}</{outer}>" if outer else items

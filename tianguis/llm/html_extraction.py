@@ -36,7 +36,8 @@ TRAINING_PAGE_BYTES = 200_000
 def _vectors(blocks: Sequence[Block]) -> np.ndarray:
     texts, paths, inner_paths, depths, link_shares, tags_before = zip(*blocks, strict=True)
     n_bytes = -(-2 * PATH_BITS // 8)
-    packed = b"".join((inner << PATH_BITS | path).to_bytes(n_bytes, "little") for path, inner in zip(paths, inner_paths, strict=True))
+    both_paths = (inner << PATH_BITS | path for path, inner in zip(paths, inner_paths, strict=True))
+    packed = b"".join(both.to_bytes(n_bytes, "little") for both in both_paths)
     bits = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, n_bytes), 1, 2 * PATH_BITS, "little")
 
     words = Texts.of(pa.array(texts)).lower().words(LETTERS_AND_DIGITS)
@@ -56,7 +57,8 @@ def fit_block_labeller(
     """
     sample = bounded_sample(pages.select("html"), max_pages).where(F.octet_length("html") <= TRAINING_PAGE_BYTES)
     crawled = [leaf_blocks(html) for html in sorted(row.html for row in sample.take(max_pages))]
-    maker = PageMaker([word for blocks in crawled for block in blocks[:TRAINING_BLOCKS] for word in block.text.split()], seed)
+    words = [word for blocks in crawled for block in blocks[:TRAINING_BLOCKS] for word in block.text.split()]
+    maker = PageMaker(words, seed)
     labelled = [(blocks, markup_labels(blocks)) for blocks in crawled] + [maker.page() for _ in range(n_generated)]
 
     examples = [
@@ -74,8 +76,9 @@ def _main_texts(htmls: Texts, labeller: BiLSTM) -> Columns:
     blocks, bounds = [block for page in pages for block in page], bounds_of([len(page) for page in pages])
     is_main = np.zeros(len(blocks), bool)
     if blocks:
-        embedded = [labeller.embed(_vectors(blocks[i : i + BLOCKS_AT_ONCE])) for i in range(0, len(blocks), BLOCKS_AT_ONCE)]
-        is_main = labeller.log_odds(np.concatenate(embedded), bounds) > 0
+        shares = (blocks[start : start + BLOCKS_AT_ONCE] for start in range(0, len(blocks), BLOCKS_AT_ONCE))
+        embedded = np.concatenate([labeller.embed(_vectors(share)) for share in shares])
+        is_main = labeller.log_odds(embedded, bounds) > 0
     kept = [list(compress(page, own)) for page, own in zip(pages, np.split(is_main, bounds[1:-1]), strict=True)]
     return {
         "text": ["\n\n".join(block.text for block in page) for page in kept],
@@ -85,7 +88,7 @@ def _main_texts(htmls: Texts, labeller: BiLSTM) -> Columns:
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
-    """For each row (``page_id``, ``url``, ``html``): the keys, the article's ``text``, ``n_blocks`` and ``n_main_blocks``.
+    """For each row (``page_id``, ``url``, ``html``): the keys, ``text``, ``n_blocks`` and ``n_main_blocks``.
 
     The text is the blocks that the labeller keeps, headline included, in page order and with a blank
     line between them. There is no shuffle.
@@ -95,4 +98,5 @@ def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
     give no rows.
     """
     schema = "text string, n_blocks long, n_main_blocks long"
-    return describe_texts(pages.select("page_id", "url", "html"), partial(_main_texts, labeller=labeller), schema, "html")
+    extract = partial(_main_texts, labeller=labeller)
+    return describe_texts(pages.select("page_id", "url", "html"), extract, schema, column="html")

@@ -34,6 +34,8 @@ from tianguis.operators.staging import spread, stage
 BLOCK_SHINGLES = 400_000
 SHINGLES_PER_SET = 500
 
+SET_SCHEMA = "digest binary, shingles array<long>"
+
 
 def _shingle_sets(texts: Texts, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
@@ -137,7 +139,7 @@ def _tallies(docs: DataFrame, seats: DataFrame, shingle_words: int, threshold: F
         .agg(F.collect_list(F.struct(*TILE, "block", "member")).alias("places"))
     )
     texts = docs.withColumnRenamed("doc_id", "node").join(places.hint("merge"), "node")
-    sets = describe_texts(texts, partial(_whole_sets, shingle_words=shingle_words), "digest binary, shingles array<long>")
+    sets = describe_texts(texts, partial(_whole_sets, shingle_words=shingle_words), SET_SCHEMA)
     seated = sets.where("digest = wanted").select("node", "copies", "shingles", F.inline("places"))
     tiles = spread(seated, *TILE).dropDuplicates([*TILE, "node"]).sortWithinPartitions(*TILE, "node")
     return map_batches(tiles, partial(_join_tiles, threshold=threshold), TALLY_SCHEMA)
@@ -166,11 +168,12 @@ def jaccard_join(
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
 
     sample = partial(_samples, shingle_words=shingle_words, threshold=limit)
-    samples = stage(describe_texts(docs, sample, "digest binary, n_shingles long, in_common int, shingles array<long>")).frame
+    samples = stage(describe_texts(docs, sample, f"n_shingles long, in_common int, {SET_SCHEMA}")).frame
     traits = ["digest", "n_shingles", "in_common"]
-    members = stage(samples.groupBy("doc_id").agg(F.max(F.struct(*traits)).alias("set")).select("doc_id", "set.*")).frame
-    counted = members.where("n_shingles > 0").groupBy(*traits).agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))
-    classes = stage(counted).frame
+    one_each = samples.groupBy("doc_id").agg(F.max(F.struct(*traits)).alias("set"))
+    members = stage(one_each.select("doc_id", "set.*")).frame
+    equal_sets = members.where("n_shingles > 0").groupBy(*traits)
+    classes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))).frame
 
     seats = stage(_seats(stage(_prefixes(samples, classes)).frame, limit)).frame
     tallies = stage(_tallies(docs, assign_tiles(seats, block_shingles), shingle_words, limit)).frame

@@ -48,7 +48,8 @@ class FuzzyLexicon:
 
     def _move(self, state: State, letter: str) -> State:
         reached = [(node, edits + 1) for node, edits in state]
-        reached += [(child, edits + (own != letter)) for node, edits in state for own, child in self._children[node].items()]
+        for node, edits in state:
+            reached += [(child, edits + (own != letter)) for own, child in self._children[node].items()]
         after = self._closure(reached)
         if len(self._known) > MOST_STATES:
             self._known.clear()

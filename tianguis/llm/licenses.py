@@ -96,7 +96,8 @@ class _Scanner:
     def _spans(self, matches: list[Chain], n_words: int) -> list[tuple[str, int, int, float]]:
         """The chains that cover enough of their template. Of overlapping ones, that with most words wins."""
         spans, taken = [], np.zeros(n_words, bool)
-        for chain in sorted(_chained(matches), key=lambda chain: (-chain.covered, self._lengths[chain.template], chain)):
+        chains = sorted(_chained(matches), key=lambda chain: (-chain.covered, self._lengths[chain.template], chain))
+        for chain in chains:
             coverage = chain.covered / self._lengths[chain.template]
             if coverage >= self._min_coverage and not taken[chain.start : chain.stop].any():
                 taken[chain.start : chain.stop] = True
@@ -114,7 +115,8 @@ class _Scanner:
             matches = [match for _, a, b in own for match in self._matches(tokens[a:b].tolist(), a - first)]
             named = [match for match in matches if self._templates[match.template].mention]
             mentions[doc] = [(self._templates[match.template].label, match.start) for match in named]
-            spans[doc] = self._spans([match for match in matches if not self._templates[match.template].mention], n_words[doc])
+            worded = [match for match in matches if not self._templates[match.template].mention]
+            spans[doc] = self._spans(worded, n_words[doc])
         return {"n_words": n_words, "mentions": mentions, "spans": spans}
 
 

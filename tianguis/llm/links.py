@@ -6,7 +6,7 @@ with the nodes and not with the pairs.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.components import connected_components
@@ -16,8 +16,12 @@ TILE = ["group", "low", "high"]
 TALLY_SCHEMA = "node long, leader long, n_links long"
 
 
+def _tile(other: Column) -> Column:
+    return F.struct("group", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+
+
 def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
-    """Add a ``block`` and its ``tiles`` (``group``, ``low``, ``high``) to rows of ``group``, ``node``, ``weight``, ``member``.
+    """Add a ``block`` and its ``tiles`` to rows of ``group``, ``node``, ``weight`` and ``member``.
 
     A light group is one block and one tile. A heavy one is cut into blocks of about ``block_weight``,
     and a tile holds two of them. Rows that are not members only have to meet members. Groups of one
@@ -35,10 +39,7 @@ def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
     members, others, draw = F.col("member_blocks"), F.col("other_blocks"), F.xxhash64("node", "group")
     block = F.when(F.col("light"), 0).when(member, F.pmod(draw, members)).otherwise(members + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(member & ~F.col("light"), members + others).otherwise(members) - 1)
-    tiles = F.transform(
-        partners, lambda other: F.struct("group", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
-    )
-    return sized.withColumn("block", block).select(*seats.columns, "block", tiles.alias("tiles"))
+    return sized.withColumn("block", block).select(*seats.columns, "block", F.transform(partners, _tile).alias("tiles"))
 
 
 class Tally:

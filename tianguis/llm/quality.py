@@ -12,11 +12,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tianguis.llm.arrays import changes, list_column, lists_of, owners, run_bounds, sigmoid, sorted_distinct, window_hashes
+from tianguis.llm.arrays import (
+    changes,
+    list_column,
+    lists_of,
+    owners,
+    run_bounds,
+    sigmoid,
+    sorted_distinct,
+    window_hashes,
+)
 from tianguis.llm.corpus import usable_labels
 from tianguis.llm.tasks import Batches, Columns, describe_texts, map_batches
 from tianguis.llm.texts import NOT_WHITE_SPACE, Texts, byte_class
@@ -30,7 +39,8 @@ BYTE_CLASSES = {
     "symbols": byte_class(lambda byte: byte in b"#$%&*+<=>[\\]^`{|}~"),
     "line_breaks": byte_class(lambda byte: byte == b"\n"),
 }
-STATISTICS = ("length", "word_length", *BYTE_CLASSES, "short_words", "echoes", "repeats", "top_word", "repeated_triples")
+WORD_SHARES = ("short_words", "echoes", "repeats", "top_word", "repeated_triples")
+STATISTICS = ("length", "word_length", *BYTE_CLASSES, *WORD_SHARES)
 
 # The least variance of a statistic, which keeps a constant one from making a covariance singular.
 VARIANCE_FLOOR = 1e-6
@@ -52,7 +62,8 @@ def _statistics(texts: Texts) -> Columns:
     in_one_text = doc[:-2] == doc[2:]
     triples = (doc[2:] << 40 | (window_hashes(words.codes.astype(np.uint64), 3) >> 24).view(np.int64))[in_one_text]
 
-    of_bytes = [np.diff(np.flatnonzero(texts.is_in(table)).searchsorted(texts.bounds)) for table in BYTE_CLASSES.values()]
+    places = (np.flatnonzero(texts.is_in(table)) for table in BYTE_CLASSES.values())
+    of_bytes = [np.diff(each.searchsorted(texts.bounds)) for each in places]
     of_words = [
         count(doc[(lengths >= 2) & (lengths <= 3)]),
         count(doc[~changes(words.codes, doc)]),
@@ -75,7 +86,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return describe_texts(docs.select("doc_id", "text"), _statistics, "statistics array<double>")
 
 
-def _table(rows) -> np.ndarray:
+def _table(rows: pa.RecordBatch) -> np.ndarray:
     return lists_of(rows["statistics"])[0].reshape(len(rows), -1)
 
 
@@ -125,17 +136,20 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, pooling: float = 0.6,
     """
     examples = statistics.join(usable_labels(labels).hint("merge"), "doc_id")
     sums = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, value in map_batches(examples, _moments, "cell int, value double").groupBy("cell").sum("value").take(sums.size):
+    cells = map_batches(examples, _moments, "cell int, value double").groupBy("cell").sum("value")
+    for cell, value in cells.take(sums.size):
         sums.flat[cell] = value
 
     counts = sums[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
-        return QualityModel(*(Gaussian.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), prior) for prior in priors))
+        mean, covariance = np.zeros(len(STATISTICS)), np.eye(len(STATISTICS))
+        return QualityModel(*(Gaussian.of(mean, covariance, prior) for prior in priors))
     means = sums[:, 0, 1:] / counts[:, None]
     own = sums[:, 1:, 1:] / counts[:, None, None] - means[:, :, None] * means[:, None, :]
     pooled = np.average(own, axis=0, weights=counts)
-    covariances = (1 - shrinkage) * ((1 - pooling) * own + pooling * pooled) + np.diag(shrinkage * np.diag(pooled) + VARIANCE_FLOOR)
+    mixed = (1 - pooling) * own + pooling * pooled
+    covariances = (1 - shrinkage) * mixed + np.diag(shrinkage * np.diag(pooled) + VARIANCE_FLOOR)
     return QualityModel(*map(Gaussian.of, means, covariances, priors))
 
 

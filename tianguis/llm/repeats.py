@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tianguis.llm.arrays import binary_column, bounds_of, changes, list_column, owners, portions, ranges, run_bounds
+from tianguis.llm.arrays import binary_column, bounds_of, changes, list_column, owners, portions, run_bounds
 from tianguis.llm.corpus import DOCUMENT_KEY, document_key
 from tianguis.llm.prefix_free import classify_windows, rolling_hashes
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions, whole_groups, with_whole_row

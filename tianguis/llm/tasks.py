@@ -21,7 +21,9 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields columns by name. They are cast to the schema."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
@@ -45,7 +47,9 @@ def text_portions(batches: Batches, column: str = "text") -> Iterator[tuple[pa.R
             yield rows, Texts.of(rows[column])
 
 
-def describe_texts(frame: DataFrame, function: Callable[[Texts], Columns], schema: str, column: str = "text") -> DataFrame:
+def describe_texts(
+    frame: DataFrame, function: Callable[[Texts], Columns], schema: str, column: str = "text"
+) -> DataFrame:
     """Replace a text column by the columns that ``function`` computes from it, one row for each."""
     carried = frame.drop(column).schema
 

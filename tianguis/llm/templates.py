@@ -84,7 +84,8 @@ class Templates:
         row = self.bounds.searchsorted(places, "right") - 1
         tokens = places[:, None] + np.arange(width)
         n_slots = self.is_slot[tokens].sum(axis=1)
-        useful = (places + width <= self.bounds[row + 1]) & (2 * n_slots <= width) & ((n_slots > 0) | (self.view == PLAIN))
+        useful = (places + width <= self.bounds[row + 1]) & (2 * n_slots <= width)
+        useful &= (n_slots > 0) | (self.view == PLAIN)
         places, row, tokens = places[useful], row[useful], tokens[useful]
         text_start = self.words_before[self.bounds[row]]
         return {

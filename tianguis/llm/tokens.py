@@ -25,7 +25,9 @@ LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Byte-level BPE spells each byte as its Latin-1 character, and the invisible ones as U+0100 onwards.
 INVISIBLE_BYTES = [value for value in range(256) if chr(value) == " " or not chr(value).isprintable()]
-BYTE_SPELLING = "".join(chr(256 + INVISIBLE_BYTES.index(value) if value in INVISIBLE_BYTES else value) for value in range(256))
+BYTE_SPELLING = "".join(
+    chr(256 + INVISIBLE_BYTES.index(value) if value in INVISIBLE_BYTES else value) for value in range(256)
+)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -115,5 +117,6 @@ class Encoder:
         if self._by_word:
             return self._encode_words(texts)
         spelt = [text.decode() for text in texts.split()]
-        ids = [np.array(each.ids, np.int32) for each in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        ids = [np.array(each.ids, np.int32) for each in encodings]
         return np.concatenate(ids), bounds_of([len(each) for each in ids])

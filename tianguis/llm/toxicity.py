@@ -63,8 +63,8 @@ class ToxicityModel:
 
     def lexicon(self) -> FuzzyLexicon:
         """Sure terms tolerate one edit from five letters on, and two from nine."""
-        tolerances = {term: (len(term) >= 5) + (len(term) >= 9) if weight > SURE_ABOVE else 0 for term, weight in self.terms.items()}
-        return FuzzyLexicon(tolerances)
+        sure = {term: (len(term) >= 5) + (len(term) >= 9) for term, weight in self.terms.items() if weight > SURE_ABOVE}
+        return FuzzyLexicon(dict.fromkeys(self.terms, 0) | sure)
 
 
 def _spelling(word: bytes) -> str:
@@ -163,7 +163,8 @@ def _word_counts(batches: Batches) -> Iterator[Columns]:
     for rows, texts in text_portions(batches):
         words = texts.with_plain_marks().words(WORD_BYTES)
         spellings = pa.array(map(_spelling, words.vocabulary.to_pylist()), pa.string()).dictionary_encode()
-        doc, word = np.divmod(sorted_distinct(owners(words.bounds) << 32 | spellings.indices.to_numpy()[words.codes]), 1 << 32)
+        uses = owners(words.bounds) << 32 | spellings.indices.to_numpy()[words.codes]
+        doc, word = np.divmod(sorted_distinct(uses), 1 << 32)
         cell = 4 * word + 2 * rows["calibrates"].to_numpy(zero_copy_only=False)[doc] + rows["label"].to_numpy()[doc]
         counts = np.bincount(cell, minlength=4 * len(spellings.dictionary)).reshape(-1, 2)
         used = np.flatnonzero(counts.any(axis=1))
@@ -197,7 +198,8 @@ def _learn_words(counts: DataFrame, start: ToxicityModel) -> ToxicityModel:
     model = replace(start, terms=learnt | dict(start.terms))
 
     ordinary = words.frame.where("n_clean >= 2 and n_clean > n_toxic").withColumn("text", F.col("word"))
-    alike = describe_texts(ordinary, partial(_resembling, lexicon=model.lexicon()), "resembles boolean").where("resembles")
+    resembling = partial(_resembling, lexicon=model.lexicon())
+    alike = describe_texts(ordinary, resembling, "resembles boolean").where("resembles")
     harmless = {row.word for row in alike.orderBy(F.desc("n_clean"), "word").take(MOST_TERMS)}
     return replace(model, harmless=start.harmless | harmless)
 
@@ -225,13 +227,15 @@ def fit_toxicity(
     """
     start = start or ToxicityModel()
     chosen = F.broadcast(bounded_sample(usable_labels(labels), max_examples))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text", F.col("text").alias("example"))
-    distinct = describe_texts(labelled, _families, "family long").groupBy("family", "label").agg(F.min("example").alias("text"))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").selectExpr("label", "text", "text as example")
+    families = describe_texts(labelled, _families, "family long").groupBy("family", "label")
+    distinct = families.agg(F.min("example").alias("text"))
     examples = stage(distinct.withColumn("calibrates", F.col("family") % 4 == 0)).frame
 
     schema = "word string, calibrates boolean, n_clean long, n_toxic long"
     counts = stage(map_batches(examples, _word_counts, schema)).frame
     trial = _Scorer(_learn_words(counts.where("not calibrates"), start))
     scored = describe_texts(examples.where("calibrates"), trial, SCORES_SCHEMA).orderBy("family", "label")
-    evidence, n_words, truth = np.array(scored.select("evidence", "n_words", "label").take(max_examples)).reshape(-1, 3).T
+    outcomes = scored.select("evidence", "n_words", "label").take(max_examples)
+    evidence, n_words, truth = np.array(outcomes).reshape(-1, 3).T
     return replace(_learn_words(counts, start), curve=_fit_curve(_curve_inputs(evidence, n_words), truth, start.curve))
