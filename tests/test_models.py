@@ -110,19 +110,33 @@ def test_recommendations_recover_hidden_activities_better_than_popularity(spark,
 
 def test_related_words_are_those_of_the_same_trade(spark):
     trades = {"460411": ["Farmacia", "Botica"], "720514": ["Tacos", "Taquería"], "810211": ["Estética"]}
-    names = [(f"La {word} Sol {n}", code) for code, words in trades.items() for word in words for n in range(24)]
-    names += [("Droguería", "460411")] * 8 + [("Remedios", "460411"), (None, "1"), ("Botica", None)]
-    rows = [shop(key, *name) for key, name in enumerate(names)]
-    terms = ["farmacia", "FARMACIA%20sol", "taquer%C3%ADa", "estetica", "zzz"]
+    names = [(f"{word} Sol", code) for code, words in trades.items() for word in words for _ in range(24)]
+    names += [("Droguería", "460411")] * 20 + [("Frmacia", "460411"), (None, "1"), ("Botica", None)]
+    rows = [shop(key, *name, raz_social=f"Owner {key}") for key, name in enumerate(names)]
+    rows += [shop(-key, f"Marcazul {'!' * key}", "460411", raz_social="One chain") for key in range(1, 200)]
+    terms = ["farmacia", "FARMACIA%20sol", "taquer%C3%ADa", "estetica", "zzz", "frmacia"]
     log = [call(key, 0, f"/get_actividades/1/1/{term}") for key, term in enumerate(terms)]
-    found = related_words(frame(spark, "establishments", rows * 5), frame(spark, "search_log", log * 2))
+    found = related_words(frame(spark, "establishments", rows * 5), frame(spark, "search_log", log * 2), k=2)
     assert tuples(found.drop("similarity")) == [
-        ("FARMACIA", 2, 1, "BOTICA", "460411", 24),
-        ("FARMACIA", 2, 2, "DROGUERIA", "460411", 8),
-        ("TAQUERIA", 1, 1, "TACOS", "720514", 24),
+        ("ESTETICA", 1, "no_other_word", None, None, "810211", None),
+        ("FARMACIA", 2, "ok", 1, "BOTICA", "460411", 24),
+        ("FARMACIA", 2, "ok", 2, "DROGUERIA", "460411", 20),
+        ("FRMACIA", 1, "ok", 1, "BOTICA", "460411", 24),
+        ("FRMACIA", 1, "ok", 2, "FARMACIA", "460411", 24),
+        ("SOL", 1, "ambiguous", 1, "BOTICA", "460411", 24),
+        ("SOL", 1, "ambiguous", 2, "FARMACIA", "460411", 24),
+        ("TAQUERIA", 1, "ok", 1, "TACOS", "720514", 24),
+        ("ZZZ", 1, "not_in_names", None, None, None, None),
     ]
 
 
+def test_known_synonyms_come_first(spark, large_tables):
+    tables = Tables(spark, large_tables)
+    first = dict(tuples(related_words(tables.directory, tables.log, k=1), "word", "related_word"))
+    assert (first["CAFE"], first["FARMACIA"]) == ("CAFETERIA", "BOTICA")
+    assert first["CAFFE"] in ("CAFE", "CAFETERIA") and first["TCOS"] in ("TACOS", "TAQUERIA", "ANTOJITOS")
+
+
 @pytest.mark.parametrize("per_state", [3, 4])
 def test_territories_are_balanced_and_do_not_interleave(spark, per_state):
     rng = random.Random(0)

@@ -6,6 +6,7 @@ polygons overlap, both are cut back to the line halfway between the areas' centr
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,17 +16,21 @@ from pyspark.sql import functions as F
 from tianguis.functions import fields
 from tianguis.functions.geometry import plane_distance
 from tianguis.functions.lambert import NATIONAL_PLANE, project_in_country
-from tianguis.operators.points import only_points
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.points import with_point
 from tianguis.operators.proximity import close_pairs
 from tianguis.operators.ranking import first_per_group
-from tianguis.operators.staging import lookup, ship_to_tasks, spread, stage
+from tianguis.operators.staging import Staged, ship_to_tasks, spread, stage
 from tianguis.plans.common import establishments
 from tianguis.sources.catalog import centroids, listed_codes
 
 SIDES = 16
 NORMALS = [(math.cos(2 * math.pi * side / SIDES), math.sin(2 * math.pi * side / SIDES)) for side in range(SIDES)]
 MARGIN_M = 100.0
-STRAY_M = 5000.0
+# A point this close to its code's busiest spot always belongs to the area. A farther one does unless it is
+# several times as far out as half of the code's points are.
+NEAR_M = 5000.0
+SPREADS = 3
 
 ship_to_tasks(__name__)
 
@@ -50,22 +55,32 @@ def _polygons(extents: pd.Series, neighbours: pd.Series) -> pd.Series:
 
 
 def _area_points(directory: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The points of each listed code: its establishments, and its centroids with a null id."""
-    businesses = only_points(establishments(directory, fields.postal_code(), "geometry"))
-    businesses = businesses.join(lookup(listed_codes(catalog).select("postal_code")), "postal_code")
+    """Every establishment, with or without a code and a point, and the centroids of each code with a null id."""
+    businesses = with_point(establishments(directory, fields.postal_code(), "geometry"))
     x, y = project_in_country(F.col("latitud"), F.col("longitud"))
     settlements = centroids(catalog).select("postal_code", x.alias("x"), y.alias("y")).dropna().distinct()
     return businesses.drop("geometry").unionByName(settlements, allowMissingColumns=True)
 
 
 def _hulls(points: DataFrame) -> DataFrame:
-    """Each code's centre and ``extents`` from it, over the points near its busiest spot (``x``, ``y``)."""
-    spots = points.groupBy("postal_code", *(F.floor(F.col(axis) / STRAY_M).alias(f"cell_{axis}") for axis in "xy")).agg(
+    """Each code's centre and ``extents`` from it, over the points within ``reach_m`` of its spot (``x``, ``y``)."""
+    spots = points.groupBy("postal_code", *(F.floor(F.col(axis) / NEAR_M).alias(f"cell_{axis}") for axis in "xy")).agg(
         F.count("*").alias("n"),
         F.count("estab_id").alias("n_businesses"),
         *(F.round(F.avg(axis)).alias(f"spot_{axis}") for axis in "xy"),
     )
     busiest = first_per_group(spots, ["postal_code"], [F.desc("n"), "n_businesses", "cell_x", "cell_y"])
+    busiest = stage(busiest.select("postal_code", "spot_x", "spot_y"))
+
+    # Distances are rounded up to powers of two, so their median takes a few counters per code.
+    distance = plane_distance(F.col("x") - F.col("spot_x"), F.col("y") - F.col("spot_y"))
+    median_m = F.pow(2, F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY octave)"))
+    reaches = (
+        join_lookup(points, busiest, ["postal_code"])
+        .withColumn("octave", F.ceil(F.log2(distance + 1)))
+        .groupBy("postal_code", "spot_x", "spot_y")
+        .agg(F.greatest(F.lit(NEAR_M), SPREADS * median_m).alias("reach_m"))
+    )
     # Codes may share a centroid, so each centre is moved by a metre in a direction of its own.
     centre_x, centre_y = F.round(F.avg("x")) + F.cos("postal_code"), F.round(F.avg("y")) + F.sin("postal_code")
     extents = (
@@ -73,9 +88,9 @@ def _hulls(points: DataFrame) -> DataFrame:
         for east, north in NORMALS
     )
     return (
-        points.join(lookup(busiest.select("postal_code", "spot_x", "spot_y")), "postal_code")
-        .where(plane_distance(F.col("x") - F.col("spot_x"), F.col("y") - F.col("spot_y")) <= STRAY_M)
-        .groupBy("postal_code", "spot_x", "spot_y")
+        join_lookup(points, stage(reaches), ["postal_code"])
+        .where(distance <= F.col("reach_m"))
+        .groupBy("postal_code", "spot_x", "spot_y", "reach_m")
         .agg(
             F.count("estab_id").alias("n_establishments"),
             centre_x.alias("centre_x"),
@@ -86,36 +101,73 @@ def _hulls(points: DataFrame) -> DataFrame:
     )
 
 
-def plane_outlines(directory: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One closed convex ``ring`` of (x, y) per listed postal code that can be placed. No two overlap.
-
-    ``n_establishments`` counts those that shaped it. One that lies over 5 km from the bulk of its
-    code is taken to be miscoded. A code without establishments gets a small ring at its centroid.
-    """
-    hulls = stage(_hulls(stage(_area_points(directory, catalog)).frame)).frame
+def _neighbours(hulls: Staged) -> DataFrame:
+    """For each code, the offsets to the centres of the hulls that overlap its own. The wider of two looks."""
     dx, dy = (F.col(f"b.centre_{axis}") - F.col(f"a.centre_{axis}") for axis in "xy")
     gaps = (
         dx * east + dy * north - F.col("a.extents")[side] - F.col("b.extents")[(side + SIDES // 2) % SIDES]
         for side, (east, north) in enumerate(NORMALS)
     )
     overlaps = (F.col("a.postal_code") != F.col("b.postal_code")) & (F.greatest(*gaps) < 0)
-    widest_m = (STRAY_M + MARGIN_M) / math.cos(math.pi / SIDES)
-    neighbours = (
-        close_pairs(spread(hulls, "postal_code"), hulls, 2 * widest_m)
-        .groupBy("a.postal_code")
-        .agg(F.sort_array(F.collect_list(F.when(overlaps, F.array(dx, dy)))).alias("neighbours"))
+    pairs = (
+        close_pairs(
+            spread(hulls.frame.where(F.col("reach_m") == reach_m), "postal_code"),
+            hulls.frame.where(F.col("reach_m") <= reach_m),
+            2 * (reach_m + MARGIN_M) / math.cos(math.pi / SIDES),
+        )
+        for reach_m in hulls.facts["reaches"] or [NEAR_M]
+    )
+    both_ways = F.array(
+        *(
+            F.struct(F.col(f"{end}.postal_code"), F.array(sign * dx, sign * dy).alias("offset"))
+            for end, sign in (("a", 1), ("b", -1))
+        )
     )
-    corners = F.pandas_udf(_polygons, "array<array<double>>")("extents", "neighbours")
+    offsets = stage(reduce(DataFrame.union, pairs)).frame.where(overlaps).select(F.inline(both_ways))
+    return offsets.groupBy("postal_code").agg(F.sort_array(F.collect_set("offset")).alias("neighbours"))
+
+
+def _rings(hulls: Staged) -> DataFrame:
+    corners = F.pandas_udf(_polygons, "array<array<double>>")("extents", F.coalesce("neighbours", F.array()))
     ring = F.transform(
         "corners", lambda at: F.struct((F.col("centre_x") + at[0]).alias("x"), (F.col("centre_y") + at[1]).alias("y"))
     )
     return (
-        spread(hulls.join(neighbours, "postal_code"), "centre_x")
+        spread(hulls.frame.join(_neighbours(hulls), "postal_code", "left"), "centre_x")
         .withColumn("corners", corners)
         .select("postal_code", "n_establishments", ring.alias("ring"))
     )
 
 
+def plane_outlines(directory: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One closed convex ``ring`` of (x, y) per postal code that has any point, ``listed`` or not. No two overlap.
+
+    Every establishment is counted once: in ``n_establishments`` if it shaped the ring, in ``n_strays`` if
+    it lies so far outside its code's own spread that it is taken to be miscoded, and in ``n_unplaced`` if
+    it has no point or no readable code. The latter are under a null code, which has no ring. A code
+    without establishments gets a small ring at its centroid.
+    """
+    points = stage(_area_points(directory, catalog)).frame
+    placed = F.col("postal_code").isNotNull() & F.col("x").isNotNull()
+    hulls = stage(_hulls(points.where(placed)), reaches=F.collect_set("reach_m"))
+    totals = points.groupBy("postal_code").agg(
+        F.count(F.when(placed, F.col("estab_id"))).alias("n_placed"), F.count_if(~placed).alias("n_unplaced")
+    )
+    shaping = F.coalesce("n_establishments", F.lit(0))
+    return (
+        totals.join(_rings(hulls), "postal_code", "left")
+        .join(listed_codes(catalog), "postal_code", "left")
+        .select(
+            "postal_code",
+            F.col("states").isNotNull().alias("listed"),
+            shaping.alias("n_establishments"),
+            (F.col("n_placed") - shaping).alias("n_strays"),
+            "n_unplaced",
+            "ring",
+        )
+    )
+
+
 def _area_km2(ring: Column) -> Column:
     def add_trapezoid(total: Column, at: Column) -> Column:
         start, end = ring[at - 1], ring[at]
@@ -132,6 +184,5 @@ def outlines(directory: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.format_string("%.8f %.8f", lon, lat)
 
     wkt = F.concat(F.lit("POLYGON (("), F.array_join(F.transform("ring", in_degrees), ", "), F.lit("))"))
-    return plane_outlines(directory, catalog).select(
-        "postal_code", "n_establishments", _area_km2(F.col("ring")).alias("area_km2"), wkt.alias("wkt")
-    )
+    shapes = {"area_km2": _area_km2(F.col("ring")), "wkt": wkt}
+    return plane_outlines(directory, catalog).withColumns(shapes).drop("ring")

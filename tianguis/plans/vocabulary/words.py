@@ -3,20 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.functions import fields
 from tianguis.functions.text import words
-from tianguis.operators.cosine import most_similar
 from tianguis.operators.edits import within_two_edits
-from tianguis.operators.ranking import commonest, commonest_count, first_per_group
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.ranking import commonest, commonest_count, first_per_group, top_k
 from tianguis.operators.staging import spread, stage
 from tianguis.plans.common import establishments, with_activity
 from tianguis.plans.search.log import search_calls
 
-# A word stands for a trade if this many names have it and this share of them are of one activity.
-MIN_TRADE_NAMES = 5
-MIN_TRADE_SHARE = 0.5
-
-# Uses of unknown activity that are added to each candidate, so that a rare word scores lower.
-DOUBTFUL_USES = 10
+# Users of unknown activity that are added to each candidate, so that a word that few use scores lower.
+DOUBTFUL_USERS = 30
 
 
 def _each_word(text: str) -> Column:
@@ -59,32 +56,63 @@ def spelling_suggestions(directory: DataFrame, log: DataFrame) -> DataFrame:
     return unknown.join(best, "word", "left").select("word", "n_searches", "suggestion", "n_edits")
 
 
-def related_words(directory: DataFrame, log: DataFrame, k: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """For each searched word that stands for a trade, up to ``k`` other words for the same trade.
+def _trades_of_words(directory: DataFrame) -> DataFrame:
+    """Each word with the activity that most of its users have, and their number there and overall.
 
-    Synonyms rarely share a name, but they are used by the same kinds of business. So a word is
-    described by its establishments per activity, and words are compared by the cosine of that.
-    Words that any trade uses, such as articles, and words too rare to tell are left out.
+    A user is an owner or, without one, a name. So a chain's brand counts once, however many outlets it has.
     """
-    uses = stage(_name_words(with_activity(directory), "codigo_act").groupBy("word", "codigo_act").count()).frame
-    trade_words = stage(
-        uses.groupBy("word")
+    user = F.coalesce(fields.owner(), fields.plain_name()).alias("user")
+    uses = with_activity(directory).select(_each_word("nom_estab"), "codigo_act", user).distinct()
+    return (
+        uses.groupBy("word", "codigo_act")
+        .count()
+        .groupBy("word")
         .agg(
-            F.sum("count").alias("n_establishments"),
             commonest("codigo_act", "count").alias("codigo_act"),
-            (F.max("count") / F.sum("count")).alias("share"),
+            F.max("count").alias("n_in_trade"),
+            F.sum("count").alias("n_users"),
         )
-        .where((F.col("n_establishments") >= MIN_TRADE_NAMES) & (F.col("share") >= MIN_TRADE_SHARE))
-    ).frame
-    searched = stage(_searched_words(log)).frame
-    profiles = uses.join(trade_words, "word", "left_semi").toDF("id", "feature", "weight")
-    offered = profiles.union(trade_words.select("word", F.lit("unknown"), F.lit(DOUBTFUL_USES)))
-    asked = profiles.join(searched.withColumnRenamed("word", "id"), "id", "left_semi")
+    )
+
+
+def related_words(directory: DataFrame, log: DataFrame, k: int = 5) -> DataFrame:
+    """Every searched word with up to ``k`` other words for its trade, or one row that says why there are none.
+
+    Synonyms rarely share a name, but the same kind of business uses them. So the words of each activity
+    are ranked once, by the share of their users that it has, and no two words are ever compared.
+    ``similarity`` is that share times the searched word's own. The ``status`` is 'ok'; 'ambiguous' if
+    most users of the searched word are in other trades; 'no_other_word'; or 'not_in_names'.
+    """
+    trades = stage(_trades_of_words(directory)).frame
+    candidates = trades.select(
+        "codigo_act",
+        F.col("word").alias("related_word"),
+        (F.col("n_in_trade") / (F.col("n_users") + DOUBTFUL_USERS)).alias("fit"),
+        "n_users",
+    )
+    best = F.sort_array(F.collect_list(F.struct("rank", "related_word", "fit", "n_users"))).alias("best")
+    leading = top_k(candidates, ["codigo_act"], [F.desc("fit"), "related_word"], k + 1).groupBy("codigo_act").agg(best)
+
+    meanings = trades.select("word", "codigo_act", (F.col("n_in_trade") / F.col("n_users")).alias("share"))
+    searched = stage(_searched_words(log).join(meanings, "word", "left")).frame
+    others = F.slice(F.filter("best", lambda other: other["related_word"] != F.col("word")), 1, k)
+    status = (
+        F.when(F.col("codigo_act").isNull(), "not_in_names")
+        .when(F.col("other").isNull(), "no_other_word")
+        .when(F.col("share") < 0.5, "ambiguous")
+        .otherwise("ok")
+    )
     return (
-        most_similar(asked, k, offered)
-        .where(F.col("similarity") >= min_similarity)
-        .withColumnsRenamed({"id": "word", "other_id": "related_word", "rank": "related_rank"})
-        .join(searched, "word")
-        .join(trade_words.withColumnRenamed("word", "related_word"), "related_word")
-        .select("word", "n_searches", "related_rank", "related_word", "similarity", "codigo_act", "n_establishments")
+        join_lookup(searched, stage(leading), ["codigo_act"], "left")
+        .select("*", F.posexplode_outer(others).alias("place", "other"))
+        .select(
+            "word",
+            "n_searches",
+            status.alias("status"),
+            (F.col("place") + 1).alias("related_rank"),
+            "other.related_word",
+            (F.col("share") * F.col("other.fit")).alias("similarity"),
+            "codigo_act",
+            "other.n_users",
+        )
     )
