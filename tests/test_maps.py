@@ -3,14 +3,17 @@ import json
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tests.builders import LAT, LON, X, Y, frame, settlement, shop
+from tests.builders import LAT, LON, X, Y, frame, settlement, shop, tuples
 from tests.compare import assert_same_rows, run_sql
 from tianguis.crosscheck import expand
 from tianguis.plans.maps import geojson, jobs, outlines
+from tianguis.sources.exports import current_export
+from tianguis.sources.tables import Tables
 
 
 def strict_json(text):
@@ -45,19 +48,19 @@ def test_geojson_export(spark, awkward_tables, tmp_path):
         }
         expected[row.request_id][repr(strict_json(row.feature))] += 1
 
-    documents = {key: strict_json(text) for key, (text,) in collections_in(tmp_path / "out").items()}
+    export = Path(current_export(spark, str(tmp_path / "out")))
+    documents = {key: strict_json(text) for key, (text,) in collections_in(export).items()}
     assert {document["type"] for document in documents.values()} == {"FeatureCollection"}
     assert {key: Counter(map(repr, document["features"])) for key, document in documents.items()} == expected
     assert Counter() in expected.values()
 
 
-def test_a_huge_collection_is_written_by_several_tasks(spark, tmp_path):
-    rows = [(1, key, json.dumps(key), 2) for key in range(300)] + [(2, 7, "7", 1)]
-    features = spark.createDataFrame(rows, "request_id long, estab_id long, feature string, copies long")
-    geojson.write_collections(spark.range(3).toDF("request_id"), features, str(tmp_path / "out"), features_per_file=50)
-    files = collections_in(tmp_path / "out")
-    assert len(files[1]) > 3 and len(files[2]) == 1
-    written = {key: sorted(strict_json("".join(texts))["features"]) for key, texts in files.items()}
+def test_a_collection_built_by_several_tasks_is_one_valid_file(spark, as_if_large, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxRecordsPerFile": "3"})
+    rows = [(1, key, json.dumps(key)) for key in range(300)] * 2 + [(2, 7, "7")]
+    features = spark.createDataFrame(rows, "request_id long, estab_id long, feature string")
+    geojson.write_collections(spark.range(3).toDF("request_id"), features, str(tmp_path / "out"))
+    written = {key: strict_json(text)["features"] for key, (text,) in collections_in(tmp_path / "out").items()}
     assert written == {0: [], 1: sorted([*range(300)] * 2), 2: [7]}
 
 
@@ -83,8 +86,13 @@ def neighbourhoods(spark):
 def test_outlines_hold_their_establishments_and_never_overlap(neighbourhoods):
     places, directory, catalog = neighbourhoods
     rows = outlines.plane_outlines(directory, catalog).collect()
-    assert {row.postal_code: row.n_establishments for row in rows} == {**dict.fromkeys(range(1, 26), 40), 90: 0, 91: 0}
-    rings = {row.postal_code: np.array([complex(*corner) for corner in row.ring]) for row in rows}
+    assert {row.postal_code: row[1:5] for row in rows} == {
+        **dict.fromkeys(range(2, 26), (True, 40, 0, 0)),
+        **dict.fromkeys((90, 91), (True, 0, 0, 0)),
+        **{1: (True, 40, 1, 0), 777: (False, 1, 0, 0), 1000: (False, 0, 0, 1), None: (False, 0, 0, 1)},
+    }
+    rings = {row.postal_code: np.array([complex(*corner) for corner in row.ring]) for row in rows if row.ring}
+    assert set(rings) == {*range(1, 26), 90, 91, 777}
     for ring in rings.values():
         assert ring[0] == ring[-1] and depths(ring, ring).min() > -1e-3
     for a, b in itertools.combinations(rings.values(), 2):
@@ -93,6 +101,23 @@ def test_outlines_hold_their_establishments_and_never_overlap(neighbourhoods):
     assert np.mean(inside) > 0.9
 
 
+def test_a_wide_rural_area_is_not_clipped_but_yields_to_a_town(spark):
+    farms = [(east, north) for east in range(0, 20_001, 2500) for north in range(0, 20_001, 2500)]
+    rows = [shop(key, postal="1", east=east, north=north) for key, (east, north) in enumerate(farms)]
+    rows += [shop(-1, postal="1", east=400_000), shop(-2, postal="2", east=19_000, north=19_000)]
+    found = outlines.plane_outlines(frame(spark, "establishments", rows), frame(spark, "postal_catalog", []))
+    rural, town = found.sort("postal_code").collect()
+    assert (rural.n_establishments, rural.n_strays) == (81, 1)
+    ring, town_ring = (np.array([complex(*corner) for corner in row.ring]) for row in (rural, town))
+    assert depths(ring, [complex(X, Y), complex(X + 20_000, Y), complex(X, Y + 20_000)]).min() > 0
+    assert depths(ring, town_ring).max(axis=1).min() < 1e-3
+
+
+def test_outlines_account_for_every_establishment(spark, small_tables):
+    counted = jobs.postal_area_outlines(spark, small_tables).selectExpr("sum(n_establishments + n_strays + n_unplaced)")
+    assert tuples(counted) == [(Tables(spark, small_tables).directory.select("estab_id").distinct().count(),)]
+
+
 def test_outlines_as_map_polygons(spark):
     directory = frame(spark, "establishments", [shop(1)])
     (row,) = outlines.outlines(directory, frame(spark, "postal_catalog", [settlement("01000")])).collect()

@@ -2,16 +2,18 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.builders import LAT, LON, frame, request, settlement, shop, tuples, write_tables
 from tianguis.operators.text_match import ACCENT_BLIND, LITERAL
-from tianguis.plans.maps.jobs import search_responses
+from tianguis.plans.maps.jobs import answer_search, export_match_geojson, search_responses
+from tianguis.plans.maps.responses import Responses
 from tianguis.plans.search import jobs, results
 from tianguis.plans.search.market import MarketSearch
 from tianguis.plans.search.requests import check_requests, single_request
-from tianguis.sources.exports import write_csv
+from tianguis.sources.exports import current_export, write_csv
 from tianguis.sources.tables import Tables
 
 CATALOG = [
@@ -149,11 +151,58 @@ def test_a_single_request_meets_the_catalogue_by_key(spark, town, capsys):
     assert "NestedLoop" not in capsys.readouterr().out
 
 
-def test_responses_are_valid_json_documents(spark, town, tmp_path):
-    returned = search_responses(spark, town, str(tmp_path / "out"))
-    lines = [line for file in (tmp_path / "out").glob("*.json") for line in file.read_text().splitlines()]
-    documents = {document["request_id"]: document for document in map(json.loads, lines)}
-    assert len(lines) == len(documents) == returned.count() == len(CASES)
+def exported_documents(spark, out):
+    files = Path(current_export(spark, str(out))).glob("part-*")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+@pytest.fixture(scope="module")
+def responses(spark, town):
+    return {row.request_id: row.asDict(recursive=True) for row in search_responses(spark, town).collect()}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_one_typed_search_gets_the_response_that_it_gets_in_a_batch(spark, town, responses, tmp_path, name):
+    expected = responses[NUMBERS[name]]
+    rows = answer_search(spark, town, *CASES[name][0], out=str(tmp_path)).collect()
+    assert exported_documents(spark, tmp_path) == [{**expected, "request_id": 0}]
+    assert {row.status for row in rows} == {expected["status"]}
+    assert [row.lat for row in rows if row.section == "search"] == [expected["origin_lat"]]
+    assert sorted(row.title for row in rows if row.section == "match") == [
+        each["title"] for each in expected["matches"]
+    ]
+
+
+def test_one_typed_search_takes_two_checkpoints(spark, town, monkeypatch):
+    frames, taken = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: taken.append(rows) or checkpoint(rows))
+    answer_search(spark, town).collect()
+    assert len(taken) == 2
+
+
+def test_documents_are_written_without_gathering_a_list(spark, town, capsys):
+    Responses(jobs.standing_search(spark, town)).fragments().explain()
+    assert "collect_" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [search_responses, export_match_geojson, jobs.marketing_contact_lists])
+def test_an_export_survives_a_stop_and_a_second_run(spark, town, tmp_path, stop_at_commit, job):
+    out = str(tmp_path)
+    n_rows, first = job(spark, town, out).count(), current_export(spark, out)
+    stop_at_commit(1)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        job(spark, town, out)
+    assert current_export(spark, out) == first
+    assert job(spark, town, out).count() == n_rows and current_export(spark, out) > first
+
+
+def test_responses_are_valid_json_documents(spark, town, responses, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    search_responses(spark, town, str(tmp_path))
+    lines = exported_documents(spark, tmp_path)
+    documents = {document["request_id"]: document for document in lines}
+    assert len(lines) == len(CASES) and documents == responses
 
     cafe = documents[NUMBERS["whole states vote"]]
     assert cafe["matches"][0] == {"lat": LAT, "lng": LON, "title": DIRECTORY[1]["nom_estab"], "label": "53000"}
@@ -167,7 +216,7 @@ def test_responses_are_valid_json_documents(spark, town, tmp_path):
 def test_contact_lists_are_written_as_csv(spark, awkward_tables, tmp_path):
     returned = jobs.marketing_contact_lists(spark, awkward_tables, str(tmp_path))
     written = []
-    for file in (tmp_path / "csv").glob("*.csv"):
+    for file in Path(current_export(spark, str(tmp_path))).glob("csv/*.csv"):
         with file.open(newline="") as lines:
             written += [tuple(row[name] for name in returned.columns) for row in csv.DictReader(lines)]
     as_text = [tuple("" if value is None else str(value) for value in row) for row in returned.collect()]

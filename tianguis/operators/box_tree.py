@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tianguis.functions.geometry import MAX_COORDINATE_M, box_gap, box_span, point_distance
 from tianguis.operators.joins import join_lookup, salted_join
 from tianguis.operators.ranking import top_k
-from tianguis.operators.staging import spread, stage
+from tianguis.operators.staging import Staged, spread, stage
 
 POINTS_PER_LEAF = 32
 # The lowest boxes are small, because everything in one that is reached gets compared.
@@ -118,7 +118,7 @@ class BoxTree:
                 .agg(F.sum("n").alias("n"), *self._bounds(_BOX, _BOX))
                 .withColumn("parent", F.expr(f"box div {fanout}"))
             )
-            self._levels.insert(0, level.broadcast_if_small())
+            self._levels.insert(0, level)
             below = level.frame
 
     def count_within(self, radius_m: float) -> DataFrame:
@@ -133,14 +133,14 @@ class BoxTree:
         all_inside = box_span(_PARTY, _BOX) <= radius_m
         counted = []
         for level in self._levels:
-            met = visits.join(level, [*self._keys, "parent"]).where(box_gap(_PARTY, _BOX) <= radius_m)
+            met = self._meet(visits, level).where(box_gap(_PARTY, _BOX) <= radius_m)
             counted.append(met.where(all_inside).withColumn("point", F.explode("askers")).select(*asker, "n"))
             visits = self._enter(met.where(~all_inside)).select(*visits.columns)
 
         # A leaf on the party's rim may still be wholly inside one point's circle. It then has no "other".
         on_rim = box_span(_POINT, _BOX) > radius_m
         counted.append(
-            self._meet_leaves(visits)
+            self._meet(visits, self._packed.derive(self._leaves))
             .where(box_gap(_PARTY, _BOX) <= radius_m)
             .withColumn("point", F.explode("askers"))
             .where(box_gap(_POINT, _BOX) <= radius_m)
@@ -168,7 +168,7 @@ class BoxTree:
         visits = _at_root(self._parties_with_limits(k, within_m, F.lit(True) if among is None else among))
         for level in self._levels:
             tightened = (
-                visits.join(level, [*self._keys, "parent"])
+                self._meet(visits, level)
                 .where(could_matter & serves_some)
                 .withColumn("corner", F.when(serves_all, _limit(box_span(_PARTY, _BOX), F.col("high.id"))))
                 .withColumn("limit", F.least("limit", F.nth_value("corner", k).over(all_met)))
@@ -177,7 +177,7 @@ class BoxTree:
 
         distance = point_distance("point", "other")
         others = (
-            self._meet_leaves(visits)
+            self._meet(visits, self._packed.derive(self._leaves))
             .where(could_matter & serves_some)
             .withColumn("point", F.explode("askers"))
             .withColumn("limit", F.least("limit", "point.limit"))
@@ -252,9 +252,9 @@ class BoxTree:
             )
         )
 
-    def _meet_leaves(self, visits: DataFrame) -> DataFrame:
-        """Each visit with the leaves of its box. Many parties may have come to the same few boxes."""
+    def _meet(self, visits: DataFrame, children: Staged) -> DataFrame:
+        """Each visit with the boxes or leaves inside its box. Many parties may have come to the same few boxes."""
         on = [*self._keys, "parent"]
-        if self._packed.is_small():
-            return visits.join(F.broadcast(self._leaves), on)
-        return salted_join(stage(visits).frame, self._leaves, on, rows_per_key=VISITS_PER_KEY)
+        if children.is_small():
+            return visits.join(F.broadcast(children.frame), on)
+        return salted_join(stage(visits).frame, children.frame, on, rows_per_key=VISITS_PER_KEY)

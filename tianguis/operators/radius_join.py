@@ -81,12 +81,11 @@ def places_in_circles(circles: DataFrame, places: DataFrame, grids: Collection[i
     """Every pair of a circle and a place inside it, with their ``distance_km``.
 
     ``circles`` has a unit vector ``centre`` and a ``radius_km``; ``places`` has a unit vector
-    ``place``. Other columns pass through. Use this when the places are the smaller side, as a
-    postal catalogue is. If all radii are alike, ``grids`` can be narrowed with :func:`grid_for`.
+    ``place``. Other columns pass through. Use this when the places are a table that does not grow,
+    as a postal catalogue is; Spark broadcasts it if its files are small. If all radii are alike,
+    ``grids`` can be narrowed with :func:`grid_for`.
     """
-    staged = stage(places)
-    index = staged.broadcast_if_small(_place_cells(staged.frame, grids), growth=len(grids))
-    return _inside(_circle_cells(circles, grids).join(index, "_cell"))
+    return _inside(_circle_cells(circles, grids).join(_place_cells(places, grids), "_cell"))
 
 
 def circles_over_places(circles: DataFrame, places: DataFrame, on: Collection[str] = ()) -> DataFrame:

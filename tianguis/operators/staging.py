@@ -2,6 +2,7 @@
 
 import atexit
 import json
+import math
 import shutil
 import sys
 import tempfile
@@ -60,6 +61,10 @@ class Staged:
         limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
         return self.n_bytes * growth < int(limit)
 
+    def derive(self, frame: DataFrame, growth: float = 1) -> "Staged":
+        """A frame that needs no measuring, because it is at most ``growth`` times the size of these rows."""
+        return Staged(frame, math.ceil(self.n_rows * growth), math.ceil(self.n_bytes * growth), {})
+
     def broadcast_if_small(self, derived: DataFrame | None = None, growth: float = 1) -> DataFrame:
         """The rows as the lookup side of a join: broadcast if they are small.
 

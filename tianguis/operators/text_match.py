@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import fold
-from tianguis.operators.joins import join_lookup
-from tianguis.operators.staging import stage, with_computed
+from tianguis.operators.joins import salted_join
+from tianguis.operators.staging import Staged, stage, with_computed
+
+# The set of anchors that screens substrings has at most this many words of 64 bits.
+MOST_SCREEN_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,36 @@ def with_substrings(frame: DataFrame, text: str, widths: Collection[int], name:
     )
 
 
+def _substring_hashes(texts: DataFrame, text: str, anchors: Staged) -> DataFrame:
+    windows = _with_windows(with_computed(texts, _bytes=F.col(text).cast("binary")), "_bytes", anchors.facts["widths"])
+    return windows.withColumn("_anchor", F.hash(_window("_bytes"))).drop("_bytes")
+
+
+def _screened(substrings: DataFrame, anchors: Staged) -> DataFrame:
+    """Drop most substrings that are no anchor, by a bit set that stays small however many anchors there are."""
+    word = F.pmod(F.shiftright("_anchor", 6), F.lit(min(MOST_SCREEN_WORDS, 4 * anchors.n_rows + 1))).alias("_word")
+    bit = F.expr("shiftleft(1L, _anchor & 63)")
+    bits = anchors.frame.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = substrings.select("*", word).join(F.broadcast(bits), "_word")
+    return probed.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*substrings.columns)
+
+
+def _confirmed(candidates: DataFrame, text: str) -> DataFrame:
+    """Only the first occurrence counts, so a text meets a term once without any regrouping."""
+    literal = F.col("_literal")
+    first_at = F.octet_length(F.left(text, F.position(literal, text) - 1)) + 1
+    first = candidates.where(F.col(text).contains(literal) & (F.col("_at") == first_at))
+    return first.where(F.col("_pattern").isNull() | F.rlike(text, "_pattern"))
+
+
 def texts_containing(texts: DataFrame, text: str, needles: DataFrame, rule: MatchRule) -> DataFrame:
     """Each row of ``texts`` once for every different ``needle`` that its ``text`` contains.
 
     Both columns are already normalized by the rule. Anchors are hashes of UTF-8 bytes: cutting
     bytes and probing integers is about ten times as fast as doing either with characters.
+
+    While the terms fit a broadcast, the substrings never leave the task that cuts them. Beyond that,
+    each different text is matched once, and only the substrings that pass a screen are shuffled.
     """
     needle, literal = F.col("needle"), F.col("_literal")
     n_bytes = F.octet_length(literal)
@@ -92,13 +120,11 @@ def texts_containing(texts: DataFrame, text: str, needles: DataFrame, rule: Matc
     )
     if anchors.n_rows == 1:
         texts = texts.where(F.col(text).contains(anchors.facts["some_literal"]))
-    windows = _with_windows(with_computed(texts, _bytes=F.col(text).cast("binary")), "_bytes", anchors.facts["widths"])
-
-    # Only the first occurrence counts, so a text meets a term once without any regrouping.
-    first_at = F.octet_length(F.left(text, F.position(literal, text) - 1)) + 1
-    return (
-        join_lookup(windows.withColumn("_anchor", F.hash(_window("_bytes"))), anchors, ["_anchor", "_width"])
-        .where(F.col(text).contains(literal) & (F.col("_at") == first_at))
-        .where(F.col("_pattern").isNull() | F.rlike(text, "_pattern"))
-        .select(*texts.columns, needle)
-    )
+    on = ["_anchor", "_width"]
+    if anchors.is_small():
+        candidates = _substring_hashes(texts, text, anchors).join(F.broadcast(anchors.frame), on)
+        return _confirmed(candidates, text).select(*texts.columns, needle)
+
+    substrings = stage(_screened(_substring_hashes(texts.select(text).distinct(), text, anchors), anchors)).frame
+    found = _confirmed(salted_join(substrings, anchors.frame, on), text).select(text, needle)
+    return salted_join(texts, found, [text]).select(*texts.columns, needle)

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.points import with_degrees, with_point
-from tianguis.operators.staging import stage, task_count, with_computed
+from tianguis.operators.staging import stage, with_computed
 from tianguis.plans.search.market import MarketSearch
 from tianguis.plans.search.requests import accepted
+from tianguis.sources.documents import write_document_files
 from tianguis.sources.exports import KEEP_NULLS
 
-FEATURES_PER_FILE = 1_000_000
-
 _COLLECTION_START = '{"type":"FeatureCollection","features":['
 _COLLECTION_END = "]}"
 _READ_BACK = "geometry struct<coordinates: array<double>>, properties struct<CVEGEO: string, nom_estab: string>"
@@ -20,12 +19,8 @@ def _finite(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name)).alias(name)
 
 
-def _each_copy(features: DataFrame) -> DataFrame:
-    return features.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-
-
 def match_features(search: MarketSearch) -> DataFrame:
-    """The JSON ``feature`` of each request's matches, once per establishment with its ``copies``."""
+    """The JSON ``feature`` of each request's matches, copies included."""
     point = F.struct(F.lit("Point").alias("type"), F.array("geom_lon", "geom_lat").alias("coordinates"))
     # The property names are those that the shaded map layer binds to.
     properties = F.struct(
@@ -43,49 +38,16 @@ def match_features(search: MarketSearch) -> DataFrame:
         properties.alias("properties"),
         F.when(F.col("x").isNotNull(), point).alias("geometry"),
     )
-    return (
-        with_degrees(with_point(search.hits().where(F.col("role") == "match")))
-        .groupBy("request_id", "estab_id", F.to_json(feature, KEEP_NULLS).alias("feature"))
-        .agg(F.count("*").alias("copies"))
-    )
-
+    located = with_degrees(with_point(search.hits().where(F.col("role") == "match")))
+    return located.select("request_id", "estab_id", F.to_json(feature, KEEP_NULLS).alias("feature"))
 
-def write_collections(
-    requests: DataFrame, features: DataFrame, path: str, features_per_file: int = FEATURES_PER_FILE
-) -> None:
-    """Write one FeatureCollection per request, empty if need be, into the folder ``request_id=<id>``.
 
-    A document is streamed line by line and never held in memory. It is one file, unless it has
-    more than ``features_per_file`` features. Then several tasks write it, and it is the folder's
-    files one after the other in name order.
-    """
-    sizes = features.groupBy("request_id").agg(
-        F.min("estab_id").alias("first_id"), F.ceil(F.sum("copies") / features_per_file).alias("n_files")
-    )
-    documents = stage(requests.select("request_id").join(sizes, "request_id", "left").fillna(1, ["n_files"]))
-
-    is_first = F.col("estab_id") == F.col("first_id")
-    body = (
-        _each_copy(features.join(documents.broadcast_if_small(), "request_id"))
-        .withColumn("opens", is_first & (F.col("copy") == 1))
-        .select(
-            "request_id",
-            F.when(is_first, 0).otherwise(F.pmod(F.xxhash64("estab_id"), F.col("n_files"))).alias("file"),
-            F.when(F.col("opens"), 1).otherwise(2).alias("section"),
-            F.when(F.col("opens"), F.col("feature")).otherwise(F.concat(F.lit(","), "feature")).alias("line"),
-        )
-    )
-    starts = documents.frame.select("request_id", F.lit(0), F.lit(0), F.lit(_COLLECTION_START))
-    ends = documents.frame.select("request_id", F.col("n_files") - 1, F.lit(3), F.lit(_COLLECTION_END))
-    (
-        body.union(starts)
-        .union(ends)
-        .repartitionByRange(task_count(features.sparkSession), "request_id", "file")
-        .sortWithinPartitions("request_id", "file", "section", "line")
-        .select("request_id", "line")
-        .write.partitionBy("request_id")
-        .text(path)
-    )
+def write_collections(requests: DataFrame, features: DataFrame, path: str) -> None:
+    """Write one FeatureCollection per request, however large or empty, as the one file of ``request_id=<id>``."""
+    body = features.selectExpr("request_id", "1 AS section", "estab_id AS item", "feature AS text")
+    around = F.create_map(F.lit(0), F.lit(_COLLECTION_START), F.lit(2), F.lit(_COLLECTION_END))
+    frames = requests.select("request_id", F.explode(around).alias("section", "text"))
+    write_document_files(body.unionByName(frames, allowMissingColumns=True), path)
 
 
 def export_matches(search: MarketSearch, path: str) -> DataFrame:
@@ -93,7 +55,7 @@ def export_matches(search: MarketSearch, path: str) -> DataFrame:
     features = stage(match_features(search)).frame
     write_collections(accepted(search.requests), features, path)
     parsed = with_computed(features, parsed=F.from_json("feature", _READ_BACK))
-    return _each_copy(parsed).select(
+    return parsed.select(
         "request_id",
         "estab_id",
         F.col("parsed.properties.CVEGEO").alias("clee"),

@@ -7,8 +7,10 @@ from tianguis.functions.lambert import WGS84_SRID
 from tianguis.operators import points
 from tianguis.operators.staging import fresh_folder
 from tianguis.plans.maps import geojson, grids, layers, outlines
+from tianguis.plans.maps.responses import Responses, response_pages
 from tianguis.plans.search.jobs import checked_requests, standing_search
-from tianguis.sources.exports import read_json_lines, write_json_lines
+from tianguis.plans.search.single import SingleSearch
+from tianguis.sources.exports import new_export
 from tianguis.sources.published import publish
 from tianguis.sources.tables import Tables
 
@@ -49,21 +51,43 @@ def choropleth_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_responses(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the complete JSON response to every request, and return the documents as read back."""
-    out = out or fresh_folder(spark, "responses")
-    responses = layers.responses(standing_search(spark, data_dir))
-    write_json_lines(responses, out)
-    return read_json_lines(spark, out, responses.schema)
+    """Export the complete JSON response to every request, and return the responses as rows."""
+    responses = Responses(standing_search(spark, data_dir))
+    with new_export(spark, out or fresh_folder(spark, "responses")) as path:
+        responses.write(path)
+    return responses.nested()
+
+
+def answer_search(
+    spark: SparkSession,
+    data_dir: str,
+    postal_code: str = "01000",
+    radius: str = "10",
+    term: str = "cafe",
+    directory: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Answer one typed search in full: export its JSON response, and return every part of it as rows.
+
+    Parameters that cannot be read give a status, never an error.
+    """
+    tables = Tables(spark, data_dir, directory)
+    search = SingleSearch(tables.directory, tables.catalog, postal_code, radius, term)
+    response = Responses(search)
+    with new_export(spark, out or fresh_folder(spark, "response")) as path:
+        response.write(path)
+    return response.flat().drop("request_id").select(F.lit(search.status).alias("status"), "*")
 
 
 def search_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the marker lists of each response into pages of 100, for searches too large for one document."""
-    return layers.response_pages(standing_search(spark, data_dir))
+    return response_pages(standing_search(spark, data_dir))
 
 
 def export_match_geojson(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the matches of each search as a GeoJSON FeatureCollection, and return the features."""
-    return geojson.export_matches(standing_search(spark, data_dir), out or fresh_folder(spark, "geojson"))
+    """Export the matches of each search as a GeoJSON FeatureCollection, and return the features."""
+    with new_export(spark, out or fresh_folder(spark, "geojson")) as path:
+        return geojson.export_matches(standing_search(spark, data_dir), path)
 
 
 def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:

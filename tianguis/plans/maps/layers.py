@@ -1,21 +1,18 @@
-"""The layers of each search's map, as tables, and the response document that bundles them."""
+"""The layers of each search's map, as tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import mapped
-from tianguis.operators.ranking import with_running_total
 from tianguis.plans.common import POSTAL_CIRCLE_KM
 from tianguis.plans.search.market import COUNTS, MarketSearch, role_counts
-from tianguis.plans.search.requests import accepted, catalog_rows, request_catchments
+from tianguis.plans.search.requests import accepted, request_catchments
+from tianguis.plans.search.single import SingleSearch
 
 # How each marker layer is drawn.
 MARKER_COLORS = {"match": "blue", "competitor": "red", "postal": "yellow", "origin": "green"}
 MARKER_ICONS = {"match": "star", "competitor": "warning-sign", "origin": "info-sign"}
 
-# The marker layers of a response, and what the document calls them.
-RESPONSE_LISTS = {"match": "matches", "competitor": "competitors", "postal": "postal_markers"}
-
 
 def _markers(rows: DataFrame, layer: Column, lat: str, lon: str, title: Column, label: Column) -> DataFrame:
     return rows.select(
@@ -30,7 +27,7 @@ def _markers(rows: DataFrame, layer: Column, lat: str, lon: str, title: Column,
     )
 
 
-def business_markers(search: MarketSearch) -> DataFrame:
+def business_markers(search: MarketSearch | SingleSearch) -> DataFrame:
     """A marker per match and competitor, at its stored degrees and not at its reprojected geometry."""
     return _markers(search.hits(), F.col("role"), "latitud", "longitud", F.col("nom_estab"), F.col("cod_postal"))
 
@@ -41,16 +38,20 @@ def postal_markers(catchment: DataFrame) -> DataFrame:
     return _markers(catchment, F.lit("postal"), "latitud", "longitud", caption, caption)
 
 
+def origin_title() -> Column:
+    """The caption of a request's centre, with the code as it was typed."""
+    return F.concat(F.lit("C.P. "), "codigo_postal")
+
+
 def origin_markers(checked: DataFrame) -> DataFrame:
-    """A marker at the centre of each accepted request, titled with the code as it was typed."""
-    title = F.concat(F.lit("C.P. "), "codigo_postal")
-    return _markers(accepted(checked), F.lit("origin"), "origin_lat", "origin_lon", title, F.lit(None).cast("string"))
+    """A marker at the centre of each accepted request."""
+    no_label = F.lit(None).cast("string")
+    return _markers(accepted(checked), F.lit("origin"), "origin_lat", "origin_lon", origin_title(), no_label)
 
 
 def markers(search: MarketSearch) -> DataFrame:
     """All four marker layers of every request."""
-    catchment = request_catchments(search.requests, search.catalog)
-    return business_markers(search).union(postal_markers(catchment)).union(origin_markers(search.requests))
+    return business_markers(search).union(postal_markers(search.catchment())).union(origin_markers(search.requests))
 
 
 def search_circles(checked: DataFrame) -> DataFrame:
@@ -85,63 +86,10 @@ def choropleth(search: MarketSearch) -> DataFrame:
     area = ["request_id", "postal_code"]
     lowest = F.min(F.struct("latitud", "longitud"))
     return (
-        request_catchments(search.requests, search.catalog)
+        search.catchment()
         .where(F.col("postal_code").isNotNull())
         .groupBy(*area)
         .agg(lowest["latitud"].alias("lat"), lowest["longitud"].alias("lon"))
         .join(search.establishments("postal_code", "role").groupBy(*area).agg(*role_counts()), area, "left")
         .fillna(0, COUNTS)
     )
-
-
-def _list_entry() -> Column:
-    return F.struct("lat", F.col("lon").alias("lng"), "title", "label")
-
-
-def responses(search: MarketSearch) -> DataFrame:
-    """One row per request, failed ones too, with its status, origin, catalogue rows and marker lists.
-
-    A response is one row, so it suits what a browser can draw. For searches that find millions of
-    businesses use :func:`response_pages`.
-    """
-    marker = _list_entry()
-    by_layer = [
-        F.collect_list(F.when(F.col("layer") == layer, marker)).alias(name) for layer, name in RESPONSE_LISTS.items()
-    ]
-    marker_lists = markers(search).groupBy("request_id").agg(*by_layer)
-
-    entry = F.struct("postal_code", F.col("latitud").alias("lat"), F.col("longitud").alias("lng"), "state")
-    own_rows = (
-        catalog_rows(search.requests, search.catalog)
-        .groupBy("request_id")
-        .agg(F.collect_list(entry).alias("catalog_rows"))
-    )
-    lists = {name: F.coalesce(F.sort_array(name), F.array()) for name in ("catalog_rows", *RESPONSE_LISTS.values())}
-    return (
-        search.outcomes()
-        .select("request_id", "status", "radio", "origin_lat", "origin_lon")
-        .join(own_rows, "request_id", "left")
-        .join(marker_lists.hint("merge"), "request_id", "left")
-        .withColumns(lists)
-    )
-
-
-def response_pages(search: MarketSearch, page_size: int = 100) -> DataFrame:
-    """The sorted marker lists of :func:`responses`, cut into pages from 1, so that no row outgrows a page."""
-    listing = ["request_id", "layer"]
-    counted = (
-        markers(search)
-        .where(F.col("layer").isin(*RESPONSE_LISTS))
-        .groupBy(*listing, _list_entry().alias("marker"))
-        .count()
-    )
-    # The copies of a marker fill the places after "before" up to "last", and may run over several pages.
-    last, before, page = F.col("last"), F.col("last") - F.col("count"), F.col("page")
-    on_page = F.least(last, page * page_size) - F.greatest(before, (page - 1) * page_size)
-    entries = F.flatten(F.collect_list(F.array_repeat("marker", on_page.cast("int"))))
-    return (
-        with_running_total(counted, listing, ["marker"], F.col("count"), "last")
-        .withColumn("page", F.explode(F.sequence(F.floor(before / page_size) + 1, F.ceil(last / page_size))))
-        .groupBy(*listing, "page")
-        .agg(F.sort_array(entries).alias("markers"))
-    )

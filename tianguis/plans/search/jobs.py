@@ -1,4 +1,7 @@
-"""Search jobs. Each takes a session and a folder of tables; ``out`` says where results are written."""
+"""Search jobs. Each takes a session and a folder of tables; ``out`` says where results are written.
+
+``directory`` names another folder to take the directory from, such as the ``out`` of a job that keeps it current.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +10,13 @@ from tianguis.operators.staging import fresh_folder, stage
 from tianguis.operators.text_match import ACCENT_BLIND, LITERAL
 from tianguis.plans.search import log, requests, results
 from tianguis.plans.search.market import MarketSearch
-from tianguis.sources.exports import write_csv
-from tianguis.sources.published import publish
+from tianguis.sources.exports import new_export, write_csv
 from tianguis.sources.tables import Tables
 
 
-def standing_search(spark: SparkSession, data_dir: str, **options) -> MarketSearch:
+def standing_search(spark: SparkSession, data_dir: str, directory: str | None = None, **options) -> MarketSearch:
     """The search for the folder's table of requests."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, directory)
     return MarketSearch(tables.requests, tables.catalog, tables.directory, **options)
 
 
@@ -57,24 +59,34 @@ def dominant_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing_search(spark, data_dir).outcomes().select("request_id", "status", "winner", "votes")
 
 
-def market_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_search(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Find the matching businesses and their competitors for a whole table of requests."""
-    return results.listing(standing_search(spark, data_dir))
+    return results.listing(standing_search(spark, data_dir, directory))
 
 
 def find_businesses(
-    spark: SparkSession, data_dir: str, postal_code: str = "01000", radius: str = "10", term: str = "cafe"
+    spark: SparkSession,
+    data_dir: str,
+    postal_code: str = "01000",
+    radius: str = "10",
+    term: str = "cafe",
+    directory: str | None = None,
 ) -> DataFrame:
     """Find the businesses near one postal code whose name and activity fit a term."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, directory)
     return results.find(tables.directory, tables.catalog, postal_code, radius, term, "match")
 
 
 def find_competitors(
-    spark: SparkSession, data_dir: str, postal_code: str = "01000", radius: str = "10", term: str = "cafe"
+    spark: SparkSession,
+    data_dir: str,
+    postal_code: str = "01000",
+    radius: str = "10",
+    term: str = "cafe",
+    directory: str | None = None,
 ) -> DataFrame:
     """Find the businesses near one postal code that do what a term means under another name."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, directory)
     return results.find(tables.directory, tables.catalog, postal_code, radius, term, "competitor")
 
 
@@ -119,9 +131,10 @@ def leisure_places_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_contact_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export a mailing list without repeats for each search, as a table and as CSV."""
-    out = out or fresh_folder(spark, "contacts")
-    contacts = publish(results.contact_lists(standing_search(spark, data_dir)), f"{out}/table")
-    write_csv(contacts.sortWithinPartitions("request_id", "email"), f"{out}/csv")
+    with new_export(spark, out or fresh_folder(spark, "contacts")) as path:
+        results.contact_lists(standing_search(spark, data_dir)).write.parquet(f"{path}/table")
+        contacts = spark.read.parquet(f"{path}/table")
+        write_csv(contacts.sortWithinPartitions("request_id", "email"), f"{path}/csv")
     return contacts
 
 

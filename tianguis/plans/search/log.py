@@ -7,7 +7,7 @@ from tianguis.functions.sketches import distinct_sketch, estimate_union
 from tianguis.functions.text import mapped, percent_decode
 from tianguis.operators.joins import join_lookup
 from tianguis.operators.staging import Staged, stage, with_computed
-from tianguis.plans.search.market import COUNTS, MarketSearch
+from tianguis.plans.search.market import COUNTS, CountSource, MarketSearch
 from tianguis.plans.search.requests import TYPED_COLUMNS
 
 # The site's addresses. A search is followed by the postal code, the radius and the term.
@@ -36,13 +36,15 @@ def search_calls(log: DataFrame, *extra: Column) -> DataFrame:
     return parse_calls(log, *extra).where(F.col("route") == "search")
 
 
-def answer_calls(calls: Staged, catalog: DataFrame, directory: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def answer_calls(
+    calls: Staged, catalog: DataFrame, directory: DataFrame, counts_of: CountSource | None = None
+) -> DataFrame:
     """Add the outcome and size of its answer to each search call. Equal searches are answered once.
 
-    ``counts`` are the directory's term counts for these calls, if they are already known.
+    ``counts_of`` supplies the directory's term counts, if they are kept somewhere.
     """
     search = MarketSearch(calls.frame.select(*TYPED_COLUMNS).distinct(), catalog, directory)
-    answers = search.sizes(counts=counts).select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
+    answers = search.sizes(counts_of=counts_of).select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
     return join_lookup(calls.frame, stage(answers), TYPED_COLUMNS)
 
 

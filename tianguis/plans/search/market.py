@@ -12,6 +12,7 @@ catchment per centre and radius, one pass over the names for all terms, and one
 set of states. Neither scan shuffles the directory as long as the requests fit a broadcast.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from tianguis.functions import fields
 from tianguis.operators.joins import join_lookup
 from tianguis.operators.ranking import commonest
-from tianguis.operators.staging import Staged, lookup, spread, stage, with_computed
+from tianguis.operators.staging import Staged, spread, stage, with_computed
 from tianguis.operators.text_match import WILDCARD, MatchRule, matches, with_substrings
 from tianguis.plans.search.names import ANY_NAME, and_any_name, in_states, name_matches, searchable, term_counts
-from tianguis.plans.search.requests import accepted, catchments, check_requests
+from tianguis.plans.search.requests import accepted, catchments, check_requests, request_catchments
 
 # Requests share a catchment if they are equal in AREA, a vote if equal in POLL, and the counts of a
 # postal code if equal in SOUGHT. A needle is a term in the form in which it is compared.
@@ -33,6 +34,9 @@ SOUGHT = ["winner", "needle"]
 
 COUNTS = ["n_matches", "n_competitors"]
 
+# From the pairs of a needle and a state (cve_ent) that are asked for, to their term counts.
+CountSource = Callable[[DataFrame], DataFrame]
+
 
 def role_counts() -> list[Column]:
     """Aggregates that count the rows of each role."""
@@ -60,15 +64,18 @@ class MarketSearch:
         self._rule = rule
         self._copies_vote = copies_vote
 
-    @cached_property
+    @property
     def requests(self) -> DataFrame:
         """Every request, checked, with its term normalized as ``needle``."""
-        checked = check_requests(self._typed_requests, self.catalog)
-        return stage(checked.withColumn("needle", self._rule.normalize("term"))).frame
+        return self._requests.frame
+
+    def catchment(self) -> DataFrame:
+        """The catalogue rows within the radius of each request."""
+        return request_catchments(self.requests, self.catalog)
 
     def votes(self) -> DataFrame:
         """Each accepted request with the ``votes`` for every ``codigo_act`` that got any."""
-        return self._located().join(self._ballots(self._state_votes()), POLL)
+        return join_lookup(self._located, stage(self._ballots(self._state_votes())), POLL)
 
     def outcomes(self) -> DataFrame:
         """Every request with its ``winner`` and ``votes``; the status is 'no_match' if nobody voted."""
@@ -101,26 +108,29 @@ class MarketSearch:
         """Each record once per part of its activity code that could be a ``winner``, to join on."""
         return with_substrings(records, "codigo_act", self._outcomes.facts["widths"], "winner")
 
-    def sizes(self, distinct: bool = False, counts: DataFrame | None = None) -> DataFrame:
+    def sizes(self, distinct: bool = False, counts_of: CountSource | None = None) -> DataFrame:
         """:meth:`outcomes` with ``n_matches`` and ``n_competitors``, in one scan and without listing any.
 
         The directory is reduced to its :func:`term_counts` first, so the cost of a request does not
-        depend on how much it finds. Given those ``counts``, the directory is not read at all.
+        depend on how much it finds. With ``counts_of``, the directory is not read at all.
         ``distinct`` counts establishments instead of hits.
         """
-        if counts is None:
+        if counts_of:
+            asked = accepted(self._located).select("states", and_any_name("needle"))
+            counts = counts_of(asked.select("needle", F.explode("states").alias("cve_ent")).distinct())
+        else:
             needles = accepted(self.requests).select(and_any_name("needle"))
             by_id = distinct or not self._copies_vote
             counts = stage(term_counts(self._touched_states(), needles, self._rule, by_id)).frame
         votes = F.sum("n_rows" if self._copies_vote else "n_establishments").alias("votes")
         outcomes = self._decide(counts.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
 
-        totals = lookup(self._catchment_totals(outcomes, counts, distinct))
-        matching = totals.withColumnRenamed("n", "n_matches")
-        everyone = totals.where(F.col("needle") == ANY_NAME).drop("needle")
+        totals = stage(self._catchment_totals(outcomes, counts, distinct))
+        matching = totals.derive(totals.frame.withColumnRenamed("n", "n_matches"))
+        everyone = totals.derive(totals.frame.where(F.col("needle") == ANY_NAME).drop("needle"))
+        with_matches = join_lookup(outcomes.frame, matching, [*AREA, *SOUGHT], "left")
         return (
-            outcomes.frame.join(matching, [*AREA, *SOUGHT], "left")
-            .join(everyone, [*AREA, "winner"], "left")
+            join_lookup(with_matches, everyone, [*AREA, "winner"], "left")
             .fillna(0, ["n", "n_matches"])
             .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
         )
@@ -129,22 +139,22 @@ class MarketSearch:
         """``n``: the counts summed over each area, for every winner and needle that is asked there."""
         size, codes = ("n_establishments", F.array_distinct("codes")) if distinct else ("n_rows", F.col("codes"))
         asked = accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle"))
-        useful = (
-            with_substrings(counts, "codigo_act", outcomes.facts["widths"], "winner")
-            .join(outcomes.broadcast_if_small(asked.select(*SOUGHT).distinct()), SOUGHT, "left_semi")
-            .select("postal_code", *SOUGHT, "cve_ent", size)
-        )
+        sought = outcomes.derive(asked.select(*SOUGHT).distinct())
+        useful = join_lookup(with_substrings(counts, "codigo_act", outcomes.facts["widths"], "winner"), sought, SOUGHT)
+        useful = stage(useful.select("postal_code", *SOUGHT, "cve_ent", size))
+        in_areas = join_lookup(spread(asked, *AREA, *SOUGHT).distinct(), self._areas, AREA)
         return (
-            spread(asked, *AREA, *SOUGHT)
-            .distinct()
-            .join(self._areas.broadcast_if_small(), AREA)
-            .withColumn("postal_code", F.explode(codes))
-            .join(lookup(useful), ["postal_code", *SOUGHT])
+            join_lookup(in_areas.withColumn("postal_code", F.explode(codes)), useful, ["postal_code", *SOUGHT])
             .where(F.array_contains("states", F.col("cve_ent")))
             .groupBy(*AREA, *SOUGHT)
             .agg(F.sum(size).alias("n"))
         )
 
+    @cached_property
+    def _requests(self) -> Staged:
+        checked = check_requests(self._typed_requests, self.catalog)
+        return stage(checked.withColumn("needle", self._rule.normalize("term")))
+
     @cached_property
     def _areas(self) -> Staged:
         """Each different circle with the ``states`` and ``codes`` of its catchment, at most the catalogue's."""
@@ -161,10 +171,11 @@ class MarketSearch:
         )
         return stage(areas, states=F.array_distinct(F.flatten(F.collect_set("states"))))
 
+    @cached_property
     def _located(self) -> DataFrame:
         """Every request, and for the accepted ones the states and size of the catchment."""
         areas = self._areas.frame.drop("codes").withColumn("status", F.lit("ok"))
-        return self.requests.join(self._areas.broadcast_if_small(areas), [*AREA, "status"], "left")
+        return join_lookup(self.requests, self._areas.derive(areas), [*AREA, "status"], "left")
 
     def _touched_states(self) -> DataFrame:
         return in_states(self.directory, self._areas.facts["states"])
@@ -177,7 +188,7 @@ class MarketSearch:
     def _ballots(self, state_votes: DataFrame) -> DataFrame:
         """The votes per term, state and activity, added up for each set of states."""
         return (
-            accepted(self._located())
+            accepted(self._located)
             .select(*POLL)
             .distinct()
             .withColumn("cve_ent", F.explode("states"))
@@ -195,8 +206,7 @@ class MarketSearch:
         )
         undecided = (F.col("status") == "ok") & F.col("winner").isNull()
         outcomes = (
-            self._located()
-            .join(winners, POLL, "left")
+            join_lookup(self._located, self._requests.derive(winners, growth=2), POLL, "left")
             .withColumn("status", F.when(undecided, "no_match").otherwise(F.col("status")))
             .withColumn("pattern", self._rule.pattern(F.col("needle")))
             .fillna(0, ["votes", "n_catchment_rows", "n_postal_codes"])
@@ -208,11 +218,15 @@ class MarketSearch:
         return self._decide(self._state_votes())
 
     def _targets(self, codes: Column) -> Staged:
-        decided = accepted(self.outcomes()).drop("states").join(self._areas.broadcast_if_small(), AREA)
+        decided = join_lookup(accepted(self.outcomes()).drop("states"), self._areas, AREA)
         return stage(decided.select("request_id", F.explode(codes).alias("postal_code"), "winner", *POLL, "pattern"))
 
     def _meet(self, records: DataFrame, targets: Staged) -> DataFrame:
-        keyed = self.under_winners(with_computed(records, postal_code=fields.postal_code()))
+        in_trade = self.under_winners(records)
+        if self._outcomes.is_small():
+            # Most records are in no winning trade, and their postal codes need not even be parsed.
+            in_trade = in_trade.join(F.broadcast(self.outcomes().select("winner")), "winner", "left_semi")
+        keyed = with_computed(in_trade, postal_code=fields.postal_code())
         return (
             join_lookup(keyed, targets, ["postal_code", "winner"])
             .where(F.array_contains("states", F.col("cve_ent")))

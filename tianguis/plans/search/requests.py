@@ -1,6 +1,6 @@
 """Search requests as they are typed, and the part of the postal catalogue that each one covers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.functions.geodesy import unit_vector
@@ -14,11 +14,15 @@ from tianguis.sources.state_files import dataset_names
 TYPED_COLUMNS = ["codigo_postal", "radio", "actividad_to_search"]
 
 
+def one_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A table of these constants. As plain literals they would be folded into joins, and leave those no keys."""
+    return with_computed(spark.range(0, 1, numPartitions=1).select(), **values)
+
+
 def single_request(spark: SparkSession, postal_code: str, radius: str, term: str) -> DataFrame:
-    """A table of one request."""
+    """A table of one request, with the ``request_id`` 0."""
     typed = {name: F.lit(text).cast("string") for name, text in zip(TYPED_COLUMNS, (postal_code, radius, term))}
-    # Plain literals would be folded into the joins, which would then have no keys left.
-    return with_computed(spark.range(0, 1, numPartitions=1).toDF("request_id"), **typed)
+    return one_row(spark, request_id=F.lit(0).cast("long"), **typed)
 
 
 def check_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:

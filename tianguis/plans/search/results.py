@@ -10,12 +10,13 @@ from tianguis.operators.points import only_points, with_degrees, with_point, wit
 from tianguis.operators.radius_join import circles_over_places
 from tianguis.operators.ranking import commonest, commonest_count, top_k
 from tianguis.plans.search.market import COUNTS, POLL, MarketSearch, role_counts
-from tianguis.plans.search.requests import accepted, check_requests, single_request
+from tianguis.plans.search.requests import accepted, check_requests
+from tianguis.plans.search.single import SingleSearch
 
 SLIDER_RADII_KM = range(1, 21)
 
 
-def listing(search: MarketSearch) -> DataFrame:
+def listing(search: MarketSearch | SingleSearch) -> DataFrame:
     """Every match and competitor of every request, copies included, with its geometry for a map."""
     located = search.hits().transform(with_point).transform(with_wkt).transform(with_degrees)
     return located.select(
@@ -41,8 +42,8 @@ def find(directory: DataFrame, catalog: DataFrame, postal_code: str, radius: str
 
     Parameters that cannot be read raise a ``ValueError``. An unknown code or term just finds nothing.
     """
-    search = MarketSearch(single_request(directory.sparkSession, postal_code, radius, term), catalog, directory)
-    if search.requests.first().status == "invalid":
+    search = SingleSearch(directory, catalog, postal_code, radius, term)
+    if search.request.status == "invalid":
         raise ValueError(
             "A search needs a postal code of digits, a radius of at least 0 km and a term, "
             f"not {postal_code!r}, {radius!r} and {term!r}."

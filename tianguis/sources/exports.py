@@ -1,9 +1,14 @@
-"""Files for other programs. Writers refuse a path that exists, so an export never destroys another."""
+"""Files for other programs. Each run of an export gets a folder of its own, so it never destroys another."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tianguis.sources.files import Folder
+
 # RFC 4180: a quote is doubled, a backslash is ordinary, and spaces are part of the value.
 CSV_DIALECT = {
     "quote": '"',
@@ -14,6 +19,28 @@ CSV_DIALECT = {
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+_EXPORT_PREFIX = "export-"
+_COMPLETE = "_COMPLETE"
+
+
+def _export_names(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in Folder(spark, root).names() if name.partition(_EXPORT_PREFIX)[2].isdecimal()]
+
+
+@contextmanager
+def new_export(spark: SparkSession, root: str) -> Iterator[str]:
+    """An unused path under ``root``, which becomes the current export if the block ends without an error."""
+    numbers = (int(name.partition(_EXPORT_PREFIX)[2]) for name in _export_names(spark, root))
+    path = f"{root}/{_EXPORT_PREFIX}{max(numbers, default=0) + 1:08d}"
+    yield path
+    Folder(spark, path).publish_text(_COMPLETE, "")
+
+
+def current_export(spark: SparkSession, root: str) -> str | None:
+    """The path of the last export under ``root`` that was completed, if there is any."""
+    paths = (f"{root}/{name}" for name in reversed(_export_names(spark, root)))
+    return next((path for path in paths if Folder(spark, path).has(_COMPLETE)), None)
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files, each with a header."""
@@ -36,13 +63,3 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if header[-1].endswith("\r") and in_file_order[-1].dataType == StringType():
         rows = rows.withColumn(names[-1], F.regexp_replace(rows[len(names) - 1], r"\r\z", ""))
     return rows.select(*declared)
-
-
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write one JSON document per row and line, with nulls spelt out."""
-    rows.write.options(**KEEP_NULLS).json(path)
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_json_lines` wrote, raising on a document that is not valid."""
-    return spark.read.schema(schema).options(mode="FAILFAST", lineSep="\n").json(path)
