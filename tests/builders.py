@@ -82,6 +82,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def spoil(*folders: Path) -> None:
+    """Fill the Parquet files under some folders with made-up rubbish, so that opening one fails."""
+    files = [file for folder in folders for file in folder.rglob("part-*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in order with nulls first."""
     rows = map(tuple, result.select(*columns or "*").collect())

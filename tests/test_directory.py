@@ -1,15 +1,17 @@
 """Jobs that keep tables: what they write, what they leave alone, and what a stop does to them."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.builders import frame, settlement, shop, tuples, update
+from tests.builders import frame, settlement, shop, spoil, tuples, update, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tianguis.crosscheck import expand, statement
 from tianguis.plans.dashboard.jobs import refresh_dashboard
-from tianguis.plans.directory.jobs import ingest_directory_download
-from tianguis.plans.directory.store import DirectoryStore
+from tianguis.plans.directory.jobs import directory_as_of, ingest_directory_download
 from tianguis.plans.search.results import find
 from tianguis.sources.published import PublishedTable
+from tianguis.sources.store import DirectoryStore
 from tianguis.sources.tables import Tables
 
 STORED = [shop(1, state=1), shop(1, state=1), shop(2, state=2), shop(3, state=2), shop(4, state=3), shop(5, state=4)]
@@ -35,13 +37,17 @@ def content(store):
     return tuples(store.read(), "estab_id", "cve_ent", "nom_estab")
 
 
+def state_folders(store):
+    return [folder for folder in store.folders() if "cve_ent=" in folder]
+
+
 def states_kept(store, folders):
-    return {folder.rpartition("=")[2] for folder in store.states.folders() if folder in folders}
+    return {folder.rpartition("=")[2] for folder in state_folders(store) if folder in folders}
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3, 4])
+@pytest.mark.parametrize("commit", [1, 2, 3, 4, 5])
 def test_a_merge_can_be_stopped_anywhere_and_run_again(spark, store, stop_at_commit, commit):
-    updates, folders = frame(spark, "directory_updates", UPDATES * 2), store.states.folders()
+    updates, folders = frame(spark, "directory_updates", UPDATES * 2), state_folders(store)
     stop_at_commit(commit)
     with pytest.raises(RuntimeError, match="on purpose"):
         store.merge_updates(updates)
@@ -56,13 +62,42 @@ def test_a_merge_can_be_stopped_anywhere_and_run_again(spark, store, stop_at_com
     ]
 
 
+@pytest.mark.parametrize("commit", [2, 3])
+def test_a_first_merge_writes_the_states_once_even_after_a_stop(spark, tmp_path, stop_at_commit, commit):
+    store = DirectoryStore(spark, str(tmp_path))
+    arguments = frame(spark, "directory_updates", UPDATES * 2), frame(spark, "establishments", STORED)
+    stop_at_commit(commit)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        store.merge_updates(*arguments)
+    for _ in range(2):
+        store.merge_updates(*arguments)
+        assert (content(store), store.quarantine.read().count()) == (MERGED, 4)
+        assert len(list(tmp_path.glob("states/_versions/*.json"))) == 1
+
+
+def test_waiting_updates_show_to_every_reader_without_opening_other_states(spark, store, tmp_path):
+    store.merge_updates(frame(spark, "directory_updates", UPDATES))
+    spoil(*(Path(folder) for folder in state_folders(store) if not folder.endswith("=9")))
+    late = [update(30, 8, "open", 0, name="Waiting"), update(31, 1, "modify", 5, name="Too old")]
+    store.add_updates(frame(spark, "directory_updates", late))
+    for directory in (store.read(), Tables(spark, str(tmp_path)).directory):
+        assert tuples(directory.where("cve_ent = 9"), "nom_estab") == [("New",), ("Waiting",)]
+
+
+def test_the_moment_reaches_the_scan_of_the_updates(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    directory_as_of(spark, write_tables(tmp_path, establishments=STORED, directory_updates=UPDATES)).explain()
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(changed_at" in plan and "Window" not in plan
+
+
 def test_a_late_update_neither_overwrites_nor_reopens(spark, store):
     store.merge_updates(frame(spark, "directory_updates", UPDATES))
-    folders = store.states.folders()
+    folders = state_folders(store)
     store.merge_updates(frame(spark, "directory_updates", [update(20, 1, "close", 15), update(21, 2, "open", 5)]))
-    assert (content(store), store.states.folders()) == (MERGED, folders)
+    assert (content(store), state_folders(store)) == (MERGED, folders)
     store.add_updates(frame(spark, "directory_updates", [update(22, 2, "open", 10, name="Back", state=4)]))
-    assert (content(store), store.states.folders()) == (sorted([*MERGED, (2, 4, "Back")]), folders)
+    assert (content(store), state_folders(store)) == (sorted([*MERGED, (2, 4, "Back")]), folders)
 
 
 def test_the_store_can_be_searched(spark, store):
@@ -73,7 +108,7 @@ def test_the_store_can_be_searched(spark, store):
 
 def test_an_edition_replaces_its_states_only(spark, store, stop_at_commit):
     edition = frame(spark, "establishments", [shop(2, "Renamed", state=2), shop(4, "Moved", state=2)])
-    folders = store.states.folders()
+    folders = state_folders(store)
     stop_at_commit(1)
     with pytest.raises(RuntimeError, match="on purpose"):
         store.replace_states(edition)
@@ -82,9 +117,9 @@ def test_an_edition_replaces_its_states_only(spark, store, stop_at_commit):
     store.replace_states(edition)
     assert content(store) == [(1, 1, "Tienda"), (2, 2, "Renamed"), (4, 2, "Moved"), (5, 4, "Tienda")]
     assert states_kept(store, folders) == {"1", "4"}
-    folders = store.states.folders()
+    folders = state_folders(store)
     store.replace_states(edition)
-    assert store.states.folders() == folders
+    assert state_folders(store) == folders
 
 
 def test_ingest_quarantines_and_can_be_run_again(spark, awkward_tables, tmp_path, stop_at_commit):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import arrow_table, frame, shop, tuples
 from tianguis.sources.catalog import load_catalog_csv
 from tianguis.sources.download import loaded_records, sort_lines
+from tianguis.sources.download_files import read_download_files
 from tianguis.sources.exports import write_csv
 from tianguis.sources.files import Folder
 from tianguis.sources.published import PublishedTable
@@ -64,7 +65,7 @@ def test_download_fields_are_unquoted_exactly(spark):
     names = [*awkward_texts(3000), '"' * 3000, "x" * 100_000]
 
     def field(text):
-        return '"' + text.replace('"', '""') + '"' if set(text) & set('",') or len(text) % 2 else text
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') or len(text) % 2 else text
 
     lines = [f"{key},,{field(name)},{field(name[::-1])},,,,,9,,,,,{field(name)}" for key, name in enumerate(names)]
     assert tuples(loaded_records(download_of(spark, lines)), "estab_id", "nom_estab", "raz_social", "fecha_alta") == [
@@ -81,6 +82,8 @@ def test_download_lines_get_the_first_problem_that_applies(spark):
         "1,,,,,,,,9,,,,,,": "malformed",
         '1,,"LA "PIÑA",,,,,,9,,,,,': "malformed",
         '1,,5" NAILS,,,,,,9,,,,,': "malformed",
+        "1,,two\nlines,,,,,,9,,,,,": "malformed",
+        '1,,"two\nlines",,,,,,9,,,,,': None,
         "1.00E+10,,,,,,,,99,,,,,": "bad_id",
         " 1,,,,,,,,9,,,,,": "bad_id",
         "1,,,,,,,,33,,,,,": "bad_state",
@@ -90,6 +93,16 @@ def test_download_lines_get_the_first_problem_that_applies(spark):
     assert dict(download_of(spark, expected).select("raw_line", "problem").collect()) == expected
 
 
+@pytest.mark.parametrize("block_bytes", ["128m", "61"])
+def test_lines_of_files_get_the_same_numbers_however_they_are_split(spark, configure, tmp_path, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    (tmp_path / "15 1.csv").write_bytes("".join(f"line {number}\r\n" for number in range(1, 101)).encode())
+    (tmp_path / "03%2Fa.csv").write_bytes('\ufeffñ\n\n"a\rb"'.encode())
+    expected = [("03/a.csv", number, text) for number, text in enumerate(["ñ", "", '"a', 'b"'], 1)]
+    expected += [("15 1.csv", number, f"line {number}") for number in range(1, 101)]
+    assert tuples(read_download_files(spark, str(tmp_path))) == [(i, *line) for i, line in enumerate(expected, 1)]
+
+
 def test_state_files_are_read_by_name(spark, tmp_path):
     datasets = {
         "09": [shop(1), shop(1), shop(2, geometry=None)],

@@ -2,18 +2,22 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, call, frame, request, settlement, shop, tuples, update, write_file
+from tests.builders import at, call, frame, request, settlement, shop, spoil, tuples, update, write_file
 from tianguis.plans.search.market import MarketSearch
+from tianguis.sources.published import PublishedTable
+from tianguis.streaming import updates
 from tianguis.streaming.searches import HourlyDemand, SearchAnswers, SearchSessions
 from tianguis.streaming.updates import CompetitorAlerts, DirectoryUpserts, MarketCounts
 
 # Tables are divided by week; one begins this many minutes after the tests' start of time.
 NEW_WEEK = 4 * 24 * 60
+WEEK = 7 * 24 * 60
 
 
 @pytest.fixture
@@ -69,6 +73,35 @@ def test_terms_that_were_asked_before_are_answered_without_the_directory(spark,
     assert tuples(job.read(), "log_id", "status") == [(1, "ok"), (2, "no_match"), (3, "ok"), (4, "no_match")]
 
 
+def test_new_terms_open_only_the_states_that_valid_searches_touch(spark, directory, catalog, tmp_path):
+    directory.write.partitionBy("cve_ent").parquet(str(tmp_path / "directory"))
+    job = SearchAnswers(spark.read.parquet(str(tmp_path / "directory")), catalog, str(tmp_path / "out"))
+    spoil(tmp_path / "directory" / "cve_ent=15")
+    job.handle(frame(spark, "search_log", [call(1, 0)]), 0)
+    spoil(tmp_path / "directory")
+    job.handle(frame(spark, "search_log", [call(2, 0, "/get_actividades/01000/-1/jugo")]), 1)
+    assert tuples(job.read(), "log_id", "status") == [(1, "ok"), (2, "invalid")]
+
+
+@pytest.mark.parametrize("rollup", [HourlyDemand, SearchSessions])
+def test_one_late_call_leaves_unrelated_weeks_in_place(spark, catalog, tmp_path, rollup):
+    job = rollup(catalog if rollup is HourlyDemand else spark, str(tmp_path))
+    job.handle(frame(spark, "search_log", [call(week, week * WEEK) for week in range(5)]), 0)
+    tables = [PublishedTable(spark, str(tmp_path / name)) for name in ("details", "summary")]
+    before = [table.folders() for table in tables]
+    job.handle(frame(spark, "search_log", [call(9, WEEK + 5)]), 1)
+    assert [len({*old} & {*table.folders()}) for old, table in zip(before, tables)] == [4, 4]
+    assert tuples(job.read(), "n_searches") == [(1,), (1,), (1,), (1,), (2,)]
+
+
+def test_a_late_call_finds_a_session_that_ends_weeks_later(spark, tmp_path):
+    job = SearchSessions(spark, str(tmp_path))
+    job.handle(frame(spark, "search_log", [call(n, 28 * n) for n in range(1080)]), 0)
+    job.handle(frame(spark, "search_log", [call(-1, 7)]), 1)
+    job.handle(frame(spark, "search_log", [call(-2, -29)]), 2)
+    assert tuples(job.read(), "first_at", "last_at", "n_calls") == [(at(-29), at(3 * WEEK - 28), 1082)]
+
+
 @pytest.mark.parametrize("commit", [1, 2, 3])
 def test_hourly_demand(catalog, stop_and_resume, commit):
     # The third hour of this day does not exist in the session's time zone.
@@ -109,7 +142,7 @@ CHANGES = [
 ]
 
 
-@pytest.mark.parametrize(("commit", "fold_share"), [(1, 0), (3, 0), (4, 0), (2, 100)])
+@pytest.mark.parametrize(("commit", "fold_share"), [(1, 0), (3, 0), (4, 0), (5, 0), (2, 100)])
 def test_upserts(directory, stop_and_resume, commit, fold_share):
     jobs = []
 
@@ -121,6 +154,7 @@ def test_upserts(directory, stop_and_resume, commit, fold_share):
     assert tuples(first, "estab_id", "cve_ent", "last_update_id") == [(2, 15, 2), (3, 15, None)]
     assert tuples(last, "estab_id", "cve_ent", "last_update_id") == [(2, 9, 6), (8, 9, 7)]
     assert tuples(jobs[-1].store.quarantine.read(), "update_id") == [(3,)]
+    assert jobs[-1].store.n_waiting == 0
 
 
 @pytest.mark.parametrize("commit", [1, 2])
@@ -130,6 +164,19 @@ def test_market_counts(directory, stop_and_resume, commit):
     assert tuples(last) == [(9, "72", 2, 2, 1, 1), (15, "46", 1, 0, 0, 1)]
 
 
+def test_market_counts_open_only_the_parts_of_a_batch_and_merge_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "FOLDERS_PER_PART", 2)
+    frame(spark, "establishments", [shop(key) for key in range(40)]).write.parquet(str(tmp_path / "directory"))
+    job = MarketCounts(spark.read.parquet(str(tmp_path / "directory")), str(tmp_path), ids_per_part=10)
+    stories = PublishedTable(spark, str(tmp_path / "stories"))
+    own = [stories.read().where("estab_id = 7").first().part]
+    spoil(tmp_path / "directory", *map(Path, {*stories.folders()} - {*stories.folders(own)}))
+    for batch_id, (minute, state) in enumerate([(10, 1), (30, 2), (20, 3)]):
+        job.handle(frame(spark, "directory_updates", [update(batch_id, 7, "modify", minute, state=state)]), batch_id)
+    assert tuples(job.read()) == [(2, "46", 0, 1, 1, 0), (9, "46", 40, 39, 0, 1)]
+    assert len(stories.folders(own)) == 2
+
+
 def test_alerts(spark, directory, catalog, stop_and_resume):
     requests = frame(spark, "search_requests", [request(1, "01000", "5", "cafe"), request(2, "01000", "5", "zzz")])
     search = MarketSearch(requests, catalog, directory)

@@ -5,25 +5,34 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.text import empty_to_null
 from tianguis.operators.staging import stage
-from tianguis.sources.download import loaded_records, rejected_lines, sort_lines
+from tianguis.sources.download import loaded_records, rejected_lines, sort_lines, with_outcomes
 from tianguis.sources.published import publish
 
 COMPARED_TEXT = ("nom_estab", "raz_social", "codigo_act", "per_ocu", "cod_postal")
 COMPARED_NUMBERS = ("cve_ent", "latitud", "longitud")
 
 
-def ingest(download: DataFrame, out: str) -> DataFrame:
-    """Publish a download as the directory of the data folder ``out``, by state, and return it.
-
-    The bad lines go to ``<out>/rejected_lines``. A rerun replaces both tables.
-    """
+def screen(download: DataFrame, out: str) -> DataFrame:
+    """Sort the lines of a download and return them. The bad ones are published as ``<out>/rejected_lines``."""
     # The text is parsed once; only the lines with a problem keep it.
     lines = sort_lines(download).withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
     lines = stage(lines).frame
     publish(rejected_lines(lines), f"{out}/rejected_lines")
+    return lines
+
+
+def ingest(lines: DataFrame, out: str) -> DataFrame:
+    """Publish screened lines as the directory of the data folder ``out``, by state, and return it."""
     return publish(loaded_records(lines), f"{out}/establishments.parquet", partition_by="cve_ent")
 
 
+def trace(lines: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each screened line with its ``outcome`` and, if it was loaded, its record in the ingested directory."""
+    judged = stage(with_outcomes(lines)).frame
+    others = judged.where(F.col("estab_id").isNull())
+    return judged.join(directory, "estab_id").unionByName(others, allowMissingColumns=True)
+
+
 def _compared() -> Column:
     return F.struct(*(empty_to_null(name).alias(name) for name in COMPARED_TEXT), *COMPARED_NUMBERS)
 

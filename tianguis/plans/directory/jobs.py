@@ -1,23 +1,36 @@
-"""Directory jobs. Each takes a session and a folder of tables; ``out`` says where results are kept."""
+"""Directory jobs. Each takes a session and a folder of tables; ``out`` says where results are kept.
+
+``out`` may be the data folder itself. Every job that reads that folder then sees the current directory.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.operators.points import with_point
 from tianguis.operators.staging import fresh_folder
-from tianguis.plans.directory import editions, updates
-from tianguis.plans.directory.store import DirectoryStore
+from tianguis.plans.directory import editions, history
+from tianguis.plans.search.market import MarketSearch
 from tianguis.sources.download import line_outcomes, loaded_records, sort_lines
+from tianguis.sources.download_files import read_download_files
 from tianguis.sources.published import publish
 from tianguis.sources.schemas import RECORD_FIELDS
+from tianguis.sources.store import DirectoryStore
 from tianguis.sources.tables import Tables
 
 
 def ingest_directory_download(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn the bulk CSV download into a typed, located directory by state, setting bad lines aside."""
-    written = editions.ingest(Tables(spark, data_dir).download, out or fresh_folder(spark, "edition"))
+    out = out or fresh_folder(spark, "edition")
+    written = editions.ingest(editions.screen(Tables(spark, data_dir).download, out), out)
     return with_point(written).select(*RECORD_FIELDS, "x", "y")
 
 
+def ingest_download_files(spark: SparkSession, csv_folder: str, out: str) -> DataFrame:
+    """Load a folder of downloaded CSV files as the directory of ``out``, and trace every line to its outcome."""
+    lines = editions.screen(read_download_files(spark, csv_folder), out)
+    traced = editions.trace(lines, with_point(editions.ingest(lines, out)))
+    return traced.select("file_name", "line_number", "outcome", *RECORD_FIELDS, "x", "y")
+
+
 def audit_directory_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of the bulk download: loaded, superseded, skipped or rejected, by file."""
     return line_outcomes(sort_lines(Tables(spark, data_dir).download))
@@ -29,11 +42,16 @@ def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.changes(tables.directory, loaded_records(sort_lines(tables.download)))
 
 
+def _refreshed_store(tables: Tables, out: str | None) -> DirectoryStore:
+    out = out or fresh_folder(tables.spark, "directory")
+    store = DirectoryStore(tables.spark, out).initialize(tables.directory)
+    store.replace_states(loaded_records(editions.screen(tables.download, out)))
+    return store
+
+
 def replace_downloaded_states(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh the stored directory with the downloaded states, leaving the other states in place."""
-    tables = Tables(spark, data_dir)
-    store = DirectoryStore(spark, out or fresh_folder(spark, "directory")).initialize(tables.directory)
-    store.replace_states(loaded_records(sort_lines(tables.download)))
+    store = _refreshed_store(Tables(spark, data_dir), out)
     return store.read().select(
         "estab_id", "source", "cve_ent", "nom_estab", "codigo_act", "per_ocu", "cod_postal", "latitud", "longitud"
     )
@@ -42,19 +60,29 @@ def replace_downloaded_states(spark: SparkSession, data_dir: str, out: str | Non
 def merge_directory_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge openings, changes and closures into the stored directory, and return it."""
     tables = Tables(spark, data_dir)
-    store = DirectoryStore(spark, out or fresh_folder(spark, "directory")).initialize(tables.directory)
-    store.merge_updates(tables.updates)
+    store = DirectoryStore(spark, out or fresh_folder(spark, "directory"))
+    store.merge_updates(tables.updates, start=tables.directory)
     record = ["estab_id", "nom_estab", "raz_social", "codigo_act", "per_ocu", "cod_postal", "cve_ent", "fecha_alta"]
     return with_point(store.read()).select(*record, "x", "y", "last_update_id")
 
 
+def search_current_directory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the download and then the updates to the stored directory, and answer the standing searches from it."""
+    tables = Tables(spark, data_dir)
+    store = _refreshed_store(tables, out)
+    store.merge_updates(tables.updates)
+    hits = MarketSearch(tables.requests, tables.catalog, store.read()).hits()
+    record = ["clee", "nom_estab", "codigo_act", "nombre_act", "cod_postal", "cve_ent", "latitud", "longitud"]
+    return hits.select("request_id", "winner", "role", "estab_id", "source", *record)
+
+
 def establishment_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the dated versions of every establishment."""
     tables = Tables(spark, data_dir)
-    return publish(updates.history(tables.directory, tables.updates), out or fresh_folder(spark, "history"))
+    return publish(history.history(tables.directory, tables.updates), out or fresh_folder(spark, "history"))
 
 
 def directory_as_of(spark: SparkSession, data_dir: str, moment: str = "2025-07-01") -> DataFrame:
     """Show the directory as it stood at a moment, to study a past market."""
     tables = Tables(spark, data_dir)
-    return updates.as_of(updates.history(tables.directory, tables.updates), moment)
+    return history.as_of(tables.directory, tables.updates, moment)

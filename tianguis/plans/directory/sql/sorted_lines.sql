@@ -8,7 +8,7 @@ WITH split AS (
     SELECT *, CASE
         WHEN coalesce(trim(raw_line, ' '), '') = '' THEN 'blank'
         WHEN regexp_matches(raw_line, '^\x{FEFF}?estab_id,') THEN 'header'
-        WHEN NOT regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){14}') THEN 'malformed'
+        WHEN NOT regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",\r\n]*),){14}') THEN 'malformed'
         WHEN NOT regexp_full_match(coalesce(f[1], ''), '[0-9]{1,18}') THEN 'bad_id'
         WHEN NOT regexp_full_match(coalesce(f[9], ''), ' *[0-9]{1,9} *') OR try_cast(f[9] AS INT) NOT BETWEEN 1 AND 32
             THEN 'bad_state' END AS problem

@@ -1,6 +1,6 @@
 """Predictions about single establishments: their activity, their size, and whether they will close."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from tianguis.functions import fields
 from tianguis.functions.text import is_blank, words
 from tianguis.operators.joins import join_lookup
 from tianguis.operators.ranking import commonest, first_per_group
-from tianguis.operators.staging import fresh_folder, stage
+from tianguis.operators.staging import stage
 from tianguis.plans.common import establishments, with_activity
-from tianguis.plans.directory.updates import deciding_updates, is_closure
+from tianguis.sources.updates import deciding_updates, is_closure
 
 HOLD_OUT_ONE_IN = 5
 LARGE_STAFF = 11
@@ -77,10 +77,7 @@ def _with_probability(rows: DataFrame, traits: list[str], label: str, name: str)
     hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES)
     penalty = PRIOR_ROWS / examples.facts["n_training"]
     learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
-    # A fresh model holds the session through its training summary, and cannot be sent to tasks.
-    path = fresh_folder(rows.sparkSession, "model")
-    learner.fit(hasher.transform(examples.frame)).save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(rows))
+    scored = learner.fit(hasher.transform(examples.frame)).transform(hasher.transform(rows))
     return scored.select(*rows.drop(*traits).columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

@@ -17,7 +17,7 @@ STATES = (1, 32)
 LINE_SCHEMA = ", ".join(f"{name} string" for name in RECORD_FIELDS)
 
 # Spark's CSV reader repairs stray quotes silently, so the quoting is checked apart from it.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
 
@@ -38,7 +38,7 @@ def sort_lines(download: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The sorted lines that should have been records, with the reason why they are not."""
     rejected = lines.where(F.col("problem").isin(*REJECTIONS))
-    return rejected.select("line_id", "file_name", "raw_line", F.col("problem").alias("reason"))
+    return rejected.drop("fields").withColumnRenamed("problem", "reason")
 
 
 def _typed_field(name: str) -> Column:
@@ -61,17 +61,16 @@ def loaded_records(lines: DataFrame) -> DataFrame:
     return projected.select(*RECORD_FIELDS, to_wkb(F.col("x"), F.col("y")).alias("geometry"))
 
 
+def with_outcomes(lines: DataFrame) -> DataFrame:
+    """The sorted lines without their text, each with its ``outcome``, and the ``estab_id`` if it is 'loaded'."""
+    good = lines.where(F.col("problem").isNull())
+    last_lines = good.groupBy(_typed_field("estab_id")).agg(F.max("line_id").alias("line_id"))
+    outcome = F.coalesce("problem", F.when(F.col("estab_id").isNull(), "superseded").otherwise("loaded"))
+    judged = lines.drop("raw_line", "fields").join(last_lines, "line_id", "left")
+    return judged.withColumn("outcome", outcome).drop("problem")
+
+
 def line_outcomes(lines: DataFrame) -> DataFrame:
     """How many of the sorted lines of each file were loaded, superseded, skipped or rejected."""
-    last_lines = (
-        lines.where(F.col("problem").isNull())
-        .groupBy(_typed_field("estab_id"))
-        .agg(F.max("line_id").alias("line_id"))
-        .select("line_id", F.lit("loaded").alias("fate"))
-    )
-    return (
-        lines.select("line_id", "file_name", "problem")
-        .join(last_lines, "line_id", "left")
-        .groupBy("file_name", F.coalesce("problem", "fate", F.lit("superseded")).alias("outcome"))
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
-    )
+    by_outcome = with_outcomes(lines).groupBy("file_name", "outcome")
+    return by_outcome.agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))

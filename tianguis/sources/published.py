@@ -56,9 +56,10 @@ class PublishedTable:
         """The latest value of every note."""
         return self._current().notes
 
-    def folders(self) -> list[str]:
+    def folders(self, partitions: Container[int] | None = None) -> list[str]:
         """The folders that hold the current rows. Any others may be removed once no job reads them."""
-        return [f"{self._root}/{folder}" for folder in self._current().folders]
+        names = self._current().folders
+        return [f"{self._root}/{name}" for name in names if partitions is None or _partition_of(name) in partitions]
 
     def read(self, partitions: Container[int] | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, which later writes do not change.
@@ -70,8 +71,7 @@ class PublishedTable:
         if version.schema is None and like is None:
             raise FileNotFoundError(f"No table has been published under {self._root}")
         schema = like.schema if version.schema is None else StructType.fromJson(version.schema)
-        chosen = (name for name in version.folders if partitions is None or _partition_of(name) in partitions)
-        paths = [f"{self._root}/{name}" for name in chosen]
+        paths = self.folders(partitions)
         if not paths:
             return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
         return self._spark.read.schema(schema).option("basePath", self._root).parquet(*paths).select(*schema.names)
@@ -84,7 +84,7 @@ class PublishedTable:
         """Add rows."""
         self._commit(rows, lambda folder: True, notes)
 
-    def missing(self, rows: Staged, key: str, partitions: Container[int] | None = None) -> DataFrame:
+    def missing(self, rows: Staged, key: str | list[str], partitions: Container[int] | None = None) -> DataFrame:
         """The rows whose ``key`` the table does not have. Only the table's matching keys are shuffled."""
         keys = rows.frame.select(key)
         known = self.read(partitions, like=keys).join(rows.broadcast_if_small(keys), key, "left_semi")

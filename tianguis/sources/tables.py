@@ -1,7 +1,7 @@
 """The input tables of a data folder.
 
 Each is ``<name>.parquet``: a file, a folder of files, or a table that a job has published there.
-The directory and the catalogue may instead lie there as their sources ship them.
+The directory, the catalogue and the download may instead lie there as their sources ship them.
 """
 
 from dataclasses import dataclass
@@ -11,17 +11,23 @@ from pyspark.sql.types import StructType
 
 from tianguis.sources import schemas
 from tianguis.sources.catalog import read_catalog_csv
+from tianguis.sources.download_files import read_download_files
 from tianguis.sources.files import Folder
 from tianguis.sources.published import PublishedTable
 from tianguis.sources.state_files import read_state_files
+from tianguis.sources.store import DirectoryStore
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy scans with declared schemas, so that opening a table starts no Spark job."""
+    """Lazy scans with declared schemas, so that opening a plain table starts no Spark job.
+
+    The directory is taken from ``directory_dir`` if that is given.
+    """
 
     spark: SparkSession
     data_dir: str
+    directory_dir: str | None = None
 
     def _has(self, name: str) -> bool:
         return Folder(self.spark, self.data_dir).has(name)
@@ -35,7 +41,16 @@ class Tables:
 
     @property
     def directory(self) -> DataFrame:
-        """The business directory, or else the datasets in ``state_files``. Searches skip untouched states."""
+        """The business directory, of which searches skip the untouched states.
+
+        It is the ``DirectoryStore`` that jobs keep in the folder, or else the table ``establishments``, or
+        else the datasets in ``state_files``.
+        """
+        if self.directory_dir:
+            return Tables(self.spark, self.directory_dir).directory
+        store = DirectoryStore(self.spark, self.data_dir)
+        if store.exists():
+            return store.read().select(*StructType.fromDDL(schemas.ESTABLISHMENTS).names)
         if self._has("state_files") and not self._has("establishments.parquet"):
             return read_state_files(self.spark, f"{self.data_dir}/state_files")
         return self._scan("establishments", schemas.ESTABLISHMENTS)
@@ -64,5 +79,7 @@ class Tables:
 
     @property
     def download(self) -> DataFrame:
-        """The numbered text lines of a bulk edition of some states."""
+        """The numbered text lines of a bulk edition of some states, or else of the files in ``download_files``."""
+        if self._has("download_files") and not self._has("directory_download.parquet"):
+            return read_download_files(self.spark, f"{self.data_dir}/download_files")
         return self._scan("directory_download", schemas.DIRECTORY_DOWNLOAD)

@@ -1,16 +1,15 @@
 """Jobs that follow the web log."""
 
-import sys
 from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tianguis.functions.text import as_code
-from tianguis.operators.staging import lookup, stage
-from tianguis.operators.text_match import WILDCARD
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import Staged, lookup, stage
 from tianguis.plans.search.log import ANSWER_COLUMNS, answer_calls, parse_calls, search_calls
-from tianguis.plans.search.names import and_any_name, term_counts
+from tianguis.plans.search.names import in_states, term_counts
 from tianguis.sources import schemas
 from tianguis.sources.catalog import listed_codes
 from tianguis.sources.published import PublishedTable
@@ -30,11 +29,19 @@ def _gap() -> Column:
     return F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
 
 
+def _per_week(rows: DataFrame, moment: Column) -> dict[int, int]:
+    """An aggregated moment for each week, in minutes since 1970."""
+    minutes = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    weekly = rows.groupBy("week").agg(minutes.alias("minutes"))
+    return weekly.agg(F.map_from_entries(F.collect_list(F.struct("week", "minutes")))).first()[0]
+
+
 class SearchAnswers(FeedJob):
     """Answers each search call once, however late or often it arrives.
 
-    The directory is only read for terms that were never asked before. Their counts are kept, and
-    serve every later search for them in any place. So a new directory needs a new ``out``.
+    A state of the directory is only read when a valid search brings a term that is new there. The counts
+    are kept, and serve every later search for that term in that state. So a new directory needs a new
+    ``out``.
     """
 
     schema = schemas.SEARCH_LOG
@@ -47,29 +54,29 @@ class SearchAnswers(FeedJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         calls = stage(search_calls(batch, week_of(F.col("received_at"))))
-        answered = answer_calls(calls, self._catalog, self._directory, self._counts_for(calls.frame))
+        answered = answer_calls(calls, self._catalog, self._directory, self._counts_of)
         self._answers.append_new(answered.select("log_id", *ANSWER_COLUMNS, "week"), "log_id")
 
     def read(self) -> DataFrame:
         return self._answers.read().drop("week")
 
-    def _counts_for(self, calls: DataFrame) -> DataFrame | None:
-        needles = stage(calls.select(and_any_name(WILDCARD.normalize("actividad_to_search"))).distinct())
-        if not needles.n_rows:
-            return None
-        new = stage(self._term_counts.missing(needles, "needle"))
-        if new.n_rows:
-            # Each needle also gets a row without counts, so that one that no name has is remembered too.
-            counts = term_counts(self._directory, new.frame)
-            self._term_counts.append(counts.unionByName(new.frame, allowMissingColumns=True))
-        return self._term_counts.read().join(needles.broadcast_if_small(), "needle", "left_semi")
+    def _counts_of(self, asked: DataFrame) -> DataFrame:
+        pair = ["needle", "cve_ent"]
+        wanted = stage(asked, states=F.collect_set("cve_ent"))
+        new = stage(self._term_counts.missing(wanted, pair), states=F.collect_set("cve_ent"))
+        if new.n_rows or not self._term_counts.exists():
+            counts = join_lookup(term_counts(in_states(self._directory, new.facts["states"]), new.frame), new, pair)
+            # Each pair also gets a row without counts, so that a term that no name has is remembered too.
+            counts = counts.unionByName(new.frame, allowMissingColumns=True)
+            self._term_counts.append(counts.hint("rebalance", "cve_ent").sortWithinPartitions("cve_ent"))
+        return join_lookup(in_states(self._term_counts.read(), wanted.facts["states"]), wanted, pair)
 
 
 class CallRollup(FeedJob):
     """Sums up timed calls, each once, in three tables that are divided by week.
 
     ``seen`` has the ids of the calls. ``details`` has sums at a grain that can be added to, and
-    ``summary`` is the result. A batch reads and rewrites only the weeks from its earliest call on.
+    ``summary`` is the result. A batch reads and rewrites only the weeks that its new calls change.
     """
 
     schema = schemas.SEARCH_LOG
@@ -96,20 +103,27 @@ class CallRollup(FeedJob):
     def summarize(self, details: DataFrame) -> DataFrame:
         """The result for some whole weeks."""
 
+    def weeks_changed_by(self, calls: Staged) -> list[int]:
+        """The weeks whose details these calls can add to."""
+        return calls.facts["weeks"]
+
+    def notes_on(self, weeks: list[int]) -> dict:
+        """What to remember, together with the summary, of weeks that have just been rewritten."""
+        return {}
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         moment = F.col("requested_at")
         calls = self.calls(batch.where(moment.isNotNull())).withColumn("week", week_of(moment))
         calls = stage(calls, weeks=F.collect_set("week"))
         # A repeated call is an exact copy, so it can only have been seen in its own week.
-        fresh = self._seen.missing(calls, "log_id", calls.facts["weeks"])
-        fresh = stage(fresh, first_week=F.min(week_of(moment - _gap())))
-        reopened = range(fresh.facts["first_week"], sys.maxsize) if fresh.n_rows else ()
+        fresh = stage(self._seen.missing(calls, "log_id", calls.facts["weeks"]), weeks=F.collect_set("week"))
 
         if self._details.notes().get("batch_id") != batch_id:
-            added = self.details(fresh.frame)
-            earlier = self._details.read(reopened, like=added).drop("week")
-            self._details.replace(reopened, self.merge(earlier.unionByName(added)), batch_id=batch_id)
-        self._summary.replace(reopened, self.summarize(self._details.read(reopened)))
+            weeks, added = self.weeks_changed_by(fresh), self.details(fresh.frame)
+            earlier = self._details.read(weeks, like=added).drop("week")
+            self._details.replace(weeks, self.merge(earlier.unionByName(added)), batch_id=batch_id, weeks=weeks)
+        weeks = self._details.notes()["weeks"]
+        self._summary.replace(weeks, self.summarize(self._details.read(weeks)), **self.notes_on(weeks))
         # The calls are marked as seen last, so that a batch that was cut short finds them fresh again.
         self._seen.append(fresh.frame.select("log_id", "week"))
 
@@ -155,9 +169,9 @@ class HourlyDemand(CallRollup):
 class SearchSessions(CallRollup):
     """Each visitor's calls in sessions, which half an hour of silence ends. A late call can join two.
 
-    The details have one row per session and term. A session is kept in the week of its last call,
-    so whatever a new call can extend lies in the reopened weeks. Calls are first gathered into
-    half-hour slots, which cannot straddle a gap. Even a robot then has 48 rows a day to put in order.
+    The details have one row per session and term. A session is kept in the week of its last call, and
+    for each week it is noted how far back its sessions reach. Calls are first gathered into half-hour
+    slots, which cannot straddle a gap. Even a robot then has 48 rows a day to put in order.
     """
 
     SESSION = ["visitor_id", "first_at", "last_at"]
@@ -166,6 +180,21 @@ class SearchSessions(CallRollup):
         calls = parse_calls(batch.where(F.col("visitor_id").isNotNull()))
         return calls.select("log_id", "visitor_id", "requested_at", F.upper("actividad_to_search").alias("term"))
 
+    def weeks_changed_by(self, calls: Staged) -> list[int]:
+        """The weeks within half an hour of a call, and later ones with a session that began by then."""
+        ends = calls.frame.select(F.explode(F.array(*(F.col("requested_at") + way * _gap() for way in (-1, 1)))))
+        latest = _per_week(ends.withColumn("week", week_of(F.col("col"))), F.max("col"))
+        reaching = (
+            later
+            for later, began in self._summary.notes().get("beginnings", [])
+            if any(week < later and began <= moment for week, moment in latest.items())
+        )
+        return sorted({*latest, *reaching})
+
+    def notes_on(self, weeks: list[int]) -> dict:
+        others = {week: began for week, began in self._summary.notes().get("beginnings", []) if week not in weeks}
+        return {"beginnings": sorted((others | _per_week(self._details.read(weeks), F.min("first_at"))).items())}
+
     def details(self, calls: DataFrame) -> DataFrame:
         slot = ["visitor_id", "slot"]
         slotted = calls.withColumn("slot", _cut_to(F.col("requested_at"), SESSION_GAP_MINUTES))

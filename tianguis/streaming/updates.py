@@ -1,24 +1,32 @@
 """Jobs that follow the feed of directory updates."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
 from tianguis.operators.staging import stage
-from tianguis.plans.common import count_establishments
-from tianguis.plans.directory.store import DirectoryStore
-from tianguis.plans.directory.updates import deciding_updates, is_closure, valid_updates
+from tianguis.plans.common import establishments
 from tianguis.plans.search.market import MarketSearch
 from tianguis.sources import schemas
 from tianguis.sources.published import PublishedTable
-from tianguis.streaming.feed import FeedJob, week_of
+from tianguis.sources.store import DirectoryStore
+from tianguis.sources.updates import deciding_updates, is_closure, valid_updates
+from tianguis.streaming.feed import FILES_PER_BATCH, FeedJob, week_of
+
+IDS_PER_PART = 1_000_000
+MOST_PARTS = 10_000
+# The parts that a batch touches are merged once they have this many folders each.
+FOLDERS_PER_PART = 16
 
 
 class DirectoryUpserts(FeedJob):
     """Keeps a :class:`DirectoryStore` current, starting from ``directory``.
 
-    Each batch shows in the store as soon as it is handled. The state folders are only rewritten
-    once the waiting updates amount to ``fold_share`` of the directory.
+    Every reader of the store sees a batch as soon as it is handled. ``fold_share`` changes no result: it
+    is the share of the directory at which waiting updates are worth writing into the state folders.
+    They are also written there whenever the job has caught up.
     """
 
     schema = schemas.DIRECTORY_UPDATES
@@ -26,13 +34,18 @@ class DirectoryUpserts(FeedJob):
     def __init__(self, directory: DataFrame, out: str, fold_share: float = 0.1):
         super().__init__(directory.sparkSession, out)
         self.store = DirectoryStore(self.spark, out).initialize(directory)
-        self._fold_at = fold_share * self.store.states.read().count()
+        self._fold_at = fold_share * self.store.read().count()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.store.add_updates(batch)
         if self.store.n_waiting >= self._fold_at:
             self.store.fold_updates()
 
+    def catch_up(self, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        self.start(feed, files_per_batch).awaitTermination()
+        self.store.fold_updates()
+        return self.read()
+
     def read(self) -> DataFrame:
         return self.store.read()
 
@@ -65,31 +78,38 @@ class MarketCounts(FeedJob):
     """Keeps the establishments per state and sector current, and how many entered and left since the start.
 
     For each establishment in a batch, what it added to the counts so far is taken back and what it
-    adds now is put in. The directory is counted only once.
+    adds now is put in. The directory is read only at the start. From then on, each establishment's
+    ``home`` market and its moves are in a table that is divided by id, and a batch opens only the parts
+    that hold its ids.
     """
 
     schema = schemas.DIRECTORY_UPDATES
+    MOVE = "struct<changed_at: timestamp_ntz, update_id: bigint, market: struct<cve_ent: int, sector: string>>"
 
-    def __init__(self, directory: DataFrame, out: str):
+    def __init__(self, directory: DataFrame, out: str, ids_per_part: int = IDS_PER_PART):
         super().__init__(directory.sparkSession, out)
-        self._directory = directory
         self._counts = PublishedTable(self.spark, f"{out}/counts")
-        self._moves = PublishedTable(self.spark, f"{out}/moves")
+        self._stories = PublishedTable(self.spark, f"{out}/stories", partition_by="part")
+        if not self._stories.exists():
+            n_parts = min(MOST_PARTS, math.ceil((directory.count() + 1) / ids_per_part))
+            no_move = F.lit(None).cast(self.MOVE).alias("move")
+            homes = establishments(directory, self._market().alias("home")).select("*", no_move, self._part(n_parts))
+            self._stories.write(homes, n_parts=n_parts)
         if not self._counts.exists():
-            n, nobody = F.col("n_establishments"), F.lit(0).cast("long")
-            start = {"n_before": n, "n_now": n, "n_entered": nobody, "n_left": nobody}
-            self._counts.write(count_establishments(directory, "cve_ent", fields.sector()).withColumns(start).drop(n))
+            start = self._stories.read().groupBy("home.cve_ent", "home.sector").agg(F.count("*").alias("n_before"))
+            self._counts.write(start.selectExpr("*", "n_before AS n_now", "0L AS n_entered", "0L AS n_left"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        market = F.struct("cve_ent", fields.sector())
-        move = F.struct("changed_at", "update_id", F.when(~is_closure(), market).alias("market"))
-        moves = stage(deciding_updates(batch).select("estab_id", move.alias("move")))
+        move = F.struct("changed_at", "update_id", F.when(~is_closure(), self._market()).alias("market")).alias("move")
+        part = self._part(self._stories.notes()["n_parts"])
+        moves = stage(deciding_updates(batch).select("estab_id", move, part), parts=F.collect_set("part"))
+        parts = set(moves.facts["parts"])
+        kept = self._stories.read(parts)
+
         if self._counts.notes().get("batch_id") != batch_id:
-            ids = moves.broadcast_if_small(moves.frame.select("estab_id"))
-            homes = self._directory.join(ids, "estab_id", "left_semi").select("estab_id", market.alias("home"))
-            earlier = self._moves.read(like=moves.frame).join(ids, "estab_id", "left_semi")
+            earlier = kept.join(moves.broadcast_if_small(moves.frame.select("estab_id")), "estab_id", "left_semi")
             stories = (
-                homes.unionByName(earlier.withColumn("was", F.col("move")), allowMissingColumns=True)
+                earlier.withColumn("was", F.col("move"))
                 .unionByName(moves.frame, allowMissingColumns=True)
                 .groupBy("estab_id")
                 .agg(*(F.max(name).alias(name) for name in ("home", "was", "move")))
@@ -97,7 +117,21 @@ class MarketCounts(FeedJob):
             changes = stories.select(F.inline(F.array(*self._effects("was", -1), *self._effects("move", 1))))
             changes = changes.where(F.col("market").isNotNull()).select("market.*", "n_entered", "n_left")
             self._counts.write(self._add(changes), batch_id=batch_id)
-        self._moves.append(moves.frame)
+
+        added = kept.limit(0).unionByName(moves.frame, allowMissingColumns=True)
+        if len(self._stories.folders(parts)) < FOLDERS_PER_PART * len(parts):
+            self._stories.append(added)
+        elif parts:
+            latest = (F.max(name).alias(name) for name in ("home", "move"))
+            self._stories.replace(parts, kept.union(added).groupBy("estab_id", "part").agg(*latest))
+
+    @staticmethod
+    def _market() -> Column:
+        return F.struct("cve_ent", fields.sector())
+
+    @staticmethod
+    def _part(n_parts: int) -> Column:
+        return F.pmod(F.hash("estab_id"), F.lit(n_parts)).alias("part")
 
     @staticmethod
     def _effects(move: str, sign: int) -> list[Column]:
