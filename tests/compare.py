@@ -1,19 +1,18 @@
 """Comparing a Spark result with the same job stated in SQL."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.builders import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that sees the folder's tables by name."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tianguis.functions.geometry import box_gap, box_span, plane_distance, point_distance
 from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.joins import join_lookup
-from tianguis.operators.staging import lookup, spread, stage
+from tianguis.operators.staging import spread, stage
 
 # The side of a block, in clump cells. A clump and the radius on both sides of it are just narrower.
 CELLS_PER_BLOCK = 4
@@ -113,16 +113,11 @@ class Clumps:
             )
         )
         # Each point of clump b falls into one share, and each point of clump a visits every share.
-        left = (
-            self._members_as("a")
-            .join(near.broadcast_if_small(), "clump_a")
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-        )
-        right = (
-            self._members_as("b")
-            .join(near.broadcast_if_small(near.frame.select("clump_b", "n_shares").distinct()), "clump_b")
-            .withColumn("share", F.pmod(F.xxhash64("id_b"), F.col("n_shares")))
-        )
+        left = join_lookup(self._members_as("a"), near, ["clump_a"])
+        left = left.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        visited = near.derive(near.frame.select("clump_b", "n_shares").distinct())
+        right = join_lookup(self._members_as("b"), visited, ["clump_b"])
+        right = right.withColumn("share", F.pmod(F.xxhash64("id_b"), F.col("n_shares")))
         on = ["clump_b", "share"]
         distance = plane_distance(F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b"))
         return (
@@ -163,7 +158,7 @@ class Clumps:
         )
         east, north = (F.col("other.low")[axis] - F.col("own.low")[axis] for axis in "xy")
         return (
-            self.members.join(lookup(pairs.select(*_ends(), F.inline(both_ways))), "clump")
+            join_lookup(self.members, stage(pairs.select(*_ends(), F.inline(both_ways))), ["clump"])
             .withColumn("point", F.struct("x", "y"))
             .where(box_gap(("point", "point"), ("other.low", "other.high")) <= self._radius_m)
             .withColumn("advance", F.col("x") * east + F.col("y") * north)
