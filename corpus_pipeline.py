@@ -21,7 +21,7 @@ from tianguis.llm.tokens import read_tokenizer
 from tianguis.llm.toxicity import drop_toxic, fit_toxicity
 from tianguis.operators.staging import fresh_folder
 from tianguis.session import build_session
-from tianguis.sources.files import Folder
+from tianguis.sources.exports import current_export, new_export
 
 # Fifty words are longer than this even where words are short.
 REPEAT_BYTES = 200
@@ -70,11 +70,10 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     out = out or fresh_folder(spark, "corpus")
     docs = Corpus(spark, sf_dir).documents
     for name, function in STAGES:
-        attempts = [f"{out}/{name}/{attempt}" for attempt in Folder(spark, f"{out}/{name}").names()]
-        path = next((attempt for attempt in attempts if Folder(spark, attempt).has("_SUCCESS")), None)
+        path = current_export(spark, f"{out}/{name}")
         if path is None:
-            path = f"{out}/{name}/attempt-{len(attempts) + 1}"
-            function(spark, docs, sf_dir).write.parquet(path)
+            with new_export(spark, f"{out}/{name}") as path:
+                function(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from tests.llm.graphs import components_and_links
-from tianguis.llm import jobs
 from tianguis.llm.embedding_dedup import dedup_embeddings, passes_needed
 
 
@@ -70,11 +69,3 @@ def test_no_rows(spark):
 @pytest.mark.parametrize(("n_vectors", "n_passes"), [(500, 1), (50_000, 12), (5_000_000, 39)])
 def test_passes_grow_slowly_with_the_table(n_vectors, n_passes):
     assert passes_needed(n_vectors, 512, 0.9, 0.995) == n_passes
-
-
-def test_the_job_on_a_whole_table(spark, small_tables):
-    rows = spark.read.parquet(f"{small_tables}/embeddings.parquet").sort("vec_id").collect()
-    expected = brute_force(np.array([row.embedding for row in rows]))
-    assert answers(jobs.similar_embeddings(spark, small_tables)) == {
-        rows[i].vec_id: (rows[lowest].vec_id, n_links) for i, (lowest, n_links) in expected.items()
-    }

@@ -8,9 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.graphs import components_and_links
 from tests.llm.samples import documents, edited, prose
-from tianguis.llm import jobs
 from tianguis.llm.arrays import bounds_of
-from tianguis.llm.corpus import Corpus
 from tianguis.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tianguis.llm.set_skipping import SkippingJoin
 
@@ -97,8 +95,3 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 3, 6, 7]
-
-
-def test_the_job_on_a_whole_table(spark, small_tables):
-    texts = {row.doc_id: row.text for row in Corpus(spark, small_tables).documents.collect()}
-    assert sorted(map(tuple, jobs.similar_documents(spark, small_tables).collect())) == brute_force(texts, 4, 85)

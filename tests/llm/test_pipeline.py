@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import edited, prose
+from tianguis.sources.exports import current_export
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,7 +40,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, fail) for name, _ in stages[:3]), *stages[3:]])
     pieces = corpus_pipeline.run(spark, data, out)
 
-    kept = spark.read.parquet(f"{out}/decontamination/attempt-2")
+    kept = spark.read.parquet(current_export(spark, f"{out}/decontamination"))
     expected = [*clean, (2, original), (5, f"{one}::1"), (6, f"{two};;2"), (8, "twice"), (8, "twice")]
     assert kept.schema == spark.read.parquet(f"{data}/documents.parquet").schema
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
