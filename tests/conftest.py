@@ -1,5 +1,6 @@
 import itertools
 import os
+import threading
 
 import pytest
 
@@ -76,6 +77,24 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose():
+        for _ in range(15):
+            if not done.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the n-th table commit from now fail, as if the job had been stopped just before it."""
