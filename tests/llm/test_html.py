@@ -33,6 +33,9 @@ LAYOUTS = [
     <div id="footer">All rights reserved</div>""",
     f"<div>{MENU}</div><div><h1>{{0}}</h1><p>{{1}}</p><p>{{2}}</p><p>{{3}}</p></div>"
     f"<div>{MENU}</div><div>&copy; Site 2020</div>",
+    f"<table><tr><td>{MENU}<td><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}<tr><td>&copy; Site 2020</table>",
+    f"""<form id="page"><div class="header">{MENU}</div><div class="main has-sidebar"><h1>{{0}}</h1><p>{{1}}</p>
+    <p>{{2}}</p><p>{{3}}</p></div><div role="dialog"><p>{{4}}</p></div><div class="footer">Contact</div></form>""",
 ]
 
 
@@ -80,10 +83,10 @@ def test_a_label_can_depend_on_distant_steps_on_both_sides():
         assert ((network.log_odds(network.embed(inputs), np.array([0, 6])) > 0) == labels).all()
 
 
-def test_layouts_that_training_never_saw(spark, labeller):
+def test_hand_written_layouts(spark, labeller):
     draw = random.Random(1)
     fillings = [[prose(draw, 6), *(prose(draw, draw.randint(20, 80)) for _ in range(5))] for _ in range(30)]
-    pages = spark.createDataFrame([(i, "", LAYOUTS[i % 3].format(*parts)) for i, parts in enumerate(fillings)], PAGES)
+    pages = spark.createDataFrame([(i, "", LAYOUTS[i % 5].format(*parts)) for i, parts in enumerate(fillings)], PAGES)
     expected = ["\n\n".join(part.replace("\n", " ") for part in parts[:4]) for parts in fillings]
     assert [row.text for row in extract_main_text(pages, labeller).collect()] == expected
 

@@ -98,11 +98,12 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     assert {row.doc_id: row.text for row in cleaned.collect()} == {0: "ab", 1: "cd", 2: None, 3: "left alone"}
 
 
-def test_the_job_on_a_whole_table(spark, small_tables):
+def test_the_job_on_a_whole_table_while_shuffle_output_is_being_lost(spark, small_tables, losing_shuffles):
+    report = jobs.repeated_passages(spark, small_tables).collect()
     rows = Corpus(spark, small_tables).documents.collect()
     expected = {
         (row.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for row, (spans, kept) in zip(rows, brute_force([row.text for row in rows], 400), strict=True)
         for size in [len(row.text.encode())]
     }
-    assert set(map(tuple, jobs.repeated_passages(spark, small_tables).collect())) == expected
+    assert set(map(tuple, report)) == expected

@@ -36,7 +36,7 @@ PART_WORDS = {
     "header": "header masthead topbar".split(),
     "footer": "colophon contentinfo copyright footer legal".split(),
     "sidebar": "complementary popular recommended related side sidebar widget".split(),
-    "notice": "alert consent cookie cookies gdpr modal notice popup".split(),
+    "notice": "alert consent cookie cookies dialog gdpr modal notice popup".split(),
     "advert": "ad ads advert advertisement banner promo sponsor sponsored".split(),
     "form": "login newsletter search signup subscribe".split(),
     "sharing": "share sharing social tags".split(),
@@ -55,6 +55,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Classes such as "has-sidebar" and "tag-cookies" do not say what their own element is.
+QUALIFYING_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_][\w-]+")
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -136,11 +138,11 @@ class _Reader:
 
         parent, names = self._stack[-1], [tag]
         hidden = parent.hidden or tag in UNSEEN_TAGS
-        # The classes of the page as a whole, such as "has-sidebar", say nothing about one block.
+        # The classes of the page as a whole say nothing about one block.
         for name, value in ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
             name = name.lower()
             if name in ("class", "id", "role"):
-                names += [f".{word.lower()}" for word in CLASS_WORD.findall(value)]
+                names += [f".{word.lower()}" for word in CLASS_WORD.findall(QUALIFYING_CLASS.sub("", value))]
             hidden = hidden or name == "hidden" or (name == "style" and bool(HIDING_STYLE.search(value)))
         own = path_bits(names)
         inner_path = 0 if tag in ("article", "main") else parent.inner_path | own

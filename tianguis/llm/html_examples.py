@@ -35,7 +35,13 @@ HEADLINE = path_bits(["h1"])
 
 # How an article is set, with repeats for what is common. Short blocks have an enclosing tag, their own, and the
 # most that stand in a row.
-PARAGRAPHS = ["<p>{}</p>"] * 8 + ["<div>{}</div>", "<p><em>{}</em></p>"]
+PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<div>{}</div>", "<p><em>{}</em></p>"]
+HEADLINES = ["<h1>{}</h1>"] * 5 + [
+    "",
+    "<h2>{}</h2>",
+    "<header><h1>{}</h1></header>",
+    *(f'<{tag} class="{word}-header"><h1>{{}}</h1></{tag}>' for tag, word in (("header", "entry"), ("div", "post"))),
+]
 SHORT_BLOCKS = [
     ("ul", "li", 4),
     ("ol", "li", 4),
@@ -89,10 +95,12 @@ class PageMaker:
             return f"<ul>{self._some('<li><a>{}</a></li>', (2, 7), (1, most_words))}</ul>"
         return self._some(self._draw.choice(["<a>{}</a> | ", "<p><a>{}</a></p>"]), (2, 6), (1, most_words))
 
+    def _meaningless_class(self) -> str:
+        return " ".join("".join(self._draw.choices("bcdfgkxz", k=3)) for _ in range(self._draw.choice([0, 0, 1, 3])))
+
     def _wrap(self, part: str, inside: str, telling: bool = False) -> str:
         """Enclose a part in its own tag, a class of its kind, both, or an element that says nothing."""
-        tag, name = self._draw.choice(["div", "div", "section"]), "".join(self._draw.choices("bcdfgkxz", k=3))
-        name = name if self._chance(0.4) else ""
+        tag, name = self._draw.choice(["div", "div", "section"]), self._meaningless_class()
         if telling or self._chance(self._telling):
             by_tag = part in PART_TAGS and self._chance(0.5)
             tag = self._draw.choice(PART_TAGS[part]) if by_tag else tag
@@ -124,23 +132,24 @@ class PageMaker:
             inside = line + self._draw.choice(["", "", self._links(3), f"<button>{self._text(1, 2)}</button>"])
         return self._wrap(part, inside, telling)
 
-    def _passage(self) -> str:
+    def _passage(self, paragraph: str) -> str:
         mark, link = ARTICLE_MARK, f" <a>{self._text(1, 4)}</a> " if self._chance(0.25) else ""
         if self._chance(0.7):
-            return self._draw.choice(PARAGRAPHS).format(mark + self._text(5, 120) + link)
+            return paragraph.format(mark + (self._text(5, 120) + link if self._chance(0.85) else self._text(1, 8)))
         outer, inner, most = self._draw.choice(SHORT_BLOCKS)
         items = self._some(f"<{inner}>{mark}{{}}</{inner}>", (1, most), (1, 14))
         items = f"<tbody><tr>{items}</tr></tbody>" if outer == "table" else items
         return f"<{outer}>{items}</{outer}>" if outer else items
 
     def _article(self) -> str:
-        passages = [self._passage() for _ in range(self._draw.randint(1, 9))]
+        paragraph = self._draw.choice(PARAGRAPHS)
+        passages = [self._passage(paragraph) for _ in range(self._draw.randint(1, 9))]
         for _ in range(self._draw.choice([0, 0, 1, 2, 3])):
             part = self._draw.choice([part for part in PART_WORDS if part not in ("content", "header")])
             passages.insert(self._draw.randint(0, len(passages)), self._furniture(part, telling=True))
         body = self._wrap("content", "".join(passages)) if self._chance(0.3) else "".join(passages)
-        headline = self._some(f"<h1>{ARTICLE_MARK}{{}}</h1>", (self._chance(0.8), 1), (2, 12))
-        return self._wrap("content", (f"<header>{headline}</header>" if self._chance(0.2) else headline) + body)
+        article = self._draw.choice([*HEADLINES, paragraph]).format(ARTICLE_MARK + self._text(2, 12)) + body
+        return article if self._chance(0.15) else self._wrap("content", article)
 
     def page(self) -> tuple[list[Block], list[int]]:
         """The blocks of one more page, and their labels."""
@@ -149,10 +158,20 @@ class PageMaker:
         def some_of(*parts: str) -> str:
             return "".join(self._furniture(part) for part in parts if self._chance(0.5))
 
-        middle = some_of("sidebar", "advert") + self._article() + some_of("sharing", "comments", "sidebar")
-        if self._chance(0.4):
-            middle = self._draw.choice([self._wrap("content", middle), f"<div>{middle}</div>"])
-        html = f"<html><body>{some_of('notice', 'header', 'menu')}{middle}{some_of('form', 'footer', 'notice')}"
+        top, bottom = some_of("notice", "header", "menu"), some_of("form", "footer", "notice")
+        columns = some_of("sidebar", "advert"), self._article(), some_of("sharing", "comments", "sidebar")
+        middle = "".join(columns)
+        body = self._draw.choice(
+            [top + middle + bottom] * 4
+            + [
+                top + self._wrap("content", middle) + bottom,
+                f'<div class="{self._meaningless_class()}">{top}<div>{middle}</div>{bottom}</div>',
+                f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>",
+                f"<form>{top}{middle}{bottom}</form>",
+                self._draw.choice(["", top]) + columns[1] + self._draw.choice(["", bottom]),
+            ]
+        )
+        html = f"<html><body>{body}"
         blocks = leaf_blocks(html)
         labels = [int(ARTICLE_MARK in block.text) for block in blocks]
         return [block._replace(text=block.text.replace(ARTICLE_MARK, "")) for block in blocks], labels

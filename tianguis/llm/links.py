@@ -28,11 +28,16 @@ def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
     row, or without members, have nothing to compare and are left out.
     """
     member = F.col("member")
+
+    def n_blocks(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+        return F.least(F.ceil(weight / block_weight), F.count_if(chosen))
+
     groups = seats.groupBy("group").agg(
         F.count("*").alias("n_rows"),
         (F.sum("weight") <= block_weight).alias("light"),
-        F.ceil(F.sum(F.when(member, F.col("weight"))) / block_weight).alias("member_blocks"),
-        F.ceil(F.sum(F.when(~member, F.col("weight")).otherwise(0)) / block_weight).alias("other_blocks"),
+        n_blocks(member).alias("member_blocks"),
+        n_blocks(~member).alias("other_blocks"),
     )
     sized = join_groups(seats, stage_groups(groups.where("n_rows > 1 and member_blocks > 0")), ["group"], "node")
 
