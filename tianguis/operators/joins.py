@@ -36,16 +36,16 @@ def salted_join(
     spark = rows.sparkSession
     rows_per_key = rows_per_key or int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
     sizes = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
-    large = stage(sizes.where(F.col("n_rows") > rows_per_key), total=F.sum("n_rows"))
+    large = stage_groups(sizes.where(F.col("n_rows") > rows_per_key))
     if not large.n_rows:
         return rows.join(side.hint("merge"), list(on), how)
-    share_size = max(rows_per_key, large.facts["total"] / (SHARES_PER_TASK * task_count(spark)))
-    return _join_in_shares(rows, side, on, how, large.frame, share_size, F.spark_partition_id())
+    hot = _hot_keys(large, _key_hash(rows, on), rows_per_key)
+    return _join_in_shares(rows, side, on, how, hot, F.spark_partition_id())
 
 
 def stage_groups(groups: DataFrame) -> Staged:
     """Stage a table with one row per key and that key's number of rows in ``n_rows``, for ``join_groups``."""
-    return stage(groups, total=F.sum("n_rows"))
+    return stage(groups, total=F.sum("n_rows"), largest=F.max("n_rows"))
 
 
 def join_groups(rows: DataFrame, groups: Staged, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -54,18 +54,36 @@ def join_groups(rows: DataFrame, groups: Staged, on: Sequence[str], spread_by: s
     It is for sides that grow with the rows, so it shuffles, by the same plan at every size. The rows of
     a hot key are dealt into shares by a hash of the column ``spread_by``.
     """
-    share_size = max(SMALLEST_SHARE, (groups.facts["total"] or 0) / (SHARES_PER_TASK * task_count(rows.sparkSession)))
-    return _join_in_shares(rows, groups.frame, on, how, groups.frame, share_size, F.xxhash64(spread_by))
+    hot = _hot_keys(groups, _key_hash(rows, on), SMALLEST_SHARE)
+    return _join_in_shares(rows, groups.frame, on, how, hot, F.xxhash64(spread_by))
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types that it has in ``rows``, so that it is the same on both sides."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
+
+
+def _hot_keys(sizes: Staged, key: Column, smallest_share: int) -> dict[int, list[int]]:
+    """The hashes of the keys that need several shares, by that number rounded up to a power of two.
+
+    A share is a fixed fraction of all rows, so fewer than ``SHARES_PER_TASK`` keys per task can exceed it.
+    """
+    n_shares = SHARES_PER_TASK * task_count(sizes.frame.sparkSession)
+    share_size = max(smallest_share, (sizes.facts["total"] or 0) / n_shares)
+    if (sizes.facts["largest"] or 0) <= share_size:
+        return {}
+    needed = F.pow(2, F.ceil(F.log2(F.col("n_rows") / share_size))).cast("int")
+    hot = sizes.frame.where(F.col("n_rows") > share_size).groupBy(needed).agg(F.collect_list(key))
+    return dict(hot.take(n_shares))
 
 
 def _join_in_shares(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, sizes: DataFrame, share_size: float, draw: Column
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, hot: dict[int, list[int]], draw: Column
 ) -> DataFrame:
-    # A share is a fixed fraction of all rows, so only a few keys per task exceed it. That bounds the broadcast.
-    key = F.struct(*on)
-    hot = sizes.select(key.alias("_key"), F.ceil(F.col("n_rows") / share_size).alias("_shares")).where("_shares > 1")
-    left, right = (each.join(F.broadcast(hot), key == F.col("_key"), "left") for each in (rows, side))
-    n_shares = F.coalesce("_shares", F.lit(1))
-    left = left.select(*rows.columns, F.pmod(draw, n_shares).alias("_share"))
-    right = right.select(*side.columns, F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("_share"))
+    key = _key_hash(rows, on)
+    cases = (F.when(F.expr(f"_key IN ({', '.join(f'{each}L' for each in keys)})"), n) for n, keys in hot.items())
+    n_shares = F.coalesce(*cases, F.lit(1))
+    left, right = (each.withColumn("_key", key).withColumn("_shares", n_shares) for each in (rows, side))
+    left = left.select(*rows.columns, F.pmod(draw, "_shares").alias("_share"))
+    right = right.select(*side.columns, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share"))
     return left.join(right.hint("merge"), [*on, "_share"], how).drop("_share")
