@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, lowest_linked
@@ -17,7 +19,7 @@ from tianguis.operators.components import connected_components
 from tianguis.operators.cooccurrence import co_occurrence
 from tianguis.operators.cosine import most_similar
 from tianguis.operators.edits import letter_parity, one_edit_keys, parity_allows_one_edit, within_two_edits
-from tianguis.operators.joins import join_lookup
+from tianguis.operators.joins import join_groups, join_lookup, stage_groups
 from tianguis.operators.ranking import exact_median, with_running_total
 from tianguis.operators.staging import BROADCAST_LIMIT_SETTING, lookup, shared_folder, stage
 from tianguis.operators.text_match import LITERAL, WILDCARD, texts_containing
@@ -40,6 +42,12 @@ def test_staging_measures_rows_and_checkpoints_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
+def test_staging_leaves_the_session_fit_for_a_model_with_a_summary(spark):
+    rows = spark.range(20).select(array_to_vector(F.array(F.col("id") * 1.0)).alias("features"), F.expr("id % 2 label"))
+    rows = stage(rows).frame
+    assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 20
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -64,8 +72,18 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, as_if_large, how):
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.3 * len(expected)
 
 
+def test_known_group_sizes_split_a_hot_key_that_lies_in_one_partition(spark, as_if_large):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("id", "int(if(id % 3 = 0, 7, id)) AS key")
+    sizes = rows.groupBy(F.col("key").cast("long").alias("key")).agg(F.count("*").alias("n_rows"))
+    joined = join_groups(rows, stage_groups(sizes), ["key"], "id")
+    assert tuples(joined) == tuples(rows.join(sizes, "key"))
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.25 * 9000
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("rule", [WILDCARD, LITERAL], ids=["wildcard", "literal"])
-def test_text_match_finds_each_containing_text_once(spark, rule):
+def test_text_match_finds_each_containing_text_once(spark, configure, rule, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
     alphabet = "AAAABÑ🌮%_\\.$\n "
     texts = random_texts(1, alphabet, range(25), 300)
     needles = sorted({*random_texts(2, alphabet, range(6), 200), *(text[2:20] for text in texts[::10])})
