@@ -29,7 +29,7 @@ from tianguis.operators.staging import Staged, stage
 # The filter has at most 32 MiB. In the word that a hash's low bits pick, it sets the bits found at these shifts.
 MOST_FILTER_WORDS = 1 << 22
 FILTER_SHIFTS = (46, 52, 58)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 ITEM_SCHEMA = "item_id long, item_version long, n_words long, first_word long, last_word long, width int"
 WINDOW_SCHEMA = "view int, window long, place long, slots array<long>"

@@ -181,30 +181,49 @@ def _repeated_runs(pieces: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     return reduce(DataFrame.unionByName, found)
 
 
-def _cut(batches: Batches, min_bytes: int) -> Iterator[Columns]:
-    """Merge each document's runs of windows, which come sorted, into spans, and cut those out."""
+def _merged_spans(runs: pa.Array, texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From each text's sorted runs of windows to the row, start and stop of the spans that they cover."""
+    row = owners(bounds_of(runs.value_lengths().fill_null(0).to_numpy()))
+    starts = texts.bounds[row] + runs.flatten().field("first").to_numpy()
+    stops = np.maximum.accumulate(starts + runs.flatten().field("n_windows").to_numpy() + min_bytes - 1)
+    opens = changes(row)
+    opens[1:] |= starts[1:] > stops[:-1]
+    return row[opens], starts[opens], stops[np.roll(opens, -1)]
+
+
+def _without(texts: Texts, row: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    gaps = zip([0, *stops.tolist()], [*starts.tolist(), len(texts.raw)], strict=True)
+    removed_before = bounds_of(stops - starts)[np.searchsorted(row, np.arange(len(texts) + 1))]
+    return binary_column(b"".join(texts.raw[start:stop] for start, stop in gaps), texts.bounds - removed_before)
+
+
+def _cut_bytes(batches: Batches, min_bytes: int) -> Iterator[Columns]:
     for rows, texts in text_portions(batches):
-        runs = rows["runs"].flatten()
-        row = owners(bounds_of(rows["runs"].value_lengths().fill_null(0).to_numpy()))
-        starts = texts.bounds[row] + runs.field("first").to_numpy()
-        stops = np.maximum.accumulate(starts + runs.field("n_windows").to_numpy() + min_bytes - 1)
-        opens = changes(row)
-        opens[1:] |= starts[1:] > stops[:-1]
-        row, starts, stops = row[opens], starts[opens], stops[np.roll(opens, -1)]
-
-        span_bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        gaps = zip([0, *stops.tolist()], [*starts.tolist(), len(texts.raw)], strict=True)
-        kept = b"".join(texts.raw[start:stop] for start, stop in gaps)
+        row, starts, stops = _merged_spans(rows["runs"], texts, min_bytes)
         spans = pa.StructArray.from_arrays([starts - texts.bounds[row], stops - texts.bounds[row]], ["start", "stop"])
         yield {
             "row": rows["row"],
             "n_bytes": np.diff(texts.bounds),
-            "spans": list_column(spans, span_bounds),
-            "kept": binary_column(kept, texts.bounds - bounds_of(stops - starts)[span_bounds]),
+            "spans": list_column(spans, np.searchsorted(row, np.arange(len(texts) + 1))),
+            "kept": _without(texts, row, starts, stops),
         }
 
 
-def _without_repeats(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+def _cut_characters(batches: Batches, min_bytes: int) -> Iterator[Columns]:
+    """Widen each span to whole characters, which have at most three further bytes, and cut it out."""
+    for rows, texts in text_portions(batches):
+        row, starts, stops = _merged_spans(rows["runs"], texts, min_bytes)
+        inside_character = np.append(texts.data >> 6 == 0b10, False)
+        inside_character[texts.bounds] = False
+        for _ in range(3):
+            starts -= inside_character[starts]
+            stops += inside_character[stops]
+        starts[1:] = np.maximum(starts[1:], stops[:-1])
+        yield {"row": rows["row"], "kept": _without(texts, row, starts, stops)}
+
+
+def _with_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+    """Each ``text`` and ``row`` with the sorted ``runs`` of its repeated windows."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
     keys = document_key()
@@ -213,9 +232,7 @@ def _without_repeats(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
     )
-    results = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
-    marked = rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
-    return map_batches(marked, partial(_cut, min_bytes=min_bytes), StructType([rows.schema["row"], *results]))
+    return rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -231,20 +248,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCK
     a repeated row is a copy like any other. Other columns are ignored; no rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.struct("doc_id").alias("row"))
-    return _without_repeats(rows, min_bytes, bucket_bytes).select("row.doc_id", "n_bytes", "spans", "kept")
-
-
-def _whole_characters(batches: Batches) -> Iterator[Columns]:
-    """Decode what was kept, stretch by stretch, without the characters that a cut has split."""
-    for rows, kept in text_portions(batches, "kept"):
-        texts = []
-        for data, spans in zip(kept.split(), rows["spans"].to_pylist(), strict=True):
-            stretches, place, resumed = [], 0, 0
-            for span in spans:
-                stretches.append(data[place : place + span["start"] - resumed])
-                place, resumed = place + len(stretches[-1]), span["stop"]
-            texts.append("".join(stretch.decode(errors="ignore") for stretch in [*stretches, data[place:]]))
-        yield {"row": rows["row"], "text": texts}
+    results = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    marked = _with_runs(rows, min_bytes, bucket_bytes)
+    cut = map_batches(marked, partial(_cut_bytes, min_bytes=min_bytes), StructType([rows.schema["row"], *results]))
+    return cut.select("row.doc_id", *results.names)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -253,6 +260,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BU
     A character that a span covers in part goes too. A null text stays null.
     """
     emptied = F.col("row").withField("text", F.substring("text", 1, 0))
-    cut = _without_repeats(with_whole_row(docs, "doc_id", "text").withColumn("row", emptied), min_bytes, bucket_bytes)
-    decoded = map_batches(cut, _whole_characters, StructType([cut.schema["row"], *StructType.fromDDL("text string")]))
-    return decoded.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")
+    rows = with_whole_row(docs, "doc_id", "text").withColumn("row", emptied)
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("kept binary")])
+    cut = map_batches(_with_runs(rows, min_bytes, bucket_bytes), partial(_cut_characters, min_bytes=min_bytes), schema)
+    refilled = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
+    return cut.select(refilled.alias("row")).select("row.*")

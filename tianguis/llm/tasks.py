@@ -15,7 +15,7 @@ from tianguis.llm.arrays import portions, run_bounds
 from tianguis.llm.texts import Texts
 
 # Array code needs some tens of bytes of memory per byte of text.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
@@ -34,6 +34,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], fields.names)
+        # The worker lives on, and would otherwise keep this task's peak for good.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

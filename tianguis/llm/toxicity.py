@@ -43,7 +43,7 @@ PRIOR_ODDS = 0.001
 TOXIC_SHARE = 0.97
 SURE_ABOVE = 0.875
 MOST_TERMS = 5000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 REPORTS, ADDRESSES = -1.0, -2.0
 SCORES_SCHEMA = "score double, n_hits long, evidence double, n_words long"
