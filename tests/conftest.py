@@ -20,8 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Thousands of tiny jobs gain nothing from the optimising compiler, or from a checksum file beside each file.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs generate a lot of code, and need no checksum file beside each of their files.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Some tests lose shuffle output on purpose, more often than Spark puts up with by default.
         "spark.stage.maxConsecutiveAttempts": "50",
