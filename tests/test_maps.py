@@ -11,6 +11,7 @@ import pytest
 from tests.builders import LAT, LON, X, Y, frame, settlement, shop, tuples
 from tests.compare import assert_same_rows, run_sql
 from tianguis.crosscheck import expand
+from tianguis.operators.staging import stage
 from tianguis.plans.maps import geojson, jobs, outlines
 from tianguis.sources.exports import current_export
 from tianguis.sources.tables import Tables
@@ -58,7 +59,7 @@ def test_geojson_export(spark, awkward_tables, tmp_path):
 def test_a_collection_built_by_several_tasks_is_one_valid_file(spark, as_if_large, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxRecordsPerFile": "3"})
     rows = [(1, key, json.dumps(key)) for key in range(300)] * 2 + [(2, 7, "7")]
-    features = spark.createDataFrame(rows, "request_id long, estab_id long, feature string")
+    features = stage(spark.createDataFrame(rows, "request_id long, estab_id long, feature string"))
     geojson.write_collections(spark.range(3).toDF("request_id"), features, str(tmp_path / "out"))
     written = {key: strict_json(text)["features"] for key, (text,) in collections_in(tmp_path / "out").items()}
     assert written == {0: [], 1: sorted([*range(300)] * 2), 2: [7]}

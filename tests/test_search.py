@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import LAT, LON, frame, request, settlement, shop, tuples, write_tables
+from tianguis.operators.staging import BROADCAST_LIMIT_SETTING
 from tianguis.operators.text_match import ACCENT_BLIND, LITERAL
 from tianguis.plans.maps.jobs import answer_search, export_match_geojson, search_responses
 from tianguis.plans.maps.responses import Responses
@@ -197,8 +198,9 @@ def test_an_export_survives_a_stop_and_a_second_run(spark, town, tmp_path, stop_
     assert job(spark, town, out).count() == n_rows and current_export(spark, out) > first
 
 
-def test_responses_are_valid_json_documents(spark, town, responses, configure, tmp_path):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["glued", "small"])
+def test_responses_are_valid_json_documents(spark, town, responses, configure, tmp_path, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit, "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     search_responses(spark, town, str(tmp_path))
     lines = exported_documents(spark, tmp_path)
     documents = {document["request_id"]: document for document in lines}

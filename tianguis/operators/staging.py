@@ -65,6 +65,10 @@ class Staged:
         """A frame that needs no measuring, because it is at most ``growth`` times the size of these rows."""
         return Staged(frame, math.ceil(self.n_rows * growth), math.ceil(self.n_bytes * growth), {})
 
+    def derive_or_stage(self, frame: DataFrame, growth: float = 1) -> "Staged":
+        """``derive`` if that bound already allows a broadcast. Otherwise the frame is worth measuring."""
+        return self.derive(frame, growth) if self.is_small(growth) else stage(frame)
+
     def broadcast_if_small(self, derived: DataFrame | None = None, growth: float = 1) -> DataFrame:
         """The rows as the lookup side of a join: broadcast if they are small.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.points import with_degrees, with_point
-from tianguis.operators.staging import stage, with_computed
+from tianguis.operators.staging import Staged, stage, with_computed
 from tianguis.plans.search.market import MarketSearch
 from tianguis.plans.search.requests import accepted
 from tianguis.sources.documents import write_document_files
@@ -42,19 +42,19 @@ def match_features(search: MarketSearch) -> DataFrame:
     return located.select("request_id", "estab_id", F.to_json(feature, KEEP_NULLS).alias("feature"))
 
 
-def write_collections(requests: DataFrame, features: DataFrame, path: str) -> None:
+def write_collections(requests: DataFrame, features: Staged, path: str) -> None:
     """Write one FeatureCollection per request, however large or empty, as the one file of ``request_id=<id>``."""
-    body = features.selectExpr("request_id", "1 AS section", "estab_id AS item", "feature AS text")
+    body = features.frame.selectExpr("request_id", "1 AS section", "estab_id AS item", "feature AS text")
     around = F.create_map(F.lit(0), F.lit(_COLLECTION_START), F.lit(2), F.lit(_COLLECTION_END))
     frames = requests.select("request_id", F.explode(around).alias("section", "text"))
-    write_document_files(body.unionByName(frames, allowMissingColumns=True), path)
+    write_document_files(features.derive(body.unionByName(frames, allowMissingColumns=True)), path)
 
 
 def export_matches(search: MarketSearch, path: str) -> DataFrame:
     """Write the collections, and return every exported feature with its key fields as read back."""
-    features = stage(match_features(search)).frame
+    features = stage(match_features(search))
     write_collections(accepted(search.requests), features, path)
-    parsed = with_computed(features, parsed=F.from_json("feature", _READ_BACK))
+    parsed = with_computed(features.frame, parsed=F.from_json("feature", _READ_BACK))
     return parsed.select(
         "request_id",
         "estab_id",

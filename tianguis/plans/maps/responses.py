@@ -32,7 +32,7 @@ class Responses:
         place = F.struct("postal_code", F.col("latitud").alias("lat"), F.col("longitud").alias("lng"), "state")
         own_rows = catalog_rows(search.requests, search.catalog)
         own_rows = own_rows.select("request_id", F.lit("catalog").alias("layer"), place.alias("place"))
-        self._entries = stage(_listed_markers(search).unionByName(own_rows, allowMissingColumns=True)).frame
+        self._entries = stage(_listed_markers(search).unionByName(own_rows, allowMissingColumns=True))
 
     def fragments(self) -> DataFrame:
         """The JSON documents, in the form that ``sources.documents`` writes. Odd sections are the lists."""
@@ -40,7 +40,7 @@ class Responses:
         head = F.regexp_replace(F.to_json(F.struct(*HEAD), KEEP_NULLS), r"\}\z", first)
         between = F.array(head, *(F.lit(f"]{opening}") for opening in others), F.lit("]}"))
         frames = self._search.outcomes().select("request_id", F.posexplode(between).alias("number", "text"))
-        entries = self._entries.select(
+        entries = self._entries.frame.select(
             "request_id",
             mapped("layer", {layer: 2 * number + 1 for number, layer in enumerate(LISTS)}).alias("section"),
             F.struct("place", "marker").alias("item"),
@@ -51,7 +51,7 @@ class Responses:
 
     def write(self, path: str) -> None:
         """Write one JSON document per line. It may be of any length, as no list is ever gathered in a row."""
-        write_document_lines(self.fragments(), path)
+        write_document_lines(self._entries.derive(self.fragments(), growth=2), path)
 
     def nested(self) -> DataFrame:
         """One row per response, with arrays. That suits what a browser can draw; see also ``response_pages``."""
@@ -60,7 +60,7 @@ class Responses:
             entry = F.when(F.col("layer") == layer, F.col("place" if layer == "catalog" else "marker"))
             return F.sort_array(F.collect_list(entry)).alias(LISTS[layer])
 
-        lists = self._entries.groupBy("request_id").agg(*map(gathered, LISTS))
+        lists = self._entries.frame.groupBy("request_id").agg(*map(gathered, LISTS))
         filled = (F.coalesce(name, F.array()).alias(name) for name in LISTS.values())
         return self._search.outcomes().join(lists.hint("merge"), "request_id", "left").select(*HEAD, *filled)
 
@@ -75,7 +75,7 @@ class Responses:
             F.when(located, origin_title()).alias("title"),
             F.when(located, F.col("radius_km") * 1000).alias("radius_m"),
         )
-        entries = self._entries.select(
+        entries = self._entries.frame.select(
             "request_id",
             F.col("layer").alias("section"),
             *(F.coalesce(f"place.{axis}", f"marker.{axis}").alias(axis) for axis in ("lat", "lng")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.functions.sketches import distinct_sketch, estimate_union
 from tianguis.functions.text import mapped, percent_decode
 from tianguis.operators.joins import join_lookup
-from tianguis.operators.staging import Staged, stage, with_computed
+from tianguis.operators.staging import Staged, with_computed
 from tianguis.plans.search.market import COUNTS, CountSource, MarketSearch
 from tianguis.plans.search.requests import TYPED_COLUMNS
 
@@ -45,7 +45,7 @@ def answer_calls(
     """
     search = MarketSearch(calls.frame.select(*TYPED_COLUMNS).distinct(), catalog, directory)
     answers = search.sizes(counts_of=counts_of).select(*TYPED_COLUMNS, "origin_code", *ANSWER_COLUMNS)
-    return join_lookup(calls.frame, stage(answers), TYPED_COLUMNS)
+    return join_lookup(calls.frame, calls.derive_or_stage(answers, growth=2), TYPED_COLUMNS)
 
 
 def unmet_demand(answered: DataFrame) -> DataFrame:

@@ -117,13 +117,14 @@ class MarketSearch:
         """
         if counts_of:
             asked = accepted(self._located).select("states", and_any_name("needle"))
-            counts = counts_of(asked.select("needle", F.explode("states").alias("cve_ent")).distinct())
+            counted = counts_of(asked.select("needle", F.explode("states").alias("cve_ent")).distinct())
         else:
             needles = accepted(self.requests).select(and_any_name("needle"))
             by_id = distinct or not self._copies_vote
-            counts = stage(term_counts(self._touched_states(), needles, self._rule, by_id)).frame
+            counted = term_counts(self._touched_states(), needles, self._rule, by_id)
+        counts = stage(counted, longest=F.max(F.length("codigo_act")))
         votes = F.sum("n_rows" if self._copies_vote else "n_establishments").alias("votes")
-        outcomes = self._decide(counts.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
+        outcomes = self._decide(counts.frame.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
 
         totals = stage(self._catchment_totals(outcomes, counts, distinct))
         matching = totals.derive(totals.frame.withColumnRenamed("n", "n_matches"))
@@ -135,13 +136,16 @@ class MarketSearch:
             .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
         )
 
-    def _catchment_totals(self, outcomes: Staged, counts: DataFrame, distinct: bool) -> DataFrame:
+    def _catchment_totals(self, outcomes: Staged, counts: Staged, distinct: bool) -> DataFrame:
         """``n``: the counts summed over each area, for every winner and needle that is asked there."""
         size, codes = ("n_establishments", F.array_distinct("codes")) if distinct else ("n_rows", F.col("codes"))
         asked = accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle"))
         sought = outcomes.derive(asked.select(*SOUGHT).distinct())
-        useful = join_lookup(with_substrings(counts, "codigo_act", outcomes.facts["widths"], "winner"), sought, SOUGHT)
-        useful = stage(useful.select("postal_code", *SOUGHT, "cve_ent", size))
+        widths = outcomes.facts["widths"]
+        useful = join_lookup(with_substrings(counts.frame, "codigo_act", widths, "winner"), sought, SOUGHT)
+        # A count comes once for each winner that its activity code contains.
+        n_winners = sum(max(counts.facts["longest"] - width + 1, 1) for width in widths)
+        useful = counts.derive_or_stage(useful.select("postal_code", *SOUGHT, "cve_ent", size), growth=n_winners or 1)
         in_areas = join_lookup(spread(asked, *AREA, *SOUGHT).distinct(), self._areas, AREA)
         return (
             join_lookup(in_areas.withColumn("postal_code", F.explode(codes)), useful, ["postal_code", *SOUGHT])

@@ -4,7 +4,8 @@ A document is given as fragments: rows of ``request_id``, ``section``, ``item``
 follow each other by number. The fragments of one section are ordered by ``item`` and joined by commas.
 
 All tasks share the rendering and sorting, and glue their fragments into chunks. What is left for the
-one task that writes a document is to copy its chunks to the file in order.
+one task that writes a document is to copy its chunks to the file in order. If all fragments together
+are small, each is its own chunk; the documents are the same but for white space.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tianguis.operators.staging import ship_to_tasks, spread
+from tianguis.operators.staging import Staged, ship_to_tasks, spread
 
 # Rows are numbered from 0 in each partition, in this many low bits of a monotonically increasing id.
 _ROW_BITS = 33
@@ -31,23 +32,27 @@ def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").take(bounds[:-1]).append_column("text", texts)
 
 
-def _chunks(fragments: DataFrame) -> DataFrame:
-    """The ``text`` of each document in consecutive rows of one partition, the first of which ``opens`` it."""
+def _glued(fragments: DataFrame) -> DataFrame:
     order = ["request_id", "section", "item"]
     in_order = fragments.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = in_order.select("request_id", "section", F.monotonically_increasing_id().alias("place"), "text")
-    before = F.lag("section").over(Window.partitionBy("request_id").orderBy("place"))
+    numbered = in_order.select("request_id", "section", F.monotonically_increasing_id().alias("item"), "text")
+    return numbered.mapInArrow(_glue, numbered.schema)
+
+
+def _chunks(fragments: Staged) -> DataFrame:
+    """The ``text`` of each document in consecutive rows of one partition, the first of which ``opens`` it."""
+    before = F.lag("section").over(Window.partitionBy("request_id").orderBy("section", "item"))
     text = F.concat(F.when(before == F.col("section"), ",").otherwise(""), "text")
-    chunks = spread(numbered.mapInArrow(_glue, numbered.schema), "request_id")
+    chunks = spread(fragments.frame if fragments.is_small() else _glued(fragments.frame), "request_id")
     return chunks.select("request_id", before.isNull().alias("opens"), text.alias("text"))
 
 
-def write_document_files(fragments: DataFrame, path: str) -> None:
+def write_document_files(fragments: Staged, path: str) -> None:
     """Write each document as the one file of the folder ``request_id=<id>``."""
     _chunks(fragments).drop("opens").write.option("maxRecordsPerFile", 0).partitionBy("request_id").text(path)
 
 
-def write_document_lines(fragments: DataFrame, path: str) -> None:
+def write_document_lines(fragments: Staged, path: str) -> None:
     """Write each document as one line, many to a file. Chunks are set apart by a space, which JSON ignores."""
     opens_file = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
     line_break = F.when(~opens_file & F.col("opens"), "\n").otherwise("")
