@@ -10,6 +10,7 @@ from tests.llm.graphs import components_and_links
 from tests.llm.samples import documents, edited, prose
 from tianguis.llm.arrays import bounds_of
 from tianguis.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tianguis.llm.links import assign_tiles
 from tianguis.llm.set_skipping import SkippingJoin
 
 
@@ -68,6 +69,31 @@ def test_groups_chains_and_boilerplate_with_tiles_of_any_size(spark, width, perc
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), width, percent)
 
 
+def test_a_crowd_with_a_core_a_fringe_and_repeated_rows(spark):
+    draw = random.Random(3)
+    original = prose(draw, 220)
+    texts = [edited(draw, original, draw.choice([1, 1, 1, 2, 2, 3, 5])) for _ in range(400)]
+    texts += texts[:40]
+    rows = [*enumerate(texts), *enumerate(texts[:30])]
+    found = jaccard_join(documents(spark, rows), 4, 0.85, block_shingles=15_000)
+    assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 4, 85)
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled_rows = []
+
+    def counting(seats, block_weight):
+        tiled = assign_tiles(seats, block_weight)
+        tiled_rows.append(tiled.selectExpr("explode(tiles)").count())
+        return tiled
+
+    monkeypatch.setattr("tianguis.llm.jaccard_join.assign_tiles", counting)
+    page, n = prose(random.Random(4), 200), 20_000
+    found = jaccard_join(documents(spark, [f"visit {i} {page}" for i in range(n)]))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, n - 1, n)]
+    assert tiled_rows == [0]
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     draw = random.Random(1)
     numbers, long = [str(n) for n in range(24)], prose(draw, 80_000)

@@ -176,7 +176,7 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float, bl
     cores = stage_groups(core.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("n_vectors")))
     within_core = join_groups(core, cores, ["group"], "node").selectExpr("node", "n_vectors - copies as n_links")
 
-    tiled = assign_tiles(seats.withColumn("weight", F.lit(1)), block_vectors)
+    tiled = assign_tiles(seats.withColumns({"weight": F.lit(1), "mutual": F.lit(True)}), block_vectors)
     tiled = spread(tiled.select("node", "embedding", "copies", "member", "block", F.inline("tiles")), *TILE)
     count = partial(_count_in_tiles, threshold=threshold)
     return within_core.unionByName(map_batches(tiled.sortWithinPartitions(*TILE), count, "node long, n_links long"))

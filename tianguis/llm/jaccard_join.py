@@ -8,8 +8,8 @@ Spark brings together the sets that could be similar, and ``set_skipping`` joins
    *prefix*. Similar sets share a prefix shingle; most documents have none and are finished.
 3. A set's *home* is the most frequent shingle of its prefix, so near copies mostly share a home. Where
    two homes have a prefix shingle in common, the sets of the rarer one visit the other.
-4. Only then are whole sets shuffled. A large home is cut into tiles, and each pair is decided in
-   exactly one tile.
+4. Only then are whole sets shuffled. In a crowded home, the sets close to its consensus take their answers
+   from that one comparison; see ``set_cores``. The rest is cut into tiles, and each pair is decided once.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tianguis.llm.arrays import bounds_of, list_column, lists_of, sorted_distinct, window_hashes
 from tianguis.llm.links import TALLY_SCHEMA, TILE, Tally, assign_tiles, components_of, label_classes
+from tianguis.llm.set_cores import core_seats, core_tallies, find_crowds, remaining_seats
 from tianguis.llm.set_skipping import SkippingJoin, least_partner_size
 from tianguis.llm.tasks import Batches, Columns, describe_texts, each_group, map_batches, with_whole_row
 from tianguis.llm.texts import NOT_WHITE_SPACE, Texts
@@ -117,34 +118,52 @@ def _seats(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     sets = prefixes.select("home", "node", "digest", F.col("n_rows").alias("copies"), "n_shingles")
     members = sets.withColumns({"group": F.col("home.shingle"), "member": F.lit(True)})
     visitors = salted_join(sets, visits, ["home"]).withColumn("member", F.lit(False))
-    return members.unionByName(visitors).withColumn("weight", F.col("n_shingles") + SHINGLES_PER_SET).drop("home")
+    seats = members.unionByName(visitors).drop("home")
+    return seats.withColumns({"weight": F.col("n_shingles") + SHINGLES_PER_SET, "mutual": F.lit(True)})
 
 
 def _join_tiles(batches: Batches, threshold: Fraction) -> Iterator[Columns]:
     for tile in each_group(batches, *TILE):
         member, block = tile["member"].to_numpy(zero_copy_only=False), tile["block"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        low, high, mutual = (tile[name][0].as_py() for name in ("low", "high", "mutual"))
         tally = Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
         for one, others in SkippingJoin(*lists_of(tile["shingles"]), threshold).answers(member & (block == low)):
-            decided_here = (others > one) | ~member[others] if low == high else block[others] == high
+            decided_here = (mutual & (others > one)) | ~member[others] if low == high else block[others] == high
             tally.link(one, others[decided_here])
         yield tally.columns()
 
 
-def _tallies(docs: DataFrame, seats: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Fetch the whole set for every seat, and join the sets of each tile."""
-    places = (
-        seats.select("node", "digest", "copies", "member", "block", F.inline("tiles"))
-        .groupBy("node", F.col("digest").alias("wanted"), "copies")
-        .agg(F.collect_list(F.struct(*TILE, "block", "member")).alias("places"))
-    )
+def _with_sets(docs: DataFrame, seats: DataFrame, shingle_words: int) -> DataFrame:
+    """Each seated ``node`` with its whole set as ``shingles``, and the other columns of its seats as ``places``."""
+    place = F.struct(*seats.drop("node", "digest").columns)
+    places = seats.groupBy("node", F.col("digest").alias("wanted")).agg(F.collect_list(place).alias("places"))
     texts = docs.withColumnRenamed("doc_id", "node").join(places.hint("merge"), "node")
     sets = describe_texts(texts, partial(_whole_sets, shingle_words=shingle_words), SET_SCHEMA)
-    seated = sets.where("digest = wanted").select("node", "copies", "shingles", F.inline("places"))
+    return sets.where("digest = wanted").select("node", "shingles", "places")
+
+
+def _compare(docs: DataFrame, seats: DataFrame, shingle_words: int, threshold: Fraction, block: int) -> DataFrame:
+    """Cut the groups into tiles, and join the sets of each tile."""
+    tiled = assign_tiles(seats, block)
+    places = tiled.select("node", "digest", "copies", "member", "mutual", "block", F.inline("tiles"))
+    seated = _with_sets(docs, places, shingle_words).select("node", "shingles", F.inline("places"))
     tiles = spread(seated, *TILE).dropDuplicates([*TILE, "node"]).sortWithinPartitions(*TILE, "node")
     return map_batches(tiles, partial(_join_tiles, threshold=threshold), TALLY_SCHEMA)
 
 
+def _tallies(docs: DataFrame, seats: DataFrame, shingle_words: int, threshold: Fraction, block: int) -> DataFrame:
+    """The links among the seats of every group: counted in the cores of crowds, and compared elsewhere."""
+    crowds = find_crowds(seats, block)
+    if not crowds.n_rows:
+        return _compare(docs, seats, shingle_words, threshold, block)
+    candidates = stage(docs.join(seats.selectExpr("node as doc_id").hint("merge"), "doc_id", "left_semi")).frame
+    crowded = join_groups(seats.select("group", "node", "digest", "copies", "member"), crowds, ["group"], "node")
+    sets = stage(_with_sets(candidates, crowded, shingle_words)).frame
+    core = stage(core_seats(sets.select("node", "shingles", F.inline("places")), threshold)).frame
+    remaining = stage(remaining_seats(seats, core)).frame
+    return core_tallies(core).unionByName(_compare(candidates, remaining, shingle_words, threshold, block))
+
+
 def jaccard_join(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -176,7 +195,7 @@ def jaccard_join(
     classes = stage(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))).frame
 
     seats = stage(_seats(stage(_prefixes(samples, classes)).frame, limit)).frame
-    tallies = stage(_tallies(docs, assign_tiles(seats, block_shingles), shingle_words, limit)).frame
+    tallies = stage(_tallies(docs, seats, shingle_words, limit, block_shingles)).frame
     labels = label_classes(classes.select("digest", "node", "n_rows"), components_of(tallies), tallies)
     return join_groups(members, stage_groups(labels), ["digest"], "doc_id", "left").select(
         "doc_id",

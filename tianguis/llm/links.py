@@ -21,13 +21,13 @@ def _tile(other: Column) -> Column:
 
 
 def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
-    """Add a ``block`` and its ``tiles`` to rows of ``group``, ``node``, ``weight`` and ``member``.
+    """Add a ``block`` and its ``tiles`` to rows of ``group``, ``node``, ``weight``, ``member`` and ``mutual``.
 
     A light group is one block and one tile. A heavy one is cut into blocks of about ``block_weight``,
-    and a tile holds two of them. Rows that are not members only have to meet members. Groups of one
-    row, or without members, have nothing to compare and are left out.
+    and a tile holds two of them. Rows that are not members only have to meet members, and members meet
+    each other only in a ``mutual`` group. Groups with nothing to compare are left out.
     """
-    member = F.col("member")
+    member, mutual = F.col("member"), F.col("mutual")
 
     def n_blocks(chosen: Column) -> Column:
         weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
@@ -38,12 +38,16 @@ def assign_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
         (F.sum("weight") <= block_weight).alias("light"),
         n_blocks(member).alias("member_blocks"),
         n_blocks(~member).alias("other_blocks"),
+        F.bool_or(mutual | ~member).alias("has_partners"),
     )
-    sized = join_groups(seats, stage_groups(groups.where("n_rows > 1 and member_blocks > 0")), ["group"], "node")
+    busy = stage_groups(groups.where("n_rows > 1 and member_blocks > 0 and has_partners"))
+    sized = join_groups(seats, busy, ["group"], "node")
 
     members, others, draw = F.col("member_blocks"), F.col("other_blocks"), F.xxhash64("node", "group")
     block = F.when(F.col("light"), 0).when(member, F.pmod(draw, members)).otherwise(members + F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), F.when(member & ~F.col("light"), members + others).otherwise(members) - 1)
+    host = member & ~F.col("light")
+    first, stop = F.when(host & ~mutual, members).otherwise(0), F.when(host, members + others).otherwise(members)
+    partners = F.sequence(first, stop - 1)
     return sized.withColumn("block", block).select(*seats.columns, "block", F.transform(partners, _tile).alias("tiles"))
 
 
