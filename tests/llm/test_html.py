@@ -54,6 +54,11 @@ def test_blocks_of_broken_markup():
     assert [block.link_share for block in blocks] == [0, 0, 0, 1, 0] and blocks[-1].depth == 0
 
 
+def test_a_block_knows_how_many_elements_ended_before_it():
+    blocks = leaf_blocks("<div><section><p>a <b>b</b><p>c</section></div><p>d</p>e<div>f</div>")
+    assert [block.levels_left for block in blocks] == [0, 1, 3, 1, 0]
+
+
 @given(st.lists(st.sampled_from([*"<>=\"'x ", "</", "<p", "<a ", "<!--", "<script>", "&#", "9" * 5000])))
 def test_any_markup_can_be_read(pieces):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(pieces)))
@@ -91,6 +96,20 @@ def test_hand_written_layouts(spark, labeller):
     assert [row.text for row in extract_main_text(pages, labeller).collect()] == expected
 
 
+def test_short_paragraphs_that_are_set_as_divs(spark, labeller):
+    layouts = [
+        f"<nav>{MENU}</nav><article><h1>{{}}</h1><div>{{}}</div><div>{{}}</div><div>{{}}</div></article>",
+        f"""<html><body><header>{MENU}</header><main><article><h1>{{}}</h1><div class="para">{{}}</div>
+        <div class="para">{{}}</div><div class="para">{{}}</div></article></main><footer>Contact</footer>""",
+    ]
+    draw = random.Random(3)
+    lengths = [draw.sample([draw.randint(1, 7), draw.randint(20, 80), draw.randint(20, 80)], 3) for _ in range(200)]
+    fillings = [[prose(draw, n).replace("\n", " ") for n in (6, *each)] for each in lengths]
+    pages = spark.createDataFrame([(i, "", layouts[i % 2].format(*parts)) for i, parts in enumerate(fillings)], PAGES)
+    found = extract_main_text(pages, labeller).collect()
+    assert sum(row.text == "\n\n".join(fillings[row.page_id]) for row in found) >= 190
+
+
 def test_odd_rows(spark, labeller):
     draw = random.Random(2)
     lines = [prose(draw, 20).replace("\n", " ") for _ in range(20_000)]

@@ -1,7 +1,8 @@
 """Cutting a web page into its leaf blocks of visible text, each with the tags and class words above it.
 
 One pass over the tags suffices, and broken markup never stops it. A path is a set of bits: one for each
-well-known tag or class word, and a few shared by hash among all others.
+well-known tag or class word, one for each part of a page that such words name, and a few shared by hash
+among all others.
 """
 
 import re
@@ -44,8 +45,13 @@ PART_WORDS = {
 }
 KNOWN_NAMES = [*sorted(BLOCK_TAGS), "a", *(f".{word}" for words in PART_WORDS.values() for word in words)]
 HASHED_BITS = 16
-PATH_BITS = len(KNOWN_NAMES) + HASHED_BITS
+PATH_BITS = len(KNOWN_NAMES) + HASHED_BITS + len(PART_WORDS)
 BIT_OF = {name: 1 << place for place, name in enumerate(KNOWN_NAMES)}
+PART_BIT_OF = {
+    f".{word}": 1 << place
+    for place, words in enumerate(PART_WORDS.values(), len(KNOWN_NAMES) + HASHED_BITS)
+    for word in words
+}
 
 MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -67,11 +73,15 @@ def path_bits(names: Iterable[str]) -> int:
     bits = 0
     for name in names:
         bits |= BIT_OF.get(name) or 1 << (len(KNOWN_NAMES) + zlib.crc32(name.encode()) % HASHED_BITS)
+        bits |= PART_BIT_OF.get(name, 0)
     return bits
 
 
 class Block(NamedTuple):
-    """A leaf of text. ``path`` is all above it, ``inner_path`` the part below the nearest article or main."""
+    """A leaf of text. ``path`` is all above it, ``inner_path`` the part below the nearest article or main.
+
+    ``levels_left`` is the number of elements around the block before it that have ended since.
+    """
 
     text: str
     path: int
@@ -79,6 +89,7 @@ class Block(NamedTuple):
     depth: int
     link_share: float
     tags_before: int
+    levels_left: int
 
 
 class _Element(NamedTuple):
@@ -97,7 +108,7 @@ class _Reader:
         self._n_open: Counter[str] = Counter()
         self._runs: list[str] = []
         self._holder: _Element | None = None
-        self._link_chars = self._tags_before = 0
+        self._link_chars = self._tags_before = self._last_depth = self._lowest_depth = 0
 
     def text(self, run: str) -> None:
         element = self._stack[-1]
@@ -114,8 +125,9 @@ class _Reader:
         if self._holder and (text := " ".join("".join(self._runs).split())):
             _, _, path, inner_path, depth, _ = self._holder
             link_share = min(1, self._link_chars / len(text))
-            self.blocks.append(Block(text, path, inner_path, depth, link_share, self._tags_before))
-            self._tags_before = 0
+            levels_left = self._last_depth - self._lowest_depth
+            self.blocks.append(Block(text, path, inner_path, depth, link_share, self._tags_before, levels_left))
+            self._tags_before, self._last_depth, self._lowest_depth = 0, depth, depth
         self._runs, self._holder, self._link_chars = [], None, 0
         self._tags_before += 1
 
@@ -125,6 +137,7 @@ class _Reader:
             self._n_open[closed] -= 1
             if closed == tag:
                 break
+        self._lowest_depth = min(self._lowest_depth, self._stack[-1].depth)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:

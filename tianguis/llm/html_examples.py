@@ -35,7 +35,7 @@ HEADLINE = path_bits(["h1"])
 
 # How an article is set, with repeats for what is common. Short blocks have an enclosing tag, their own, and the
 # most that stand in a row.
-PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<div>{}</div>", "<p><em>{}</em></p>"]
+PARAGRAPHS = ["<p>{}</p>"] * 5 + ["<div>{}</div>"] * 2 + ["<p><em>{}</em></p>"]
 HEADLINES = ["<h1>{}</h1>"] * 5 + [
     "",
     "<h2>{}</h2>",
@@ -51,6 +51,8 @@ SHORT_BLOCKS = [
     ("section", "p", 3),
     *(("", tag, 1) for tag in ("h2", "h2", "h3", "h4", "pre", "blockquote", "p")),
 ]
+# What may enclose the article together with the columns beside it.
+MIDDLES = ["<main>{}</main>", '<div class="main">{}</div>', '<div class="content">{}</div>']
 
 # A character of private use, which marks the article's text in a generated page.
 ARTICLE_MARK = "\ue000"
@@ -135,14 +137,14 @@ class PageMaker:
     def _passage(self, paragraph: str) -> str:
         mark, link = ARTICLE_MARK, f" <a>{self._text(1, 4)}</a> " if self._chance(0.25) else ""
         if self._chance(0.7):
-            return paragraph.format(mark + (self._text(5, 120) + link if self._chance(0.85) else self._text(1, 8)))
+            return paragraph.format(mark + (self._text(5, 120) + link if self._chance(0.75) else self._text(1, 8)))
         outer, inner, most = self._draw.choice(SHORT_BLOCKS)
         items = self._some(f"<{inner}>{mark}{{}}</{inner}>", (1, most), (1, 14))
         items = f"<tbody><tr>{items}</tr></tbody>" if outer == "table" else items
         return f"<{outer}>{items}</{outer}>" if outer else items
 
     def _article(self) -> str:
-        paragraph = self._draw.choice(PARAGRAPHS)
+        paragraph = self._draw.choice([*PARAGRAPHS, f'<div class="{self._meaningless_class()}">{{}}</div>'])
         passages = [self._passage(paragraph) for _ in range(self._draw.randint(1, 9))]
         for _ in range(self._draw.choice([0, 0, 1, 2, 3])):
             part = self._draw.choice([part for part in PART_WORDS if part not in ("content", "header")])
@@ -151,6 +153,12 @@ class PageMaker:
         article = self._draw.choice([*HEADLINES, paragraph]).format(ARTICLE_MARK + self._text(2, 12)) + body
         return article if self._chance(0.15) else self._wrap("content", article)
 
+    def _layout_table(self, top: str, columns: Sequence[str], bottom: str) -> str:
+        """The page as a table. Its other cells may hold a line or links with no element of their own."""
+        top, bottom = (self._draw.choice([part, self._text(2, 10), self._links(2)]) for part in (top, bottom))
+        rows = [top] * self._chance(0.6) + ["<td>".join([self._links(2)] * self._chance(0.5) + list(columns)), bottom]
+        return f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
+
     def page(self) -> tuple[list[Block], list[int]]:
         """The blocks of one more page, and their labels."""
         self._telling = self._draw.choice([1.0, 1.0, 0.7, 0.0])
@@ -164,14 +172,13 @@ class PageMaker:
         body = self._draw.choice(
             [top + middle + bottom] * 4
             + [
-                top + self._wrap("content", middle) + bottom,
+                top + self._draw.choice(MIDDLES).format(middle) + bottom,
                 f'<div class="{self._meaningless_class()}">{top}<div>{middle}</div>{bottom}</div>',
-                f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>",
+                self._layout_table(top, columns, bottom),
                 f"<form>{top}{middle}{bottom}</form>",
                 self._draw.choice(["", top]) + columns[1] + self._draw.choice(["", bottom]),
             ]
         )
-        html = f"<html><body>{body}"
-        blocks = leaf_blocks(html)
+        blocks = leaf_blocks(f"<html><body>{body}" if self._chance(0.7) else body)
         labels = [int(ARTICLE_MARK in block.text) for block in blocks]
         return [block._replace(text=block.text.replace(ARTICLE_MARK, "")) for block in blocks], labels

@@ -24,7 +24,7 @@ from tianguis.llm.tasks import Columns, describe_texts
 from tianguis.llm.texts import LETTERS_AND_DIGITS, Texts
 
 WORD_BUCKETS = 32
-N_MEASURES = 4
+N_MEASURES = 5
 N_INPUTS = 2 * PATH_BITS + WORD_BUCKETS + N_MEASURES
 
 BLOCKS_AT_ONCE = 10_000
@@ -34,7 +34,7 @@ TRAINING_PAGE_BYTES = 200_000
 
 
 def _vectors(blocks: Sequence[Block]) -> np.ndarray:
-    texts, paths, inner_paths, depths, link_shares, tags_before = zip(*blocks, strict=True)
+    texts, paths, inner_paths, depths, link_shares, tags_before, levels_left = zip(*blocks, strict=True)
     n_bytes = -(-2 * PATH_BITS // 8)
     both_paths = (inner << PATH_BITS | path for path, inner in zip(paths, inner_paths, strict=True))
     packed = b"".join(both.to_bytes(n_bytes, "little") for both in both_paths)
@@ -45,6 +45,7 @@ def _vectors(blocks: Sequence[Block]) -> np.ndarray:
     cells = owners(words.bounds) * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view(np.int64)
     shares = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) / (n_words[:, None] + 2)
     measures = [np.log1p(n_words) / 2 - 1, np.log1p(depths) - 1.5, link_shares, np.log1p(tags_before) - 1]
+    measures.append(np.clip(levels_left, 1, 4) - 1)
     return np.hstack([bits, shares, np.transpose(measures)], dtype=np.float32)
 
 
