@@ -52,6 +52,22 @@ def test_recall_of_lone_pairs_near_the_threshold_whatever_the_partitions(spark,
     assert answers(dedup_embeddings(rows, recall=0.95, window=16)) == found
 
 
+def test_lone_pairs_are_found_in_a_cluster_of_a_third_of_the_rows(spark):
+    draw = np.random.default_rng(3)
+    topic = draw.standard_normal(64)
+    cluster = [at_cosine(draw, topic, math.sqrt(0.75)) for _ in range(700)]
+    for one, other in zip(cluster[:300], [at_cosine(draw, topic, math.sqrt(0.75)) for _ in range(300)], strict=True):
+        aside = other - (other @ one) * one
+        cluster.append(0.905 * one + math.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside))
+    near_copies = [at_cosine(draw, cluster[699], 0.9999) for _ in range(100)]
+    vectors = np.array([*cluster, *near_copies, *draw.standard_normal((1900, 64))])
+    rows = table(spark, [(i, vector.tolist()) for i, vector in enumerate(vectors)])
+    found, expected = answers(dedup_embeddings(rows, window=8, block_vectors=10)), brute_force(vectors)
+    assert all(found[one][1] <= n_links for one, (_, n_links) in expected.items())
+    assert all(found[one] == expected[one] for one in range(1000, 1100))
+    assert sum(found[one][0] == found[700 + one][0] for one in range(300)) >= 0.99 * 300
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [

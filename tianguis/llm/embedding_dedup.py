@@ -4,6 +4,9 @@ A pass gives every vector a key of 64 random-hyperplane bits, sorts all vectors
 with a bounded window of those that follow. Close vectors share long prefixes, so in some pass they
 stand close together. The verified pairs of all passes are united into components.
 
+In a dense cluster more vectors share a prefix than a window holds. Such runs are compared in full, in
+tiles, so the chance of finding a pair does not fall with the number of vectors around it.
+
 A window cannot see all of a large group, so the links inside each component are then counted exactly.
 Vectors within half the threshold angle of its first one all link with each other and are only counted.
 The others are compared with the whole component, tile by tile.
@@ -27,26 +30,38 @@ from tianguis.llm.arrays import lists_of, run_bounds
 from tianguis.llm.links import TILE, assign_tiles, components_of, label_classes
 from tianguis.llm.tasks import Batches, Columns, each_group, map_batches
 from tianguis.operators.components import lowest_connected
-from tianguis.operators.joins import join_groups, stage_groups
+from tianguis.operators.joins import join_groups, join_lookup, stage_groups
 from tianguis.operators.staging import Staged, spread, stage, task_count
 
 KEY_BITS = 64
 # The vectors are shuffled once per pass, so this many copies of them are on disk at a time.
 PASSES_AT_ONCE = 3
 BLOCK_VECTORS = 1000
+# The tiles of long runs are compared strip by strip, so their blocks can be this many times larger.
+RUN_BLOCK_FACTOR = 4
+STRIP_VECTORS = 256
 ROUNDING = 1e-9
 
 ORDER = ["pass", "dimensions", "key", "draw"]
 
 
 def passes_needed(n_vectors: int, window: int, threshold: float, recall: float) -> int:
-    """How many passes find a lone pair right at the threshold with the chance ``recall``, if keys spread evenly."""
+    """How many passes find a lone pair right at the threshold with at least the chance ``recall``."""
     if n_vectors <= window + 1 or threshold == 1:
         return 1
     per_pass = (1 - math.acos(threshold) / math.pi) ** math.log2(n_vectors / window)
     return math.ceil(math.log(1 - recall) / math.log(1 - per_pass))
 
 
+def prefix_bits(n_vectors: int, window: int, number: int) -> int:
+    """Pass ``number`` compares all vectors that share this many leading bits.
+
+    Over the passes these average at most the fraction that ``passes_needed`` reckons with.
+    """
+    mean = max(0, math.log2(n_vectors / window))
+    return math.floor(mean * (number + 1)) - math.floor(mean * number)
+
+
 def _scaled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of vectors, each scaled by a power of two so that its squares stay in range."""
     values, bounds = lists_of(column)
@@ -76,15 +91,22 @@ def _with_keys(batches: Batches, passes: range, seed: int) -> Iterator[Columns]:
             vectors = _matrix(rows["embedding"])
             for number in passes:
                 planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
-                yield {
-                    "node": rows["node"],
-                    "embedding": rows["embedding"],
+                yield {name: rows[name] for name in rows.column_names} | {
                     "pass": np.full(len(rows), number),
                     "dimensions": np.full(len(rows), dimensions),
                     "key": np.packbits(vectors @ planes > 0).view(">i8").astype(np.int64),
                 }
 
 
+def _keyed(rows: DataFrame, passes: range, seed: int) -> DataFrame:
+    schema = StructType([*rows.schema, *StructType.fromDDL("pass int, dimensions int, key long")])
+    return map_batches(rows, partial(_with_keys, passes=passes, seed=seed), schema)
+
+
+def _shifts(passes: range) -> list[range]:
+    return [passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE]]
+
+
 def _window_forest(rows: pa.RecordBatch, window: int, threshold: float) -> Iterator[Columns]:
     """Compare each sorted row with the next ``window``. Yields edges that connect what the links connect."""
     for start, stop in pairwise(run_bounds(rows["pass"].to_numpy(), rows["dimensions"].to_numpy()).tolist()):
@@ -122,9 +144,7 @@ def _scan_seams(batches: Batches, window: int, threshold: float) -> Iterator[Col
 def _run_passes(vectors: Staged, passes: range, window: int, threshold: float, seed: int) -> DataFrame:
     """Edges (``node``, ``leader``) for all that these passes link."""
     rows = vectors.frame.select("node", "embedding")
-    schema = StructType([*rows.schema, *StructType.fromDDL("pass int, dimensions int, key long")])
-    keyed = map_batches(rows, partial(_with_keys, passes=passes, seed=seed), schema)
-    keyed = keyed.withColumn("draw", F.xxhash64("node", "pass"))
+    keyed = _keyed(rows, passes, seed).withColumn("draw", F.xxhash64("node", "pass"))
     # A range must be longer than a window, or a seam would not reach far enough.
     n_ranges = max(1, min(task_count(rows.sparkSession), len(passes) * vectors.n_rows // (16 * window)))
     ordered = keyed.repartitionByRange(n_ranges, *ORDER).sortWithinPartitions(*ORDER)
@@ -137,6 +157,69 @@ def _run_passes(vectors: Staged, passes: range, window: int, threshold: float, s
     return scanned.where("seam is null").select("node", "leader").unionByName(across)
 
 
+def _link_in_tiles(batches: Batches, threshold: float) -> Iterator[Columns]:
+    """Edges between the components that the links in each tile connect."""
+    for tile in each_group(batches, *TILE):
+        block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        vectors, lows, highs = _matrix(tile["embedding"]), np.flatnonzero(block == low), np.flatnonzero(block == high)
+        for first in range(0, len(lows), STRIP_VECTORS):
+            a, b = lows[first : first + STRIP_VECTORS], highs[first if low == high else 0 :]
+            i, j = np.nonzero(_linked(vectors[a], vectors[b], threshold))
+            new = component[a[i]] != component[b[j]]
+            leader = component[lowest_connected(a[i[new]], b[j[new]], len(tile))]
+            led = leader != component
+            if led.any():
+                yield {"node": component[led], "leader": leader[led]}
+
+
+def _complete_long_runs(
+    vectors: Staged, components: Staged, passes: range, window: int, threshold: float, seed: int, block_vectors: int
+) -> DataFrame:
+    """The components, united further by all links within the runs of one prefix that are longer than a window.
+
+    A run's largest component, if it fills a window, is its ``crowd``. Its vectors need not meet each other again.
+    """
+    rows = join_lookup(vectors.frame.select("node", "embedding"), components, ["node"], "left")
+    bits = (prefix_bits(vectors.n_rows, window, number) for number in passes)
+    masks = F.array(*(F.lit(-1 << KEY_BITS - n if n else 0).cast("long") for n in bits))
+    run = F.xxhash64("pass", "dimensions", F.col("key").bitwiseAND(masks[F.col("pass")]))
+
+    sizes = _keyed(rows, passes, seed).groupBy(run.alias("group"), "component").agg(F.count("*").alias("n"))
+    crowd = F.max(F.when(F.col("component").isNotNull() & (F.col("n") > window), F.struct("n", "component")))
+    sizes = sizes.groupBy("group").agg(F.sum("n").alias("n_rows"), crowd.alias("crowd"))
+    n_rows, n_crowd, per_block = F.col("n_rows"), F.coalesce("crowd.n", F.lit(0)), RUN_BLOCK_FACTOR * block_vectors
+    runs = stage(
+        sizes.where((n_rows > window + 1) & (n_rows > n_crowd)).select(
+            "group",
+            F.col("crowd.component").alias("crowd"),
+            F.ceil((n_rows - n_crowd) / per_block).alias("loose_blocks"),
+            F.ceil(n_crowd / per_block).alias("crowd_blocks"),
+        )
+    )
+    if not runs.n_rows:
+        return components.frame
+
+    loose, crowded, draw = F.col("loose_blocks"), F.col("crowd_blocks"), F.xxhash64("node", "group")
+    in_crowd = F.col("component") == F.col("crowd")
+    found = []
+    for shift in _shifts(passes):
+        seats = join_lookup(_keyed(rows, shift, seed).withColumn("group", run), runs, ["group"]).select(
+            "group",
+            "embedding",
+            F.coalesce("component", "node").alias("component"),
+            F.when(in_crowd, loose + F.pmod(draw, crowded)).otherwise(F.pmod(draw, loose)).alias("block"),
+            F.explode(F.sequence(F.lit(0), F.when(in_crowd, loose).otherwise(loose + crowded) - 1)).alias("other"),
+        )
+        tiled = seats.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        tiled = spread(tiled.drop("other"), *TILE).sortWithinPartitions(*TILE)
+        edges = stage(map_batches(tiled, partial(_link_in_tiles, threshold=threshold), "node long, leader long"))
+        if edges.n_rows:
+            found.append(edges.frame)
+    known = components.frame.withColumnRenamed("component", "leader")
+    return components_of(reduce(DataFrame.unionByName, found, known)) if found else components.frame
+
+
 def _mark_fringe(batches: Batches, threshold: float) -> Iterator[Columns]:
     """Mark as ``member`` the vectors that are more than half the threshold angle from their pivot."""
     for rows in batches:
@@ -193,9 +276,9 @@ def dedup_embeddings(
     """Link the rows (``vec_id``, ``embedding``) whose cosine, in double precision, is at least ``threshold``.
 
     No pair below the threshold links. ``recall`` is the wanted chance of finding a lone pair right at it,
-    and sets the number of passes; closer pairs and larger groups are found more surely. Returns one row
-    per ``vec_id`` with ``n_links``, the lowest id that links lead to as ``component_id``, and ``kept``,
-    which is true for that id.
+    however dense its surroundings, and sets the number of passes; closer pairs and larger groups are found
+    more surely. Returns one row per ``vec_id`` with ``n_links``, the lowest id that links lead to as
+    ``component_id``, and ``kept``, which is true for that id.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and nor do
     vectors of different lengths. Rows without an id are left out. Rows that share an id are one vector,
@@ -214,9 +297,10 @@ def dedup_embeddings(
     vectors = stage(chosen.dropDuplicates(["node", "digest"]))
 
     passes = range(passes_needed(vectors.n_rows, window, threshold, recall))
-    shifts = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
-    found = (_run_passes(vectors, shift, window, threshold, seed) for shift in shifts)
+    found = (_run_passes(vectors, shift, window, threshold, seed) for shift in _shifts(passes))
     components = components_of(reduce(DataFrame.unionByName, found))
+    if vectors.n_rows > window + 1:
+        components = _complete_long_runs(vectors, stage(components), passes, window, threshold, seed, block_vectors)
     counts = _count_links(vectors.frame, components, threshold, block_vectors)
     labels = stage_groups(label_classes(vectors.frame.drop("embedding"), components, counts))
 
