@@ -46,6 +46,32 @@ def test_inconsistent_slots_fragments_and_tables_are_clean(spark):
     assert [row.contaminated for row in found] == [False] * 5 + [True]
 
 
+def test_questions_dense_in_names_numbers_and_units_are_caught(spark):
+    race = "{} drives {} in {} and {} drives {} in {}. Who is faster?"
+    questions = [
+        (race, "Tom|60 miles|2 hours|Mary|90 miles|3 hours", "Raj|80 km|4 hours|Lena|50 km|5 hours"),
+        (
+            "Who carries the most? {}, {}, {}, {}",
+            "Tom 1 kg|Sue 2 kg|Bob 3 kg|Eve 4 kg",
+            "Al 9 lb|Jo 8 lb|Ed 7 lb|Vi 6 lb",
+        ),
+        ("{} in {}, {} in {}: who?", "Tom 6 miles|2 hours|Sue 9 miles|3 hours", "Raj 8 km|4 days|Lena 7 km|5 days"),
+        ("Convert {} to {}.", "60 miles|km", "3 pounds|grams"),
+    ]
+    items = [template.format(*values.split("|")) for template, values, _ in questions]
+    texts = [template.format(*values.split("|")) for template, _, values in questions]
+    items.append("Tom 1 kg Sue 2 kg Bob 3 kg Eve 4 kg Ian 5 kg")
+    texts.append("Al 9 lb Jo 8 lb Ed 7 lb Vi 6 lb Cy 5 lb")
+    texts.append(race.format("Raj", "4 km", "4 km", "Raj", "4 km", "4 km"))
+    draw = random.Random(3)
+    docs = documents(spark, [f"{prose(draw, 30)} so {text} and {prose(draw, 30)}" for text in texts])
+    found = flag_contamination(docs, benchmark(spark, [*enumerate(items)])).sort("doc_id").collect()
+    assert [(row.item_id, row.coverage, row.altered) for row in found] == [
+        *((item_id, 1.0, True) for item_id in range(4)),
+        *[(None, 0.0, False)] * 2,
+    ]
+
+
 def test_odd_rows_without_broadcasts(spark, as_if_large):
     halves = QUESTION[:50], QUESTION[50:100]
     long = f"{prose(random.Random(2), 400_000)} {QUESTION}"

@@ -3,6 +3,7 @@
 Items and documents are both turned into ``templates``, and their windows of a few tokens are joined by
 hash. Windows that match at one shift form an alignment. It counts only if its slots are consistent:
 what is one person or amount in the item must be one in the document, and the other way round.
+A window that is mostly slots is widened until it holds as many plain words as any other must.
 
 Documents are never shuffled for this. A Bloom filter of bounded size holds back nearly all windows that
 cannot match, so the join receives little more than the true matches.
@@ -18,10 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.llm.arrays import window_hashes
 from tianguis.llm.corpus import DOCUMENT_KEY, document_key
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions
-from tianguis.llm.templates import Templates, typed_hash
+from tianguis.llm.templates import NAME, Templates, typed_hash
 from tianguis.llm.texts import LETTERS_AND_DIGITS
 from tianguis.operators.joins import join_lookup
 from tianguis.operators.staging import Staged, stage
@@ -42,6 +42,10 @@ class LeakRule:
     Matching windows must cover ``min_words`` of the item, or the share ``min_coverage`` of a shorter one.
     An item shorter than a window must match whole; below ``shortest_item`` tokens it is too common a
     phrase to match at all. ``min_consistency`` is the least share of one-to-one slot bindings.
+
+    An item with too few plain words for any window must match whole too. To be told from a table or a
+    stock phrase once its values are changed, it needs one plain word. If it is shorter than a window it
+    needs two, and half of its tokens to be plain if names are changed as well.
     """
 
     window_tokens: int = 8
@@ -59,25 +63,51 @@ def _templates(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Templates]]:
             yield rows, templates
 
 
+def _whole_items(templates: Templates, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the items that are too short, or have too few plain words, to be cut into windows."""
+    starts, stops = templates.bounds[:-1], templates.bounds[1:]
+    n_tokens, n_plain = stops - starts, templates.n_plain(starts, stops)
+    telling = (2 * n_plain >= n_tokens) | ((n_plain >= 2) & (templates.view < NAME))
+    sparse = (n_plain > 0) & (2 * n_plain < rule.window_tokens)
+    whole = np.where(n_tokens < rule.window_tokens, telling & (n_tokens >= max(1, rule.shortest_item)), sparse)
+    return starts[whole], stops[whole]
+
+
 def _item_windows(batches: Batches, rule: LeakRule) -> Iterator[Columns]:
+    width = rule.window_tokens
     for rows, templates in _templates(batches):
-        for width in range(min(rule.shortest_item, rule.window_tokens), rule.window_tokens + 1):
-            hashes = window_hashes(templates.symbols, width)
-            whole_items = templates.bounds[:-1][np.diff(templates.bounds) == width]
-            places = np.arange(len(hashes)) if width == rule.window_tokens else whole_items
-            windows = templates.windows(places, width, hashes)
+        is_heavy = templates.slot_heavy(width)
+        wordy, heavy = np.flatnonzero(~is_heavy), np.flatnonzero(is_heavy)
+        for starts, stops in [(wordy, wordy + width), *templates.widened(heavy, width), _whole_items(templates, rule)]:
+            windows = templates.windows(starts, stops)
             yield windows | {name: rows[name].take(windows["row"]) for name in ("item_id", "item_version")}
 
 
-def _document_windows(batches: Batches, widths: Sequence[int], bloom: Broadcast) -> Iterator[Columns]:
+def _candidates(
+    templates: Templates, width: int, whole_widths: Sequence[int], widest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and stops of all windows of some documents that could equal a window of an item."""
+    heavy = np.flatnonzero(templates.slot_heavy(width))
+    for each in {width, *whole_widths}:
+        n_places = len(templates.symbols) - each + 1
+        starts = np.arange(n_places) if each <= width else heavy[heavy < n_places]
+        yield starts, starts + each
+    for starts, stops in templates.widened(heavy, width) if len(heavy) else ():
+        fits = stops - starts <= widest
+        yield starts[fits], stops[fits]
+
+
+def _document_windows(
+    batches: Batches, width: int, whole_widths: Sequence[int], widest: int, bloom: Broadcast
+) -> Iterator[Columns]:
     for rows, templates in _templates(batches):
-        for width in widths:
-            hashes = window_hashes(templates.symbols, width)
+        for starts, stops in _candidates(templates, width, whole_widths, widest):
+            hashes = templates.hashes(starts, stops)
             bits = bloom.value[hashes.view(np.int64) & (len(bloom.value) - 1)]
             places = np.flatnonzero(bits)
             for shift in FILTER_SHIFTS:
                 places = places[bits[places] >> (hashes[places] >> shift & 63) & 1 == 1]
-            windows = templates.windows(places, width, hashes)
+            windows = templates.windows(starts[places], stops[places])
             yield windows | {name: rows[name].take(windows["row"]) for name in DOCUMENT_KEY}
 
 
@@ -127,10 +157,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Staged:
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text")
     described = map_batches(items, partial(_item_windows, rule=rule), f"{ITEM_SCHEMA}, {WINDOW_SCHEMA}")
     described = described.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    known = stage(described, widths=F.collect_set("width"))
+    whole_width = F.when(F.col("last_word") - F.col("first_word") + 1 == F.col("n_words"), F.col("width"))
+    known = stage(described, whole_widths=F.collect_set(whole_width), widest=F.coalesce(F.max("width"), F.lit(0)))
 
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
-    find = partial(_document_windows, widths=known.facts["widths"], bloom=bloom)
+    find = partial(_document_windows, width=rule.window_tokens, bloom=bloom, **known.facts)
     texts = docs.select(*document_key(), "text")
     windows = stage(map_batches(texts, find, f"doc_key long, version long, {WINDOW_SCHEMA}"))
 

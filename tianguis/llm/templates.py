@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tianguis.llm.arrays import bounds_of, changes, list_column, scrambled
+from tianguis.llm.arrays import GOLDEN, bounds_of, changes, list_column, ranges, scrambled
+
+GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 # The kind of a word is kept in the lowest bits of its hash.
 PLAIN, NUMBER, UNIT, NAME, PRONOUN = range(5)
@@ -76,26 +79,56 @@ class Templates:
             symbols = np.where(is_slot, token_kinds, merged)
             yield cls(view, symbols, merged, is_slot, words_before, words_before.searchsorted(bounds))
 
-    def windows(self, places: np.ndarray, width: int, hashes: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-        """Describe the windows at these places that lie in one text and say something.
+    @cached_property
+    def _plain_before(self) -> np.ndarray:
+        return bounds_of(~self.is_slot)
+
+    @cached_property
+    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of the symbols before each place, weighted by powers, and the factor that undoes that power."""
+        sums = np.zeros(len(self.symbols) + 1, np.uint64)
+        np.cumsum(self.symbols * np.full(len(self.symbols), GOLDEN).cumprod(), out=sums[1:])
+        return sums, np.full(len(sums), GOLDEN_INVERSE).cumprod()
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A hash of the symbols of each window, in constant time whatever its width."""
+        sums, factors = self._polynomial
+        return scrambled((sums[stops] - sums[starts]) * factors[starts])
+
+    def n_plain(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The number of tokens in each window that are not slots."""
+        return self._plain_before[stops] - self._plain_before[starts]
+
+    def slot_heavy(self, width: int) -> np.ndarray:
+        """Whether more than half of the window at each place is slots, so that it says too little by itself."""
+        return 2 * (self._plain_before[width:] - self._plain_before[:-width]) < width
+
+    def widened(self, places: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and stops of slot-heavy windows, grown to hold half a ``width`` of plain words.
 
-        At least half of a window must be words. One without slots is left to the plain view.
+        Each grows once to the right and once to the left, since a question may end on either side of it.
         """
-        row = self.bounds.searchsorted(places, "right") - 1
-        tokens = places[:, None] + np.arange(width)
-        n_slots = self.is_slot[tokens].sum(axis=1)
-        useful = (places + width <= self.bounds[row + 1]) & (2 * n_slots <= width)
-        useful &= (n_slots > 0) | (self.view == PLAIN)
-        places, row, tokens = places[useful], row[useful], tokens[useful]
+        plain, needed = np.flatnonzero(~self.is_slot), (width + 1) // 2
+        last, first = self._plain_before[places] + needed - 1, self._plain_before[places + width] - needed
+        yield places[last < len(plain)], plain[last[last < len(plain)]] + 1
+        yield plain[first[first >= 0]], places[first >= 0] + width
+
+    def windows(self, starts: np.ndarray, stops: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """Describe those of the windows that lie in one text. One without slots is left to the plain view."""
+        row = self.bounds.searchsorted(starts, "right") - 1
+        n_slots = stops - starts - self.n_plain(starts, stops)
+        useful = (stops <= self.bounds[row + 1]) & ((n_slots > 0) | (self.view == PLAIN))
+        starts, stops, row = starts[useful], stops[useful], row[useful]
+        tokens = ranges(starts, stops - starts)
         text_start = self.words_before[self.bounds[row]]
         return {
             "row": row,
             "view": np.full(len(row), self.view),
-            "width": np.full(len(row), width),
-            "window": hashes[places].view(np.int64),
-            "place": places - self.bounds[row],
+            "width": stops - starts,
+            "window": self.hashes(starts, stops).view(np.int64),
+            "place": starts - self.bounds[row],
             "slots": list_column(self.values[tokens[self.is_slot[tokens]]].view(np.int64), bounds_of(n_slots[useful])),
-            "first_word": self.words_before[places] - text_start,
-            "last_word": self.words_before[places + width] - text_start - 1,
+            "first_word": self.words_before[starts] - text_start,
+            "last_word": self.words_before[stops] - text_start - 1,
             "n_words": self.words_before[self.bounds[row + 1]] - text_start,
         }
