@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import re
 from collections import defaultdict
 
 from tests.llm.samples import prose
@@ -82,6 +83,16 @@ def test_odd_rows_and_forged_turns_survive_a_round_trip_in_parts(spark):
         assert {row.conv_id: row[1:5] for row in digests.collect()} == plain_digests(rows)
 
 
+def test_a_huge_conversation_is_formatted_by_section(spark):
+    rows = [(conv_id, turn, "user", f"<s>{turn}") for conv_id in (1, None) for turn in range(0, 50_000, 50)]
+    rows += [(conv_id, turn, "assistant", "Yes.") for conv_id in range(100) for turn in (1, 2)]
+    digests = audit_chats(as_records(spark.createDataFrame(rows, TURNS)))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(conv_id#\w+, section#", plan)
+    found = digests.collect()
+    assert len(found) == 101 and {row.conv_id: row[1:5] for row in found} == plain_digests(rows)
+
+
 def test_no_rows(spark):
     assert audit_chats(records(spark, [])).collect() == []
 

@@ -19,6 +19,10 @@ from pyspark.sql.types import StructType
 from tianguis.functions.text import mapped
 from tianguis.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions
+from tianguis.operators.joins import join_lookup
+from tianguis.operators.staging import stage
+
+SECTION_TURNS = 10_000
 
 BEGIN = "<s>"
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -63,7 +67,7 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def format_turns(turns: DataFrame, part_chars: int = 1 << 20, section_turns: int = 10_000) -> DataFrame:
+def format_turns(turns: DataFrame, part_chars: int = 1 << 20, section_turns: int = SECTION_TURNS) -> DataFrame:
     """Render ``canonical_turns`` as rows of ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``.
 
     The spans (``start``, ``stop``, in code points) cover exactly the assistant's texts. An ordinary
@@ -136,6 +140,18 @@ def read_back(formatted: DataFrame) -> DataFrame:
 def audit_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Format records and ``read_back`` the result.
 
-    A digest must take in its conversation in order, so one shuffle by conversation serves both steps.
+    A conversation that leaves the first section is formatted section by section in parallel, and only its
+    finished parts meet in the task that digests them. For all others one shuffle serves both steps.
     """
-    return read_back(format_turns(canonical_turns(records, layouts).repartition("conv_id")))
+    keyed = records.select("conv_id", "turn", "record", F.xxhash64("conv_id").alias("conv_key"))
+    outside = keyed.where(F.col("turn").isNull() | (F.floor(F.col("turn") / SECTION_TURNS) != 0))
+    long = stage(outside.select("conv_key", F.lit(True).alias("in_sections")).distinct())
+
+    def in_one_shuffle(short: DataFrame) -> DataFrame:
+        return read_back(format_turns(canonical_turns(short, layouts).repartition("conv_id")))
+
+    if not long.n_rows:
+        return in_one_shuffle(records)
+    marked = join_lookup(keyed, long, ["conv_key"], "left")
+    by_section = read_back(format_chats(marked.where("in_sections"), layouts))
+    return by_section.unionByName(in_one_shuffle(marked.where("in_sections is null")))
