@@ -23,8 +23,9 @@ from tianguis.operators.staging import fresh_folder
 from tianguis.session import build_session
 from tianguis.sources.exports import current_export, new_export
 
-# Fifty words are longer than this even where words are short.
+# A repeat is cut if it reaches either length. Over fifty short words can take as few as 101 bytes.
 REPEAT_BYTES = 200
+REPEAT_WORDS = 51
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def merge_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage and recount ``n_chars``. All rows stay, and null texts stay null."""
-    return remove_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    cut = remove_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

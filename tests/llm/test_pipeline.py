@@ -48,6 +48,23 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
     assert pieces.where("start = 0").count() == len(expected)
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    # The rows of digits are made up for the test.
+    draw = random.Random(2)
+    shared, fifty, lone, inner = (" ".join(draw.choices("0123456789", k=n)) for n in (51, 50, 80, 70))
+    cases = [
+        (f"one {shared} two", "one  two"),
+        (f"año:{shared};four", "año:;four"),
+        (shared, ""),
+        (f"{inner} and {inner}", " and "),
+        ("ha " * 52 + "end", " end"),
+        *((text, text) for text in (f"five. {fifty} six", f"nine. {fifty} seven", lone, shared[:50], shared[50:], None)),
+    ]
+    docs = spark.createDataFrame([(i, text, None, "web", None) for i, (text, _) in enumerate(cases)], DOCUMENTS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs.coalesce(1), "").sort("doc_id").collect()
+    assert [row.text for row in cut] == [kept for _, kept in cases]
+
+
 @pytest.mark.parametrize("texts", [[], [(1, "some words")]])
 def test_stages_pass_on_clashing_columns_and_empty_tables(spark, tmp_path, texts):
     data = write_corpus(spark, tmp_path, texts, None)

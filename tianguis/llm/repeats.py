@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tianguis.llm.arrays import binary_column, bounds_of, changes, list_column, owners, portions, run_bounds
+from tianguis.llm.arrays import binary_column, bounds_of, changes, list_column, owners, portions, ranges, run_bounds
 from tianguis.llm.corpus import DOCUMENT_KEY, document_key
 from tianguis.llm.prefix_free import classify_windows, rolling_hashes
 from tianguis.llm.tasks import Batches, Columns, map_batches, text_portions, whole_groups, with_whole_row
-from tianguis.llm.texts import Texts
+from tianguis.llm.texts import LETTERS_AND_DIGITS, NOT_WHITE_SPACE, Texts
 from tianguis.operators.joins import join_groups, stage_groups
 from tianguis.operators.staging import spread, stage
 
@@ -181,6 +181,54 @@ def _repeated_runs(pieces: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
     return reduce(DataFrame.unionByName, found)
 
 
+def _run_edges(texts: Texts, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a run of bytes of this class starts, and whether one stops, at each place up to the end."""
+    inside = texts.is_in(word_bytes)
+    after, before = np.append(inside, False), np.append(False, inside)
+    joined = after & before
+    joined[texts.bounds] = False
+    return after & ~joined, before & ~joined
+
+
+def _short_passages(batches: Batches, min_bytes: int, min_words: int) -> Iterator[Columns]:
+    """The passages of ``min_words`` that are shorter than a window, each with a fingerprint of its bytes."""
+    for rows, texts in text_portions(batches):
+        word_edges = _run_edges(texts, NOT_WHITE_SPACE)
+        word_starts, word_stops = map(np.flatnonzero, word_edges)
+        last_starts = word_starts[min_words - 1 :]
+        first = np.flatnonzero(last_starts - word_stops[: len(last_starts)] < min_bytes)
+        if not len(first):
+            continue
+        last = first + min_words - 1
+
+        # Marks may tie other text to the outer words. Every start is tried with the nearest stop, and the reverse.
+        opens, closes = map(np.flatnonzero, np.logical_or(word_edges, _run_edges(texts, LETTERS_AND_DIGITS)))
+        a, b = opens.searchsorted([word_starts[first], word_stops[first]])
+        c, d = closes.searchsorted([word_starts[last], word_stops[last]], "right")
+        starts = opens[np.append(ranges(a, b - a), np.repeat(b - 1, d - c - 1))]
+        stops = closes[np.append(np.repeat(c, b - a), ranges(c + 1, d - c - 1))]
+
+        row = texts.text_of(starts)
+        short = (stops - starts < min_bytes) & (stops <= texts.bounds[row + 1])
+        row, starts, stops = row[short], starts[short], stops[short]
+        spans = zip(starts, stops, strict=True)
+        fingerprints = np.fromiter((xxhash.xxh3_128_digest(texts.raw[i:j]) for i, j in spans), "S16", len(row))
+        yield {name: rows[name].take(row) for name in DOCUMENT_KEY} | {
+            "first": starts - texts.bounds[row],
+            "n_bytes": stops - starts,
+            "fingerprint": binary_column(fingerprints.tobytes(), 16 * np.arange(len(row) + 1)),
+        }
+
+
+def _repeated_short_runs(pieces: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """The short passages that repeat, as runs. A run has ``n_windows + min_bytes - 1`` bytes, also below one window."""
+    cut = partial(_short_passages, min_bytes=min_bytes, min_words=min_words)
+    passages = stage(map_batches(pieces, cut, "doc_key long, version long, first int, n_bytes int, fingerprint binary"))
+    counts = passages.frame.groupBy("fingerprint").agg(F.count("*").alias("n_rows"))
+    repeated = join_groups(passages.frame, stage_groups(counts.where("n_rows > 1")), ["fingerprint"], "first")
+    return stage(repeated.withColumn("n_windows", F.col("n_bytes") - min_bytes + 1).select(*WINDOWS)).frame
+
+
 def _merged_spans(runs: pa.Array, texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From each text's sorted runs of windows to the row, start and stop of the spans that they cover."""
     row = owners(bounds_of(runs.value_lengths().fill_null(0).to_numpy()))
@@ -222,16 +270,18 @@ def _cut_characters(batches: Batches, min_bytes: int) -> Iterator[Columns]:
         yield {"row": rows["row"], "kept": _without(texts, row, starts, stops)}
 
 
-def _with_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+def _with_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int, min_words: int | None = None) -> DataFrame:
     """Each ``text`` and ``row`` with the sorted ``runs`` of its repeated windows."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2.")
     keys = document_key()
-    runs = (
-        _repeated_runs(rows.select(*keys, F.lit(0).alias("base"), "text"), min_bytes, bucket_bytes)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
-    )
+    pieces = rows.select(*keys, F.lit(0).alias("base"), "text")
+    runs = _repeated_runs(pieces, min_bytes, bucket_bytes)
+    if min_words:
+        runs = runs.unionByName(_repeated_short_runs(pieces, min_bytes, min_words))
+    runs = runs.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
     return rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
 
 
@@ -254,14 +304,20 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCK
     return cut.select("row.doc_id", *results.names)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
+) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of ``find_repeats`` cut out of ``text``.
 
+    With ``min_words``, a repeated passage of that many words goes as well, however few bytes it has. White
+    space parts the words, and such passages are recognised by a 128-bit hash.
+
     A character that a span covers in part goes too. A null text stays null.
     """
     emptied = F.col("row").withField("text", F.substring("text", 1, 0))
     rows = with_whole_row(docs, "doc_id", "text").withColumn("row", emptied)
     schema = StructType([rows.schema["row"], *StructType.fromDDL("kept binary")])
-    cut = map_batches(_with_runs(rows, min_bytes, bucket_bytes), partial(_cut_characters, min_bytes=min_bytes), schema)
+    marked = _with_runs(rows, min_bytes, bucket_bytes, min_words)
+    cut = map_batches(marked, partial(_cut_characters, min_bytes=min_bytes), schema)
     refilled = F.col("row").withField("text", F.concat("row.text", F.col("kept").cast("string")))
     return cut.select(refilled.alias("row")).select("row.*")
