@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
-from tianguis.operators.joins import join_lookup
+from tianguis.operators.joins import join_listed, join_lookup
 from tianguis.operators.ranking import commonest
-from tianguis.operators.staging import Staged, spread, stage, with_computed
+from tianguis.operators.staging import Staged, lookup, spread, stage, with_computed
 from tianguis.operators.text_match import WILDCARD, MatchRule, matches, with_substrings
 from tianguis.plans.search.names import ANY_NAME, and_any_name, in_states, name_matches, searchable, term_counts
 from tianguis.plans.search.requests import accepted, catchments, check_requests, request_catchments
+from tianguis.sources.catalog import origins
 
 # Requests share a catchment if they are equal in AREA, a vote if equal in POLL, and the counts of a
 # postal code if equal in SOUGHT. A needle is a term in the form in which it is compared.
@@ -126,7 +127,7 @@ class MarketSearch:
         votes = F.sum("n_rows" if self._copies_vote else "n_establishments").alias("votes")
         outcomes = self._decide(counts.frame.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
 
-        totals = stage(self._catchment_totals(outcomes, counts, distinct))
+        totals = self._catchment_totals(outcomes, counts, distinct)
         matching = totals.derive(totals.frame.withColumnRenamed("n", "n_matches"))
         everyone = totals.derive(totals.frame.where(F.col("needle") == ANY_NAME).drop("needle"))
         with_matches = join_lookup(outcomes.frame, matching, [*AREA, *SOUGHT], "left")
@@ -136,23 +137,23 @@ class MarketSearch:
             .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
         )
 
-    def _catchment_totals(self, outcomes: Staged, counts: Staged, distinct: bool) -> DataFrame:
+    def _catchment_totals(self, outcomes: Staged, counts: Staged, distinct: bool) -> Staged:
         """``n``: the counts summed over each area, for every winner and needle that is asked there."""
         size, codes = ("n_establishments", F.array_distinct("codes")) if distinct else ("n_rows", F.col("codes"))
-        asked = accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle"))
-        sought = outcomes.derive(asked.select(*SOUGHT).distinct())
+        asked = stage(accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle")).distinct())
+        sought = asked.derive_or_stage(asked.frame.select(*SOUGHT).distinct())
+        # Only listed codes lie in a catchment, so the catalogue bounds what is looked up for a winner and needle.
+        placed = counts.frame.join(lookup(origins(self.catalog).select("postal_code")), "postal_code", "left_semi")
         widths = outcomes.facts["widths"]
-        useful = join_lookup(with_substrings(counts.frame, "codigo_act", widths, "winner"), sought, SOUGHT)
+        useful = join_lookup(with_substrings(placed, "codigo_act", widths, "winner"), sought, SOUGHT)
         # A count comes once for each winner that its activity code contains.
         n_winners = sum(max(counts.facts["longest"] - width + 1, 1) for width in widths)
-        useful = counts.derive_or_stage(useful.select("postal_code", *SOUGHT, "cve_ent", size), growth=n_winners or 1)
-        in_areas = join_lookup(spread(asked, *AREA, *SOUGHT).distinct(), self._areas, AREA)
-        return (
-            join_lookup(in_areas.withColumn("postal_code", F.explode(codes)), useful, ["postal_code", *SOUGHT])
-            .where(F.array_contains("states", F.col("cve_ent")))
-            .groupBy(*AREA, *SOUGHT)
-            .agg(F.sum(size).alias("n"))
-        )
+        useful = counts.derive(useful.select("postal_code", *SOUGHT, "cve_ent", size), growth=n_winners or 1)
+        in_areas = join_lookup(asked.frame, self._areas, AREA)
+        in_areas = in_areas.select(*AREA, *SOUGHT, "states", codes.alias("postal_code"))
+        with join_listed(in_areas, useful, SOUGHT, "postal_code") as found:
+            in_reach = found.where(F.array_contains("states", F.col("cve_ent")))
+            return stage(in_reach.groupBy(*AREA, *SOUGHT).agg(F.sum(size).alias("n")))
 
     @cached_property
     def _requests(self) -> Staged:
