@@ -14,7 +14,7 @@ row holds more than one leaf, and no task ever meets a crowd.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tianguis.functions.geometry import MAX_COORDINATE_M, box_gap, box_span, point_distance
 from tianguis.operators.joins import join_lookup, salted_join
 from tianguis.operators.ranking import top_k
-from tianguis.operators.staging import Staged, spread, stage
+from tianguis.operators.staging import Staged, shuffling_into, spread, stage, with_computed
 
 POINTS_PER_LEAF = 32
 # The lowest boxes are small, because everything in one that is reached gets compared.
@@ -31,6 +31,8 @@ MAX_FANOUT = 64
 MAX_BOXES_PER_PARTY = 48
 # A visit stands for thousands of comparisons, so a box is hot with far fewer rows than a plain key.
 VISITS_PER_KEY = 512
+# A task sorts some kilobytes of visits and candidates per point, so the number of tasks follows the points.
+POINTS_PER_TASK = 1 << 16
 
 # monotonically_increasing_id() holds the row number within the partition in this many low bits.
 _ROW_BITS = 33
@@ -59,6 +61,10 @@ def _within_limit(distance: Column, lowest_id: str) -> Column:
     return (distance <= metres) & ((F.col(lowest_id) <= highest_id) | (distance < metres))
 
 
+def _reaches_box(point: Column) -> Column:
+    return box_gap((point, point), _BOX) <= F.least("limit.metres", point["limit"]["metres"])
+
+
 def _at_root(parties: DataFrame) -> DataFrame:
     return parties.withColumn("parent", F.lit(0).cast("long"))
 
@@ -82,10 +88,13 @@ class BoxTree:
         self._max_boxes_per_party = max_boxes_per_party
         self._fields = [name for name in points.columns if name not in keys]
 
+        given = stage(points)
+        self._in_small_tasks = partial(shuffling_into, points.sparkSession, math.ceil(given.n_rows / POINTS_PER_TASK))
+
         order = [*keys, "z", "x", "y", "id"]
         row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        self._packed = stage(
-            points.withColumn("z", _z_order())
+        packed = (
+            given.frame.withColumn("z", _z_order())
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(
@@ -95,10 +104,10 @@ class BoxTree:
                 F.struct(*self._fields).alias("point"),
             )
             .groupBy(*keys, "slice", "leaf")
-            .agg(F.count("*").alias("n"), *self._bounds(_POINT, _BOX), F.collect_list("point").alias("members")),
-            n_slices=F.max("slice") + 1,
-            longest=F.max("leaf") + 1,
+            .agg(F.count("*").alias("n"), *self._bounds(_POINT, _BOX), F.collect_list("point").alias("members"))
         )
+        with self._in_small_tasks():
+            self._packed = stage(packed, n_slices=F.max("slice") + 1, longest=F.max("leaf") + 1)
         n_slices, longest = self._packed.facts["n_slices"] or 1, self._packed.facts["longest"] or 1
         self.points = self._packed.frame.select(*keys, F.inline("members"))
 
@@ -158,6 +167,12 @@ class BoxTree:
         nearest far corner of a box tightens it at every level. The id in the limit does for points
         stacked on one spot what the distance does for the rest.
         """
+        with self._in_small_tasks():
+            others = self._candidates(k, within_m, F.lit(True) if among is None else among)
+            return stage(top_k(others, ["id", *self._keys], ["distance_m", "other_id"], k)).frame
+
+    def _candidates(self, k: int, within_m: float, among: Column) -> DataFrame:
+        """Each point with the others that lie within its limit. Its ``k`` nearest are among them."""
         # Whether a box has a point of another side for some, and for all, of the party's points.
         serves_some = F.expr("least(low.side, party_low.side) != greatest(high.side, party_high.side)")
         serves_all = F.expr("low.side != high.side OR low.side NOT BETWEEN party_low.side AND party_high.side")
@@ -165,7 +180,7 @@ class BoxTree:
         all_met = self._party().orderBy(F.asc_nulls_last("corner"))
         all_met = all_met.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        visits = _at_root(self._parties_with_limits(k, within_m, F.lit(True) if among is None else among))
+        visits = _at_root(self._parties_with_limits(k, within_m, among))
         for level in self._levels:
             tightened = (
                 self._meet(visits, level)
@@ -173,10 +188,11 @@ class BoxTree:
                 .withColumn("corner", F.when(serves_all, _limit(box_span(_PARTY, _BOX), F.col("high.id"))))
                 .withColumn("limit", F.least("limit", F.nth_value("corner", k).over(all_met)))
             )
-            visits = self._enter(tightened.where(could_matter)).select(*visits.columns)
+            entering = with_computed(tightened.where(could_matter), askers=F.filter("askers", _reaches_box))
+            visits = self._enter(entering.where(F.size("askers") > 0)).select(*visits.columns)
 
         distance = point_distance("point", "other")
-        others = (
+        return (
             self._meet(visits, self._packed.derive(self._leaves))
             .where(could_matter & serves_some)
             .withColumn("point", F.explode("askers"))
@@ -186,7 +202,6 @@ class BoxTree:
             .where(_within_limit(distance, "other.id") & (F.col("other.side") != F.col("point.side")))
             .select(*self._keys, "point.id", F.col("other.id").alias("other_id"), distance.alias("distance_m"))
         )
-        return top_k(others, ["id", *self._keys], ["distance_m", "other_id"], k)
 
     def _bounds(self, parts: tuple[str, str], names: tuple[str, str]) -> list[Column]:
         """Aggregates: the low and the high corner around some points or boxes, in every field."""
