@@ -180,7 +180,7 @@ class MarketSearch:
     def _located(self) -> DataFrame:
         """Every request, and for the accepted ones the states and size of the catchment."""
         areas = self._areas.frame.drop("codes").withColumn("status", F.lit("ok"))
-        return join_lookup(self.requests, self._areas.derive(areas), [*AREA, "status"], "left")
+        return join_lookup(self.requests, self._areas.derive_or_stage(areas), [*AREA, "status"], "left")
 
     def _touched_states(self) -> DataFrame:
         return in_states(self.directory, self._areas.facts["states"])
@@ -211,7 +211,7 @@ class MarketSearch:
         )
         undecided = (F.col("status") == "ok") & F.col("winner").isNull()
         outcomes = (
-            join_lookup(self._located, self._requests.derive(winners, growth=2), POLL, "left")
+            join_lookup(self._located, self._requests.derive_or_stage(winners, growth=2), POLL, "left")
             .withColumn("status", F.when(undecided, "no_match").otherwise(F.col("status")))
             .withColumn("pattern", self._rule.pattern(F.col("needle")))
             .fillna(0, ["votes", "n_catchment_rows", "n_postal_codes"])
