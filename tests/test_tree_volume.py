@@ -1,12 +1,14 @@
 """What the box tree asks of one task, and of the disks, as the points grow in number."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tests.builders import tuples
-from tests.shuffles import recorded_shuffles
+from tests.builders import frame, shop, tuples
+from tests.shuffles import recorded_shuffles, total_bytes
 from tianguis.operators import box_tree
 from tianguis.operators.box_tree import BoxTree
 from tianguis.operators.staging import task_count
+from tianguis.plans.competition.rivals import pressure
 
 
 def test_more_points_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
@@ -19,3 +21,15 @@ def test_more_points_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     assert nearest == [(a, a - 2 if a > 1 else a + 2, 10.0) for a in range(n)]
     assert {shuffle.n_tasks for shuffle in shuffles if shuffle.n_bytes > 24 * n} == {n_tasks}
     assert spark.conf.getAll == settings
+
+
+def test_counting_rivals_in_a_denser_town_shuffles_no_more_per_shop(spark, as_if_large):
+    def bytes_per_shop(n):
+        places = np.random.default_rng(n).uniform(0, 3000, (n, 2))
+        shops = [shop(key, east=east, north=north) for key, (east, north) in enumerate(places)]
+        with recorded_shuffles() as shuffles:
+            counted = tuples(pressure(frame(spark, "establishments", shops)))
+        assert counted == [(key, (np.hypot(*(places - own).T) <= 1000).sum() - 1, 0) for key, own in enumerate(places)]
+        return total_bytes(shuffles) / n
+
+    assert bytes_per_shop(8000) < 1.2 * bytes_per_shop(1000)

@@ -1,15 +1,15 @@
 """Exact neighbour counts and nearest neighbours in the plane, however dense the points are.
 
 A grid join compares every point with all others nearby, which is quadratic in a city centre and
-puts a crowded cell in one task. Here the points are sorted along a Z-order curve and packed, a few
-dozen at a time, into **leaves**, and those into ever larger boxes (Kamel and Faloutsos, "On Packing
+puts a crowded cell in one task. Here the points are sorted along a Z-order curve and packed, a fixed
+number at a time, into **leaves**, and those into ever larger boxes (Kamel and Faloutsos, "On Packing
 R-trees", 1993). Each level is a table whose rows have a ``box`` number, that of its ``parent``, the
 number ``n`` of points, and their ``low`` and ``high`` bounds.
 
 Points that lie together go down the levels as one **party**, by equi-joins on the parent, and leave
-behind the boxes that cannot matter. Only the leaves that remain are opened. A party that is too
-wide for a dense place keeps too many boxes; it then breaks up, and its points go on alone. So no
-row holds more than one leaf, and no task ever meets a crowd.
+behind the boxes that cannot matter. Only the leaves that remain are opened. A party in search
+of its nearest that is too wide for a dense place keeps too many boxes; it then breaks up, and its
+points go on alone. So no row holds more than a party and a leaf, and no task ever meets a crowd.
 """
 
 import math
@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.geometry import MAX_COORDINATE_M, box_gap, box_span, point_distance
 from tianguis.operators.joins import join_lookup, salted_join
+from tianguis.operators.leaf_counts import count_members_within
 from tianguis.operators.ranking import top_k
-from tianguis.operators.staging import Staged, shuffling_into, spread, stage, with_computed
+from tianguis.operators.staging import Staged, shuffling_into, spread, stage, task_count, with_computed
 
 POINTS_PER_LEAF = 32
+# A circle of a fixed radius crosses ever more small leaves as a place gets denser, so counting wants large ones.
+POINTS_PER_COUNTING_LEAF = 8192
+# Work is dealt out leaf by leaf, so large leaves shrink until every task has this many.
+LEAVES_PER_TASK = 4
 # The lowest boxes are small, because everything in one that is reached gets compared.
 LEAVES_PER_BOX = 4
 MAX_FANOUT = 64
@@ -85,11 +90,14 @@ class BoxTree:
         max_boxes_per_party: int = MAX_BOXES_PER_PARTY,
     ):
         self._keys = list(keys)
+        self._max_fanout = max_fanout
         self._max_boxes_per_party = max_boxes_per_party
         self._fields = [name for name in points.columns if name not in keys]
 
         given = stage(points)
         self._in_small_tasks = partial(shuffling_into, points.sparkSession, math.ceil(given.n_rows / POINTS_PER_TASK))
+        fair_share = math.ceil(given.n_rows / (LEAVES_PER_TASK * task_count(points.sparkSession)))
+        points_per_leaf = min(points_per_leaf, max(fair_share, POINTS_PER_LEAF))
 
         order = [*keys, "z", "x", "y", "id"]
         row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
@@ -117,47 +125,65 @@ class BoxTree:
             .withColumn("parent", F.expr(f"leaf div {LEAVES_PER_BOX}"))
             .drop("slice")
         )
-        n_boxes = max(math.ceil(n_slices * longest / LEAVES_PER_BOX), 2)
-        depth = math.ceil(math.log(n_boxes, max_fanout))
-        fanout = math.floor(n_boxes ** (1 / depth)) + 1
-        self._levels, below = [], self._leaves
+        self._n_boxes = max(math.ceil(n_slices * longest / LEAVES_PER_BOX), 2)
+
+    def count_within(self, radius_m: float) -> DataFrame:
+        """``n_within`` for every point: how many others lie within the radius.
+
+        Only the bounds of a party go down the levels, and a box wholly inside the circle is counted without
+        being opened. A point then travels once to each leaf on the rim, and is compared in the task. With
+        leaves of ``POINTS_PER_COUNTING_LEAF``, those are a few even where it has thousands of neighbours.
+        """
+        keys, leaves = self._keys, self._with_company()
+        alone, shared = leaves.where(~F.col("has_company")), leaves.where("has_company")
+        inside, rim = self._inside_and_rim(shared, radius_m)
+
+        homes = shared.select(*keys, F.col("leaf").alias("home"), F.col("members").alias("askers"))
+        in_reach = F.filter("askers", lambda point: box_gap((point, point), _BOX) <= radius_m)
+        visits = join_lookup(homes, rim, [*keys, "home"]).select(*keys, "leaf", in_reach.alias("askers"))
+        unopened = join_lookup(homes, inside, [*keys, "home"]).select(*keys, F.explode("askers.id").alias("id"), "n")
+        with self._in_small_tasks():
+            on = [*keys, "leaf"]
+            opened = salted_join(visits, shared.select(*on, "members"), on, rows_per_key=VISITS_PER_KEY)
+            pairs = opened.unionByName(alone.select(*on, F.col("members").alias("askers"), "members"))
+            counted = count_members_within(pairs, keys, radius_m).unionByName(unopened)
+            return stage(counted.groupBy(*keys, "id").agg((F.sum("n") - 1).alias("n_within"))).frame
+
+    def _with_company(self) -> DataFrame:
+        """Each leaf, and whether it ``has_company``: another leaf with the same keys."""
+        if not self._keys:
+            return self._leaves.withColumn("has_company", F.lit(True))
+        groups = self._leaves.groupBy(*self._keys).agg((F.count("*") > 1).alias("has_company")).where("has_company")
+        return join_lookup(self._leaves, stage(groups), self._keys, "left").fillna(False, ["has_company"])
+
+    def _inside_and_rim(self, leaves: DataFrame, radius_m: float) -> tuple[Staged, Staged]:
+        """For each ``home`` leaf: the ``n`` points of boxes that are near all of its own, and each ``leaf`` to open."""
+        boxes = stage(leaves.select(*self._keys, F.col("leaf").alias("box"), "parent", "n", *_BOX))
+        home, all_inside = [*self._keys, "home"], box_span(_PARTY, _BOX) <= radius_m
+        visits = _at_root(boxes.frame.select(*self._keys, "box", *_BOX).toDF(*home, *_PARTY))
+        inside = []
+        for level in [*self._levels_over(boxes.frame), boxes]:
+            met = stage(self._meet(spread(visits, "home"), level).where(box_gap(_PARTY, _BOX) <= radius_m))
+            inside.append(met.frame.where(all_inside).select(*home, "n"))
+            on_rim = met.frame.where(~all_inside)
+            visits = on_rim.select(*home, *_PARTY, F.col("box").alias("parent"))
+        totals = reduce(DataFrame.union, inside).groupBy(*home).agg(F.sum("n").alias("n"))
+        return stage(totals), met.derive(on_rim.select(*home, F.col("box").alias("leaf"), *_BOX))
+
+    def _levels_over(self, below: DataFrame) -> list[Staged]:
+        """The boxes around these leaves, from the top level down."""
+        depth = math.ceil(math.log(self._n_boxes, self._max_fanout))
+        fanout = math.floor(self._n_boxes ** (1 / depth)) + 1
+        levels = []
         for _ in range(depth):
             level = stage(
-                below.groupBy(*keys, F.col("parent").alias("box"))
+                below.groupBy(*self._keys, F.col("parent").alias("box"))
                 .agg(F.sum("n").alias("n"), *self._bounds(_BOX, _BOX))
                 .withColumn("parent", F.expr(f"box div {fanout}"))
             )
-            self._levels.insert(0, level)
+            levels.insert(0, level)
             below = level.frame
-
-    def count_within(self, radius_m: float) -> DataFrame:
-        """``n_within`` for every point: how many others lie within the radius.
-
-        A box wholly inside the circle is counted without being opened, so the work per point
-        follows the circle's rim and not its area.
-        """
-        parties = spread(self._leaves, "leaf").select(*self._keys, "leaf", *_BOX, "members")
-        visits = _at_root(parties.toDF(*self._keys, "home", *_PARTY, "askers").withColumn("loner", F.lit(None)))
-        asker = [*self._keys, "point.id"]
-        all_inside = box_span(_PARTY, _BOX) <= radius_m
-        counted = []
-        for level in self._levels:
-            met = self._meet(visits, level).where(box_gap(_PARTY, _BOX) <= radius_m)
-            counted.append(met.where(all_inside).withColumn("point", F.explode("askers")).select(*asker, "n"))
-            visits = self._enter(met.where(~all_inside)).select(*visits.columns)
-
-        # A leaf on the party's rim may still be wholly inside one point's circle. It then has no "other".
-        on_rim = box_span(_POINT, _BOX) > radius_m
-        counted.append(
-            self._meet(visits, self._packed.derive(self._leaves))
-            .where(box_gap(_PARTY, _BOX) <= radius_m)
-            .withColumn("point", F.explode("askers"))
-            .where(box_gap(_POINT, _BOX) <= radius_m)
-            .withColumn("other", F.explode_outer(F.when(on_rim, F.col("members"))))
-            .where(F.col("other").isNull() | (point_distance("point", "other") <= radius_m))
-            .select(*asker, F.when(F.col("other").isNull(), F.col("n")).otherwise(1))
-        )
-        return reduce(DataFrame.union, counted).groupBy(*self._keys, "id").agg((F.sum("n") - 1).alias("n_within"))
+        return levels
 
     def nearest(self, k: int, within_m: float = math.inf, among: Column | None = None) -> DataFrame:
         """The ``k`` nearest points of another side, as ``rank``, ``other_id`` and ``distance_m``.
@@ -181,7 +207,7 @@ class BoxTree:
         all_met = all_met.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
         visits = _at_root(self._parties_with_limits(k, within_m, among))
-        for level in self._levels:
+        for level in self._levels_over(self._leaves):
             tightened = (
                 self._meet(visits, level)
                 .where(could_matter & serves_some)

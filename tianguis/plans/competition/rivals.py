@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions import fields
-from tianguis.operators.box_tree import BoxTree
+from tianguis.operators.box_tree import POINTS_PER_COUNTING_LEAF, BoxTree
 from tianguis.operators.points import only_points
 from tianguis.plans.common import count_establishments, establishments, with_activity
 
@@ -37,7 +37,7 @@ def pressure(directory: DataFrame, radius_m: float = 1000.0) -> DataFrame:
     n_all = F.sum(F.when(F.col("owner") == everyone, F.col("n_within")))
     n_own = F.sum(F.when(F.col("owner") != everyone, F.col("n_within")).otherwise(0))
     return (
-        BoxTree(crowds, ["codigo_act", "owner"])
+        BoxTree(crowds, ["codigo_act", "owner"], POINTS_PER_COUNTING_LEAF)
         .count_within(radius_m)
         .groupBy(F.col("id").alias("estab_id"))
         .agg((n_all - n_own).alias("n_rivals"), n_own.alias("n_same_owner"))
