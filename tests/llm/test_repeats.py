@@ -107,3 +107,14 @@ def test_the_job_on_a_whole_table_while_shuffle_output_is_being_lost(spark, smal
         for size in [len(row.text.encode())]
     }
     assert set(map(tuple, report)) == expected
+
+
+def test_passages_too_short_to_be_cut_are_reported_and_stay(spark):
+    # Made-up passages: 51 words in 101 bytes, 60 words in 299 bytes, 100 words in 599 bytes and 50 words in 99.
+    tiny, too_few = (" ".join(random.Random(n).choices("abcdefghij", k=n)) for n in (51, 50))
+    short, long = (" ".join(map(str, range(first, first + n))) for first, n in ((1000, 60), (20000, 100)))
+    texts = [tiny, f"x {tiny} y", short, f"{short} z {long}", long, too_few, too_few, "left alone", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_repeats(docs, 400, report_bytes=200, report_words=51).sort("doc_id").collect()
+    assert [row.n_repeated for row in found] == [101, 101, 299, 898, 599, 0, 0, 0, 0]
+    assert [bytes(row.kept) for row in found] == [kept for _, kept in brute_force(texts, 400)]

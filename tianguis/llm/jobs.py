@@ -13,7 +13,7 @@ from tianguis.llm.jaccard_join import jaccard_join
 from tianguis.llm.licenses import scan_licenses
 from tianguis.llm.packing import pack_documents
 from tianguis.llm.quality import document_statistics, fit_quality, score_quality
-from tianguis.llm.repeats import find_repeats
+from tianguis.llm.repeats import find_repeats, repeat_digests
 from tianguis.llm.tokens import read_tokenizer
 from tianguis.llm.toxicity import fit_toxicity, score_toxicity
 from tianguis.operators.staging import stage
@@ -49,13 +49,7 @@ def pack_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every repeated passage of 400 bytes or more, and report what each document loses."""
-    return find_repeats(Corpus(spark, data_dir).documents, min_bytes=400).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.array_size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return repeat_digests(find_repeats(Corpus(spark, data_dir).documents, min_bytes=400))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

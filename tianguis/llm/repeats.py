@@ -270,22 +270,43 @@ def _cut_characters(batches: Batches, min_bytes: int) -> Iterator[Columns]:
         yield {"row": rows["row"], "kept": _without(texts, row, starts, stops)}
 
 
-def _with_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int, min_words: int | None = None) -> DataFrame:
-    """Each ``text`` and ``row`` with the sorted ``runs`` of its repeated windows."""
+def _sorted_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int, min_words: int | None) -> DataFrame:
+    """The key of each document that has repeated windows, with their sorted ``runs``."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
     if min_words is not None and min_words < 2:
         raise ValueError("min_words must be at least 2.")
-    keys = document_key()
-    pieces = rows.select(*keys, F.lit(0).alias("base"), "text")
+    pieces = rows.select(*document_key(), F.lit(0).alias("base"), "text")
     runs = _repeated_runs(pieces, min_bytes, bucket_bytes)
     if min_words:
         runs = runs.unionByName(_repeated_short_runs(pieces, min_bytes, min_words))
-    runs = runs.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
-    return rows.select(*keys, "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
+    return runs.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("first", "n_windows"))).alias("runs"))
+
+
+def _with_runs(rows: DataFrame, min_bytes: int, bucket_bytes: int, min_words: int | None = None) -> DataFrame:
+    """Each ``text`` and ``row`` with the sorted ``runs`` of its repeated windows."""
+    runs = _sorted_runs(rows, min_bytes, bucket_bytes, min_words)
+    return rows.select(*document_key(), "text", "row").join(runs.hint("merge"), DOCUMENT_KEY, "left")
+
 
+def _bytes_covered(min_bytes: int) -> Column:
+    """How many bytes lie under the sorted ``runs``, which may overlap."""
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    def extend(covered: Column, run: Column) -> Column:
+        stop = F.greatest(covered["stop"], run["first"] + run["n_windows"] + min_bytes - 1)
+        added = stop - F.greatest(covered["stop"], run["first"])
+        return F.struct((covered["n"] + added).alias("n"), stop.alias("stop"))
+
+    return F.aggregate("runs", F.expr("struct(0L AS n, 0L AS stop)"), extend)["n"]
+
+
+def find_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_bytes: int = BUCKET_BYTES,
+    report_bytes: int | None = None,
+    report_words: int | None = None,
+) -> DataFrame:
     """Find each byte covered by a string of ``min_bytes`` that also starts elsewhere in the corpus.
 
     Returns, for each row (``doc_id``, ``text``): ``doc_id``, ``n_bytes``, the longest removed ``spans``
@@ -294,14 +315,35 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BUCK
     text are recognised by two 64-bit hashes, and everything else is compared byte by byte.
     ``bucket_bytes`` bounds the text that must meet in one task, and does not affect the result.
 
+    With ``report_bytes`` or ``report_words`` there is also ``n_repeated``: the bytes in repeats of at least that
+    many bytes or words, cut or not. It shows the passages that are too short to go, and takes a second search.
+
     A null text is empty. Texts of any length are read whole. Null and shared ids are passed through, and
     a repeated row is a copy like any other. Other columns are ignored; no rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.struct("doc_id").alias("row"))
     results = StructType.fromDDL("n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
     marked = _with_runs(rows, min_bytes, bucket_bytes)
-    cut = map_batches(marked, partial(_cut_bytes, min_bytes=min_bytes), StructType([rows.schema["row"], *results]))
-    return cut.select("row.doc_id", *results.names)
+    if report_bytes or report_words:
+        window = report_bytes or min_bytes
+        reported = _sorted_runs(rows, window, bucket_bytes, report_words)
+        sizes = reported.select(*DOCUMENT_KEY, _bytes_covered(window).alias("n_repeated"))
+        noted = F.col("row").withField("n_repeated", F.coalesce("n_repeated", F.lit(0)))
+        marked = marked.join(sizes.hint("merge"), DOCUMENT_KEY, "left").withColumn("row", noted)
+    cut = map_batches(marked, partial(_cut_bytes, min_bytes=min_bytes), StructType([marked.schema["row"], *results]))
+    return cut.select("row.*", *results.names)
+
+
+def repeat_digests(found: DataFrame) -> DataFrame:
+    """The result of ``find_repeats`` with counts and a digest in place of its ``spans`` and ``kept`` bytes."""
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        *found.drop("doc_id", "n_bytes", "spans", "kept").columns,
+    )
 
 
 def remove_repeats(
