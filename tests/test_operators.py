@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, lowest_linked
 from tests.builders import tuples
+from tests.shuffles import recorded_shuffles
 from tianguis.operators.components import connected_components
 from tianguis.operators.cooccurrence import co_occurrence
 from tianguis.operators.cosine import most_similar
@@ -72,6 +73,15 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, as_if_large, how):
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.3 * len(expected)
 
 
+def test_looking_for_hot_keys_does_not_shuffle_a_row_for_each_key(spark, as_if_large):
+    rows = spark.range(0, 1_000_000, numPartitions=2).selectExpr("id * 7 % 1000000 AS id")
+    side = stage(spark.range(3))
+    with recorded_shuffles() as shuffles:
+        joined = join_lookup(rows, side, ["id"])
+    assert sum(shuffle.n_rows for shuffle in shuffles) < 100_000
+    assert tuples(joined) == [(0,), (1,), (2,)]
+
+
 def test_known_group_sizes_split_a_hot_key_that_lies_in_one_partition(spark, as_if_large):
     rows = spark.range(0, 9000, numPartitions=1).selectExpr("id", "int(if(id % 3 = 0, 7, id)) AS key")
     sizes = rows.groupBy(F.col("key").cast("long").alias("key")).agg(F.count("*").alias("n_rows"))

@@ -13,6 +13,7 @@ set of states. Neither scan shuffles the directory as long as the requests fit a
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ from tianguis.sources.catalog import origins
 AREA = ["origin_code", "radius_km"]
 POLL = ["needle", "states"]
 SOUGHT = ["winner", "needle"]
+# The circles around one centre are nested, so those that hold equally many catalogue rows hold the same ones.
+REACH = ["origin_code", "n_catchment_rows"]
 
 COUNTS = ["n_matches", "n_competitors"]
 
@@ -128,20 +131,14 @@ class MarketSearch:
         outcomes = self._decide(counts.frame.groupBy("needle", "cve_ent", "codigo_act").agg(votes))
 
         totals = self._catchment_totals(outcomes, counts, distinct)
-        matching = totals.derive(totals.frame.withColumnRenamed("n", "n_matches"))
-        everyone = totals.derive(totals.frame.where(F.col("needle") == ANY_NAME).drop("needle"))
-        with_matches = join_lookup(outcomes.frame, matching, [*AREA, *SOUGHT], "left")
-        return (
-            join_lookup(with_matches, everyone, [*AREA, "winner"], "left")
-            .fillna(0, ["n", "n_matches"])
-            .select(*outcomes.frame.columns, "n_matches", (F.col("n") - F.col("n_matches")).alias("n_competitors"))
-        )
+        sized = join_lookup(outcomes.frame, totals, [*REACH, "needle"], "left")
+        return sized.fillna(0, COUNTS).select(*outcomes.frame.columns, *COUNTS)
 
     def _catchment_totals(self, outcomes: Staged, counts: Staged, distinct: bool) -> Staged:
-        """``n``: the counts summed over each area, for every winner and needle that is asked there."""
-        size, codes = ("n_establishments", F.array_distinct("codes")) if distinct else ("n_rows", F.col("codes"))
-        asked = stage(accepted(outcomes.frame).select(*AREA, "winner", and_any_name("needle")).distinct())
-        sought = asked.derive_or_stage(asked.frame.select(*SOUGHT).distinct())
+        """The matches and competitors in each different catchment, for every needle that is asked there."""
+        size = F.col("n_establishments" if distinct else "n_rows")
+        asked = stage(accepted(outcomes.frame).select(*REACH, "states", *SOUGHT).distinct())
+        sought = asked.derive_or_stage(asked.frame.select("winner", and_any_name("needle")).distinct(), growth=2)
         # Only listed codes lie in a catchment, so the catalogue bounds what is looked up for a winner and needle.
         placed = counts.frame.join(lookup(origins(self.catalog).select("postal_code")), "postal_code", "left_semi")
         widths = outcomes.facts["widths"]
@@ -149,11 +146,30 @@ class MarketSearch:
         # A count comes once for each winner that its activity code contains.
         n_winners = sum(max(counts.facts["longest"] - width + 1, 1) for width in widths)
         useful = counts.derive(useful.select("postal_code", *SOUGHT, "cve_ent", size), growth=n_winners or 1)
-        in_areas = join_lookup(asked.frame, self._areas, AREA)
-        in_areas = in_areas.select(*AREA, *SOUGHT, "states", codes.alias("postal_code"))
-        with join_listed(in_areas, useful, SOUGHT, "postal_code") as found:
-            in_reach = found.where(F.array_contains("states", F.col("cve_ent")))
-            return stage(in_reach.groupBy(*AREA, *SOUGHT).agg(F.sum(size).alias("n")))
+        # Each search takes two sums: side 0 of the names that match, and side 1 of all names.
+        sides = F.posexplode(F.array("needle", F.lit(ANY_NAME))).alias("side", "needle")
+        sums = asked.frame.select(*REACH, "states", "winner", F.col("needle").alias("asked"), sides)
+        matching, everyone = (F.sum(F.when(F.col("side") == side, size).otherwise(0)) for side in (0, 1))
+        with self._join_in_reach(sums, useful, distinct) as found:
+            totals = (
+                found.where(F.array_contains("states", F.col("cve_ent")))
+                .groupBy(*REACH, F.col("asked").alias("needle"))
+                .agg(matching.alias("n_matches"), (everyone - matching).alias("n_competitors"))
+            )
+            return stage(totals)
+
+    def _join_in_reach(self, rows: DataFrame, counts: Staged, distinct: bool) -> AbstractContextManager[DataFrame]:
+        """Each row with the counts of every postal code in its reach. Codes that fit a broadcast are not shuffled."""
+        around = self._surroundings
+        nearest = F.slice("codes", 1, F.col("n_catchment_rows").cast("int"))
+        codes = (F.array_distinct(nearest) if distinct else nearest).alias("postal_code")
+
+        def with_codes(frame: DataFrame) -> DataFrame:
+            return join_lookup(frame, around, ["origin_code"]).select(*frame.columns, codes)
+
+        if around.is_small():
+            return join_listed(rows, counts, SOUGHT, "postal_code", add_lists=with_codes)
+        return join_listed(with_codes(rows), counts, SOUGHT, "postal_code")
 
     @cached_property
     def _requests(self) -> Staged:
@@ -176,6 +192,14 @@ class MarketSearch:
         )
         return stage(areas, states=F.array_distinct(F.flatten(F.collect_set("states"))))
 
+    @cached_property
+    def _surroundings(self) -> Staged:
+        """Each centre with the ``codes`` of its widest catchment, nearest first, so that the others begin that list."""
+        centres = accepted(self.requests).groupBy("origin_code", "origin_lat", "origin_lon")
+        circles = spread(centres.agg(F.max("radius_km").alias("radius_km")), "origin_code")
+        codes = F.sort_array(F.collect_list(F.struct("distance_km", "postal_code")))["postal_code"]
+        return stage(catchments(circles, self.catalog).groupBy("origin_code").agg(codes.alias("codes")))
+
     @cached_property
     def _located(self) -> DataFrame:
         """Every request, and for the accepted ones the states and size of the catchment."""
